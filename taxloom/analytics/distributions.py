@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import ratio
-from taxloom.operators.cleaning import tidy_numbers
+from taxloom.functions.numbers import tidy_number
 from taxloom.operators.joins import broadcast_if_small, salted_join
 from taxloom.operators.ordering import number_in_groups, running_totals
+from taxloom.operators.star import with_year
 from taxloom.schema import AMOUNT_TYPE, TOTAL_TYPE
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 
 def top_taxpayers(
@@ -18,7 +19,7 @@ def top_taxpayers(
 
     Payers of the same tax share a rank, and all of them are listed.
     """
-    payers = checkpoint(
+    payers = save(
         _tax_by_payer(facts, years)
         .join(taxpayers, "contribuyente_key")
         .groupBy("ejercicio", "rfc_anon")
@@ -30,12 +31,12 @@ def top_taxpayers(
         F.expr("running_payers - payers + 1 as tax_rank"),
         ratio("tax", "all_paid").alias("year_share"),
     )
-    leaders = payers.join(broadcast_if_small(ranks.where(F.col("tax_rank") <= top)), level)
+    leaders = payers.join(broadcast_if_small(save(ranks.where(F.col("tax_rank") <= top))), level)
 
     payer = ["ejercicio", "rfc_anon"]
-    year_before = payers.join(leaders.selectExpr("ejercicio - 1 as ejercicio", "rfc_anon"), payer)
+    year_before = leaders.selectExpr("try_subtract(ejercicio, 1) as ejercicio", "rfc_anon")
     earlier_ranks = salted_join(
-        checkpoint(year_before), ranks, level, "inner", spread_by="rfc_anon"
+        save(payers.join(year_before, payer)), ranks, level, "inner", spread_by="rfc_anon"
     ).selectExpr("ejercicio + 1 as ejercicio", "rfc_anon", "tax_rank as previous_rank")
     return leaders.join(earlier_ranks, payer, "left").select(
         *payer, "tax", "tax_rank", "year_share", "previous_rank"
@@ -73,7 +74,7 @@ def income_deciles(facts: DataFrame, years: DataFrame) -> DataFrame:
     """The effective tax rate of each tenth of a year's facts with income, poorest first."""
     earning = (
         facts.where("it_aa > 0")
-        .join(years, "tiempo_key")
+        .transform(with_year, years)
         .select("ejercicio", "it_aa", "declaracion_key", "isreje_c_aa")
     )
     return (
@@ -96,13 +97,9 @@ def delivery_drift(cells: DataFrame, filings: DataFrame) -> DataFrame:
     The largest gap between the two distributions lies at, or just below, one of the delivery's
     own values, so the baseline is ranked once and never copied for each delivery.
     """
-    delivered = checkpoint(
-        tidy_numbers(cells.select("delivery_id", "it_aa"), ["it_aa"])
-        .select("delivery_id", F.col("it_aa").try_cast(AMOUNT_TYPE).alias("income"))
-        .where("income > 0")
-        .groupBy("delivery_id", "income")
-        .agg(F.count("*").alias("rows"))
-    )
+    income = F.expr(tidy_number("it_aa")).try_cast(AMOUNT_TYPE).alias("income")
+    counts = save(cells.groupBy("delivery_id", income).agg(F.count("*").alias("rows")))
+    delivered = counts.where("income > 0")
     # Delivered values join the baseline with no weight, to learn their place in it.
     steps = (
         filings.where("it_aa > 0")
@@ -134,7 +131,7 @@ def delivery_drift(cells: DataFrame, filings: DataFrame) -> DataFrame:
 def _tax_by_payer(facts: DataFrame, years: DataFrame) -> DataFrame:
     return (
         facts.where("isreje_c_aa > 0")
-        .join(years, "tiempo_key")
+        .transform(with_year, years)
         .groupBy("ejercicio", "contribuyente_key")
         .agg(F.sum("isreje_c_aa").alias("tax"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import ratio
+from taxloom.operators.star import with_year
 from taxloom.schema import KEYS, TOTAL_TYPE, Status
 
 
@@ -87,7 +88,7 @@ def cohort_retention(facts: DataFrame, years: DataFrame) -> DataFrame:
     """Of the taxpayers that first filed in a year, how many filed in each later one."""
     size = F.max("active").over(Window.partitionBy("cohort_year"))
     return (
-        facts.join(years, "tiempo_key")
+        with_year(facts, years)
         .select("contribuyente_key", "ejercicio")
         .distinct()
         .withColumn("cohort_year", F.min("ejercicio").over(Window.partitionBy("contribuyente_key")))

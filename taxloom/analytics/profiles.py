@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import amount_name, each_amount, ratio
 from taxloom.operators.joins import broadcast_if_small
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 _DIGITS = range(1, 10)
 # A value that lies exactly on a limit must not be cut off by a rounding error.
@@ -62,22 +62,26 @@ def first_digits(filings: DataFrame, columns: Sequence[str] = ("it_aa", "td_aa")
 def clipped_margin_norms(filings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each year's mean profit margin and its spread, after clipping outliers until none is left.
 
-    What is kept is always an interval, so a pass needs only two limits for each year and no
-    shuffle of the margins.
+    What is kept is always an interval, so a pass fetches only two limits for each year and does
+    not shuffle the margins.
     """
     # Dividing as decimals gives equal margins the very same double.
-    margins = checkpoint(
+    margins = save(
         filings.where("it_aa > 0 and td_aa is not null").selectExpr(
             "ejercicio", "double((it_aa - td_aa) / it_aa) as margin"
         )
     )
-    unclipped = margins.selectExpr("*", "0 as rounds", "bigint(null) as filings")
-    norms = broadcast_if_small(_describe(unclipped, deviations))
-    while not (unsettled := norms.where("has_outliers")).isEmpty():
-        limits = unsettled.selectExpr("ejercicio", "low", "high", "rounds + 1 as rounds", "filings")
-        clipped = margins.join(limits, "ejercicio").where("margin between low and high")
-        settled = norms.where("not has_outliers")
-        norms = broadcast_if_small(_describe(clipped, deviations).unionByName(settled))
+    kept = margins.selectExpr("*", "0 as rounds", "bigint(null) as filings")
+    while True:
+        norms = _describe(kept, deviations)
+        by_year = norms.toArrow()
+        if not any(by_year["has_outliers"].to_pylist()):
+            break
+        limits = filings.sparkSession.createDataFrame(by_year).selectExpr(
+            "ejercicio", "low", "high", "rounds + int(has_outliers) as rounds", "filings"
+        )
+        limited = margins.join(broadcast_if_small(limits), "ejercicio")
+        kept = limited.where("margin between low and high")
     return norms.selectExpr(
         "ejercicio", "kept", "filings - kept as removed", "rounds", "mean_margin", "sd_margin"
     )
@@ -87,7 +91,7 @@ def _describe(margins: DataFrame, deviations: float) -> DataFrame:
     """Each year's statistics, and the limits of the margins that the next pass would keep."""
     mean, spread = F.avg("margin"), F.stddev_pop("margin")
     lowest, highest = F.min("margin"), F.max("margin")
-    reach = deviations * _ROUNDING_SLACK * spread
+    reach = F.when(lowest < highest, deviations * _ROUNDING_SLACK * spread)
     low, high = F.greatest(lowest, mean - reach), F.least(highest, mean + reach)
     return margins.groupBy("ejercicio", "rounds").agg(
         F.coalesce(F.max("filings"), F.count("*")).alias("filings"),
@@ -96,5 +100,5 @@ def _describe(margins: DataFrame, deviations: float) -> DataFrame:
         spread.alias("sd_margin"),
         low.alias("low"),
         high.alias("high"),
-        ((lowest < highest) & ((lowest < low) | (high < highest))).alias("has_outliers"),
+        ((lowest < low) | (high < highest)).alias("has_outliers"),
     )

@@ -10,7 +10,7 @@ from taxloom.operators.ordering import number_in_groups
 from taxloom.operators.rules import AMOUNT_RULES
 from taxloom.operators.validation import breaks
 from taxloom.schema import AMOUNTS, KEYS, Status
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 
 def audit_sample(filings: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
@@ -49,7 +49,7 @@ def copied_figures_groups(filings: DataFrame) -> DataFrame:
         .where("rfc_anon != first")
         .selectExpr("first as a", "rfc_anon as b")
     )
-    members = checkpoint(connected_components(checkpoint(ties)))
+    members = save(connected_components(save(ties)))
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -69,7 +69,7 @@ def unusual_filings(filings: DataFrame) -> DataFrame:
     values = F.expr(f"cast(array({', '.join(AMOUNTS)}) as array<double>)")
     income = F.greatest(F.col("values")[0], F.lit(1.0))
     # The logarithm of zero is null, so zero and missing amounts both count as not declared.
-    described = checkpoint(
+    described = save(
         clean.withColumn("values", values).select(
             "id_declaracion",
             *KEYS,
@@ -85,7 +85,7 @@ def unusual_filings(filings: DataFrame) -> DataFrame:
 
     top_place = F.array_position("surprises", F.array_max("surprises")).cast("int") - 1
     return (
-        described.join(broadcast_if_small(_peer_norms(described)), "peer_group")
+        described.join(broadcast_if_small(save(_peer_norms(described))), "peer_group")
         .withColumn("surprises", F.zip_with("sizes", "norms", surprise))
         .select(
             "id_declaracion",

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import amount_name, each_amount
-from taxloom.operators.cleaning import usable_keys
+from taxloom.functions.numbers import key_value
 from taxloom.operators.joins import broadcast_if_small
 from taxloom.operators.ordering import running_totals
 from taxloom.schema import AMOUNT_TYPE, Status
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 _HLL_BITS = 14  # a standard error of 0.8%
 _KLL_SIZE = 2_000  # a rank error below 0.15% in 99 of 100 cases
@@ -41,7 +41,7 @@ def frequent_taxpayers(cells: DataFrame, share: float = 0.015) -> DataFrame:
     """
     top = F.call_function("approx_top_k", "rfc_anon", F.lit(int(2 / share)), F.lit(int(40 / share)))
     return (
-        cells.select("delivery_id", usable_keys()["rfc_anon"].alias("rfc_anon"))
+        cells.select("delivery_id", F.expr(key_value("rfc_anon", "bigint")).alias("rfc_anon"))
         .groupBy("delivery_id")
         .agg(F.count("rfc_anon").alias("usable_rows"), top.alias("top"))
         .select("delivery_id", "usable_rows", F.inline("top").alias("rfc_anon", "estimated_rows"))
@@ -61,7 +61,7 @@ def amount_quantiles(
     """
     values = filings.select("ejercicio", each_amount()).where("value is not null")
     group = ["ejercicio", "place"]
-    estimates = checkpoint(_sketched_quantiles(values, group, percents))
+    estimates = save(_sketched_quantiles(values, group, percents))
 
     too_large = estimates.where(F.abs("estimate") == _SKETCH_LIMIT).select(group).distinct()
     if not too_large.isEmpty():

@@ -1 +1 @@
-"""Column expressions: numbers in text cells, CSV fields and digests of amounts."""
+"""Expressions on one row: numbers in text cells, CSV fields and digests of amounts."""

@@ -1,35 +1,41 @@
-"""Split one line of a CSV file into its fields.
+"""Split one line of a CSV file into its fields, in Spark SQL.
 
 A quote opens only at the start of a field, ``""`` inside it stands for a quote, text after the
 closing quote joins the field, and an unclosed quote ends with its line. Spark's CSV source treats
 the last two differently, and it binds all files of a scan to one header.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from taxloom.functions.sql_text import quoted
 
+_QUOTE = quoted('"')
+_TWO_QUOTES = quoted('""')
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
-_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?+(.*)'
+_FIELD_AFTER_COMMA = quoted(rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)')
+_QUOTED_FIELD = quoted(rf'(?s)^"({_QUOTED_TEXT})"?+(.*)')
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The line's fields, with their quotes removed."""
-    with_quotes = F.transform(_fields_as_written(line), _unquote)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    with_quotes = f"transform({_fields_as_written(line)}, field -> {_unquoted('field')})"
+    return f"if(contains({line}, {_QUOTE}), {with_quotes}, split({line}, ','))"
 
 
-def count_fields(line: Column) -> Column:
+def header_names(line: str) -> str:
+    """The names in a header: unquoted and lower-cased, but not trimmed."""
+    return split_fields(f"lower({line})")
+
+
+def count_fields(line: str) -> str:
     """The number of fields in the line, at a fraction of the cost of splitting it."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.size(_fields_as_written(line))).otherwise(commas + 1)
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return f"if(contains({line}, {_QUOTE}), size({_fields_as_written(line)}), {commas} + 1)"
 
 
-def _fields_as_written(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+def _fields_as_written(line: str) -> str:
+    return f"regexp_extract_all(',' || {line}, {_FIELD_AFTER_COMMA}, 1)"
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _unquoted(field: str) -> str:
+    inside = f"replace(regexp_extract({field}, {_QUOTED_FIELD}, 1), {_TWO_QUOTES}, {_QUOTE})"
+    after = f"regexp_extract({field}, {_QUOTED_FIELD}, 2)"
+    return f"if(startswith({field}, {_QUOTE}), {inside} || {after}, {field})"

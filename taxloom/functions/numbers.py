@@ -3,81 +3,93 @@
 A cell is a number if, apart from spaces around it, it has an optional sign, ASCII digits with
 at most one point, and an optional exponent. Its value is rounded to ten decimals. Spark's own
 casts accept more (``NaN``, ``1d``, full-width digits), so every cast here is guarded.
+
+The functions take and return Spark SQL, so they fit into rules and lambdas alike.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from taxloom.functions.sql_text import quoted
 
 EXACT_TYPE = "decimal(31,10)"
-ZERO = "0"
 
-_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_TIDY_NUMBER = r"^-?+[1-9][0-9]{0,19}+(?:\.[0-9]{1,10}+)?+\z"
-_SHORT_INTEGER = r"^[0-9]{1,18}+\z"
+_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+_PLAIN_NUMBER = r"(?:0|-?+[1-9][0-9]{0,14}+)(?:\.[0-9]{1,10}+)?+"
+_SHORT_INTEGER = r"[0-9]{1,18}+"
 
-_NEGLIGIBLE = 1e-11
-_ENORMOUS = 5e20
+_NEGLIGIBLE = "1e-11"
+_ENORMOUS = "5e20"
 _FIRST_OVERFLOW = "9999999999999999.99995"
 _AMOUNT_DIGITS = 16
 
 
-def is_number(cell: Column) -> Column:
+def is_number(cell: str) -> str:
     """Whether the cell is a number; null for a null cell."""
-    return cell.rlike(_NUMBER)
+    return _matches(cell, _NUMBER)
 
 
-def is_junk(cell: Column) -> Column:
+def is_junk(cell: str) -> str:
     """Whether the cell holds something other than a number or spaces."""
-    return (cell != ZERO) & ~is_number(cell) & (F.trim(cell) != "")
+    return f"(not {is_number(cell)} and trim({cell}) != '')"
+
+
+def is_whole(number: str) -> str:
+    return f"({number} % 1 = 0)"
 
 
-def is_whole(number: Column) -> Column:
-    return number % 1 == 0
+def all_plain(cells: str, count: int) -> str:
+    """Whether each of an array's ``count`` cells is null, or tidy and small enough to be stored.
+
+    One match on the whole row spares most rows the far slower look at each cell.
+    """
+    return _matches(f"array_join({cells}, ',', '0') || ','", f"(?:{_PLAIN_NUMBER},){{{count}}}")
 
 
-def exact_number(cell: Column) -> Column:
+def exact_number(cell: str) -> str:
     """The cell's value as a decimal, or null if it is no number.
 
     Values too large for the type are compressed logarithmically into its upper end. They keep
     their sign and order, so rules still see them, and they remain too large to be stored.
     """
-    rough = cell.try_cast("double")
-    size = F.abs(rough)
-    compressed = F.signum(rough) * _ENORMOUS * (1 + F.least(F.log10(size), F.lit(999)) / 1000)
-    value = (
-        F.when(size < _NEGLIGIBLE, 0)
-        .when(size < _ENORMOUS, cell.try_cast(EXACT_TYPE))
-        .otherwise(compressed.cast(EXACT_TYPE))
-    )
-    return F.when(is_number(cell), value)
-
-
-def tidy_number(cell: Column) -> Column:
+    rough = f"try_cast({cell} as double)"
+    compressed = f"sign({rough}) * {_ENORMOUS} * (1 + least(log10(abs({rough})), 999) / 1000)"
+    return f"""if({is_number(cell)}, case
+        when abs({rough}) < {_NEGLIGIBLE} then 0
+        when abs({rough}) < {_ENORMOUS} then try_cast({cell} as {EXACT_TYPE})
+        else cast({compressed} as {EXACT_TYPE})
+    end, null)"""
+
+
+def tidy_number(cell: str) -> str:
     """The cell's value as text that any numeric cast accepts, or null if it is no number.
 
-    Zero is always ``ZERO``. Most cells are tidy as they come, and text is several times cheaper
-    to shuffle and store than wide decimals, so amounts stay text until they are written.
+    Most cells are tidy as they come, and text is several times cheaper to shuffle and store than
+    wide decimals, so amounts stay text until they are written.
     """
-    number = exact_number(cell)
-    return (
-        F.when(cell.isNull() | (cell == ZERO) | cell.rlike(_TIDY_NUMBER), cell)
-        .when(number == 0, ZERO)
-        .otherwise(number.cast("string"))
-    )
+    # Outside ANSI mode, a decimal zero is printed with an exponent.
+    respelled = f"regexp_replace(string({exact_number(cell)}), '^0E.*', '0')"
+    return f"if({cell} is null or {_matches(cell, _PLAIN_NUMBER)}, {cell}, {respelled})"
+
 
+def is_non_zero(tidy_cell: str) -> str:
+    """Whether tidy text is not zero: all zeros sort between the shortest and the longest one."""
+    return f"({tidy_cell} < '0' or {tidy_cell} > '0.0000000000')"
 
-def key_value(cell: Column, sql_type: str) -> Column:
+
+def key_value(cell: str, sql_type: str) -> str:
     """The cell as an integer type if it is a whole number that fits, however it is spelled."""
     number = exact_number(cell)
-    return F.when(cell.rlike(_SHORT_INTEGER), cell.try_cast(sql_type)).when(
-        is_whole(number), number.try_cast(sql_type)
-    )
+    return f"""case
+        when {_matches(cell, _SHORT_INTEGER)} then try_cast({cell} as {sql_type})
+        when {is_whole(number)} then try_cast({number} as {sql_type})
+    end"""
 
 
-def overflows(cell: Column) -> Column:
+def overflows(cell: str) -> str:
     """Whether the cell is a number too large for a stored amount; never null."""
-    may_be_large = (
-        (F.octet_length(cell) > _AMOUNT_DIGITS) | cell.contains("e") | cell.contains("E")
-    )
-    too_large = F.abs(exact_number(cell)) >= F.lit(_FIRST_OVERFLOW).cast(EXACT_TYPE)
-    return F.when(may_be_large, too_large).eqNullSafe(True)
+    is_long = f"octet_length({cell}) > {_AMOUNT_DIGITS}"
+    may_be_large = f"{is_long} or contains({cell}, 'e') or contains({cell}, 'E')"
+    return f"if({may_be_large}, (abs({exact_number(cell)}) >= {_FIRST_OVERFLOW}) <=> true, false)"
+
+
+def _matches(text: str, pattern: str) -> str:
+    whole_text = quoted(rf"^{pattern}\z")
+    return f"rlike({text}, {whole_text})"

@@ -11,6 +11,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted_array(texts: Iterable[str]) -> str:
+    """The texts as an array of string literals."""
+    return f"array({', '.join(map(quoted, texts))})"
+
+
 def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of strings."""
-    return F.expr(f"array({', '.join(map(quoted, texts))})")
+    """``quoted_array`` as a column."""
+    return F.expr(quoted_array(texts))

@@ -5,35 +5,33 @@ number in a whole chunk of a delivery is therefore taken as not declared in that
 are counted in rows, so the outcome does not depend on how files or partitions are cut.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.functions.numbers import ZERO
+from taxloom.functions.numbers import is_non_zero
 from taxloom.functions.sql_text import text_array
 from taxloom.operators import ordering
-from taxloom.operators.cleaning import tidy_numbers
+from taxloom.operators.cleaning import with_tidy_numbers
 from taxloom.operators.joins import broadcast_if_small
+from taxloom.operators.rules import Rule
 from taxloom.schema import AMOUNTS, KEYS
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 CHUNK_ROWS = 100_000
 LOAD_ORDER = ("delivery_id", "row_id")
 
 _CHUNK = ["delivery_id", "chunk_id"]
-_MASK_BITS = 63
+_MASK_BITS = 64
 
 
 def number_source_rows(rows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Give each row its place in its delivery, its chunk, and its place in the whole load."""
-    saved = checkpoint(ordering.sort_into_slices(rows.select(*LOAD_ORDER), LOAD_ORDER))
+    saved = save(ordering.sort_into_slices(rows.select(*LOAD_ORDER), LOAD_ORDER))
+    position, _ = ordering.overall_position(saved)
     return with_chunks(saved, chunk_rows).select(
-        "row_id",
-        "delivery_id",
-        "row_seq",
-        "chunk_id",
-        ordering.overall_position(saved).alias("load_seq"),
+        "row_id", "delivery_id", "row_seq", "chunk_id", position.alias("load_seq")
     )
 
 
@@ -43,28 +41,47 @@ def with_chunks(saved: DataFrame, chunk_rows: int) -> DataFrame:
     return numbered.withColumn("chunk_id", F.expr(f"(row_seq - 1) div {chunk_rows:d}"))
 
 
-def non_zero_mask(columns: Sequence[str] = AMOUNTS) -> Column:
-    """One bit for each tidied column, set if it holds a number other than zero."""
-    return _mask([f"{name} != '{ZERO}'" for name in columns])
+def non_zero_mask(tidy_cells: str = "amounts") -> Column:
+    """One bit for each cell of a tidied array, set if it holds a number other than zero."""
+    return _mask(tidy_cells, is_non_zero("cell"))
 
 
-def blank_unused_amounts(rows: DataFrame) -> DataFrame:
-    """Make unused amounts null, and withdraw the violations of rules that need them.
+def used_amounts(rows: DataFrame) -> DataFrame:
+    """For each chunk the mask ``used``, from rows with their mask ``non_zero``."""
+    return rows.groupBy(_CHUNK).agg(F.bit_or("non_zero").alias("used"))
 
-    The rows are checked rows with their ``chunk_id`` and their mask ``non_zero``.
+
+def blank_unused_amounts(checked: DataFrame, used: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Make unused amounts null, and withdraw the violations of the rules that need them.
+
+    ``used`` is the saved result of ``used_amounts``.
     """
-    used = rows.groupBy(_CHUNK).agg(F.bit_or("non_zero").alias("used"))
-    unused_names = F.filter(text_array(AMOUNTS), lambda _, place: F.bit_get("used", place) == 0)
-    upheld = F.filter("violations", lambda found: ~F.arrays_overlap(found.needs, unused_names))
+    declared = F.expr("transform(amounts, (amount, i) -> if(bit_get(used, i) = 1, amount, null))")
+    return checked.join(broadcast_if_small(used), _CHUNK).withColumns(
+        {"violations": _upheld_violations(rules), "amounts": declared}
+    )
+
+
+def blanking_effects(
+    checked: DataFrame, rules: Sequence[Rule], chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """By delivery, how blanking changes the outcome of its checked rows.
+
+    It counts the zeros that become null, the violations that go unreported, and the rows that are
+    valid only for that reason.
+    """
+    zeros = _mask("amounts", f"not {is_non_zero('cell')}").alias("zeros")
+    marks = checked.select(*LOAD_ORDER, "violations", non_zero_mask().alias("non_zero"), zeros)
+    chunked = _sorted_into_chunks(marks, chunk_rows)
+    found, upheld = F.size("violations"), F.size(_upheld_violations(rules))
     return (
-        rows.join(broadcast_if_small(used), _CHUNK)
-        .withColumn("violations", upheld)
-        .selectExpr(
-            *[name for name in rows.columns if name not in AMOUNTS],
-            *[
-                f"if(bit_get(used, {place}) = 1, {name}, null) as {name}"
-                for place, name in enumerate(AMOUNTS)
-            ],
+        chunked.join(broadcast_if_small(save(used_amounts(chunked))), _CHUNK)
+        .groupBy("delivery_id")
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.sum(F.expr("bit_count(zeros & ~used)")).alias("zeros_blanked"),
+            F.sum(found - upheld).alias("violations_withdrawn"),
+            F.count_if((found > 0) & (upheld == 0)).alias("rows_turned_valid"),
         )
     )
 
@@ -79,9 +96,8 @@ def useless_columns(
 
     A protected column is listed only if it is empty.
     """
-    masks = checkpoint(_with_masks(cells, columns).select(*LOAD_ORDER, "filled", "non_zero"))
     chunks = (
-        with_chunks(checkpoint(ordering.sort_into_slices(masks, LOAD_ORDER)), chunk_rows)
+        _sorted_into_chunks(_masks_of_rows(cells, columns, *LOAD_ORDER), chunk_rows)
         .groupBy(_CHUNK)
         .agg(*_merged_masks(), F.count("*").alias("chunk_rows"))
     )
@@ -94,14 +110,30 @@ def drop_useless_columns(
     cells: DataFrame, columns: Sequence[str], protected: Sequence[str] = KEYS
 ) -> DataFrame:
     """Drop those of ``columns`` that are useless over all rows, not just in some chunk."""
-    masks = _with_masks(cells, columns).agg(*_merged_masks())
+    masks = _masks_of_rows(cells, columns).agg(*_merged_masks())
     useless = _explain_masks(masks, columns, protected).select("column_name")
     return cells.drop(*[row.column_name for row in useless.collect()])
 
 
-def _with_masks(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    filled = cells.withColumn("filled", _mask([f"{name} != ''" for name in columns]))
-    return tidy_numbers(filled, columns).withColumn("non_zero", non_zero_mask(columns))
+def _sorted_into_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """The rows are saved first, or sampling for the sort would compute them a second time."""
+    return with_chunks(save(ordering.sort_into_slices(save(rows), LOAD_ORDER)), chunk_rows)
+
+
+def _upheld_violations(rules: Sequence[Rule]) -> Column:
+    needs = ", ".join(f"{_mask_of_amounts(rule.needs)}L" for rule in rules)
+    return F.expr(f"filter(violations, found -> (get(array({needs}), found.rule) & ~used) = 0)")
+
+
+def _masks_of_rows(cells: DataFrame, columns: Sequence[str], *others: str) -> DataFrame:
+    if len(columns) > _MASK_BITS:
+        raise ValueError(f"at most {_MASK_BITS} columns can be examined at a time")
+    packed = cells.select(*others, F.array(*columns).alias("cells"))
+    return with_tidy_numbers(packed, "cells", len(columns), "numbers").select(
+        *others,
+        _mask("cells", "cell != ''").alias("filled"),
+        non_zero_mask("numbers").alias("non_zero"),
+    )
 
 
 def _merged_masks() -> list[Column]:
@@ -118,8 +150,10 @@ def _explain_masks(masks: DataFrame, columns: Sequence[str], protected: Sequence
     )
 
 
-def _mask(conditions: Sequence[str]) -> Column:
-    if len(conditions) > _MASK_BITS:
-        raise ValueError(f"at most {_MASK_BITS} columns can be examined at a time")
-    bits = [f"if({condition}, {1 << place}L, 0L)" for place, condition in enumerate(conditions)]
-    return F.expr(" | ".join(bits))
+def _mask(cells: str, condition: str) -> Column:
+    with_next_bit = f"(mask, cell) -> shiftleft(mask, 1) | if({condition}, 1L, 0L)"
+    return F.expr(f"aggregate(reverse({cells}), 0L, {with_next_bit})")
+
+
+def _mask_of_amounts(names: Iterable[str]) -> int:
+    return sum(1 << place for place, amount in enumerate(AMOUNTS) if amount in names)

@@ -1,4 +1,8 @@
-"""From rows of text cells to rows that rules can check and tables can store."""
+"""From rows of text cells to rows that rules can check and tables can store.
+
+On the way the 36 amounts travel as one array. One expression then serves all of them, which keeps
+plans small and the generated methods short enough for the JVM to compile.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,8 +11,12 @@ from pyspark.sql import functions as F
 
 from taxloom.functions import numbers
 from taxloom.functions.amounts import amount_name
+from taxloom.functions.sql_text import quoted_array
 from taxloom.schema import AMOUNT_TYPE, AMOUNTS, CELLS, FILINGS, KEY_TYPES, KEYS, TableSpec
 
+# A packed row's cells, as they were written.
+CELLS_BY_NAME = f"map_from_arrays({quoted_array(CELLS)}, key_cells || amount_cells)"
+
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Lower-case the column names. They are not trimmed."""
@@ -16,7 +24,7 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], table_name: str) -> None:
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
     absent = [name for name in names if name not in present]
     if absent:
         raise ValueError(f"{table_name} lacks the columns {', '.join(absent)}")
@@ -24,7 +32,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], table_name: str) -> N
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give rows exactly a table's columns and types; absent ones get their default or null."""
-    sources = {**spec.defaults, **{name: name for name in rows.columns}}
+    sources = {**spec.defaults, **{name.lower(): f"`{name}`" for name in rows.columns}}
     return rows.selectExpr(
         *[
             f"cast({sources.get(name, 'null')} as {sql_type}) as {name}"
@@ -33,110 +41,102 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def select_cells(rows: DataFrame, *others: str) -> DataFrame:
-    """Keep ``others`` and the 38 cells as text, whatever their case; absent cells are null."""
-    lowered = normalize_headers(rows)
-    present = set(lowered.columns)
-    return lowered.selectExpr(
-        *others,
-        *[f"cast({name if name in present else 'null'} as string) as {name}" for name in CELLS],
+def pack_cells(rows: DataFrame, *others: str) -> DataFrame:
+    """Keep ``others``, and gather the text cells in ``key_cells`` and ``amount_cells``.
+
+    Columns are found whatever their letter case, and absent ones give null cells.
+    """
+    sources = {name.lower(): f"`{name}`" for name in rows.columns}
+
+    def packed(names: Sequence[str]) -> str:
+        cells = [f"string({sources.get(name, 'null')})" for name in names]
+        return f"array({', '.join(cells)})"
+
+    return rows.selectExpr(
+        *[f"`{name}`" for name in others],
+        f"{packed(KEYS)} as key_cells",
+        f"{packed(AMOUNTS)} as amount_cells",
     )
 
 
-def usable_keys() -> dict[str, Column]:
-    """The two keys of a row of cells, each null unless it is a whole number that fits."""
-    return {key: numbers.key_value(F.col(key), sql_type) for key, sql_type in KEY_TYPES.items()}
+def unpacked_cells() -> list[Column]:
+    """The 38 cells of a packed row, as they were written."""
+    keys = [f"{key_cell(key)} as {key}" for key in KEYS]
+    amounts = [f"get(amount_cells, {place}) as {name}" for place, name in enumerate(AMOUNTS)]
+    return [F.expr(cell) for cell in keys + amounts]
 
 
-def is_storable() -> Column:
-    """Whether a row of cells has two usable keys and no amount that overflows."""
-    taxpayer, year = usable_keys().values()
-    return taxpayer.isNotNull() & year.isNotNull() & ~F.exists(_array(AMOUNTS), numbers.overflows)
+def parse_cells(packed: DataFrame) -> DataFrame:
+    """Add to packed cells the two usable keys, the ``amounts`` as tidy text, and ``storable``."""
+    keys = [f"{numbers.key_value(key_cell(key), KEY_TYPES[key])} as {key}" for key in KEYS]
+    fit = f"plain or not exists(amount_cells, cell -> {numbers.overflows('cell')})"
+    return (
+        with_tidy_numbers(packed, "amount_cells", len(AMOUNTS), "amounts")
+        .selectExpr("*", *keys)
+        .selectExpr("*", f"rfc_anon is not null and ejercicio is not null and ({fit}) as storable")
+    )
 
 
-def refusal() -> Column:
-    """The first ``column_name`` that makes a row of cells unstorable, and the ``reason``."""
+def key_cell(key: str) -> str:
+    """SQL for a key of a packed row, as it was written."""
+    return f"get(key_cells, {KEYS.index(key)})"
 
-    def cause(column_name: Column, reason: Column) -> Column:
-        return F.struct(column_name.alias("column_name"), reason.alias("reason"))
 
-    causes = []
-    for key, value in usable_keys().items():
-        number = numbers.exact_number(F.col(key))
-        reason = (
-            F.when(number.isNull(), "missing_key")
-            .when(numbers.is_whole(number), "key_out_of_range")
-            .otherwise("fractional_key")
-        )
-        causes.append(F.when(value.isNull(), cause(F.lit(key), reason)))
+def with_tidy_numbers(rows: DataFrame, cells: str, count: int, name: str) -> DataFrame:
+    """Add an array of ``count`` cells as tidy numbers, and whether they were ``plain`` already."""
+    tidied = f"transform({cells}, cell -> {numbers.tidy_number('cell')})"
+    marked = rows.selectExpr("*", f"{numbers.all_plain(cells, count)} as plain")
+    return marked.selectExpr("*", f"if(plain, {cells}, {tidied}) as {name}")
 
-    place = F.array_position(F.transform(_array(AMOUNTS), numbers.overflows), True).cast("int")
-    overflow = F.when(place > 0, cause(amount_name(place - 1), F.lit("amount_overflow")))
-    return F.coalesce(*causes, overflow)
 
+def unpack_amounts(parsed: DataFrame, *others: str) -> DataFrame:
+    """Keep ``others``, and give each amount its column and stored type; null if it overflows."""
+    stored = F.col("amounts").try_cast(f"array<{AMOUNT_TYPE}>").alias("stored_amounts")
+    return parsed.select(*others, stored).selectExpr(
+        *others, *[f"get(stored_amounts, {place}) as {name}" for place, name in enumerate(AMOUNTS)]
+    )
 
-def snapshot() -> Column:
-    """A row's non-null cells, unchanged, as a JSON object."""
-    return F.to_json(F.expr(f"struct({', '.join(CELLS)})"), {"ignoreNullFields": "true"})
+
+def usable_keys(cells: DataFrame, *others: str) -> DataFrame:
+    """Keep ``others`` and the two keys, each null unless it is a whole number that fits."""
+    keys = ", ".join(f"{numbers.key_value(key, KEY_TYPES[key])} as {key}" for key in KEYS)
+    # Spark would copy the parsing into every later condition, but not through a generator.
+    return cells.selectExpr(*others, f"inline(array(struct({keys})))")
 
 
-def type_keys(cells: DataFrame) -> DataFrame:
-    """Replace the key cells by their usable values and add ``storable``."""
-    return _computed_once(cells, **usable_keys(), storable=is_storable())
+def refusal() -> Column:
+    """The first ``column_name`` that makes a parsed row unstorable, and the ``reason``."""
 
+    def cause(column_name: Column, reason: Column) -> Column:
+        return F.struct(column_name.alias("column_name"), reason.alias("reason"))
 
-def tidy_numbers(cells: DataFrame, columns: Sequence[str] = AMOUNTS) -> DataFrame:
-    """Replace each of ``columns`` by its number as tidy text, or by null."""
-    tidied = _computed_once(cells, _numbers=F.transform(_array(columns), numbers.tidy_number))
-    return tidied.selectExpr(
-        *[f"`{name}`" for name in cells.columns if name not in columns],
-        *[f"_numbers[{place}] as {name}" for place, name in enumerate(columns)],
-    )
+    causes = []
+    for key in KEYS:
+        reason = F.expr(f"""case {numbers.is_whole(numbers.exact_number(key_cell(key)))}
+            when true then 'key_out_of_range' when false then 'fractional_key' else 'missing_key'
+        end""")
+        causes.append(F.when(F.col(key).isNull(), cause(F.lit(key), reason)))
 
+    too_large = f"transform(amount_cells, cell -> {numbers.overflows('cell')})"
+    amount = amount_name(F.expr(f"int(array_position({too_large}, true)) - 1"))
+    return F.when(~F.col("storable"), F.coalesce(*causes, cause(amount, F.lit("amount_overflow"))))
 
-def parse_cells(cells: DataFrame) -> DataFrame:
-    """Prepare rows of cells for the rules.
 
-    The keys are typed and the amounts tidied. Added are ``storable``, the ``snapshot`` of each
-    unstorable row, and ``<key>_number``, which tells an unusable key from a missing one.
-    """
-    key_numbers = {f"{key}_number": F.col(key) for key in KEYS}
-    marked = _computed_once(cells, storable=is_storable()).withColumns(
-        {"snapshot": F.when(~F.col("storable"), snapshot()), **key_numbers, **usable_keys()}
-    )
-    return tidy_numbers(marked, [*key_numbers, *AMOUNTS])
+def snapshot() -> Column:
+    """The non-null cells of an unstorable row, unchanged, as a JSON object; else null."""
+    filled = f"map_filter({CELLS_BY_NAME}, (name, cell) -> cell is not null)"
+    return F.expr(f"if(storable, null, to_json({filled}))")
 
 
 def conform_cells(cells: DataFrame) -> DataFrame:
     """Type every row as a pending filing, and count the amounts lost as junk or by overflow."""
-    counted = cells.withColumns(
+    losses = {"junk_cells": numbers.is_junk("cell"), "overflow_cells": numbers.overflows("cell")}
+    counted = parse_cells(pack_cells(cells, "row_id")).withColumns(
         {
-            **usable_keys(),
-            "junk_cells": F.size(F.filter(_array(AMOUNTS), numbers.is_junk)),
-            "overflow_cells": F.size(F.filter(_array(AMOUNTS), numbers.overflows)),
+            name: F.expr(f"if(plain, 0, size(filter(amount_cells, cell -> {is_lost})))")
+            for name, is_lost in losses.items()
         }
     )
-    return tidy_numbers(counted).selectExpr(
-        "row_id",
-        *KEYS,
-        *[f"try_cast({name} as {AMOUNT_TYPE}) as {name}" for name in AMOUNTS],
-        "junk_cells",
-        "overflow_cells",
-        f"{FILINGS.defaults['estadovalidacion']} as estadovalidacion",
-    )
-
-
-def _array(items: Sequence[str]) -> Column:
-    """An array, so that one expression serves all cells and the generated code stays small."""
-    return F.expr(f"array({', '.join(items)})")
-
-
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but later filters use the values instead of recomputing them.
-
-    Spark copies a column's expression into each condition that mentions it, unless the column
-    comes from a generator.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    with_values = rows.withColumn("_values", F.explode(F.array(values)))
-    return with_values.drop(*columns).select("*", "_values.*").drop("_values")
+    status = f"{FILINGS.defaults['estadovalidacion']} as estadovalidacion"
+    typed = unpack_amounts(counted, "row_id", *KEYS, *losses)
+    return typed.selectExpr("row_id", *CELLS, *losses, status)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.operators.joins import salted_join
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
-SMALL_GRAPH_EDGES = 200_000
+SMALL_GRAPH_EDGES = 50_000
 
 
 def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     renamings = []
     while True:
         # Keeping an order for two passes folds a star of any size into one node.
-        renaming = checkpoint(_first_neighbours(edges, seed=len(renamings) // 2))
+        renaming = save(_first_neighbours(edges, seed=len(renamings) // 2))
         renamings.append(renaming)
-        edges = checkpoint(_contract(edges, renaming))
+        edges = save(_contract(edges, renaming))
         if edges.count() <= small_graph:
             break
 
@@ -54,7 +54,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     half = salted_join(edges, renaming.toDF("a", "x"), ["a"], "inner", spread_by="b")
-    both = salted_join(checkpoint(half), renaming.toDF("b", "y"), ["b"], "inner", spread_by="a")
+    both = salted_join(save(half), renaming.toDF("b", "y"), ["b"], "inner", spread_by="a")
     return both.where("x != y").selectExpr("least(x, y) as a", "greatest(x, y) as b").distinct()
 
 

@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 * 2**20
 
 _HOT_SHARE = 0.002
 _HOT_ROWS = 1_000
@@ -17,10 +17,9 @@ _LANES_PER_PARTITION = 16
 _LANE = "_lane"
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of narrow rows, and mark it for broadcast only if its count allows."""
-    saved = checkpoint(table)
-    return F.broadcast(saved) if saved.count() <= max_rows else saved
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored or saved table for broadcast, but only if the size of its files allows."""
+    return F.broadcast(table) if _size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
 def salted_join(
@@ -28,13 +27,14 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, splitting the hot keys of ``rows``.
 
-    A pass over the keys of ``rows``, without a shuffle, finds the hot ones; null counts as a key.
-    Their rows are dealt into lanes by the column ``spread_by``, and only their rows of ``table``
-    are copied to each lane. The result is that of a plain join of the same type.
+    Unless the table is so small that Spark broadcasts it anyway, a pass over the keys of ``rows``
+    finds the hot ones; null counts as a key. Their rows are dealt into lanes by the column
+    ``spread_by``, and only their rows of ``table`` are copied to each lane. The result is that of
+    a plain join of the same type.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies made for hot keys")
-    hot = _lanes_of_hot_keys(rows, keys)
+    hot = {} if _is_broadcast_anyway(table) else _lanes_of_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -45,6 +45,32 @@ def salted_join(
     return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, column: str, *, keep: bool) -> DataFrame:
+    """Keep or drop the rows whose unique integer id, ``column``, is also in ``ids``.
+
+    Many ids are packed into a bitmap of 64-bit words first. That can be broadcast long after their
+    list cannot, so wide rows are filtered where they are read.
+    """
+    ids, how = ids.select(column), "left_semi" if keep else "left_anti"
+    if _is_broadcast_anyway(ids):
+        return rows.join(ids, column, how)
+    word, bit = f"shiftright({column}, 6)", f"int({column} & 63)"
+    bitmap = ids.groupBy(F.expr(f"{word} as _word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) as _bits")
+    )
+    is_listed = F.expr(f"{word} = _word and bit_get(_bits, {bit}) = 1")
+    return rows.join(broadcast_if_small(save(bitmap)), is_listed, how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to a number of lanes in proportion to its rows."""
     most_frequent = F.call_function(

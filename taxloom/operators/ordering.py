@@ -12,31 +12,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxloom.operators.joins import broadcast_if_small
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 Order = Sequence[Column | str]
 
-_SLICE = "_slice"
-_SLOT = "_slot"
+SLICE = "_slice"
+SLOT = "_slot"
 _GROUP = "_group"
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Add the column ``name``, which counts on from ``after`` in ``order``, without gaps."""
-    saved = checkpoint(sort_into_slices(rows, order))
-    return saved.withColumn(name, overall_position(saved) + after).drop(_SLICE, _SLOT)
+    saved = save(sort_into_slices(rows, order))
+    position, _ = overall_position(saved)
+    return saved.withColumn(name, position + after).drop(SLICE, SLOT)
 
 
-def highest_id(*columns: DataFrame) -> DataFrame:
-    """One row with the highest value in some one-column frames of ids, 0 if they are empty."""
+def highest_id(*columns: DataFrame) -> int:
+    """The highest value in some one-column frames of ids, 0 if they are empty."""
     ids = reduce(DataFrame.union, columns).toDF("id")
-    return ids.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
+    return ids.agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
 def number_in_groups(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which counts each group's rows from 1, and ``group_size``."""
-    saved = checkpoint(sort_into_slices(rows, [*by, *order]))
-    return with_group_position(saved, by, name).drop(_SLICE, _SLOT)
+    saved = save(sort_into_slices(rows, [*by, *order]))
+    return with_group_position(saved, by, name).drop(SLICE, SLOT)
 
 
 def running_totals(
@@ -46,66 +47,70 @@ def running_totals(
 
     Rows that tie in ``order`` share a slice, so aggregate them first if there may be many.
     """
-    places = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*by) if by else F.lit(0)}
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumns(places))
-    sums = sliced.groupBy(_GROUP, _SLICE).agg(*[F.sum(c).alias(c) for c in columns])
+    places = {SLICE: F.spark_partition_id(), _GROUP: F.struct(*by) if by else F.lit(0)}
+    sliced = save(rows.repartitionByRange(*by, *order).withColumns(places))
+    sums = sliced.groupBy(_GROUP, SLICE).agg(*[F.sum(c).alias(c) for c in columns])
     carried = sums.select(
         _GROUP,
-        _SLICE,
+        SLICE,
         *[_sum_of_earlier_slices(c).alias(f"running_{c}") for c in columns],
         *[F.sum(c).over(Window.partitionBy(_GROUP)).alias(f"all_{c}") for c in columns],
     )
-    in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
+    in_slice = Window.partitionBy(_GROUP, SLICE).orderBy(*order)
     return (
-        sliced.join(broadcast_if_small(carried), [_GROUP, _SLICE])
+        sliced.join(broadcast_if_small(save(carried)), [_GROUP, SLICE])
         .withColumns(
             {f"running_{c}": F.col(f"running_{c}") + F.sum(c).over(in_slice) for c in columns}
         )
-        .drop(_GROUP, _SLICE)
+        .drop(_GROUP, SLICE)
     )
 
 
 def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows and mark their places, for callers that add columns before they save them.
 
-    No row may be filtered out between this step and taking positions from the saved result.
+    Slices are numbered from 0, and the slots within one are consecutive. No row may be filtered
+    out between this step and taking positions from the saved result.
     """
     return (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()})
+        .withColumns({SLICE: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()})
     )
 
 
-def overall_position(saved: DataFrame) -> Column:
-    """The position, from 1, of each row of saved slices. Fetches one row per partition."""
+def overall_position(saved: DataFrame) -> tuple[Column, int]:
+    """The position, from 1, of each row of saved slices, and the number of rows.
+
+    Fetches one row per slice.
+    """
     shifts, rows_before = {}, 0
-    for slice_id, size, first_slot in sorted(_extents(saved, _SLICE).collect()):
+    for slice_id, size, first_slot in sorted(_extents(saved, SLICE).collect()):
         shifts[slice_id] = rows_before + 1 - first_slot
         rows_before += size
     listed = ", ".join(f"{shifts.get(i, 0)}L" for i in range(max(shifts, default=0) + 1))
-    return F.expr(f"{_SLOT} + array({listed})[{_SLICE}]")
+    return F.expr(f"{SLOT} + array({listed})[{SLICE}]"), rows_before
 
 
 def with_group_position(saved: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add ``name`` and ``group_size`` to saved slices that were sorted by ``by`` first."""
     grouped = saved.withColumn(_GROUP, F.struct(*by))
-    shifts = _extents(grouped, _GROUP, _SLICE).select(
+    shifts = _extents(grouped, _GROUP, SLICE).select(
         _GROUP,
-        _SLICE,
+        SLICE,
         (_sum_of_earlier_slices("size") + 1 - F.col("first_slot")).alias(name),
         F.sum("size").over(Window.partitionBy(_GROUP)).alias("group_size"),
     )
     return (
-        grouped.join(broadcast_if_small(shifts), [_GROUP, _SLICE])
-        .withColumn(name, F.col(name) + F.col(_SLOT))
+        grouped.join(broadcast_if_small(save(shifts)), [_GROUP, SLICE])
+        .withColumn(name, F.col(name) + F.col(SLOT))
         .drop(_GROUP)
     )
 
 
 def _extents(saved: DataFrame, *by: str) -> DataFrame:
-    return saved.groupBy(*by).agg(F.count("*").alias("size"), F.min(_SLOT).alias("first_slot"))
+    return saved.groupBy(*by).agg(F.count("*").alias("size"), F.min(SLOT).alias("first_slot"))
 
 
 def _sum_of_earlier_slices(column: str) -> Column:
-    return F.sum(column).over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - F.col(column)
+    return F.sum(column).over(Window.partitionBy(_GROUP).orderBy(SLICE)) - F.col(column)

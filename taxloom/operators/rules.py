@@ -1,14 +1,13 @@
 """Validation rules as data, and the rules that every load applies.
 
-A rule's conditions are SQL text. They work on stored decimals and on the tidy text that
-``cleaning.parse_cells`` leaves, so one rule serves waiting rows and stored filings alike.
+A rule's condition is SQL on a row whose keys are integers and whose amounts are decimals, so one
+rule serves waiting rows and stored filings alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from taxloom.functions.numbers import EXACT_TYPE
 from taxloom.schema import AMOUNTS, INCENTIVES, SIGNED_AMOUNTS, TOTAL_TYPE, Code, Field
 
 TOLERANCE = Decimal("0.01")
@@ -16,7 +15,7 @@ TOLERANCE = Decimal("0.01")
 
 @dataclass(frozen=True)
 class Rule:
-    """A row breaks the rule when ``broken`` is true, and the violation then quotes ``shown``.
+    """A row breaks the rule when ``broken`` is true.
 
     ``needs`` names the columns without which the rule is skipped.
     """
@@ -25,40 +24,39 @@ class Rule:
     field: str
     description: str
     broken: str
-    shown: str
     needs: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True, kw_only=True)
 class CrossCheck(Rule):
-    """A rule that limits the ``gap`` between a ``reported`` column and a ``computed`` value."""
+    """A rule that limits the gap between a ``reported`` column and a ``computed`` value.
+
+    Its violations quote the ``operands``, where those of other rules quote the field's cell.
+    """
 
     computed: str
     reported: str
-    gap: str
+    operands: str
 
 
 def required(column: str) -> Rule:
-    return Rule(Code.MISSING, column, f"{column} is missing.", f"{column} is null", column)
+    return Rule(Code.MISSING, column, f"{column} is missing.", f"{column} is null")
 
 
-def convertible(column: str, source: str) -> Rule:
-    """``column`` is ``source`` converted to another type, which must have worked."""
+def convertible(column: str, was_given: str) -> Rule:
+    """``column`` comes from a conversion, which must have worked if ``was_given`` is true."""
     description = f"{column} is not a whole number that fits its type."
-    broken = f"{source} is not null and {column} is null"
-    return Rule(Code.WRONG_TYPE, column, description, broken, source)
+    return Rule(Code.WRONG_TYPE, column, description, f"{column} is null and {was_given}")
 
 
 def expected_value(column: str, expected: str | int | Decimal) -> Rule:
     """``column`` must equal a number, or another column if ``expected`` is a name."""
     description = f"{column} differs from {expected}."
-    broken = f"{_exact(column)} != {expected}"
-    return Rule(Code.UNEXPECTED, column, description, broken, column, (column,))
+    return Rule(Code.UNEXPECTED, column, description, f"{column} != {expected}", (column,))
 
 
 def non_negative(column: str) -> Rule:
-    broken = f"cast({column} as double) < 0"
-    return Rule(Code.NEGATIVE, column, f"{column} is below zero.", broken, column, (column,))
+    return Rule(Code.NEGATIVE, column, f"{column} is below zero.", f"{column} < 0", (column,))
 
 
 def difference(
@@ -72,18 +70,16 @@ def difference(
 ) -> CrossCheck:
     """``reported`` must be ``minuend - subtrahend``; skipped if any of the three is missing."""
     operands = (minuend, subtrahend, reported)
-    computed = f"({_exact(minuend)} - {_exact(subtrahend)})"
-    gap = _gap(computed, reported)
+    computed = f"{minuend} - {subtrahend}"
     return CrossCheck(
         code=code,
         field=field or reported,
-        description=f"{reported} is over {tolerance} from {minuend} - {subtrahend}.",
-        broken=f"{gap} > {tolerance}",
-        shown=_labelled({name.upper(): name for name in operands}),
+        description=f"{reported} is over {tolerance} from {computed}.",
+        broken=f"abs({computed} - {reported}) > {tolerance}",
         needs=operands,
         computed=computed,
         reported=reported,
-        gap=gap,
+        operands=_labelled({name.upper(): name for name in operands}),
     )
 
 
@@ -96,30 +92,20 @@ def total(
     tolerance: int | Decimal = TOLERANCE,
 ) -> CrossCheck:
     """A present ``reported`` must be the sum of ``parts``, of which missing ones count as 0."""
-    computed = "(" + " + ".join(f"coalesce({_exact(part)}, 0)" for part in parts) + ")"
-    gap = _gap(computed, reported)
+    computed = " + ".join(f"coalesce({part}, 0)" for part in parts)
     return CrossCheck(
         code=code,
         field=field or reported,
         description=f"{reported} is over {tolerance} from {' + '.join(parts)}.",
-        broken=f"{gap} > {tolerance}",
-        shown=_labelled({"SumaInd": computed, reported.upper(): reported}),
+        broken=f"abs({computed} - {reported}) > {tolerance}",
         needs=(reported,),
         computed=computed,
         reported=reported,
-        gap=gap,
+        operands=_labelled({"SumaInd": computed, reported.upper(): reported}),
     )
 
 
-def _exact(column: str) -> str:
-    return f"cast({column} as {EXACT_TYPE})"
-
-
-def _gap(computed: str, reported: str) -> str:
-    return f"abs({computed} - {_exact(reported)})"
-
-
-def _labelled(operands: dict[str, str]) -> str:
+def _labelled(operands: Mapping[str, str]) -> str:
     """SQL for text such as ``A:1.5000,B:-2.0000``."""
     pieces = [
         f"'{label}:' || cast(cast({value} as {TOTAL_TYPE}) as string)"
@@ -128,15 +114,9 @@ def _labelled(operands: dict[str, str]) -> str:
     return f"concat_ws(',', {', '.join(pieces)})"
 
 
-CROSS_CHECKS = (
-    difference("upaptu_c_aa", "it_aa", "td_aa", code=Code.PROFIT_GAP, field=Field.PROFIT_GAP),
-    total("totes_c_aa", INCENTIVES, code=Code.INCENTIVE_GAP, field=Field.INCENTIVE_GAP),
-)
-
-
 def _key_rules(key: str) -> list[Rule]:
-    number = f"{key}_number"
-    return [replace(required(key), broken=f"{number} is null"), convertible(key, number)]
+    was_given = f"{key}_is_number"
+    return [replace(required(key), broken=f"not {was_given}"), convertible(key, was_given)]
 
 
 def _amount_rules(amount: str) -> list[Rule]:
@@ -144,6 +124,11 @@ def _amount_rules(amount: str) -> list[Rule]:
     return [*sign, *(check for check in CROSS_CHECKS if check.reported == amount)]
 
 
+CROSS_CHECKS = (
+    difference("upaptu_c_aa", "it_aa", "td_aa", code=Code.PROFIT_GAP, field=Field.PROFIT_GAP),
+    total("totes_c_aa", INCENTIVES, code=Code.INCENTIVE_GAP, field=Field.INCENTIVE_GAP),
+)
+
 # The order matters: a filing's first violation becomes its principal error.
 AMOUNT_RULES = tuple(rule for amount in AMOUNTS for rule in _amount_rules(amount))
 LOAD_RULES = (

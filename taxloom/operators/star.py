@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxloom.functions.sql_text import quoted
-from taxloom.operators.joins import salted_join
+from taxloom.operators.joins import broadcast_if_small, salted_join
 from taxloom.operators.ordering import number_rows
 from taxloom.schema import (
     DIM_QUALITY,
@@ -39,12 +39,23 @@ class Star:
     def flat(self) -> DataFrame:
         """The facts whose three keys resolve, with the columns of their dimensions."""
         named = with_taxpayer(self.facts, self.taxpayers)
-        return named.join(self.years, "tiempo_key").join(self.qualities, "calidad_key")
+        return with_quality(with_year(named, self.years), self.qualities)
 
 
 def with_taxpayer(facts: DataFrame, taxpayers: DataFrame) -> DataFrame:
     """Add ``rfc_anon`` to facts. Nothing limits how many facts one taxpayer has."""
-    return salted_join(facts, taxpayers, ["contribuyente_key"], "inner", spread_by="declaracion_key")
+    key = [DIM_TAXPAYER.primary_key]
+    return salted_join(facts, taxpayers, key, "inner", spread_by="declaracion_key")
+
+
+def with_year(facts: DataFrame, years: DataFrame) -> DataFrame:
+    """Add ``ejercicio`` to facts."""
+    return facts.join(broadcast_if_small(years), "tiempo_key")
+
+
+def with_quality(facts: DataFrame, qualities: DataFrame) -> DataFrame:
+    """Add the status and the principal code to facts."""
+    return facts.join(broadcast_if_small(qualities), "calidad_key")
 
 
 def with_first_error(filings: DataFrame, errors: DataFrame) -> DataFrame:
@@ -113,8 +124,8 @@ def resolve_keys(
     """Add the three dimension keys to classified filings; a miss gives null."""
     return (
         classified.join(taxpayers, "rfc_anon", "left")
-        .join(years, "ejercicio", "left")
-        .join(qualities, list(DIM_QUALITY.natural_key), "left")
+        .join(broadcast_if_small(years), "ejercicio", "left")
+        .join(broadcast_if_small(qualities), list(DIM_QUALITY.natural_key), "left")
     )
 
 

@@ -5,32 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.functions.sql_text import quoted
-from taxloom.operators.cleaning import parse_cells, select_cells
-from taxloom.operators.rules import LOAD_RULES, Rule
-from taxloom.schema import Status
+from taxloom.functions.numbers import EXACT_TYPE, is_number
+from taxloom.functions.sql_text import quoted_array
+from taxloom.operators.cleaning import CELLS_BY_NAME, key_cell, pack_cells, parse_cells
+from taxloom.operators.joins import broadcast_if_small
+from taxloom.operators.rules import LOAD_RULES, CrossCheck, Rule
+from taxloom.schema import AMOUNTS, KEYS, Status
 
 
-def listed_cells(cells: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of the given deliveries, each with the year that its delivery declares."""
-    years = deliveries.select("delivery_id", "expected_year")
-    return select_cells(cells, "delivery_id", "row_id").join(years, "delivery_id")
+def listed_cells(cells: DataFrame, deliveries: DataFrame, *others: str) -> DataFrame:
+    """The packed rows of the given deliveries, each with the year that its delivery declares."""
+    years = broadcast_if_small(deliveries.select("delivery_id", "expected_year"))
+    return pack_cells(cells, "delivery_id", "row_id", *others).join(years, "delivery_id")
 
 
-def check_cells(cells: DataFrame, rules: Sequence[Rule] = LOAD_RULES) -> DataFrame:
-    """Parse rows of cells and add their ``violations``."""
-    return parse_cells(cells).withColumn("violations", violations(rules))
+def check_cells(packed: DataFrame, rules: Sequence[Rule] = LOAD_RULES) -> DataFrame:
+    """Parse packed cells and add their ``violations``, in the order of the rules.
 
-
-def violations(rules: Sequence[Rule]) -> Column:
-    """The rules that a row breaks, in order: code, field, value, description and needs."""
+    Each has the place of its ``rule``, from 0, and the offending ``value``.
+    """
     if not rules:
         raise ValueError("at least one rule is needed")
-    return F.expr(f"array_compact(array({', '.join(map(_violation, rules))}))")
+    parsed = parse_cells(packed)
+    found = _as_rules_see_it(parsed).select(*parsed.columns, _violations(rules).alias("found"))
+    # Spark would copy all of the parsing into a later filter, but not through a generator.
+    return found.select(*parsed.columns, F.explode(F.array("found")).alias("violations"))
 
 
 def breaks(*rules: Rule) -> Column:
-    """Whether a row breaks any of the rules; never null."""
+    """Whether a stored filing breaks any of the rules; never null."""
     return F.expr(" or ".join(f"({rule.broken})" for rule in rules)).eqNullSafe(True)
 
 
@@ -43,11 +46,25 @@ def status_of(valid: Column) -> Column:
     return F.when(valid, Status.VALID).otherwise(Status.INVALID)
 
 
-def _violation(rule: Rule) -> str:
-    return f"""if({rule.broken}, named_struct(
-        'code', {quoted(rule.code)},
-        'field', {quoted(rule.field)},
-        'value', cast({rule.shown} as string),
-        'description', {quoted(rule.description)},
-        'needs', cast(array({", ".join(map(quoted, rule.needs))}) as array<string>)
-    ), null)"""
+def _as_rules_see_it(parsed: DataFrame) -> DataFrame:
+    """Add each amount unrounded, and for each key whether its cell is a number at all."""
+    return parsed.selectExpr(
+        "*",
+        *[f"{is_number(key_cell(key))} <=> true as {key}_is_number" for key in KEYS],
+        *[f"cast(get(amounts, {i}) as {EXACT_TYPE}) as {name}" for i, name in enumerate(AMOUNTS)],
+    )
+
+
+def _violations(rules: Sequence[Rule]) -> Column:
+    outcomes = [f"if({rule.broken}, {place}, null)" for place, rule in enumerate(rules)]
+    fields = quoted_array(rule.field for rule in rules)
+    values = [
+        f"if(place = {place}, {rule.operands}, null)"
+        for place, rule in enumerate(rules)
+        if isinstance(rule, CrossCheck)
+    ]
+    values.append(f"try_element_at({CELLS_BY_NAME}, get({fields}, place))")
+    return F.expr(f"""transform(
+        array_compact(array({", ".join(outcomes)})),
+        place -> struct(place as rule, coalesce({", ".join(values)}) as value)
+    )""")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.operators.chunks import LOAD_ORDER
-from taxloom.operators.cleaning import conform
-from taxloom.operators.joins import salted_join
+from taxloom.operators.cleaning import conform, unpack_amounts
+from taxloom.operators.joins import filter_by_ids, salted_join
 from taxloom.operators.ordering import highest_id, number_rows
 from taxloom.operators.rules import AMOUNT_RULES
 from taxloom.operators.validation import breaks, check_cells, is_valid, listed_cells, status_of
-from taxloom.schema import AMOUNTS, ERRORS, FILINGS, KEYS, Code, Status
+from taxloom.schema import ERRORS, FILINGS, KEYS, Code, Status
 from taxloom.sources.catalog import Database
-from taxloom.sources.scratch import checkpoint, save_columnar, scratch_folder
+from taxloom.sources.scratch import Scratch, checkpoint, save
 
 
 def merge_corrections(database: Database, deliveries: DataFrame, cells: DataFrame) -> DataFrame:
@@ -22,40 +22,38 @@ def merge_corrections(database: Database, deliveries: DataFrame, cells: DataFram
     """
     filings, errors = database.read(FILINGS), database.read(ERRORS)
     checked = check_cells(listed_cells(cells, deliveries))
-    with scratch_folder(database.spark, "corrections") as scratch:
-        valid_rows = save_columnar(
-            checked.where(F.col("storable") & is_valid()).select(*LOAD_ORDER, *KEYS, *AMOUNTS),
-            f"{scratch.path}/rows",
-        )
+    with Scratch(database.spark, "corrections"):
+        valid_rows = save(
+            checked.where(is_valid()).select(*LOAD_ORDER, *KEYS, "storable", "amounts")
+        ).where("storable")
         changes = _choose_corrections(valid_rows, filings, errors)
         if not changes.isEmpty():
             updated = changes.where("action = 'updated'").select("id_declaracion")
-            corrected = valid_rows.join(changes, list(LOAD_ORDER)).withColumn(
+            chosen = valid_rows.join(changes, list(LOAD_ORDER))
+            corrected = unpack_amounts(chosen, "id_declaracion", *KEYS).withColumn(
                 "estadovalidacion", F.lit(Status.VALID)
             )
-            untouched = filings.join(updated, "id_declaracion", "left_anti")
-            link = "id_declaracion_fk"
+            untouched = filter_by_ids(filings, updated, "id_declaracion", keep=False)
+            links = updated.toDF("id_declaracion_fk")
+            still_open = salted_join(errors, links, links.columns, "left_anti", spread_by="errorid")
             with database.replacing() as replacement:
-                replacement.write(
-                    ERRORS,
-                    salted_join(errors, updated.toDF(link), [link], "left_anti", spread_by="errorid"),
-                )
+                replacement.write(ERRORS, still_open)
                 replacement.write(FILINGS, untouched.unionByName(conform(corrected, FILINGS)))
-    return changes.selectExpr("id_declaracion", "action", "row_id as source_row_id")
+        return checkpoint(changes.selectExpr("id_declaracion", "action", "row_id as source_row_id"))
 
 
 def _choose_corrections(valid_rows: DataFrame, filings: DataFrame, errors: DataFrame) -> DataFrame:
     """The rows that take effect, each with its ``action`` and the id of its filing."""
-    effective = checkpoint(
+    effective = save(
         valid_rows.groupBy(*KEYS)
         .agg(F.max(F.struct(*LOAD_ORDER)).alias("last"))
         .join(filings, list(KEYS), "left")
         .where(~F.col("estadovalidacion").eqNullSafe(Status.VALID))
         .select("last.*", "id_declaracion")
     )
-    used_ids = highest_id(filings.select("id_declaracion"), errors.select("id_declaracion_fk"))
+    last_id = highest_id(filings.select("id_declaracion"), errors.select("id_declaracion_fk"))
     is_new = F.col("id_declaracion").isNull()
-    inserted = number_rows(effective.where(is_new), LOAD_ORDER, "id_declaracion", used_ids.first().id)
+    inserted = number_rows(effective.where(is_new), LOAD_ORDER, "id_declaracion", last_id)
     updated = effective.where(~is_new).withColumn("action", F.lit("updated"))
     return updated.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
@@ -72,7 +70,7 @@ def revalidate_filings(database: Database) -> DataFrame:
         .selectExpr("id_declaracion_fk as id_declaracion", "true as wrong_year")
         .distinct()
     )
-    changes = checkpoint(
+    changes = save(
         filings.withColumn("faulty", breaks(*AMOUNT_RULES))
         .join(wrong_years, "id_declaracion", "left")
         .select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxloom.plans.load import DEFAULT_SETTINGS, LoadSettings, load_deliveries
 from taxloom.sources.catalog import Database
 from taxloom.sources.csv_files import CsvFile, CsvText, manifest, read_csv_files
-from taxloom.sources.scratch import save_columnar, scratch_folder
+from taxloom.sources.scratch import Scratch
 
 
 def load_csv(
@@ -23,7 +23,9 @@ def load_csv_files(
 ) -> DataFrame:
     """Load CSV files in the order of their ids, one run each; return one summary row per file."""
     spark = database.spark
-    return load_csv_text(database, manifest(spark, files), read_csv_files(spark, files), settings)
+    with Scratch(spark, "csv"):
+        listed = manifest(spark, files)
+        return load_csv_text(database, listed, read_csv_files(spark, files), settings)
 
 
 def load_csv_text(
@@ -38,22 +40,11 @@ def load_csv_text(
     A file fails as a whole if it has no header or an overlong line, since its columns may have
     shifted. It is logged, stores nothing, and does not hold up the others.
     """
-    overlong = text.overlong_lines().groupBy("file_id").agg(F.min("line_id").alias("overlong"))
     failure = F.when(F.col("header_line").isNull(), "The file is missing or empty.").when(
-        F.col("overlong").isNotNull(),
-        F.format_string("Line %d has more fields than the header.", "overlong"),
+        F.col("overlong_line").isNotNull(),
+        F.format_string("Line %d has more fields than the header.", "overlong_line"),
     )
-    deliveries = (
-        listed.join(text.headers, "file_id", "left")
-        .join(overlong, "file_id", "left")
-        .select(
-            F.col("file_id").alias("delivery_id"),
-            "file_path",
-            "expected_year",
-            failure.alias("failure"),
-        )
+    deliveries = listed.join(text.headers, "file_id", "left").withColumns(
+        {"delivery_id": F.col("file_id"), "failure": failure}
     )
-    cells = text.cells().withColumnsRenamed({"file_id": "delivery_id", "line_id": "row_id"})
-    with scratch_folder(database.spark, "files") as scratch:
-        saved = save_columnar(deliveries, f"{scratch.path}/deliveries")
-        return load_deliveries(database, saved, cells, settings, key)
+    return load_deliveries(database, deliveries, text.cells(), settings, key)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.operators.cleaning import refusal, snapshot
+from taxloom.operators.cleaning import pack_cells, parse_cells, refusal, snapshot, unpacked_cells
+from taxloom.schema import CELLS
 
 
 def quarantine_rows(cells: DataFrame, folder: str) -> DataFrame:
@@ -12,16 +13,17 @@ def quarantine_rows(cells: DataFrame, folder: str) -> DataFrame:
     One write fills both, so no row is lost or doubled. Returns the quarantined rows, each with
     its first offending ``column_name``, the ``reason`` and a ``snapshot`` for repair.
     """
-    is_refused = F.col("refusal").isNotNull()
+    others = [name for name in cells.columns if name.lower() not in CELLS]
     judged = (
-        cells.withColumn("refusal", refusal())
+        parse_cells(pack_cells(cells, *others))
+        .withColumn("refusal", refusal())
         .select(
-            "*",
+            *[f"`{name}`" for name in others],
+            *unpacked_cells(),
             "refusal.*",
-            F.when(is_refused, snapshot()).alias("snapshot"),
-            F.when(is_refused, "quarantined").otherwise("storable").alias("verdict"),
+            snapshot().alias("snapshot"),
+            F.when(F.col("storable"), "storable").otherwise("quarantined").alias("verdict"),
         )
-        .drop("refusal")
     )
     judged.write.partitionBy("verdict").parquet(folder)
     written = cells.sparkSession.read.schema(judged.schema).parquet(folder)

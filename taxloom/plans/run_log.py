@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.operators.cleaning import conform
-from taxloom.operators.ordering import highest_id
 from taxloom.schema import ERRORS, FILINGS, RUNS, RunStatus
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import checkpoint
@@ -48,34 +47,30 @@ class Attempt:
     was_closed: bool = False
 
 
-def begin_attempt(database: Database, key: Column, started: str, *, once: bool) -> Attempt:
+def begin_attempt(database: Database, key: str, started: str, *, once: bool) -> Attempt:
     """Take up the load called ``key`` if it was the last to start and did not end; else begin anew.
 
     With ``once``, a load of that name that did end is recognised as well.
     """
-    filings, runs, errors = (database.read(spec) for spec in (FILINGS, RUNS, ERRORS))
-    ticket = F.regexp_extract("mensaje", _TICKET_IN_MESSAGE, 1)
-    earlier = runs.where(F.get_json_object(ticket, "$.key") == key).agg(
-        F.max_by(F.struct("logid", "estadogeneral", ticket.alias("ticket")), "logid")
-    )
-    # Ids that only errors still name count as used, or new filings would adopt those errors.
-    filing_ids = [filings.select("id_declaracion"), errors.select("id_declaracion_fk")]
-    found = (
-        database.spark.range(1, numPartitions=1)
-        .select(
-            key.alias("key"),
-            earlier.scalar().alias("earlier"),
-            highest_id(runs.select("logid")).scalar().alias("last_run"),
-            highest_id(*filing_ids).scalar().alias("last_filing"),
-            highest_id(errors.select("errorid")).scalar().alias("last_error"),
-        )
-        .first()
-    )
+    filings, runs, errors = map(database.read, (FILINGS, RUNS, ERRORS))
+    ticket = F.regexp_extract("mensaje", _TICKET_IN_MESSAGE, 1).alias("ticket")
+    is_this_load = F.get_json_object(ticket, "$.key") == key
+    parts = [
+        runs.select(
+            F.col("logid").alias("last_run"),
+            F.when(is_this_load, F.struct("logid", "estadogeneral", ticket)).alias("earlier"),
+        ),
+        filings.selectExpr("id_declaracion as last_filing"),
+        # Ids that only errors still name count as used, or new filings would adopt those errors.
+        errors.selectExpr("id_declaracion_fk as last_filing", "errorid as last_error"),
+    ]
+    ids = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    found = ids.agg(*[F.max(name).alias(name) for name in ids.columns]).fillna(0).first()
     if found.earlier:
         is_closed = found.earlier.estadogeneral != RunStatus.OPEN
         if once if is_closed else found.earlier.logid == found.last_run:
             return Attempt(Ticket(**json.loads(found.earlier.ticket)), True, is_closed)
-    return Attempt(Ticket(found.key, started, found.last_run, found.last_filing, found.last_error))
+    return Attempt(Ticket(key, started, found.last_run, found.last_filing, found.last_error))
 
 
 def open_runs(deliveries: DataFrame, ticket: Ticket, user: str | None) -> DataFrame:
@@ -110,21 +105,19 @@ def close_runs(runs: DataFrame, summary: DataFrame, ticket: Ticket, ended: str)
         "duplicates",
         "rejected",
     )
-    closed = (
-        runs.drop("estadogeneral")
-        .join(summary, "logid")
-        .withColumns(
-            {
-                "fechahorafin": F.lit(ended),
-                "totalregistrosarchivo": F.col("rows_read"),
-                "registrosprocesados": F.col("rows_read"),
-                "registrosvalidoscargados": F.col("stored_valid"),
-                "registrosinvalidos": F.col("rows_read") - F.col("stored_valid"),
-                "mensaje": ticket.message(F.coalesce("failure", account)),
-            }
-        )
+    endings = {
+        "fechahorafin": F.lit(ended).cast("timestamp_ntz"),
+        "estadogeneral": F.col("estadogeneral"),
+        "totalregistrosarchivo": F.col("rows_read"),
+        "registrosprocesados": F.col("rows_read"),
+        "registrosvalidoscargados": F.col("stored_valid"),
+        "registrosinvalidos": F.col("rows_read") - F.col("stored_valid"),
+        "mensaje": ticket.message(F.coalesce("failure", account)),
+    }
+    ending = F.struct(*[value.alias(name) for name, value in endings.items()]).alias("ending")
+    return runs.join(summary.select("logid", ending), "logid", "left").withColumns(
+        {name: F.coalesce(f"ending.{name}", name) for name in endings}
     )
-    return runs.join(summary, "logid", "left_anti").unionByName(conform(closed, RUNS))
 
 
 def close_stuck_runs(database: Database) -> DataFrame:

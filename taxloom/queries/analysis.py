@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from taxloom.analytics import distributions, history, models, profiles, screens, sketches
 from taxloom.operators.cleaning import usable_keys
 from taxloom.operators.key_screen import KeyScreen
-from taxloom.schema import DIM_TAXPAYER, DIM_YEAR, FACTS, FILINGS, KEYS
-from taxloom.sources.scratch import scratch_folder
+from taxloom.schema import DIM_TAXPAYER, DIM_YEAR, FACTS, FILINGS, RAW_FILINGS
+from taxloom.sources.scratch import Scratch
 from taxloom.sources.snapshot import read_table, read_tables
 
 
@@ -27,7 +27,7 @@ def clipped_margin_norms(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far each delivery's incomes lie from the stored ones."""
-    return distributions.delivery_drift(*read_tables(spark, folder, "raw_filings", FILINGS))
+    return distributions.delivery_drift(*read_tables(spark, folder, RAW_FILINGS, FILINGS))
 
 
 def top_taxpayers_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +92,15 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_taxpayers(spark: SparkSession, folder: str) -> DataFrame:
     """Spot the taxpayer ids that flood a delivery."""
-    return sketches.frequent_taxpayers(read_table(spark, folder, "raw_filings"))
+    return sketches.frequent_taxpayers(read_table(spark, folder, RAW_FILINGS))
 
 
 def approx_stored_key_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Save a Bloom filter of the stored keys, and screen the waiting rows against it."""
-    path = f"{scratch_folder(spark, 'screen').path}/stored_keys"
+    path = f"{Scratch(spark, 'screen').path}/stored_keys"
     KeyScreen.of(read_table(spark, folder, FILINGS)).save(path)
-    waiting = read_table(spark, folder, "raw_filings").withColumns(usable_keys())
-    return KeyScreen.load(spark, path).screen(waiting.select("row_id", *KEYS).dropna())
+    waiting = usable_keys(read_table(spark, folder, RAW_FILINGS), "row_id")
+    return KeyScreen.load(spark, path).screen(waiting.dropna())
 
 
 def predict_invalid_filings(spark: SparkSession, folder: str) -> DataFrame:

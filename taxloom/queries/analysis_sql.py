@@ -39,7 +39,8 @@ QUALIFY rounds = max(rounds) OVER its_year
 DELIVERY_DRIFT = f"""
 WITH delivered AS (
     FROM (
-        SELECT delivery_id, try_cast(round({each(NUMBER, ["it_aa"])}, 4) AS DECIMAL(20, 4)) AS income
+        SELECT delivery_id,
+            try_cast(round({each(NUMBER, ["it_aa"])}, 4) AS DECIMAL(20, 4)) AS income
         FROM raw_filings
     ) WHERE income > 0
 ),

@@ -3,62 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxloom.operators import admission, chunks, cleaning
+from taxloom.operators.rules import LOAD_RULES
+from taxloom.operators.validation import check_cells, listed_cells
 from taxloom.plans.quarantine import quarantine_rows
 from taxloom.reports import intake
-from taxloom.schema import CELLS, FILINGS
+from taxloom.schema import CELLS, CSV_FILES, CSV_LINES, DELIVERIES, FILINGS, RAW_FILINGS
 from taxloom.sources.csv_archive import restore_csv_files
 from taxloom.sources.csv_files import CsvText, read_csv_files
-from taxloom.sources.scratch import scratch_folder
+from taxloom.sources.scratch import Scratch
 from taxloom.sources.snapshot import read_table, read_tables
 
 
 def read_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Restore the archived CSV files and read them into cells; overlong lines are set aside."""
-    scratch = scratch_folder(spark, "csv").path
-    archive = read_tables(spark, folder, "csv_files", "csv_lines")
-    text = read_csv_files(spark, restore_csv_files(*archive, f"{scratch}/files"))
-    text.overlong_lines().write.parquet(f"{scratch}/overlong_lines")
-    return text.cells().drop("line_id")
+    text = _restored_text(spark, folder)
+    text.overlong_lines().write.parquet(f"{Scratch(spark, 'csv').path}/overlong_lines")
+    return text.cells().selectExpr("delivery_id as file_id", *CELLS)
+
+
+def csv_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell each sender which rules the rows of a CSV file break, how often, and where first."""
+    text = _restored_text(spark, folder)
+    return intake.count_violations_in_files(read_table(spark, folder, CSV_FILES), text)
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check each archived CSV file for header drift and malformed lines."""
-    listed, lines = read_tables(spark, folder, "csv_files", "csv_lines")
-    return intake.audit_files(listed, CsvText.from_tables(listed, lines))
+    return intake.audit_files(*read_tables(spark, folder, CSV_FILES, CSV_LINES))
 
 
 def number_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Give each waiting row its place in its delivery, its chunk and its place in the load."""
-    return chunks.number_source_rows(read_table(spark, folder, "raw_filings"))
+    return chunks.number_source_rows(read_table(spark, folder, RAW_FILINGS))
 
 
 def useless_columns(spark: SparkSession, folder: str) -> DataFrame:
     """List the columns that each chunk leaves empty or fills only with zeros."""
-    return chunks.useless_columns(read_table(spark, folder, "raw_filings"), [*CELLS, "nota"])
+    return chunks.useless_columns(read_table(spark, folder, RAW_FILINGS), [*CELLS, "nota"])
+
+
+def blanking_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Count by delivery the zeros and the violations that vanish with the all-zero columns."""
+    cells = listed_cells(*read_tables(spark, folder, RAW_FILINGS, DELIVERIES))
+    return chunks.blanking_effects(check_cells(cells, LOAD_RULES), LOAD_RULES)
 
 
 def conform_raw_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Type every waiting row as a pending filing, and count the cells lost on the way."""
-    return cleaning.conform_cells(read_table(spark, folder, "raw_filings"))
+    return cleaning.conform_cells(read_table(spark, folder, RAW_FILINGS))
 
 
 def validate_without_loading(spark: SparkSession, folder: str) -> DataFrame:
     """Check every waiting row as it was written, and store nothing."""
-    return intake.dry_run(*read_tables(spark, folder, "raw_filings", "deliveries"))
+    return intake.dry_run(*read_tables(spark, folder, RAW_FILINGS, DELIVERIES))
 
 
 def quarantine_unstorable_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the rows that staging would refuse, each with its cause and its cells."""
-    cells = read_table(spark, folder, "raw_filings")
-    refused = quarantine_rows(cells, f"{scratch_folder(spark, 'quarantine').path}/rows")
+    cells = read_table(spark, folder, RAW_FILINGS)
+    refused = quarantine_rows(cells, f"{Scratch(spark, 'quarantine').path}/rows")
     return refused.select("row_id", "delivery_id", "column_name", "reason", "snapshot")
 
 
 def admit_first_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Say of each waiting row whether it would be stored, and who holds its key if not."""
-    return admission.admit_first_rows(*read_tables(spark, folder, "raw_filings", FILINGS))
+    return admission.admit_first_rows(*read_tables(spark, folder, RAW_FILINGS, FILINGS))
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Find the taxpayer-years that were sent with more than one set of amounts."""
-    return intake.conflicting_duplicates(*read_tables(spark, folder, "raw_filings", FILINGS))
+    return intake.conflicting_duplicates(*read_tables(spark, folder, RAW_FILINGS, FILINGS))
+
+
+def _restored_text(spark: SparkSession, folder: str) -> CsvText:
+    archive = read_tables(spark, folder, CSV_FILES, CSV_LINES)
+    return read_csv_files(spark, restore_csv_files(*archive, f"{Scratch(spark, 'csv').path}/files"))

@@ -2,12 +2,14 @@
 
 from taxloom.queries.shared_sql import (
     AMOUNT_LIST,
+    BLANKED_ROWS,
     CSV_ROWS,
     NUMBER,
     STORED_AMOUNTS,
     TYPED_ROWS,
     checked_rows,
     each,
+    typed_rows,
 )
 from taxloom.schema import CELLS
 
@@ -37,6 +39,17 @@ FROM (SELECT file_id FROM csv_files)
 LEFT JOIN audited USING (file_id) LEFT JOIN counts USING (file_id)
 """
 
+VIOLATIONS_OF_FILES = f"""
+WITH {CSV_ROWS}, {typed_rows("csv_cells")},
+{checked_rows("typed", "(SELECT file_id AS delivery_id, expected_year FROM csv_files)")}
+SELECT delivery_id AS file_id, fault.field AS nombrecampo, fault.code AS codigoerror,
+    count(*) AS violations, min(row_seq) AS first_row
+FROM (SELECT delivery_id, row_id, unnest(faults) AS fault FROM checked) JOIN (
+    SELECT line_id AS row_id, row_number() OVER (PARTITION BY file_id ORDER BY line_id) AS row_seq
+    FROM lines WHERE line_text <> ''
+) USING (row_id) GROUP BY ALL
+"""
+
 ROW_POSITIONS = """
 SELECT row_id, delivery_id, row_number() OVER (PARTITION BY delivery_id ORDER BY row_id) AS row_seq,
     (row_seq - 1) // 100000 AS chunk_id,
@@ -58,6 +71,17 @@ SELECT delivery_id, chunk_id, column_name,
 FROM cells GROUP BY delivery_id, chunk_id, column_name HAVING reason IS NOT NULL
 """
 
+BLANKING_EFFECTS = f"""
+WITH {TYPED_ROWS}, {BLANKED_ROWS},
+as_written AS (WITH {checked_rows("typed")} FROM checked),
+as_loaded AS (WITH {checked_rows("blanked")} FROM checked)
+SELECT delivery_id, count(*) AS rows_read,
+    {each("count(w.#) - count(l.#)", separator=" + ")} AS zeros_blanked,
+    sum(len(w.faults) - len(l.faults))::BIGINT AS violations_withdrawn,
+    count(*) FILTER (w.estadovalidacion <> l.estadovalidacion) AS rows_turned_valid
+FROM as_written w JOIN as_loaded l USING (delivery_id, row_id) GROUP BY ALL
+"""
+
 PENDING_FILINGS = f"""
 WITH {TYPED_ROWS},
 losses AS (

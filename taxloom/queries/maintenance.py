@@ -10,7 +10,7 @@ from taxloom.operators import constraints
 from taxloom.operators.cleaning import usable_keys
 from taxloom.plans import corrections, maintenance, run_log
 from taxloom.reports.inventory import describe_columns
-from taxloom.schema import ERRORS, FILINGS, KEYS, RUNS, STAGING, TABLES, TableSpec
+from taxloom.schema import ERRORS, FILINGS, KEYS, RAW_FILINGS, RUNS, STAGING, TABLES, TableSpec
 from taxloom.sources.catalog import Database
 from taxloom.sources.snapshot import read_table, scratch_database, working_copy
 
@@ -73,9 +73,9 @@ def revalidate_filings(spark: SparkSession, folder: str) -> DataFrame:
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Audit all keys of the seven tables, and whether the waiting rows have unique ones."""
     tables = {spec: read_table(spark, folder, spec) for spec in TABLES}
-    waiting = read_table(spark, folder, "raw_filings").withColumns(usable_keys())
+    waiting = usable_keys(read_table(spark, folder, RAW_FILINGS))
     return constraints.check_constraints(tables).unionByName(
-        constraints.check_unique(waiting, KEYS, "raw_filings", "natural_key")
+        constraints.check_unique(waiting, KEYS, RAW_FILINGS.name, "natural_key")
     )
 
 

@@ -1,16 +1,25 @@
 """Reports on staging and on the star schema."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxloom.operators import rules
 from taxloom.operators.cleaning import usable_keys
-from taxloom.operators.star import Star
 from taxloom.reports import staging, star
-from taxloom.schema import DIM_QUALITY, DIM_TAXPAYER, DIM_YEAR, ERRORS, FACTS, FILINGS, RUNS, Code
+from taxloom.schema import (
+    DIM_QUALITY,
+    DIM_TAXPAYER,
+    DIM_YEAR,
+    DIMENSIONS,
+    ERRORS,
+    FACTS,
+    FILINGS,
+    RAW_FILINGS,
+    RUNS,
+    Code,
+)
 from taxloom.sources.snapshot import read_table, read_tables
 
 PROPOSED_RULES = {
@@ -55,9 +64,9 @@ def report_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     def repeats(rows: DataFrame, name: str) -> DataFrame:
         return staging.duplicate_keys(rows).select(F.lit(name).alias("table_name"), "*")
 
-    filings, cells = read_tables(spark, folder, FILINGS, "raw_filings")
-    waiting = cells.withColumns(usable_keys())
-    return repeats(filings, FILINGS.name).unionByName(repeats(waiting, "raw_filings"))
+    filings, cells = read_tables(spark, folder, FILINGS, RAW_FILINGS)
+    waiting = usable_keys(cells)
+    return repeats(filings, FILINGS.name).unionByName(repeats(waiting, RAW_FILINGS.name))
 
 
 def run_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +108,7 @@ def report_fact_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_fact_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Show the first twenty facts with their dimensions."""
-    return star.fact_sample(Star.read(partial(read_table, spark, folder)))
+    return star.fact_sample(*read_tables(spark, folder, FACTS, *DIMENSIONS))
 
 
 def report_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ END"""
 
 
 def typed_rows(cells: str) -> str:
-    """``typed``: the cells as numbers, the usable keys ``taxpayer`` and ``yr``, and ``storable``."""
+    """``typed``: the cells as numbers, usable keys ``taxpayer`` and ``yr``, and ``storable``."""
     return f"""
 numbers AS MATERIALIZED (SELECT * REPLACE ({each(f"{NUMBER} AS #", CELLS)}) FROM {cells}),
 typed AS (

@@ -4,7 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxloom.schema import AMOUNTS, CELLS, DIM_YEAR, ERRORS, FACTS, FILINGS, KEYS
+from taxloom.schema import (
+    AMOUNTS,
+    CELLS,
+    CSV_FILES,
+    CSV_LINES,
+    DELIVERIES,
+    DIM_YEAR,
+    ERRORS,
+    FACTS,
+    FILINGS,
+    KEYS,
+    RAW_FILINGS,
+)
 from taxloom.sources.snapshot import read_table, read_tables, scratch_database, working_copy
 from taxloom.streaming import loading, monitors
 from taxloom.streaming.replay import Replay
@@ -13,7 +25,7 @@ from taxloom.streaming.replay import Replay
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived CSV files as they reach a watched folder, and count each one's rows."""
     database, replay = working_copy(spark, folder, FILINGS), Replay(spark)
-    inbox = replay.csv_inbox(*read_tables(spark, folder, "csv_files", "csv_lines"))
+    inbox = replay.csv_inbox(*read_tables(spark, folder, CSV_FILES, CSV_LINES))
     replay.play(partial(loading.watch_csv_folder, inbox, database))
     return database.read(loading.FILE_ARRIVALS).drop("logid", "batch_id")
 
@@ -21,7 +33,7 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting rows as they arrive, and read the new filings back."""
     database, replay = working_copy(spark, folder, FILINGS), Replay(spark)
-    cells, deliveries = read_tables(spark, folder, "raw_filings", "deliveries")
+    cells, deliveries = read_tables(spark, folder, RAW_FILINGS, DELIVERIES)
     stream = replay.in_order("cells", cells.select("row_id", "delivery_id", *CELLS), "row_id")
     replay.play(partial(loading.load_arriving_rows, stream, deliveries, database))
     return (
@@ -34,7 +46,7 @@ def stream_load_filings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_intake_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Count arriving rows by delivery and day."""
     database, replay = scratch_database(spark), Replay(spark)
-    cells, deliveries = read_tables(spark, folder, "raw_filings", "deliveries")
+    cells, deliveries = read_tables(spark, folder, RAW_FILINGS, DELIVERIES)
     stream = replay.scattered("cells", cells.drop("nota"), "row_id")
     replay.play(partial(monitors.monitor_intake, stream, deliveries, database))
     return database.read(monitors.INTAKE_COUNTS)

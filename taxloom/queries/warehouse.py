@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxloom.operators.star import with_year
 from taxloom.plans import warehouse
 from taxloom.reports import reconciliation
+from taxloom.reports.star import quality_distribution
 from taxloom.schema import (
     AMOUNTS,
+    DIM_QUALITY,
     DIM_TAXPAYER,
     DIM_YEAR,
     DIMENSIONS,
@@ -37,11 +40,18 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return (
         database.read(FACTS)
         .join(database.read(DIM_TAXPAYER), "contribuyente_key")
-        .join(database.read(DIM_YEAR), "tiempo_key")
+        .transform(with_year, database.read(DIM_YEAR))
         .select(*KEYS, *FACTS.columns)
     )
 
 
+def refresh_keeping_invalid_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star without losing any invalid filing, and count its facts by quality."""
+    database = working_copy(spark, folder, FILINGS, ERRORS)
+    warehouse.refresh_warehouse(database, keep_unmapped=True)
+    return quality_distribution(*map(database.read, (FACTS, DIM_YEAR, DIM_QUALITY)))
+
+
 def refresh_warehouse_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a crash: stop a refresh before its facts, rerun it, and sum up the four tables."""
     database = working_copy(spark, folder, FILINGS, ERRORS)

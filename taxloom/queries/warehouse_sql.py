@@ -23,6 +23,15 @@ SELECT rfc_anon, ejercicio, row_number() OVER (ORDER BY id_declaracion) AS decla
 FROM keyed JOIN members {BY_QUALITY}
 """
 
+QUALITY_WITH_ALL_INVALID_FILINGS = f"""
+WITH {CLASSIFIED_FILINGS}
+SELECT ejercicio, estado_validacion,
+    if(calidad_key IS NULL, 'OTRO', codigo_error_principal) AS codigo_error_principal,
+    count(*) AS numerodedeclaraciones
+FROM classified LEFT JOIN members {BY_QUALITY}
+WHERE calidad_key IS NOT NULL OR estado_validacion = 'Invalido' GROUP BY 1, 2, 3
+"""
+
 REBUILT_TABLE_SIZES = f"""
 WITH sizes (table_name, row_count, income) AS (
     SELECT 'fact_filings', count(*), sum(it_aa) FROM ({REBUILT_FACTS})
@@ -92,7 +101,8 @@ compared AS (
     FROM filings f FULL JOIN published p USING (rfc_anon, ejercicio)
 )
 SELECT ejercicio, count(*) FILTER (outcome = 'staging') AS only_staging,
-    count(*) FILTER (outcome = 'star') AS only_warehouse, count(*) FILTER (outcome = 'same') AS same,
+    count(*) FILTER (outcome = 'star') AS only_warehouse,
+    count(*) FILTER (outcome = 'same') AS same,
     count(*) FILTER (outcome = 'changed') AS changed, sum(change)::DECIMAL(30, 4) AS income_change
 FROM compared GROUP BY ALL
 """

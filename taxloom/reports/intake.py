@@ -6,38 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import amounts_digest
-from taxloom.functions.csv_fields import count_fields
+from taxloom.functions.csv_fields import count_fields, header_names
 from taxloom.functions.sql_text import text_array
-from taxloom.operators.cleaning import tidy_numbers, type_keys
+from taxloom.operators.cleaning import pack_cells, parse_cells, unpack_amounts
 from taxloom.operators.rules import LOAD_RULES, Rule
 from taxloom.operators.validation import check_cells, is_valid, listed_cells, status_of
-from taxloom.schema import AMOUNT_TYPE, CELLS, KEYS
-from taxloom.sources.csv_files import CsvText, header_names
+from taxloom.schema import CELLS, KEYS
+from taxloom.sources.csv_files import CsvText
 
 
-def audit_files(listed: DataFrame, text: CsvText) -> DataFrame:
-    """For each listed ``file_id``, how its header departs from the form, and its odd lines."""
-    width = F.when(F.col("line_text") != "", count_fields(F.col("line_text")))
-    counts = (
-        text.lines.select("file_id", (width - F.col("header_fields")).alias("excess"))
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("excess").isNull()).alias("empty_lines"),
-            F.count_if(F.col("excess") < 0).alias("short_lines"),
-            F.count_if(F.col("excess") > 0).alias("overlong_lines"),
-        )
-    )
-    expected, names = text_array(CELLS), header_names()
-    drift = text.headers.select(
+def audit_files(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each ``file_id``, how its ``header_line`` departs from the form, and its odd lines.
+
+    A file whose header is null could not be read, and nothing else is known of it.
+    """
+    expected, names = text_array(CELLS), F.expr(header_names("header_line"))
+    drift = headers.where("header_line is not null").select(
         "file_id",
         F.size(names).alias("header_fields"),
         F.filter(expected, lambda name: ~F.array_contains(names, name)).alias("absent_columns"),
         F.filter(names, lambda name: ~F.array_contains(expected, name)).alias("unknown_columns"),
     )
+    width = F.expr(f"if(line_text = '', null, {count_fields('line_text')}) as width")
+    kinds = {
+        "line_count": "true",
+        "empty_lines": "width is null",
+        "short_lines": "width < header_fields",
+        "overlong_lines": "width > header_fields",
+    }
+    audited = (
+        drift.join(lines.groupBy("file_id", width).count(), "file_id", "left")
+        .groupBy(drift.columns)
+        .agg(*[F.expr(f"sum(if({kind}, count, 0)) as {name}") for name, kind in kinds.items()])
+        .fillna(0)
+    )
     return (
-        listed.select("file_id")
-        .join(drift.join(counts, "file_id", "left").fillna(0), "file_id", "left")
+        headers.select("file_id")
+        .join(audited, "file_id", "left")
         .withColumn("loadable", F.col("overlong_lines").eqNullSafe(0))
     )
 
@@ -46,11 +51,29 @@ def dry_run(
     cells: DataFrame, deliveries: DataFrame, rules: Sequence[Rule] = LOAD_RULES
 ) -> DataFrame:
     """The status and the codes of the violations of each row, taken just as it was written."""
+    codes = text_array(rule.code for rule in rules)
     return check_cells(listed_cells(cells, deliveries), rules).select(
         "row_id",
         "delivery_id",
         status_of(is_valid()).alias("estadovalidacion"),
-        F.col("violations.code").alias("codes"),
+        F.transform("violations", lambda found: F.get(codes, found["rule"])).alias("codes"),
+    )
+
+
+def count_violations_in_files(
+    listed: DataFrame, text: CsvText, rules: Sequence[Rule] = LOAD_RULES
+) -> DataFrame:
+    """Feedback for senders: by file, field and code, the violations and the first row with one."""
+    deliveries = listed.withColumnRenamed("file_id", "delivery_id")
+    return (
+        check_cells(listed_cells(text.cells(), deliveries, "row_seq"), rules)
+        .select("delivery_id", "row_seq", F.inline("violations"))
+        .groupBy(
+            F.col("delivery_id").alias("file_id"),
+            F.get(text_array(rule.field for rule in rules), "rule").alias("nombrecampo"),
+            F.get(text_array(rule.code for rule in rules), "rule").alias("codigoerror"),
+        )
+        .agg(F.count("*").alias("violations"), F.min("row_seq").alias("first_row"))
     )
 
 
@@ -62,25 +85,22 @@ def conflicting_duplicates(cells: DataFrame, filings: DataFrame) -> DataFrame:
 
     def versions_in(rows: DataFrame, is_stored: bool) -> DataFrame:
         return rows.select(
-            *KEYS,
-            amounts_digest().alias("version"),
-            F.col("it_aa").cast(AMOUNT_TYPE).alias("income"),
-            F.lit(is_stored).alias("stored"),
+            *KEYS, "it_aa", amounts_digest().alias("version"), F.lit(is_stored).alias("stored")
         )
 
-    waiting = tidy_numbers(type_keys(cells).where("storable"))
+    waiting = unpack_amounts(parse_cells(pack_cells(cells)).where("storable"), *KEYS)
     return (
         versions_in(waiting, is_stored=False)
         .unionByName(versions_in(filings, is_stored=True))
-        .groupBy(*KEYS, "version", "income")
+        .groupBy(*KEYS, "version", "it_aa")
         .agg(F.count_if(~F.col("stored")).alias("rows"), F.bool_or("stored").alias("stored"))
         .groupBy(*KEYS)
         .agg(
             F.count("*").alias("versions"),
             F.sum("rows").alias("raw_rows"),
             F.bool_or("stored").alias("already_stored"),
-            F.min("income").alias("min_income"),
-            F.max("income").alias("max_income"),
+            F.min("it_aa").alias("min_income"),
+            F.max("it_aa").alias("max_income"),
         )
         .where("versions > 1")
     )

@@ -49,7 +49,7 @@ def staging_diff(
     figures = F.struct(amounts_digest().alias("digest"), F.col("it_aa").alias("income"))
     published = (
         star.with_taxpayer(facts.withColumn("figures", figures), taxpayers)
-        .join(years, "tiempo_key")
+        .transform(star.with_year, years)
         .groupBy(*KEYS)
         .agg(F.max_by("figures", "declaracion_key").alias("old"))
     )

@@ -48,7 +48,10 @@ def error_samples(
 ) -> DataFrame:
     """The first few filings that had an error with ``code`` in the latest run."""
     matching = _of_latest_run(errors, runs).where(F.col("codigoerror") == code)
-    return _having_errors(filings, matching).orderBy("id_declaracion").limit(count)
+    ids = _having_errors(filings.select("id_declaracion"), matching)
+    # Only ids are shuffled; the few chosen ones are then broadcast to fetch their wide rows.
+    chosen = F.broadcast(ids.orderBy("id_declaracion").limit(count))
+    return filings.join(chosen, "id_declaracion").orderBy("id_declaracion").limit(count)
 
 
 def duplicate_keys(rows: DataFrame) -> DataFrame:
@@ -141,12 +144,13 @@ def cross_check_gaps(filings: DataFrame, checks: Sequence[CrossCheck] = CROSS_CH
     """One row for each filing and accounting identity that it misses, with the size of the gap."""
 
     def finding(check: CrossCheck) -> Column:
+        computed, reported = F.expr(check.computed), F.col(check.reported)
         return F.struct(
             F.lit(check.code).alias("codigoerror"),
-            F.expr(check.computed).cast(TOTAL_TYPE).alias("computed"),
-            F.col(check.reported).cast(TOTAL_TYPE).alias("reported"),
-            F.expr(check.gap).cast(TOTAL_TYPE).alias("gap"),
-            F.expr(check.shown).alias("operands"),
+            computed.cast(TOTAL_TYPE).alias("computed"),
+            reported.cast(TOTAL_TYPE).alias("reported"),
+            F.abs(computed - reported).cast(TOTAL_TYPE).alias("gap"),
+            F.expr(check.operands).alias("operands"),
         )
 
     findings = F.array(*[F.when(breaks(check), finding(check)) for check in checks])

@@ -1,14 +1,14 @@
 """Reports on the star schema. Facts whose key is absent from a dimension in use are left out.
 
-The year and quality dimensions have a few rows, so Spark broadcasts them once it has seen their
-size, and the facts are aggregated where they are read.
+The year and quality dimensions are broadcast after a check of their size, so the facts are
+aggregated where they are read.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import ratio
-from taxloom.operators.star import Star
+from taxloom.operators.star import Star, with_quality, with_year
 from taxloom.schema import INCENTIVES, TOTAL_TYPE, Code
 
 
@@ -22,10 +22,13 @@ def fact_count(facts: DataFrame) -> DataFrame:
     return facts.agg(F.count("*").alias("total_hechos"))
 
 
-def fact_sample(star: Star, count: int = 20) -> DataFrame:
+def fact_sample(
+    facts: DataFrame, taxpayers: DataFrame, years: DataFrame, qualities: DataFrame, count: int = 20
+) -> DataFrame:
     """The first facts by year and key, with their taxpayer, quality and main amounts."""
     return (
-        star.flat()
+        Star(facts, taxpayers, years, qualities)
+        .flat()
         .select(
             "declaracion_key",
             "rfc_anon",
@@ -44,7 +47,7 @@ def fact_sample(star: Star, count: int = 20) -> DataFrame:
 def yearly_totals(facts: DataFrame, years: DataFrame) -> DataFrame:
     """Income and fiscal result by year, over facts of every quality."""
     return (
-        facts.join(years, "tiempo_key")
+        with_year(facts, years)
         .groupBy("ejercicio")
         .agg(
             F.sum("it_aa").alias("totalingresosacumulables"),
@@ -90,7 +93,7 @@ def top_losses(
     total = f"totalperdidafiscal_{year}"
     return (
         facts.where("pfe_c_aa > 0")
-        .join(years.where(F.col("ejercicio") == year), "tiempo_key")
+        .transform(with_year, years.where(F.col("ejercicio") == year))
         .groupBy("contribuyente_key")
         .agg(F.sum("pfe_c_aa").alias("loss"))
         .join(taxpayers, "contribuyente_key")
@@ -105,7 +108,7 @@ def profit_sharing(facts: DataFrame, years: DataFrame) -> DataFrame:
     """By year, the mean profit sharing of those who paid any, and how many companies did."""
     return (
         facts.where("ptu_aa > 0")
-        .join(years, "tiempo_key")
+        .transform(with_year, years)
         .groupBy("ejercicio")
         .agg(
             F.avg("ptu_aa").alias("promedio_ptu_pagada"),
@@ -139,7 +142,7 @@ def incentive_usage(facts: DataFrame, years: DataFrame) -> DataFrame:
     year_total = F.sum("total").over(Window.partitionBy("ejercicio"))
     return (
         facts.where(" or ".join(f"{incentive} > 0" for incentive in INCENTIVES))
-        .join(years, "tiempo_key")
+        .transform(with_year, years)
         .unpivot(["ejercicio", "contribuyente_key"], list(INCENTIVES), "incentive", "claim")
         .where("claim > 0")
         .groupBy("ejercicio", "incentive")
@@ -153,4 +156,4 @@ def incentive_usage(facts: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def _with_year_and_quality(facts: DataFrame, years: DataFrame, qualities: DataFrame) -> DataFrame:
-    return facts.join(years, "tiempo_key").join(qualities, "calidad_key")
+    return with_quality(with_year(facts, years), qualities)

@@ -1,4 +1,4 @@
-"""The data model: the columns of a filing, statuses, error codes and the seven tables.
+"""The data model: the columns of a filing, statuses, error codes and the tables.
 
 Column names, statuses and codes are Spanish, because senders and dashboards depend on them.
 """
@@ -115,7 +115,8 @@ QUALITY_MEMBERS = (
 class TableSpec:
     """A table's columns with their SQL types, and the guarantees that its rows should keep.
 
-    ``defaults`` holds SQL expressions for columns that a writer leaves out.
+    ``defaults`` holds SQL expressions for columns that a writer leaves out. ``relational_name`` is
+    what the table is called in relational databases and in the SQL written for them.
     """
 
     name: str
@@ -123,6 +124,7 @@ class TableSpec:
     natural_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    relational_name: str | None = None
 
     @property
     def primary_key(self) -> str:
@@ -144,6 +146,7 @@ FILINGS = TableSpec(
     },
     natural_key=KEYS,
     defaults={"fechacarga": "localtimestamp()", "estadovalidacion": f"'{Status.PENDING}'"},
+    relational_name="declaraciones_pm_anuales",
 )
 
 RUNS = TableSpec(
@@ -166,6 +169,7 @@ RUNS = TableSpec(
         "registrosvalidoscargados": "0",
         "registrosinvalidos": "0",
     },
+    relational_name="procesamientologdeclaraciones",
 )
 
 ERRORS = TableSpec(
@@ -184,24 +188,28 @@ ERRORS = TableSpec(
     },
     foreign_keys={"id_declaracion_fk": FILINGS, "logid_fk": RUNS},
     defaults={"fechahoraerror": "localtimestamp()"},
+    relational_name="erroresvalidaciondeclaraciones",
 )
 
 DIM_TAXPAYER = TableSpec(
     "dim_taxpayer",
     {"contribuyente_key": "bigint", "rfc_anon": "bigint"},
     natural_key=("rfc_anon",),
+    relational_name="dim_contribuyente",
 )
 
 DIM_YEAR = TableSpec(
     "dim_year",
     {"tiempo_key": "bigint", "ejercicio": "int"},
     natural_key=("ejercicio",),
+    relational_name="dim_tiempo",
 )
 
 DIM_QUALITY = TableSpec(
     "dim_quality",
     {"calidad_key": "bigint", "estado_validacion": "string", "codigo_error_principal": "string"},
     natural_key=("estado_validacion", "codigo_error_principal"),
+    relational_name="dim_calidad_dato",
 )
 
 FACTS = TableSpec(
@@ -219,8 +227,37 @@ FACTS = TableSpec(
         "tiempo_key": DIM_YEAR,
         "calidad_key": DIM_QUALITY,
     },
+    relational_name="fact_declaraciones",
 )
 
+# Files that wait to be loaded: archived as lines of text, or already split into cells.
+CSV_FILES = TableSpec(
+    "csv_files",
+    {"file_id": "bigint", "file_path": "string", "expected_year": "int", "header_line": "string"},
+)
+
+CSV_LINES = TableSpec(
+    "csv_lines",
+    {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
+)
+
+DELIVERIES = TableSpec(
+    "deliveries",
+    {"delivery_id": "bigint", "file_path": "string", "expected_year": "int", "sent_by": "string"},
+)
+
+RAW_FILINGS = TableSpec(
+    "raw_filings",
+    {
+        "row_id": "bigint",
+        "delivery_id": "bigint",
+        "sent_at": "timestamp_ntz",
+        **dict.fromkeys([*CELLS, "nota"], "string"),
+    },
+)
+
+WAITING = (CSV_FILES, CSV_LINES, DELIVERIES, RAW_FILINGS)
+
 # Parents come before the tables that point at them.
 STAGING = (FILINGS, RUNS, ERRORS)
 DIMENSIONS = (DIM_TAXPAYER, DIM_YEAR, DIM_QUALITY)

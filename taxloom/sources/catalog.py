@@ -1,24 +1,22 @@
 """Staging and the star schema as Parquet tables in Spark's catalog.
 
 Parquet tables cannot be updated, and overwriting one in place loses its rows if the job fails.
-So new contents go to a new folder, and the table is pointed at it once it is complete. Superseded
-folders are never deleted here; that is left to the storage's retention policy. One job writes to
-a database at a time.
+So new contents go to a new edition, and the table is pointed at that once it is complete. One job
+writes to a database at a time.
 """
 
 from __future__ import annotations
 
 import secrets
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from taxloom.functions.sql_text import quoted
-from taxloom.operators.cleaning import conform, normalize_headers, require_columns
+from taxloom.operators.cleaning import conform, require_columns
 from taxloom.schema import TABLES, TableSpec
-from taxloom.sources import files
+from taxloom.sources import editions, files
 
 
 class Database:
@@ -31,40 +29,57 @@ class Database:
         self.name = name
         self.location = files.qualified(spark, location)
 
-    def create(self, specs: Iterable[TableSpec] = TABLES) -> Database:
-        """Create the database and those of the tables that are absent."""
+    def create(
+        self,
+        specs: Iterable[TableSpec] = TABLES,
+        start_from: Mapping[TableSpec, str] | None = None,
+    ) -> Database:
+        """Create the database and those of the tables that the catalog lacks.
+
+        A table whose files an earlier session left below the location gets its rows back.
+        Otherwise it is empty, or holds the Parquet data that ``start_from`` names for it, which
+        later writes copy instead of changing.
+        """
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {quoted(self.location)}"
         )
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
+        present = {table.tableName for table in listed if not table.isTemporary}
         for spec in specs:
-            if not self.spark.catalog.tableExists(self.table_name(spec)):
+            if spec.name not in present:
+                folder = self._first_folder(spec, (start_from or {}).get(spec))
                 self.spark.sql(
                     f"CREATE TABLE {self.table_name(spec)} ({spec.ddl})"
-                    f" USING parquet LOCATION {quoted(self.new_folder(spec))}"
+                    f" USING parquet LOCATION {quoted(folder)}"
                 )
         return self
 
+    def create_views(self) -> Database:
+        """Let SQL that was written for the relational schema find the seven tables."""
+        for spec in TABLES:
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS `{self.name}`.{spec.relational_name}"
+                f" AS SELECT * FROM {self.table_name(spec)}"
+            )
+        return self
+
     def table_name(self, spec: TableSpec) -> str:
         return f"`{self.name}`.{spec.name}"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table's present rows. Later writes do not show in the returned DataFrame."""
+        """The table's rows. The returned DataFrame stays readable when they are replaced."""
         self.spark.catalog.refreshTable(self.table_name(spec))
         return self.spark.table(self.table_name(spec))
 
-    def start_from(self, spec: TableSpec, path: str) -> None:
-        """Let a table hold existing Parquet data, which later writes copy instead of changing."""
-        require_columns(normalize_headers(self.spark.read.parquet(path)), spec.columns, spec.name)
-        self.point_at(spec, files.qualified(self.spark, path))
-
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         folder = self.folder_of(spec)
-        if not folder.startswith(f"{self.location}/{spec.name}/"):
+        if not folder.startswith(f"{self._root(spec)}/"):
             self.replace(spec, self.read(spec).unionByName(conform(rows, spec)))
             return
         # Under an attempt id of its own, the commit cannot pick up files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         conform(rows, spec).write.options(**attempt).mode("append").parquet(folder)
+        self.spark.catalog.refreshTable(self.table_name(spec))
 
     def append_absent(self, spec: TableSpec, rows: DataFrame, among: Column) -> None:
         """Append the rows whose primary key is not yet in the part of the table ``among``."""
@@ -82,10 +97,10 @@ class Database:
         replacement = Replacement(self)
         yield replacement
         for spec, folder in replacement.folders.items():
-            self.point_at(spec, folder)
+            self._switch_to(spec, folder)
 
     def empty(self, spec: TableSpec) -> None:
-        self.point_at(spec, self.new_folder(spec))
+        self._switch_to(spec, self.new_folder(spec))
 
     def folder_of(self, spec: TableSpec) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(spec)}").collect()
@@ -93,12 +108,34 @@ class Database:
         return files.qualified(self.spark, location)
 
     def new_folder(self, spec: TableSpec) -> str:
-        folder = f"{self.location}/{spec.name}/{uuid.uuid4().hex}"
+        folder = editions.next_edition(self._root(spec), self.folder_of(spec))
         files.make_folder(self.spark, folder)
         return folder
 
-    def point_at(self, spec: TableSpec, folder: str) -> None:
+    def unused_folders(self, specs: Iterable[TableSpec] = TABLES) -> list[str]:
+        """The superseded and abandoned editions, which the storage's owner is free to delete."""
+        unused = set()
+        for spec in specs:
+            unused.update(editions.all_editions(self.spark, self._root(spec)))
+            unused.discard(self.folder_of(spec))
+        return sorted(unused)
+
+    def _root(self, spec: TableSpec) -> str:
+        return f"{self.location}/{spec.name}"
+
+    def _first_folder(self, spec: TableSpec, given_data: str | None) -> str:
+        if earlier := editions.current_edition(self.spark, self._root(spec)):
+            return earlier
+        if given_data:
+            require_columns(self.spark.read.parquet(given_data), spec.columns, spec.name)
+            return files.qualified(self.spark, given_data)
+        folder = editions.next_edition(self._root(spec), None)
+        editions.mark_complete(self.spark, folder)
+        return folder
+
+    def _switch_to(self, spec: TableSpec, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.table_name(spec)} SET LOCATION {quoted(folder)}")
+        editions.mark_complete(self.spark, folder)
 
 
 class Replacement:

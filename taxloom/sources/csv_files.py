@@ -10,16 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxloom.functions.csv_fields import count_fields, split_fields
-from taxloom.functions.sql_text import text_array
+from taxloom.functions.csv_fields import count_fields, header_names, split_fields
+from taxloom.functions.sql_text import quoted_array
 from taxloom.operators.joins import broadcast_if_small
 from taxloom.schema import CELLS
 from taxloom.sources import files
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import save
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-_BROADCAST_SPLITS = 200_000
+_SPLIT = ["part", "split_start"]
 
 
 @dataclass(frozen=True)
@@ -34,44 +34,44 @@ class CsvFile:
     expected_year: int
     label: str | None = None
 
+    @property
+    def logged_path(self) -> str:
+        return self.path if self.label is None else self.label
+
 
 @dataclass(frozen=True)
 class CsvText:
     """The text of some CSV files.
 
-    ``headers`` has the ``header_line`` of each ``file_id`` that could be read. ``lines`` has each
-    ``line_text`` below a header, with its ``file_id``, ``line_id`` and its header's layout.
+    ``headers`` has a row for each ``file_id`` that could be read: its first ``part``, its
+    ``header_line``, and the number of an ``overlong_line`` if it has any. ``lines`` has each
+    ``line_text`` below a header, with its ``file_id`` and its number, ``line_id``.
     """
 
     headers: DataFrame
     lines: DataFrame
 
-    @classmethod
-    def from_tables(cls, headers: DataFrame, lines: DataFrame) -> CsvText:
-        """Files that are kept as a table of headers and a table of lines."""
-        readable = headers.where("header_line is not null").select("file_id", "header_line")
-        return cls(readable, lines.join(readable.select("file_id", *_layout()), "file_id"))
-
     def cells(self) -> DataFrame:
-        """The 38 cells of each line that is neither empty nor overlong; empty ones are null."""
-        rows = self.lines.where((F.col("line_text") != "") & ~is_overlong())
-        return rows.withColumn("fields", split_fields(F.col("line_text"))).selectExpr(
-            "file_id",
-            "line_id",
-            *[f"nullif(get(fields, places[{i}]), '') as {name}" for i, name in enumerate(CELLS)],
+        """The 38 cells of each line that is neither empty nor overlong; empty cells are null.
+
+        The file and line become ``delivery_id`` and ``row_id``. ``row_seq`` counts the lines of a
+        file that are neither headers nor empty.
+        """
+        fields = f"transform({split_fields('line_text')}, text -> if(text = '', null, text))"
+        return (
+            self.lines.where("row_seq is not null and width <= header_width")
+            .withColumn("fields", F.expr(fields))
+            .selectExpr(
+                "file_id as delivery_id",
+                "line_id as row_id",
+                "row_seq",
+                *[f"get(fields, get(places, {i})) as {name}" for i, name in enumerate(CELLS)],
+            )
         )
 
     def overlong_lines(self) -> DataFrame:
-        return self.lines.where(is_overlong()).select("file_id", "line_id", "line_text")
-
-
-def header_names() -> Column:
-    """The names in ``header_line``: unquoted and lower-cased, but not trimmed."""
-    return F.transform(split_fields(F.col("header_line")), F.lower)
-
-
-def is_overlong() -> Column:
-    return count_fields(F.col("line_text")) > F.col("header_fields")
+        """The lines that have more fields than their header."""
+        return self.lines.where("width > header_width").select("file_id", "line_id", "line_text")
 
 
 def read_csv_files(spark: SparkSession, listed: Sequence[CsvFile]) -> CsvText:
@@ -89,9 +89,8 @@ def read_csv_files(spark: SparkSession, listed: Sequence[CsvFile]) -> CsvText:
     ).withColumn("root", _comparable("root"))
 
     def with_file_id(splits: DataFrame) -> DataFrame:
-        path = _comparable("part")
-        depths = F.sequence(F.lit(1), F.size(F.split(path, "/")))
-        roots = F.transform(depths, lambda n: F.array_join(F.slice(F.split(path, "/"), 1, n), "/"))
+        steps = F.split(_comparable("part"), "/")
+        roots = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
         return splits.withColumn("root", F.explode(roots)).join(owners, "root")
 
     return assemble(scanned, with_file_id)
@@ -103,7 +102,7 @@ def manifest(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
         raise ValueError("each file needs a file_id of its own")
     columns = {
         "file_id": pa.array([file.file_id for file in listed], pa.int64()),
-        "file_path": pa.array([file.label or file.path for file in listed], pa.string()),
+        "file_path": pa.array([file.logged_path for file in listed], pa.string()),
         "expected_year": pa.array([file.expected_year for file in listed], pa.int32()),
     }
     return spark.createDataFrame(pa.table(columns))
@@ -111,13 +110,10 @@ def manifest(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
 
 def scan_lines(text: DataFrame) -> DataFrame:
     """Each line of a batch or streaming text source, with the split that it came from."""
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-        .alias("line_text"),
+    return text.selectExpr(
+        "_metadata.file_path as part",
+        "_metadata.file_block_start as split_start",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) as line_text",
     )
 
 
@@ -126,41 +122,79 @@ def assemble(scanned: DataFrame, with_file_id: Callable[[DataFrame], DataFrame])
 
     A split is read in order, so a small table with one row per split is enough to place all
     lines. ``with_file_id`` adds the ``file_id`` to that table, going by the path in ``part``.
+    Another scan might cut other splits, so the lines are saved as they were counted.
     """
-    split = ["part", "split_start"]
-    lines = checkpoint(scanned.withColumn("slot", F.monotonically_increasing_id()))
-    extents = lines.groupBy(split).agg(
-        F.count("*").alias("size"),
-        F.min("slot").alias("first_slot"),
-        F.min_by("line_text", "slot").alias("first_line"),
-    )
-    in_part = Window.partitionBy("file_id", "part").orderBy("split_start")
-    in_file = Window.partitionBy("file_id").orderBy(split)
-    splits = checkpoint(
-        with_file_id(extents).select(
-            *split,
-            "file_id",
-            (F.sum("size").over(in_file) - F.col("size") + 1 - F.col("first_slot")).alias("shift"),
-            F.first("first_line").over(in_part).alias("header_line"),
-            F.when(F.row_number().over(in_part) == 1, F.col("first_slot")).alias("header_slot"),
-        )
-    )
-    layouts = splits.select(*split, "file_id", "shift", "header_slot", *_layout())
+    counted = {
+        "line_slot": F.monotonically_increasing_id(),
+        "row_slot": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
+        "width": F.expr(count_fields("line_text")),
+    }
+    lines = save(scanned.withColumns(counted))
+    splits = save(_place_splits(with_file_id(_measure_splits(lines))))
     return CsvText(
         headers=splits.groupBy("file_id").agg(
-            F.min_by("header_line", "part").alias("header_line"), F.min("part").alias("part")
+            F.min("part").alias("part"),
+            F.min_by("header_line", "part").alias("header_line"),
+            F.min("overlong_line").alias("overlong_line"),
+        ),
+        lines=lines.join(broadcast_if_small(splits), _SPLIT)
+        .where("line_slot >= body_slot")
+        .selectExpr(
+            "file_id",
+            "line_slot + line_shift as line_id",
+            "row_slot + row_shift as row_seq",
+            "line_text",
+            "width",
+            "header_width",
+            "places",
         ),
-        lines=lines.join(broadcast_if_small(layouts, _BROADCAST_SPLITS), split)
-        .where(~F.col("slot").eqNullSafe(F.col("header_slot")))
-        .selectExpr("file_id", "slot + shift as line_id", "line_text", "header_fields", "places"),
     )
 
 
-def _layout() -> list[Column]:
-    """A header's width and the first place of each of the 38 cells in it, -1 if absent."""
-    names = header_names()
-    places = F.transform(text_array(CELLS), lambda cell: F.array_position(names, cell) - 1)
-    return [F.size(names).alias("header_fields"), places.cast("array<int>").alias("places")]
+def _measure_splits(lines: DataFrame) -> DataFrame:
+    may_be_header = F.when(F.col("split_start") == 0, F.col("line_text"))
+    return (
+        lines.withColumn("line_text", may_be_header)
+        .groupBy(_SPLIT)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("line_slot").alias("first_slot"),
+            F.count("row_slot").alias("row_count"),
+            F.max("row_slot").alias("last_row_slot"),
+            F.min_by("line_text", "line_slot").alias("own_header"),
+            F.max("width").alias("widest"),
+            F.min_by("line_slot", F.struct(-F.col("width"), "line_slot")).alias("widest_slot"),
+        )
+    )
+
+
+def _place_splits(measured: DataFrame) -> DataFrame:
+    """Give each split its header, and the shifts that turn its slots into places in its file."""
+    in_part = Window.partitionBy("file_id", "part").orderBy("split_start")
+    in_file = Window.partitionBy("file_id").orderBy(_SPLIT)
+    lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
+    rows_so_far = F.sum(F.expr("row_count - if(own_header != '', 1, 0)")).over(in_file)
+    places = f"transform({quoted_array(CELLS)}, cell -> int(array_position(names, cell)) - 1)"
+    return (
+        measured.select(
+            "*",
+            (lines_before + 1 - F.col("first_slot")).alias("line_shift"),
+            (rows_so_far - F.col("last_row_slot")).alias("row_shift"),
+            F.first("own_header").over(in_part).alias("header_line"),
+        )
+        .withColumn("names", F.expr(header_names("header_line")))
+        .selectExpr(
+            *_SPLIT,
+            "file_id",
+            "line_shift",
+            "row_shift",
+            "header_line",
+            "size(names) as header_width",
+            f"{places} as places",
+            "first_slot + if(split_start = 0, 1, 0) as body_slot",
+            "if(widest > size(names), widest_slot + line_shift, null) as overlong_line",
+        )
+    )
 
 
 def _comparable(uri_column: str) -> Column:

@@ -1,16 +1,12 @@
 """Data sets for readers outside the catalog, with one folder per fiscal year.
 
-Each run writes a new numbered edition below the destination, and the newest complete edition is
-the export. A rerun thus replaces it in one step: readers never see half of it, and a mistyped
-destination cannot wipe anything.
+Each run writes a new edition below the destination, which replaces the export in one step.
 """
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from taxloom.schema import AMOUNT_TYPES, KEY_TYPES, Status, TableSpec
-from taxloom.sources import files
+from taxloom.sources import editions
 
 FLAT_FACTS = TableSpec(
     "flat_facts",
@@ -24,9 +20,6 @@ FLAT_FACTS = TableSpec(
 )
 YEARLY_CSV = TableSpec("yearly_csv", {**KEY_TYPES, **AMOUNT_TYPES})
 
-_EDITION = re.compile(r"edition-(\d+)")
-_COMPLETE = "_complete"
-
 
 def export_flat_facts(flat_facts: DataFrame, destination: str) -> str:
     """Publish flattened facts as Parquet and return the new edition's folder."""
@@ -55,25 +48,15 @@ def read_yearly_csv(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def current_edition(spark: SparkSession, destination: str) -> str:
-    """The folder of the newest complete edition."""
-    for number in sorted(_edition_numbers(spark, destination), reverse=True):
-        folder = _edition_folder(destination, number)
-        if files.exists(spark, f"{folder}/{_COMPLETE}"):
-            return folder
-    raise FileNotFoundError(f"{destination} holds no complete export")
+    """The folder that holds the export."""
+    folder = editions.current_edition(spark, destination)
+    if folder is None:
+        raise FileNotFoundError(f"{destination} holds no complete export")
+    return folder
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, destination: str) -> str:
-    folder = _edition_folder(destination, max(_edition_numbers(spark, destination), default=0) + 1)
+    folder = editions.next_edition(destination, editions.current_edition(spark, destination))
     writer.save(folder)
-    files.touch(spark, f"{folder}/{_COMPLETE}")
+    editions.mark_complete(spark, folder)
     return folder
-
-
-def _edition_numbers(spark: SparkSession, destination: str) -> list[int]:
-    matches = map(_EDITION.fullmatch, files.names_in(spark, destination))
-    return [int(match[1]) for match in matches if match]
-
-
-def _edition_folder(destination: str, number: int) -> str:
-    return f"{destination}/edition-{number:06d}"

@@ -1,74 +1,52 @@
 """The few file operations that Spark's API lacks, on any file system that Spark can reach."""
 
-from __future__ import annotations
-
-import uuid
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.makeQualified(target).toString()
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """Like ``qualified``, with special characters percent-encoded."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.makeQualified(target).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     system.mkdirs(target)
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     system.createNewFile(target)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    system, target = _resolve(spark, destination)
+    system, target = resolve(spark, destination)
     system.mkdirs(target.getParent())
-    if not system.rename(_resolve(spark, source)[1], target):
+    if not system.rename(resolve(spark, source)[1], target):
         raise OSError(f"cannot move {source} to {destination}")
 
 
-class TemporaryFolder:
-    """A new folder that goes away on ``remove``, or at the latest when Spark shuts down."""
-
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-        self._system, self._target = _resolve(spark, self.path)
-        self._system.mkdirs(self._target)
-        self._system.deleteOnExit(self._target)
-
-    def __enter__(self) -> TemporaryFolder:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.remove()
-
-    def remove(self) -> None:
-        self._system.delete(self._target, True)
-        self._system.cancelDeleteOnExit(self._target)
-
-
-def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its object for the path."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

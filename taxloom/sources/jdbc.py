@@ -5,12 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxloom.operators.cleaning import conform, normalize_headers
 from taxloom.schema import TableSpec
@@ -82,43 +80,49 @@ def append_table(
     it had committed, as when its executor is lost, runs into the table's unique key. The append
     then goes on with the rows still missing, so each arrives exactly once.
     """
-    spark = rows.sparkSession
+    spark, table, key = rows.sparkSession, spec.relational_name, spec.primary_key
     rows = conform(rows, spec)
-    is_empty = _create_if_absent(rows, connection, spec)
+    is_empty = create_if_absent(spark, connection, spec)
+    options = {"batchsize": batch_rows, "numPartitions": connection.parallelism}
     for attempt in range(1, _ATTEMPTS + 1):
         missing = rows
         if not is_empty:
-            key = spec.primary_key
-            present = read_table(spark, connection, spec.name, key).select(key)
+            present = read_table(spark, connection, table, key).select(key)
             missing = rows.join(present, key, "left_anti")
         try:
-            writer = missing.write.options(batchsize=batch_rows, numPartitions=connection.parallelism)
-            writer.jdbc(connection.url, spec.name, "append", dict(connection.properties))
+            writer = missing.write.options(**options)
+            writer.jdbc(connection.url, table, "append", dict(connection.properties))
             return
         except Py4JJavaError as error:
             if attempt == _ATTEMPTS or not _is_duplicate_key(error):
                 raise
-            log.warning("some rows had reached %s already; appending the rest", spec.name)
+            log.warning("some rows had reached %s already; appending the rest", table)
             is_empty = False
 
 
 def execute(spark: SparkSession, connection: Connection, statement: str) -> None:
-    """Run one statement that returns no rows."""
+    """Run one statement and ignore any rows that it returns."""
     with _connect(spark, connection) as session, closing(session.createStatement()) as cursor:
         cursor.execute(statement)
 
 
-def _create_if_absent(rows: DataFrame, connection: Connection, spec: TableSpec) -> bool:
-    try:
-        no_rows = rows.where(F.lit(False))
-        no_rows.write.jdbc(connection.url, spec.name, "error", dict(connection.properties))
-    except AnalysisException as error:
-        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-            raise
+def create_if_absent(spark: SparkSession, connection: Connection, spec: TableSpec) -> bool:
+    """Create a table with a unique first column, and tell whether that was needed."""
+    table = spec.relational_name
+    if _can_read(spark, connection, table):
         return False
-    spark = rows.sparkSession
+    no_rows = conform(spark.range(0), replace(spec, defaults={}))
+    no_rows.write.jdbc(connection.url, table, "error", dict(connection.properties))
     key = _identifier(spark, connection, spec.primary_key)
-    execute(spark, connection, f"CREATE UNIQUE INDEX {spec.name}_key ON {spec.name} ({key})")
+    execute(spark, connection, f"CREATE UNIQUE INDEX {table}_key ON {table} ({key})")
+    return True
+
+
+def _can_read(spark: SparkSession, connection: Connection, table: str) -> bool:
+    try:
+        execute(spark, connection, f"SELECT 1 FROM {table} WHERE 1 = 0")
+    except Py4JJavaError:
+        return False
     return True
 
 
@@ -137,6 +141,10 @@ def _identifier(spark: SparkSession, connection: Connection, name: str) -> str:
 
 
 def _connect(spark: SparkSession, connection: Connection) -> closing:
+    # Java overlooks a JDBC driver that came with ``--jars`` until Spark has registered it.
+    if driver_class := connection.properties.get("driver"):
+        jdbc_support = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        jdbc_support.DriverRegistry.register(driver_class)
     properties = spark._jvm.java.util.Properties()
     for name, value in connection.properties.items():
         properties.setProperty(name, value)

@@ -1,14 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+from __future__ import annotations
+
 import re
 import tempfile
+import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxloom.sources.files import TemporaryFolder
+from taxloom.sources.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scratch: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
@@ -30,17 +36,37 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder(spark), purpose)
+class Scratch:
+    """A new folder inside the shared one, which is removed at the latest when Spark shuts down.
 
+    In a ``with`` block it takes in all that is saved, and it is removed at the block's end.
+    """
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once, reliably, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._folder = resolve(spark, self.path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def __enter__(self) -> Scratch:
+        self._entered = _open_scratch.set(self)
+        return self
 
+    def __exit__(self, *_: object) -> None:
+        _open_scratch.reset(self._entered)
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)
 
-def save_columnar(rows: DataFrame, path: str) -> DataFrame:
+
+def save(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but later steps can read single columns and know the true size."""
+    scratch = _open_scratch.get() or Scratch(rows.sparkSession, "rows")
+    path = f"{scratch.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once, reliably, and cut their lineage. They outlast any ``Scratch``."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

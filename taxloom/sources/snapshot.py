@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxloom.schema import TableSpec
 from taxloom.sources.catalog import Database
-from taxloom.sources.scratch import scratch_folder
+from taxloom.sources.scratch import Scratch
 
 
-def read_table(spark: SparkSession, folder: str, table: TableSpec | str) -> DataFrame:
-    return spark.read.parquet(_path(folder, table))
+def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    return spark.read.schema(spec.ddl).parquet(_path(folder, spec))
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: TableSpec | str) -> list[DataFrame]:
-    return [read_table(spark, folder, table) for table in tables]
+def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
+    return [read_table(spark, folder, spec) for spec in specs]
 
 
 def scratch_database(spark: SparkSession) -> Database:
     """A database, not yet created, whose files last only as long as the Spark application."""
-    return Database(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "database").path)
+    return Database(spark, f"scratch_{uuid.uuid4().hex}", Scratch(spark, "database").path)
 
 
 def working_copy(spark: SparkSession, folder: str, *specs: TableSpec) -> Database:
     """A scratch database in which the given tables start with the folder's rows, others empty."""
-    database = scratch_database(spark).create()
-    for spec in specs:
-        database.start_from(spec, _path(folder, spec))
-    return database
+    return scratch_database(spark).create(start_from={spec: _path(folder, spec) for spec in specs})
 
 
-def _path(folder: str, table: TableSpec | str) -> str:
-    return f"{folder}/{table if isinstance(table, str) else table.name}.parquet"
+def _path(folder: str, spec: TableSpec) -> str:
+    return f"{folder}/{spec.name}.parquet"

@@ -13,6 +13,7 @@ from taxloom.plans.load import DEFAULT_SETTINGS, Load, LoadSettings
 from taxloom.schema import STAGING, TableSpec
 from taxloom.sources import csv_files
 from taxloom.sources.catalog import Database
+from taxloom.sources.scratch import Scratch
 from taxloom.streaming.batches import Progress
 
 FILE_ARRIVALS = TableSpec(
@@ -55,13 +56,14 @@ def watch_csv_folder(
         return splits.withColumn("file_id", _number_in_path("file_id"))
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
-        text = csv_files.assemble(lines, with_file_id)
-        listed = text.headers.select(
-            "file_id",
-            F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-            _number_in_path("expected_year").cast("int").alias("expected_year"),
-        )
-        summary = load_csv_text(database, listed, text, settings, progress.load_key(batch_id))
+        with Scratch(database.spark, "csv"):
+            text = csv_files.assemble(lines, with_file_id)
+            listed = text.headers.select(
+                "file_id",
+                F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+                _number_in_path("expected_year").cast("int").alias("expected_year"),
+            )
+            summary = load_csv_text(database, listed, text, settings, progress.load_key(batch_id))
         arrivals = summary.selectExpr(
             "*",
             "delivery_id as file_id",
@@ -89,7 +91,8 @@ def load_arriving_rows(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         present = deliveries.join(batch.select("delivery_id").distinct(), "delivery_id", "semi")
-        with Load(database, present, batch, settings, progress.load_key(batch_id)) as load:
+        with Scratch(database.spark, "load"):
+            load = Load(database, present, batch, settings, progress.load_key(batch_id))
             load.run()
             _append_once(database, FILING_SOURCES, load.admitted, batch_id)
             _append_once(database, QUARANTINE, load.rows.where("not storable"), batch_id)

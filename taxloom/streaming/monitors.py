@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taxloom.operators.cleaning import type_keys
-from taxloom.operators.star import principal_code
+from taxloom.operators.cleaning import parse_cells
+from taxloom.operators.star import principal_code, with_year
+from taxloom.operators.validation import listed_cells
 from taxloom.schema import TOTAL_TYPE, TableSpec
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import checkpoint
@@ -79,7 +80,7 @@ def monitor_intake(
 ) -> StreamingQuery:
     """Count arriving rows by delivery and day sent: all, the unstorable, those of a wrong year."""
     counts = (
-        type_keys(cells.join(deliveries.select("delivery_id", "expected_year"), "delivery_id"))
+        parse_cells(listed_cells(cells, deliveries, "sent_at"))
         .groupBy("delivery_id", F.col("sent_at").cast("date").alias("sent_day"))
         .agg(
             F.count("*").alias("rows_read"),
@@ -116,7 +117,7 @@ def total_facts_by_year(
     facts: DataFrame, years: DataFrame, database: Database, progress: Progress
 ) -> StreamingQuery:
     """Keep each year's number of facts, income and fiscal result as facts are published."""
-    increments = facts.join(years, "tiempo_key").selectExpr(
+    increments = with_year(facts, years).selectExpr(
         "ejercicio",
         "1 as fact_count",
         "it_aa as totalingresosacumulables",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxloom.sources import files
 from taxloom.sources.csv_archive import restore_csv_files
-from taxloom.sources.scratch import scratch_folder
+from taxloom.sources.scratch import Scratch
 from taxloom.streaming.batches import Progress
 
 INSTALMENTS = 3
@@ -30,7 +30,7 @@ class Replay:
     def __init__(self, spark: SparkSession, instalments: int = INSTALMENTS):
         self._spark = spark
         self._instalments = instalments
-        self._folder = scratch_folder(spark, "replay").path
+        self._folder = Scratch(spark, "replay").path
         self._arrivals: list[_Arrival] = []
         self.progress = Progress(f"{self._folder}/progress")
 
