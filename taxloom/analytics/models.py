@@ -71,8 +71,12 @@ def predict_invalid_filings(filings: DataFrame, year: int = 2015) -> RiskScores:
         )
     )
     # Histories are short, so the examples boil down to a few distinct ones with weights.
+    # Sorting those makes the fit independent of the order of the filings.
     training = checkpoint(
-        examples.where("not is_target and label is not null").groupBy("features", "label").count()
+        examples.where("not is_target and label is not null")
+        .groupBy("features", "label")
+        .count()
+        .sortWithinPartitions("features", "label")
     )
     size, positives = training.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     targets = _vectorised(examples.where("is_target"))

@@ -192,6 +192,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, after creating the tables if they are absent."""
     options = parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("taxloom").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
     database = Database(spark, options.database, options.location).create()
     return options.command(database, options) or 0

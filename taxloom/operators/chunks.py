@@ -46,18 +46,13 @@ def non_zero_mask(tidy_cells: str = "amounts") -> Column:
     return _mask(tidy_cells, is_non_zero("cell"))
 
 
-def used_amounts(rows: DataFrame) -> DataFrame:
-    """For each chunk the mask ``used``, from rows with their mask ``non_zero``."""
-    return rows.groupBy(_CHUNK).agg(F.bit_or("non_zero").alias("used"))
-
-
-def blank_unused_amounts(checked: DataFrame, used: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def blank_unused_amounts(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Make unused amounts null, and withdraw the violations of the rules that need them.
 
-    ``used`` is the saved result of ``used_amounts``.
+    The checked rows have their ``chunk_id`` and their mask ``non_zero``.
     """
     declared = F.expr("transform(amounts, (amount, i) -> if(bit_get(used, i) = 1, amount, null))")
-    return checked.join(broadcast_if_small(used), _CHUNK).withColumns(
+    return _with_used_mask(checked).withColumns(
         {"violations": _upheld_violations(rules), "amounts": declared}
     )
 
@@ -72,10 +67,9 @@ def blanking_effects(
     """
     zeros = _mask("amounts", f"not {is_non_zero('cell')}").alias("zeros")
     marks = checked.select(*LOAD_ORDER, "violations", non_zero_mask().alias("non_zero"), zeros)
-    chunked = _sorted_into_chunks(marks, chunk_rows)
     found, upheld = F.size("violations"), F.size(_upheld_violations(rules))
     return (
-        chunked.join(broadcast_if_small(save(used_amounts(chunked))), _CHUNK)
+        _with_used_mask(_sorted_into_chunks(marks, chunk_rows))
         .groupBy("delivery_id")
         .agg(
             F.count("*").alias("rows_read"),
@@ -120,6 +114,11 @@ def _sorted_into_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
     return with_chunks(save(ordering.sort_into_slices(save(rows), LOAD_ORDER)), chunk_rows)
 
 
+def _with_used_mask(rows: DataFrame) -> DataFrame:
+    used = save(rows.groupBy(_CHUNK).agg(F.bit_or("non_zero").alias("used")))
+    return rows.join(broadcast_if_small(used), _CHUNK)
+
+
 def _upheld_violations(rules: Sequence[Rule]) -> Column:
     needs = ", ".join(f"{_mask_of_amounts(rule.needs)}L" for rule in rules)
     return F.expr(f"filter(violations, found -> (get(array({needs}), found.rule) & ~used) = 0)")

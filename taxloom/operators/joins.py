@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from taxloom.sources.scratch import save
 
 BROADCAST_BYTES = 16 * 2**20
+BROADCAST_KEYS = 1_000_000
 
 _HOT_SHARE = 0.002
 _HOT_ROWS = 1_000
@@ -45,6 +46,17 @@ def salted_join(
     return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
 
 
+def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Those of at most ``max_rows`` rows with distinct keys whose key is not in ``table``.
+
+    An anti-join can only broadcast its table. So a few rows first pick their matches from a large
+    table by a broadcast of their own keys, and that table is not shuffled.
+    """
+    if max_rows <= BROADCAST_KEYS and not _is_broadcast_anyway(table.select(*keys)):
+        table = table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    return rows.join(table, list(keys), "left_anti")
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, column: str, *, keep: bool) -> DataFrame:
     """Keep or drop the rows whose unique integer id, ``column``, is also in ``ids``.
 

@@ -5,6 +5,7 @@ slices of about equal size, and each slice only has to learn what the slices bef
 Slice borders come from sampling, so the slices are saved before they are counted.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -88,8 +89,8 @@ def overall_position(saved: DataFrame) -> tuple[Column, int]:
     for slice_id, size, first_slot in sorted(_extents(saved, SLICE).collect()):
         shifts[slice_id] = rows_before + 1 - first_slot
         rows_before += size
-    listed = ", ".join(f"{shifts.get(i, 0)}L" for i in range(max(shifts, default=0) + 1))
-    return F.expr(f"{SLOT} + array({listed})[{SLICE}]"), rows_before
+    listed = json.dumps([shifts.get(i, 0) for i in range(max(shifts, default=0) + 1)])
+    return F.col(SLOT) + F.get(F.from_json(F.lit(listed), "array<bigint>"), SLICE), rows_before
 
 
 def with_group_position(saved: DataFrame, by: Sequence[str], name: str) -> DataFrame:

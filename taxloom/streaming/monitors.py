@@ -13,7 +13,7 @@ from taxloom.operators.star import principal_code, with_year
 from taxloom.operators.validation import listed_cells
 from taxloom.schema import TOTAL_TYPE, TableSpec
 from taxloom.sources.catalog import Database
-from taxloom.sources.scratch import checkpoint
+from taxloom.sources.scratch import Scratch, save
 from taxloom.streaming.batches import Progress, add_into, upsert_into
 
 INTAKE_COUNTS = TableSpec(
@@ -147,15 +147,14 @@ def count_filings_by_quality(
     add = add_into(database, QUALITY_COUNTS)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpoint(_merged(batch).withColumn("batch_id", F.lit(batch_id)))
-        earlier = (
-            database.read(FILING_NEWS)
-            .where(F.col("batch_id") < batch_id)
-            .join(fresh, "id_declaracion", "left_semi")
-        )
-        add(_classes(earlier, -1).unionByName(_classes(earlier.unionByName(fresh), 1)), batch_id)
-        # A replayed batch appends the same news again, which changes nothing once it is merged.
-        database.append(FILING_NEWS, fresh)
+        with Scratch(database.spark, "news"):
+            fresh = save(_merged(batch).withColumn("batch_id", F.lit(batch_id)))
+            known = database.read(FILING_NEWS).where(F.col("batch_id") < batch_id)
+            before = known.join(fresh, "id_declaracion", "left_semi")
+            after = before.unionByName(fresh)
+            add(_classes(before, -1).unionByName(_classes(after, 1)), batch_id)
+            # A replayed batch appends the same news again, which changes nothing once merged.
+            database.append(FILING_NEWS, fresh)
 
     database.create([FILING_NEWS, QUALITY_COUNTS])
     return progress.start(news, recount)
