@@ -24,7 +24,7 @@ from taxloom.schema import (
     RunStatus,
 )
 from taxloom.session import session_builder
-from taxloom.sources import exports
+from taxloom.sources import exports, files
 from taxloom.sources.catalog import Database
 from taxloom.sources.csv_files import CsvFile, manifest, read_csv_files
 from taxloom.sources.jdbc import SETTINGS_PREFIX, Connection
@@ -55,11 +55,12 @@ REPORT_OPTIONS = {"run_id": int, "code": str, "year": int, "count": int}
 
 def check(database: Database, options: Namespace) -> None:
     """Audit CSV files and count their violations, storing nothing."""
-    spark, files = database.spark, _files(options)
+    spark, given = database.spark, _files(options)
     with Scratch(spark, "csv"):
-        listed, text = manifest(spark, files), read_csv_files(spark, files)
+        listed, text = manifest(spark, given), read_csv_files(spark, given)
         _show(intake.audit_files(listed.join(text.headers, "file_id", "left"), text.lines), options)
-        _show(intake.count_violations_in_files(listed, text), options)
+        violations = intake.count_violations_in_files(listed, text)
+        _show(violations.orderBy("file_id", "first_row", "nombrecampo"), options)
 
 
 def load(database: Database, options: Namespace) -> int:
@@ -189,12 +190,17 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, after creating the tables if they are absent."""
+    """Run one command. Only those that bring in rows may start a new location."""
     options = parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("taxloom").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
-    database = Database(spark, options.database, options.location).create()
+    database = Database(spark, options.database, options.location)
+    if options.command is not check:
+        is_known = files.exists(spark, database.location)
+        if not is_known and options.command not in (load, watch, import_staging):
+            raise SystemExit(f"{database.location} does not exist; load a file first")
+        database.create()
     return options.command(database, options) or 0
 
 

@@ -12,12 +12,13 @@ _TWO_QUOTES = quoted('""')
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = quoted(rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)')
 _QUOTED_FIELD = quoted(rf'(?s)^"({_QUOTED_TEXT})"?+(.*)')
+_SIMPLE_FIELDS = quoted(r'^(?:,(?:"[^",]*+"|[^",]*+))*+\z')
 
 
 def split_fields(line: str) -> str:
     """The line's fields, with their quotes removed."""
-    with_quotes = f"transform({_fields_as_written(line)}, field -> {_unquoted('field')})"
-    return f"if(contains({line}, {_QUOTE}), {with_quotes}, split({line}, ','))"
+    one_by_one = f"transform({_fields_as_written(line)}, field -> {_unquoted('field')})"
+    return f"if({_is_simple(line)}, split(replace({line}, {_QUOTE}), ','), {one_by_one})"
 
 
 def header_names(line: str) -> str:
@@ -28,7 +29,12 @@ def header_names(line: str) -> str:
 def count_fields(line: str) -> str:
     """The number of fields in the line, at a fraction of the cost of splitting it."""
     commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"if(contains({line}, {_QUOTE}), size({_fields_as_written(line)}), {commas} + 1)"
+    return f"if({_is_simple(line)}, {commas} + 1, size({_fields_as_written(line)}))"
+
+
+def _is_simple(line: str) -> str:
+    """Whether every comma separates fields and every quote encloses one, as in nearly all lines."""
+    return f"not contains({line}, {_QUOTE}) or rlike(',' || {line}, {_SIMPLE_FIELDS})"
 
 
 def _fields_as_written(line: str) -> str:

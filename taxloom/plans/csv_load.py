@@ -40,7 +40,7 @@ def load_csv_text(
     A file fails as a whole if it has no header or an overlong line, since its columns may have
     shifted. It is logged, stores nothing, and does not hold up the others.
     """
-    failure = F.when(F.col("header_line").isNull(), "The file is missing or empty.").when(
+    failure = F.when(F.col("header_line").isNull(), "The file is absent, empty or damaged.").when(
         F.col("overlong_line").isNotNull(),
         F.format_string("Line %d has more fields than the header.", "overlong_line"),
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ from taxloom.sources.scratch import save
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _SPLIT = ["part", "split_start"]
+_UNREADABLE_PART = re.compile(r"FAILED_READ_FILE.*? reading file (\S+)\.\s")
+# Hadoop writes both ``file:/a`` and ``file:///a`` for the same path.
+_EMPTY_AUTHORITY = "(?<=:)//(?=/)"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -75,25 +82,17 @@ class CsvText:
 
 
 def read_csv_files(spark: SparkSession, listed: Sequence[CsvFile]) -> CsvText:
-    """Read the listed files. One that is missing or has no bytes gives no header and no line."""
+    """Read the listed files. A missing, empty or unreadable one gives no header and no line."""
     found = [file for file in listed if files.exists(spark, file.path)]
-    patterns = sorted({_without_wildcards(files.qualified(spark, file.path)) for file in found})
-    scanned = scan_lines(spark.read.options(**TEXT_OPTIONS).text(patterns))
-    owners = spark.createDataFrame(
-        pa.table(
-            {
-                "file_id": pa.array([file.file_id for file in found], pa.int64()),
-                "root": pa.array([files.uri(spark, file.path) for file in found], pa.string()),
-            }
-        )
-    ).withColumn("root", _comparable("root"))
-
-    def with_file_id(splits: DataFrame) -> DataFrame:
-        steps = F.split(_comparable("part"), "/")
-        roots = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
-        return splits.withColumn("root", F.explode(roots)).join(owners, "root")
-
-    return assemble(scanned, with_file_id)
+    while True:
+        try:
+            return _read_existing_files(spark, found)
+        except Py4JJavaError as error:
+            unreadable = [file for file in found if _is_blamed(spark, file, error)]
+            if not unreadable:
+                raise
+            log.warning("cannot read %s: %s", unreadable[0].path, error.java_exception.getCause())
+            found = [file for file in found if file not in unreadable]
 
 
 def manifest(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
@@ -110,10 +109,11 @@ def manifest(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
 
 def scan_lines(text: DataFrame) -> DataFrame:
     """Each line of a batch or streaming text source, with the split that it came from."""
+    all_but_last_byte = "string(left(binary(value), octet_length(value) - 1))"
     return text.selectExpr(
         "_metadata.file_path as part",
         "_metadata.file_block_start as split_start",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) as line_text",
+        rf"if(endswith(value, '\r'), {all_but_last_byte}, value) as line_text",
     )
 
 
@@ -151,6 +151,26 @@ def assemble(scanned: DataFrame, with_file_id: Callable[[DataFrame], DataFrame])
     )
 
 
+def _read_existing_files(spark: SparkSession, found: Sequence[CsvFile]) -> CsvText:
+    patterns = sorted({_without_wildcards(files.qualified(spark, file.path)) for file in found})
+    scanned = scan_lines(spark.read.options(**TEXT_OPTIONS).text(patterns))
+    owners = spark.createDataFrame(
+        pa.table(
+            {
+                "file_id": pa.array([file.file_id for file in found], pa.int64()),
+                "root": pa.array([files.uri(spark, file.path) for file in found], pa.string()),
+            }
+        )
+    ).withColumn("root", _comparable("root"))
+
+    def with_file_id(splits: DataFrame) -> DataFrame:
+        steps = F.split(_comparable("part"), "/")
+        roots = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
+        return splits.withColumn("root", F.explode(roots)).join(owners, "root")
+
+    return assemble(scanned, with_file_id)
+
+
 def _measure_splits(lines: DataFrame) -> DataFrame:
     may_be_header = F.when(F.col("split_start") == 0, F.col("line_text"))
     return (
@@ -198,8 +218,15 @@ def _place_splits(measured: DataFrame) -> DataFrame:
 
 
 def _comparable(uri_column: str) -> Column:
-    """Hadoop writes ``file:/a`` and ``file:///a`` for the same path."""
-    return F.regexp_replace(uri_column, "^([^:/]+):///", "$1:/")
+    return F.regexp_replace(uri_column, _EMPTY_AUTHORITY, "")
+
+
+def _is_blamed(spark: SparkSession, file: CsvFile, error: Py4JJavaError) -> bool:
+    match = _UNREADABLE_PART.search(error.java_exception.toString())
+    if match is None:
+        return False
+    root = re.sub(_EMPTY_AUTHORITY, "", files.uri(spark, file.path))
+    return re.sub(_EMPTY_AUTHORITY, "", f"{match[1]}/").startswith(f"{root}/")
 
 
 def _without_wildcards(path: str) -> str:

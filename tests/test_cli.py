@@ -26,6 +26,7 @@ def test_from_files_to_reports(taxloom, tmp_path):
 
     first_file = [tmp_path / "2014.csv", "--year=2014"]
     assert "|ptu_aa|NEGATIVO_NO_PERMITIDO|1|6|" in taxloom("check", *first_file)
+    assert not (tmp_path / "tables").exists()
     assert "|15|3|4|6|2|CompletadoConErrores|" in taxloom("load", *first_file)
     assert "discarded=0" in taxloom("refresh", "--keep-unmapped")
     taxloom("watch", tmp_path / "inbox", "--progress", tmp_path / "progress")
@@ -41,6 +42,8 @@ def test_from_files_to_reports(taxloom, tmp_path):
 
 
 def test_failures_show_in_the_exit_status(taxloom, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        taxloom("refresh")
     assert "Fallido" in taxloom("load", tmp_path / "absent.csv", "--year=2014", status=1)
     for arguments in (["purge"], ["report", "years", "--year=2014"], ["publish-star"]):
         with pytest.raises(SystemExit):

@@ -9,13 +9,12 @@ import pytest
 
 from taxloom.functions.csv_fields import count_fields, split_fields
 from taxloom.sources.csv_files import CsvFile, manifest, read_csv_files
-from taxloom.sources.scratch import Scratch
 from tests.support import settings, tuples
 
 
 def read(spark, *paths):
     files = [CsvFile(number, str(path), 2014) for number, path in enumerate(paths, start=1)]
-    return read_csv_files(spark, files, Scratch(spark, "test"))
+    return read_csv_files(spark, files)
 
 
 def test_every_short_line_splits_as_in_pythons_csv_module(spark):
@@ -27,10 +26,10 @@ def test_every_short_line_splits_as_in_pythons_csv_module(spark):
         assert (fields, count) == (next(csv.reader([line])), len(fields)), line
 
 
-def test_a_very_long_quoted_field(spark):
-    line = '1,"' + 'a"",' * 100_000 + '",2'
-    fields = spark.createDataFrame(pa.table({"line": [line]})).selectExpr(split_fields("line"))
-    assert fields.first()[0] == ["1", 'a",' * 100_000, "2"]
+def test_very_long_quoted_lines(spark):
+    lines = ['1,"' + 'a"",' * 100_000 + '",2', '"a",' * 100_000]
+    fields = spark.createDataFrame(pa.table({"line": lines})).selectExpr(split_fields("line"))
+    assert tuples(fields) == [(["1", 'a",' * 100_000, "2"],), (["a"] * 100_000 + [""],)]
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -73,6 +72,18 @@ def test_missing_empty_and_overlong_files(spark, tmp_path):
     assert tuples(text.cells(), "it_aa") == [("2,5",)]
 
 
+def test_a_damaged_file_is_left_out_whole(spark, tmp_path):
+    packed = gzip.compress("\n".join(map(str, ["rfc_anon", *range(50_000)])).encode())
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts/1.csv").write_text("rfc_anon\n1\n")
+    (tmp_path / "parts/2.csv.gz").write_bytes(packed[:-100])
+    (tmp_path / "año 2.csv.gz").write_text("not gzip")
+    (tmp_path / "año 2.csv").write_bytes("rfc_anon\r\n5é\r\n".encode("latin-1"))
+    text = read(spark, *(tmp_path / name for name in ("parts", "año 2.csv.gz", "año 2.csv")))
+    assert tuples(text.headers, "file_id") == [(3,)]
+    assert tuples(text.cells(), "rfc_anon") == [("5\N{REPLACEMENT CHARACTER}",)]
+
+
 def test_one_path_may_be_listed_twice_but_not_one_id(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text("rfc_anon\n7\n")
