@@ -11,92 +11,153 @@ from taxloom.sources.snapshot import read_table, read_tables
 
 
 def amount_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile all 36 amounts by year."""
+    """Profile all 36 amounts by year.
+
+    It exposes boxes that a year's senders left empty, filled with zeros or gave the wrong sign.
+    """
     return profiles.amount_profile(read_table(spark, folder, FILINGS))
 
 
 def first_digit_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Test the leading digits of income and deductions against Benford's law."""
+    """Test the leading digits of income and deductions against Benford's law.
+
+    Invented figures seldom follow it, so a year that departs from it merits an audit.
+    """
     return profiles.first_digits(read_table(spark, folder, FILINGS))
 
 
 def clipped_margin_norms(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each year's normal profit margin, without its outliers."""
+    """Find each year's normal profit margin, without its outliers.
+
+    Margins beyond three standard deviations are removed until none is left, since a few tiny
+    incomes would otherwise decide the mean.
+    """
     return profiles.clipped_margin_norms(read_table(spark, folder, FILINGS))
 
 
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far each delivery's incomes lie from the stored ones."""
+    """Measure how far each delivery's incomes lie from the stored ones.
+
+    A delivery in thousands passes every rule, but its ``distance`` is close to 1.
+    """
     return distributions.delivery_drift(*read_tables(spark, folder, RAW_FILINGS, FILINGS))
 
 
 def top_taxpayers_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank each year's hundred largest payers of income tax."""
+    """Rank each year's hundred largest payers of income tax.
+
+    Their shares and their ranks of the year before show whom the revenue depends on, and who is new
+    among them.
+    """
     return distributions.top_taxpayers(*read_tables(spark, folder, FACTS, DIM_TAXPAYER, DIM_YEAR))
 
 
 def income_deciles(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the effective tax rates of each year's income deciles."""
+    """Compare the effective tax rates of each year's income deciles.
+
+    It shows whether large companies pay a higher or a lower rate than small ones.
+    """
     return distributions.income_deciles(*read_tables(spark, folder, FACTS, DIM_YEAR))
 
 
 def tax_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how much each year's tax rests on a few payers."""
+    """Measure how much each year's tax rests on a few payers.
+
+    The fewer pay half of it, the more a single late or wrong filing moves the revenue.
+    """
     return distributions.tax_concentration(*read_tables(spark, folder, FACTS, DIM_YEAR))
 
 
 def taxpayer_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each filing with its taxpayer's filing of the year before."""
+    """Compare each filing with its taxpayer's filing of the year before.
+
+    Leaps in income and turns from profit to loss are common reasons for a review.
+    """
     return history.year_over_year(read_table(spark, folder, FILINGS))
 
 
 def taxpayer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum up each taxpayer's skipped years and runs of invalid filings."""
+    """Sum up each taxpayer's skipped years and runs of invalid filings.
+
+    It separates a single slip from a habit.
+    """
     return history.taxpayer_history(read_table(spark, folder, FILINGS))
 
 
 def loss_carryforward(spark: SparkSession, folder: str) -> DataFrame:
-    """Carry tax losses forward and find the claims that they do not cover."""
+    """Carry tax losses forward and find the claims that they do not cover.
+
+    ``unsupported`` is the part of a claim for which the taxpayer's earlier filings show no loss.
+    """
     return history.loss_carryforward(read_table(spark, folder, FILINGS))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many of each year's new taxpayers still file in later years."""
+    """Show how many of each year's new taxpayers still file in later years.
+
+    A sudden drop in all cohorts means missing files rather than closed companies.
+    """
     return history.cohort_retention(*read_tables(spark, folder, FACTS, DIM_YEAR))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw a repeatable 5% sample of filings, stratified by year and status."""
+    """Draw a repeatable 5% sample of filings, stratified by year and status.
+
+    Every stratum is represented, and ``weight`` scales an auditor's findings back up to all
+    filings.
+    """
     return screens.audit_sample(read_table(spark, folder, FILINGS))
 
 
 def copied_figures_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the taxpayers that identical figures tie together."""
+    """Group the taxpayers that identical figures tie together.
+
+    Equal income and deductions in a year suggest a shared template or related companies, also
+    through third parties.
+    """
     return screens.copied_figures_groups(read_table(spark, folder, FILINGS))
 
 
 def unusual_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the valid filings by how unusual their amounts are for their size."""
+    """Score the valid filings by how unusual their amounts are for their size.
+
+    These filings pass every rule, so the highest scores are the audit candidates that rules cannot
+    find.
+    """
     return screens.unusual_filings(read_table(spark, folder, FILINGS))
 
 
 def approx_distinct_taxpayers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how many taxpayers have filed up to each year."""
+    """Estimate how many taxpayers have filed up to each year.
+
+    Yearly HyperLogLog sketches are merged, which takes one scan and is right to about 1%.
+    """
     return sketches.distinct_taxpayers(read_table(spark, folder, FILINGS))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the quartiles and upper percentiles of every amount by year."""
+    """Estimate the quartiles and upper percentiles of every amount by year.
+
+    Amounts are heavy-tailed, so these say more than means. An estimate's rank is off by well under
+    0.5%.
+    """
     return sketches.amount_quantiles(read_table(spark, folder, FILINGS))
 
 
 def approx_frequent_taxpayers(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot the taxpayer ids that flood a delivery."""
+    """Spot the taxpayer ids that flood a delivery.
+
+    A taxpayer should appear once, so an id on 1.5% of the rows is a placeholder or a stuck export.
+    """
     return sketches.frequent_taxpayers(read_table(spark, folder, RAW_FILINGS))
 
 
 def approx_stored_key_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a Bloom filter of the stored keys, and screen the waiting rows against it."""
+    """Save a Bloom filter of the stored keys, and screen the waiting rows against it.
+
+    Where ``maybe_stored`` is false the key is certainly new, so only the other rows need an exact
+    lookup.
+    """
     path = f"{Scratch(spark, 'screen').path}/stored_keys"
     KeyScreen.of(read_table(spark, folder, FILINGS)).save(path)
     waiting = usable_keys(read_table(spark, folder, RAW_FILINGS), "row_id")
@@ -104,15 +165,24 @@ def approx_stored_key_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_invalid_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate from earlier years the risk that each filing of 2015 is invalid."""
+    """Estimate from earlier years the risk that each filing of 2015 is invalid.
+
+    Help and reminders can then go to the taxpayers most likely to need them.
+    """
     return models.predict_invalid_filings(read_table(spark, folder, FILINGS)).scores
 
 
 def forecast_income(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict each taxpayer's income for 2015 from earlier years."""
+    """Predict each taxpayer's income for 2015 from earlier years.
+
+    It also covers those who have not filed yet, and so tells what is still to come.
+    """
     return models.forecast_income(read_table(spark, folder, FILINGS)).forecasts
 
 
 def segment_taxpayers(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort the taxpayers into five peer groups."""
+    """Sort the taxpayers into five peer groups.
+
+    Figures mean more next to those of companies of a like size, deductions and record of losses.
+    """
     return models.segment_taxpayers(read_table(spark, folder, FILINGS))

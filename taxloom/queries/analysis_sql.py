@@ -72,8 +72,8 @@ WITH ranked AS (
     )
 )
 SELECT r.*, earlier.tax_rank AS previous_rank
-FROM ranked r
-LEFT JOIN ranked earlier ON r.rfc_anon = earlier.rfc_anon AND r.ejercicio = earlier.ejercicio + 1
+FROM ranked r LEFT JOIN ranked earlier
+    ON r.rfc_anon = earlier.rfc_anon AND r.ejercicio = earlier.ejercicio::BIGINT + 1
 WHERE r.tax_rank <= 100
 """
 

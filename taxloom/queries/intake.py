@@ -15,63 +15,100 @@ from taxloom.sources.snapshot import read_table, read_tables
 
 
 def read_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Restore the archived CSV files and read them into cells; overlong lines are set aside."""
+    """Restore the archived CSV files and read them into cells; overlong lines are set aside.
+
+    Senders order, spell and omit columns as they like; the result has one layout for all.
+    """
     text = _restored_text(spark, folder)
     text.overlong_lines().write.parquet(f"{Scratch(spark, 'csv').path}/overlong_lines")
     return text.cells().selectExpr("delivery_id as file_id", *CELLS)
 
 
 def csv_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell each sender which rules the rows of a CSV file break, how often, and where first."""
+    """Tell each sender which rules the rows of a CSV file break, how often, and where first.
+
+    Rows are checked as they were written and nothing is stored, so a file can be repaired before it
+    claims any key.
+    """
     text = _restored_text(spark, folder)
     return intake.count_violations_in_files(read_table(spark, folder, CSV_FILES), text)
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Check each archived CSV file for header drift and malformed lines."""
+    """Check each archived CSV file for header drift and malformed lines.
+
+    A misspelled column would load as missing without any error, and one overlong line fails its
+    file.
+    """
     return intake.audit_files(*read_tables(spark, folder, CSV_FILES, CSV_LINES))
 
 
 def number_source_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each waiting row its place in its delivery, its chunk and its place in the load."""
+    """Give each waiting row its place in its delivery, its chunk and its place in the load.
+
+    Tables have no order, but which row wins a key and which columns are blanked both depend on one.
+    """
     return chunks.number_source_rows(read_table(spark, folder, RAW_FILINGS))
 
 
 def useless_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """List the columns that each chunk leaves empty or fills only with zeros."""
+    """List the columns that each chunk leaves empty or fills only with zeros.
+
+    A load blanks such amounts, so this tells why zeros that were sent are stored as null.
+    """
     return chunks.useless_columns(read_table(spark, folder, RAW_FILINGS), [*CELLS, "nota"])
 
 
 def blanking_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """Count by delivery the zeros and the violations that vanish with the all-zero columns."""
+    """Count by delivery the zeros and the violations that vanish with the all-zero columns.
+
+    A blanked total switches its cross-check off, so some rows are valid only for that reason.
+    """
     cells = listed_cells(*read_tables(spark, folder, RAW_FILINGS, DELIVERIES))
     return chunks.blanking_effects(check_cells(cells, LOAD_RULES), LOAD_RULES)
 
 
 def conform_raw_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """Type every waiting row as a pending filing, and count the cells lost on the way."""
+    """Type every waiting row as a pending filing, and count the cells lost on the way.
+
+    Junk and oversized amounts become null instead of failing the job; the counts keep that loss
+    visible.
+    """
     return cleaning.conform_cells(read_table(spark, folder, RAW_FILINGS))
 
 
 def validate_without_loading(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every waiting row as it was written, and store nothing."""
+    """Check every waiting row as it was written, and store nothing.
+
+    Senders can use this dry run to repair rows before a faulty one takes their key.
+    """
     return intake.dry_run(*read_tables(spark, folder, RAW_FILINGS, DELIVERIES))
 
 
 def quarantine_unstorable_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside the rows that staging would refuse, each with its cause and its cells."""
+    """Set aside the rows that staging would refuse, each with its cause and its cells.
+
+    Those rows have an unusable key or an oversized amount. Their cells are kept unchanged for
+    repair.
+    """
     cells = read_table(spark, folder, RAW_FILINGS)
     refused = quarantine_rows(cells, f"{Scratch(spark, 'quarantine').path}/rows")
     return refused.select("row_id", "delivery_id", "column_name", "reason", "snapshot")
 
 
 def admit_first_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Say of each waiting row whether it would be stored, and who holds its key if not."""
+    """Say of each waiting row whether it would be stored, and who holds its key if not.
+
+    This answers a sender who asks why a row did not arrive.
+    """
     return admission.admit_first_rows(*read_tables(spark, folder, RAW_FILINGS, FILINGS))
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the taxpayer-years that were sent with more than one set of amounts."""
+    """Find the taxpayer-years that were sent with more than one set of amounts.
+
+    A load keeps the first version without a word, so these are where figures get lost.
+    """
     return intake.conflicting_duplicates(*read_tables(spark, folder, RAW_FILINGS, FILINGS))
 
 

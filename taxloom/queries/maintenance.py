@@ -16,13 +16,19 @@ from taxloom.sources.snapshot import read_table, scratch_database, working_copy
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create and fill the seven tables, run the setup again, and describe their columns."""
+    """Create and fill the seven tables, run the setup again, and describe their columns.
+
+    The setup may run before every job, so it must leave existing tables and their rows alone.
+    """
     database = _filled_database(spark, folder).create()
     return _union(describe_columns(database.read(spec), spec.name) for spec in TABLES)
 
 
 def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill and then empty the seven tables, and show their sizes before and after."""
+    """Fill and then empty the seven tables, and show their sizes before and after.
+
+    A purge starts a database afresh. The tables keep their columns and can be loaded at once.
+    """
     database = _filled_database(spark, folder)
     rows_before = {spec: database.read(spec).count() for spec in TABLES}
     maintenance.purge(database)
@@ -40,21 +46,31 @@ def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_runs_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete the broken runs with their errors, and list the ids that are left in staging."""
+    """Delete the broken runs with their errors, and list the ids that are left in staging.
+
+    This clears failed and unfinished attempts from the log. The filings that they stored stay.
+    """
     database = working_copy(spark, folder, *STAGING)
     maintenance.delete_broken_runs(database)
     return _ids(database, STAGING)
 
 
 def delete_filings_cascade(spark: SparkSession, folder: str, year: int = 2014) -> DataFrame:
-    """Withdraw a fiscal year with its linked errors, and list the ids that are left."""
+    """Withdraw a fiscal year with its linked errors, and list the ids that are left.
+
+    Stored keys refuse all later rows, so a year has to go before its files can be loaded anew.
+    """
     database = working_copy(spark, folder, FILINGS, ERRORS)
     maintenance.withdraw_year(database, year)
     return _ids(database, (FILINGS, ERRORS))
 
 
 def close_stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Close the runs that a crash left open, and return the status and end of every run."""
+    """Close the runs that a crash left open, and return the status and end of every run.
+
+    Such a run looks as if it were still loading. It becomes a failed run that ended with its last
+    logged error.
+    """
     database = working_copy(spark, folder, RUNS, ERRORS)
     closed = run_log.close_stuck_runs(database).withColumn("was_stuck", F.lit(True))
     return (
@@ -66,12 +82,20 @@ def close_stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revalidate_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """Correct the statuses that are pending or contradict the amounts, and list the changes."""
+    """Correct the statuses that are pending or contradict the amounts, and list the changes.
+
+    Statuses drift when filings are edited or added by hand, and pending ones never reach the
+    warehouse.
+    """
     return corrections.revalidate_filings(working_copy(spark, folder, FILINGS, ERRORS))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit all keys of the seven tables, and whether the waiting rows have unique ones."""
+    """Audit all keys of the seven tables, and whether the waiting rows have unique ones.
+
+    Parquet enforces no constraint, so this stands in for a database's. One row per check, also if
+    it holds.
+    """
     tables = {spec: read_table(spark, folder, spec) for spec in TABLES}
     waiting = usable_keys(read_table(spark, folder, RAW_FILINGS))
     return constraints.check_constraints(tables).unionByName(

@@ -39,27 +39,42 @@ PROPOSED_RULES = {
 
 
 def report_recent_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how the two latest loads went."""
+    """Show how the two latest loads went.
+
+    It is the first thing to look at after a load.
+    """
     return staging.recent_runs(read_table(spark, folder, RUNS))
 
 
 def report_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count by status the valid filings and those with an error in run 2."""
+    """Count by status the valid filings and those with an error in run 2.
+
+    Filings do not record their run, so only those with errors can be tied to one.
+    """
     return staging.status_counts(*read_tables(spark, folder, FILINGS, ERRORS))
 
 
 def report_error_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the error codes of the latest load."""
+    """Rank the error codes of the latest load.
+
+    The top code is the first thing to take up with the sender.
+    """
     return staging.error_frequency(*read_tables(spark, folder, ERRORS, RUNS))
 
 
 def report_error_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Show ten filings whose profit did not add up in the latest load."""
+    """Show ten filings whose profit did not add up in the latest load.
+
+    Whole filings help to find the cause behind a frequent code.
+    """
     return staging.error_samples(*read_tables(spark, folder, FILINGS, ERRORS, RUNS))
 
 
 def report_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find repeated taxpayer-years, among the stored filings and among the waiting rows."""
+    """Find repeated taxpayer-years, among the stored filings and among the waiting rows.
+
+    Staging should have none. Among the waiting rows, a load would store at most one of each.
+    """
 
     def repeats(rows: DataFrame, name: str) -> DataFrame:
         return staging.duplicate_keys(rows).select(F.lit(name).alias("table_name"), "*")
@@ -70,77 +85,124 @@ def report_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check each run's counters against the error ledger."""
+    """Check each run's counters against the error ledger.
+
+    A run whose numbers do not add up was interrupted or edited. One row per run, with its duration.
+    """
     return staging.reconcile_runs(*read_tables(spark, folder, RUNS, ERRORS))
 
 
 def error_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the loads and their share of bad rows from month to month."""
+    """Follow the loads and their share of bad rows from month to month.
+
+    A jump points to a change at a sender or in the form.
+    """
     return staging.error_rate_trend(read_table(spark, folder, RUNS))
 
 
 def error_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the fields that tend to fail in the same filing."""
+    """Find the fields that tend to fail in the same filing.
+
+    A ``lift`` well above 1 suggests that both errors have one cause.
+    """
     return staging.error_cooccurrence(read_table(spark, folder, ERRORS))
 
 
 def cross_check_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Show by how much stored filings miss the two accounting identities."""
+    """Show by how much stored filings miss the two accounting identities.
+
+    The size of a gap tells a rounding habit from a wrong figure.
+    """
     return staging.cross_check_gaps(read_table(spark, folder, FILINGS))
 
 
 def validate_custom_rules(
     spark: SparkSession, folder: str, proposed: Mapping[str, rules.Rule] = PROPOSED_RULES
 ) -> DataFrame:
-    """Count the stored filings that each proposed rule would fail."""
+    """Count the stored filings that each proposed rule would fail.
+
+    This prices a rule before it is adopted: ``newly_failing`` counts the filings that are valid
+    today.
+    """
     return staging.try_rules(read_table(spark, folder, FILINGS), proposed)
 
 
 def report_years(spark: SparkSession, folder: str) -> DataFrame:
-    """List the year dimension with the number of facts of each year."""
+    """List the year dimension with the number of facts of each year.
+
+    Mistyped years stand out as members with few facts or none.
+    """
     return star.list_years(*read_tables(spark, folder, FACTS, DIM_YEAR))
 
 
 def report_fact_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the facts."""
+    """Count the facts.
+
+    Next to the number of filings, it shows how many a refresh left out.
+    """
     return star.fact_count(read_table(spark, folder, FACTS))
 
 
 def report_fact_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the first twenty facts with their dimensions."""
+    """Show the first twenty facts with their dimensions.
+
+    It is a check by eye that the keys lead to the right members.
+    """
     return star.fact_sample(*read_tables(spark, folder, FACTS, *DIMENSIONS))
 
 
 def report_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the income and the fiscal result of each year."""
+    """Total the income and the fiscal result of each year.
+
+    Invalid filings count as well, so the totals are what was declared.
+    """
     return star.yearly_totals(*read_tables(spark, folder, FACTS, DIM_YEAR))
 
 
 def report_quality_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the facts by year, status and principal error."""
+    """Count the facts by year, status and principal error.
+
+    It shows whether the filings get better from year to year.
+    """
     return star.quality_distribution(*read_tables(spark, folder, FACTS, DIM_YEAR, DIM_QUALITY))
 
 
 def report_tax_by_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the mean tax of valid filings with that of filings whose profit does not add up."""
+    """Compare the mean tax of valid filings with that of filings whose profit does not add up.
+
+    A large difference would mean that the faulty filings cannot be ignored as random.
+    """
     return star.tax_by_quality(*read_tables(spark, folder, FACTS, DIM_YEAR, DIM_QUALITY))
 
 
 def report_top_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the five largest tax losses of 2015."""
+    """Find the five largest tax losses of 2015.
+
+    Losses lower the tax of later years, so the largest deserve a look.
+    """
     return star.top_losses(*read_tables(spark, folder, FACTS, DIM_TAXPAYER, DIM_YEAR))
 
 
 def report_profit_sharing(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the profit sharing paid from year to year."""
+    """Follow the profit sharing paid from year to year.
+
+    Only companies that paid any count, so that zeros do not pull the mean down.
+    """
     return star.profit_sharing(*read_tables(spark, folder, FACTS, DIM_YEAR))
 
 
 def warehouse_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute dashboard totals by year and principal error, with subtotals."""
+    """Compute dashboard totals by year and principal error, with subtotals.
+
+    Distinct taxpayers do not add up across groups, so a dashboard cannot derive the subtotals
+    itself.
+    """
     return star.dashboard_cube(*read_tables(spark, folder, FACTS, DIM_YEAR, DIM_QUALITY))
 
 
 def incentive_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure the cost and the reach of each tax incentive by year."""
+    """Measure the cost and the reach of each tax incentive by year.
+
+    A large total with few claimants is an incentive that serves a few companies.
+    """
     return star.incentive_usage(*read_tables(spark, folder, FACTS, DIM_YEAR))

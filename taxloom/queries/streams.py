@@ -23,7 +23,10 @@ from taxloom.streaming.replay import Replay
 
 
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the archived CSV files as they reach a watched folder, and count each one's rows."""
+    """Load the archived CSV files as they reach a watched folder, and count each one's rows.
+
+    Nobody has to start a load by hand, and a restart loads no file twice.
+    """
     database, replay = working_copy(spark, folder, FILINGS), Replay(spark)
     inbox = replay.csv_inbox(*read_tables(spark, folder, CSV_FILES, CSV_LINES))
     replay.play(partial(loading.watch_csv_folder, inbox, database))
@@ -31,7 +34,10 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_load_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the waiting rows as they arrive, and read the new filings back."""
+    """Load the waiting rows as they arrive, and read the new filings back.
+
+    Staging itself remembers the keys, so a repeat is refused however late it comes.
+    """
     database, replay = working_copy(spark, folder, FILINGS), Replay(spark)
     cells, deliveries = read_tables(spark, folder, RAW_FILINGS, DELIVERIES)
     stream = replay.in_order("cells", cells.select("row_id", "delivery_id", *CELLS), "row_id")
@@ -44,7 +50,11 @@ def stream_load_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_intake_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Count arriving rows by delivery and day."""
+    """Count arriving rows by delivery and day.
+
+    Refused rows and wrong years show while a delivery is still coming in. Late rows count in the
+    day they were sent.
+    """
     database, replay = scratch_database(spark), Replay(spark)
     cells, deliveries = read_tables(spark, folder, RAW_FILINGS, DELIVERIES)
     stream = replay.scattered("cells", cells.drop("nota"), "row_id")
@@ -53,7 +63,10 @@ def stream_intake_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_error_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Count arriving errors by code in sliding hours."""
+    """Count arriving errors by code in sliding hours.
+
+    A bad load stands out within a quarter of an hour instead of at its end.
+    """
     database, replay = scratch_database(spark), Replay(spark)
     errors = read_table(spark, folder, ERRORS).select(
         "errorid", "id_declaracion_fk", "codigoerror", "fechahoraerror"
@@ -64,7 +77,11 @@ def stream_error_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count filings by quality while they and their errors arrive in any order."""
+    """Count filings by quality while they and their errors arrive in any order.
+
+    The counts stay current between refreshes, and include the filings that the warehouse leaves
+    out.
+    """
     database, replay = scratch_database(spark), Replay(spark)
     filings, errors = read_tables(spark, folder, FILINGS, ERRORS)
     filings = filings.select("id_declaracion", "ejercicio", "estadovalidacion")
@@ -78,7 +95,10 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep yearly totals while the facts arrive."""
+    """Keep yearly totals while the facts arrive.
+
+    Each batch is added to the stored totals exactly once, so the facts are never read again.
+    """
     database, replay = scratch_database(spark), Replay(spark)
     facts, years = read_tables(spark, folder, FACTS, DIM_YEAR)
     facts = facts.select("declaracion_key", "tiempo_key", "it_aa", "rfis_c_aa")

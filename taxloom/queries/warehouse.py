@@ -34,7 +34,10 @@ class RehearsedStop(Exception):
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the star from staging, and read the facts back with their taxpayer and year."""
+    """Rebuild the star from staging, and read the facts back with their taxpayer and year.
+
+    Keys start again at 1. Filings whose status and first error have no quality member give no fact.
+    """
     database = working_copy(spark, folder, FILINGS, ERRORS)
     warehouse.refresh_warehouse(database)
     return (
@@ -46,14 +49,22 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_keeping_invalid_filings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the star without losing any invalid filing, and count its facts by quality."""
+    """Rebuild the star without losing any invalid filing, and count its facts by quality.
+
+    An ordinary refresh leaves out filings whose first error is, say, a negative amount, and so
+    understates the year. Here they count as ``OTRO``.
+    """
     database = working_copy(spark, folder, FILINGS, ERRORS)
     warehouse.refresh_warehouse(database, keep_unmapped=True)
     return quality_distribution(*map(database.read, (FACTS, DIM_YEAR, DIM_QUALITY)))
 
 
 def refresh_warehouse_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a crash: stop a refresh before its facts, rerun it, and sum up the four tables."""
+    """Rehearse a crash: stop a refresh before its facts, rerun it, and sum up the four tables.
+
+    Nothing of the older star or of the failed attempt may remain, so each table's keys run from 1
+    to its number of rows.
+    """
     database = working_copy(spark, folder, FILINGS, ERRORS)
     for spec in STAR:
         database.append(spec, read_table(spark, folder, spec))
@@ -81,7 +92,11 @@ def refresh_warehouse_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_into_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Update the published star from staging, and return every fact with what was done to it."""
+    """Update the published star from staging, and return every fact with what was done to it.
+
+    Unlike a rebuild it keeps all keys, which readers of the star may have stored. ``old_key`` is
+    null for new facts.
+    """
     database = working_copy(spark, folder, FILINGS, ERRORS, *STAR)
     outcome = warehouse.merge_into_warehouse(database)
     old_key = F.when(F.col("action") != "inserted", F.col("declaracion_key"))
@@ -93,7 +108,10 @@ def merge_into_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extend_taxpayer_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Add staging's new taxpayers to their dimension, and return all of its members."""
+    """Add staging's new taxpayers to their dimension, and return all of its members.
+
+    Their keys continue after the highest one, so that published facts stay right.
+    """
     database = working_copy(spark, folder, FILINGS, DIM_TAXPAYER)
     last_old_key = warehouse.extend_dimension(database, DIM_TAXPAYER)
     is_new = (F.col("contribuyente_key") > last_old_key).alias("is_new")
@@ -101,16 +119,26 @@ def extend_taxpayer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_from_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the filings that a refresh leaves out of the facts."""
+    """List the filings that a refresh leaves out of the facts.
+
+    They explain why the warehouse's totals fall short of staging's. ``fallback_code`` names the
+    member that could take a filing in.
+    """
     return reconciliation.dropped_filings(*read_tables(spark, folder, FILINGS, ERRORS))
 
 
 def unresolved_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count by year the filings that the published dimensions have no member for."""
+    """Count by year the filings that the published dimensions have no member for.
+
+    This shows what loading facts without first extending the dimensions would lose.
+    """
     return reconciliation.unresolved_keys(*read_tables(spark, folder, FILINGS, ERRORS, *DIMENSIONS))
 
 
 def warehouse_staging_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Count by year the filings added, gone, changed and unchanged since the star was published."""
+    """Count by year the filings added, gone, changed and unchanged since the star was published.
+
+    Together with the change in income, this tells whether a refresh is due.
+    """
     tables = read_tables(spark, folder, FILINGS, FACTS, DIM_TAXPAYER, DIM_YEAR)
     return reconciliation.staging_diff(*tables)

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import ratio
-from taxloom.operators.star import Star, with_quality, with_year
-from taxloom.schema import INCENTIVES, TOTAL_TYPE, Code
+from taxloom.operators.star import with_quality, with_taxpayer, with_year
+from taxloom.schema import DIM_QUALITY, INCENTIVES, KEYS, TOTAL_TYPE, Code
+
+_CANDIDATES_PER_FACT = 10
+_CUBE_SUMS = {
+    "income": "it_aa",
+    "tax": "isreje_c_aa",
+    "tax_due": "isrcareje_c_aa",
+    "tax_in_favour": "isrfaveje_c_aa",
+}
 
 
 def list_years(facts: DataFrame, years: DataFrame) -> DataFrame:
@@ -25,23 +33,21 @@ def fact_count(facts: DataFrame) -> DataFrame:
 def fact_sample(
     facts: DataFrame, taxpayers: DataFrame, years: DataFrame, qualities: DataFrame, count: int = 20
 ) -> DataFrame:
-    """The first facts by year and key, with their taxpayer, quality and main amounts."""
-    return (
-        Star(facts, taxpayers, years, qualities)
-        .flat()
-        .select(
-            "declaracion_key",
-            "rfc_anon",
-            "ejercicio",
-            "estado_validacion",
-            "codigo_error_principal",
-            "it_aa",
-            "td_aa",
-            "upaptu_c_aa",
-        )
-        .orderBy("ejercicio", "declaracion_key")
-        .limit(count)
+    """The first facts by year and key, with their taxpayer, quality and main amounts.
+
+    A fact seldom lacks its taxpayer, so only a few candidates are looked up at first. All facts
+    are joined only if those fall short.
+    """
+    order = ["ejercicio", "declaracion_key"]
+    shown = ["declaracion_key", *KEYS, *DIM_QUALITY.natural_key, "it_aa", "td_aa", "upaptu_c_aa"]
+    described = _with_year_and_quality(facts, years, qualities).select(
+        "contribuyente_key", *[name for name in shown if name != "rfc_anon"]
     )
+    candidates = described.orderBy(order).limit(_CANDIDATES_PER_FACT * count)
+    named = taxpayers.join(F.broadcast(candidates), "contribuyente_key")
+    if named.count() < count:
+        named = with_taxpayer(described, taxpayers)
+    return named.select(shown).orderBy(order).limit(count)
 
 
 def yearly_totals(facts: DataFrame, years: DataFrame) -> DataFrame:
@@ -119,21 +125,29 @@ def profit_sharing(facts: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(facts: DataFrame, years: DataFrame, qualities: DataFrame) -> DataFrame:
-    """Totals by year and principal error, by each alone, and overall; ``grain`` says which."""
-    measures = {
-        "fact_count": F.count("*"),
-        "taxpayers": F.count_distinct("contribuyente_key"),
-        "income": F.sum("it_aa"),
-        "tax": F.sum("isreje_c_aa"),
-        "tax_due": F.sum("isrcareje_c_aa"),
-        "tax_in_favour": F.sum("isrfaveje_c_aa"),
-    }
-    grain = F.expr("array('year_code', 'year', 'code', 'total')[int(grouping_id())]")
+    """Totals by year and principal error, by each alone, and overall; ``grain`` says which.
+
+    Sums and distinct counts are cubed apart, so that no amount is shuffled with the taxpayers.
+    """
+    cell = ["ejercicio", "codigo_error_principal"]
+    described = _with_year_and_quality(facts, years, qualities)
+    grain = F.expr("array('year_code', 'year', 'code', 'total')[int(grouping_id())] as grain")
+    sums = (
+        described.groupBy(cell)
+        .agg(F.count("*").alias("facts"), *[F.sum(c).alias(c) for c in _CUBE_SUMS.values()])
+        .cube(cell)
+        .agg(
+            grain,
+            F.sum("facts").alias("fact_count"),
+            *[F.sum(column).cast(TOTAL_TYPE).alias(name) for name, column in _CUBE_SUMS.items()],
+        )
+    )
+    payers = described.cube(cell).agg(grain, F.expr("count(distinct contribuyente_key) taxpayers"))
+    place = F.struct("grain", *cell).alias("place")
     return (
-        _with_year_and_quality(facts, years, qualities)
-        .cube("ejercicio", "codigo_error_principal")
-        .agg(grain.alias("grain"), *[measure.alias(name) for name, measure in measures.items()])
-        .select("grain", "ejercicio", "codigo_error_principal", *measures)
+        sums.select("*", place)
+        .join(payers.select(place, "taxpayers"), "place")
+        .select("grain", *cell, "fact_count", "taxpayers", *_CUBE_SUMS)
     )
 
 

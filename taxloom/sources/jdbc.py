@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -42,33 +43,28 @@ class Connection:
         return cls(url, settings, parallelism) if url else None
 
 
-def read_table(
-    spark: SparkSession, connection: Connection, table: str, split_by: str
-) -> DataFrame:
-    """Read a table, or a query given as ``(SELECT ...) alias``, in ranges of an integer column."""
+def read_table(spark: SparkSession, connection: Connection, table: str, split_by: str) -> DataFrame:
+    """Read a table, or a query given as ``(SELECT ...) alias``, in ranges of an integer column.
 
-    def scan(**options: object) -> DataFrame:
+    The ranges hold about equal numbers of rows, whatever gaps the column has. Finding them takes a
+    few dozen counts, so it should be indexed.
+    """
+
+    def scan(predicates: list[str] | None = None) -> DataFrame:
         reader = spark.read.option("preferTimestampNTZ", True).option("fetchsize", BATCH_ROWS)
-        return reader.options(**options).jdbc(
-            connection.url, table, properties=dict(connection.properties)
-        )
-
-    whole = scan()
-    column = _identifier(spark, connection, _as_spelled(whole, split_by))
-    extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) extremes"
-    lowest, highest = spark.read.jdbc(
-        connection.url, extremes, properties=dict(connection.properties)
-    ).first()
-    if lowest == highest:
-        return normalize_headers(whole)
-    return normalize_headers(
-        scan(
-            partitionColumn=split_by,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=connection.parallelism,
-        )
-    )
+        properties = dict(connection.properties)
+        return reader.jdbc(connection.url, table, predicates=predicates, properties=properties)
+
+    column = _identifier(spark, connection, _as_spelled(scan(), split_by))
+    borders = _even_borders(spark, connection, table, column)
+    if not borders:
+        return normalize_headers(scan())
+    ranges = [
+        f"{column} < {borders[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(borders)),
+        f"{column} >= {borders[-1]}",
+    ]
+    return normalize_headers(scan(ranges))
 
 
 def append_table(
@@ -118,6 +114,36 @@ def create_if_absent(spark: SparkSession, connection: Connection, spec: TableSpe
     return True
 
 
+def _even_borders(
+    spark: SparkSession, connection: Connection, table: str, column: str
+) -> list[int]:
+    """Halve the column's range until all pieces are small, then gather them in equal shares."""
+    shares = connection.parallelism
+    with _connect(spark, connection) as session, closing(session.createStatement()) as cursor:
+
+        def measure(condition: str) -> tuple[int, int, int]:
+            found = cursor.executeQuery(
+                f"SELECT MIN({column}), MAX({column}), COUNT(*) FROM {table} WHERE {condition}"
+            )
+            found.next()
+            return found.getLong(1), found.getLong(2), found.getLong(3)
+
+        def pieces(low: int, high: int, count: int) -> Iterator[tuple[int, int]]:
+            if low == high or 2 * shares * count <= total:
+                yield low, count
+                return
+            middle = (low + high) // 2
+            yield from pieces(*measure(f"{column} BETWEEN {low} AND {middle}"))
+            yield from pieces(*measure(f"{column} BETWEEN {middle + 1} AND {high}"))
+
+        *extremes, total = measure(f"{column} IS NOT NULL")
+        starts, rows_before = {}, 0
+        for low, count in pieces(*extremes, total):
+            starts.setdefault(shares * rows_before // max(total, 1), low)
+            rows_before += count
+    return list(starts.values())[1:]
+
+
 def _can_read(spark: SparkSession, connection: Connection, table: str) -> bool:
     try:
         execute(spark, connection, f"SELECT 1 FROM {table} WHERE 1 = 0")

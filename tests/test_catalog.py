@@ -90,7 +90,8 @@ def test_a_database_needs_a_plain_name(spark, tmp_path):
 def test_scratch_removes_only_its_own_folder(spark):
     other = scratch.Scratch(spark, "test")
     with scratch.Scratch(spark, "test") as own:
-        assert own.save(spark.range(3)).count() == 3
+        saved = scratch.save(spark.range(3))
+        assert saved.count() == 3 and own.path in saved.inputFiles()[0]
     assert not Path(own.path.removeprefix("file:")).exists()
     assert Path(other.path.removeprefix("file:")).exists()
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from taxloom.plans import exchange
 from taxloom.plans.csv_load import load_csv
@@ -56,6 +57,15 @@ def test_a_query_is_read_over_several_connections(spark, connection, years):
     assert (late.count(), late.rdd.getNumPartitions()) == (50, connection.parallelism)
 
 
+def test_gaps_in_the_ids_do_not_unbalance_a_read(spark, connection, years):
+    extremes = spark.sql(f"VALUES ({-(2**63)}L, 0), ({2**63 - 1}L, 0), (null, 0)")
+    jdbc.append_table(years.union(extremes), connection, DIM_YEAR)
+    read = exchange.extract_table(spark, connection, DIM_YEAR)
+    assert tuples(read) == tuples(years.union(extremes))
+    sizes = tuples(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes)[0] <= 1.5 * 103 / connection.parallelism
+
+
 def test_a_connection_from_session_settings(spark):
     session = spark.newSession()
     assert jdbc.Connection.from_session(session) is None
