@@ -1,17 +1,23 @@
 """Follow taxpayers from year to year.
 
-A taxpayer has at most one filing a year, so a window over one taxpayer is always short.
+Nothing in Parquet enforces one filing for a taxpayer and year, so any repeats are first combined.
+A window over one taxpayer then holds one row a year, however many filings that taxpayer has.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import ratio
 from taxloom.operators.star import with_year
-from taxloom.schema import KEYS, TOTAL_TYPE, Status
+from taxloom.schema import AMOUNT_TYPE, KEYS, TOTAL_TYPE, Status
+
+
+def by_taxpayer_and_year(filings: DataFrame, /, **aggregates: Column) -> DataFrame:
+    return filings.groupBy(*KEYS).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
 def over_the_years() -> WindowSpec:
+    """A taxpayer's rows of ``by_taxpayer_and_year``, in order."""
     return Window.partitionBy("rfc_anon").orderBy("ejercicio")
 
 
@@ -20,9 +26,11 @@ def year_over_year(filings: DataFrame) -> DataFrame:
     before = F.lag(F.struct("ejercicio", "it_aa", "upaptu_c_aa")).over(over_the_years())
     income, previous = F.col("it_aa"), F.col("before.it_aa")
     turned = (F.col("upaptu_c_aa") < 0) & (F.col("before.upaptu_c_aa") > 0)
+    sums = {name: F.sum(name).try_cast(AMOUNT_TYPE) for name in ("it_aa", "upaptu_c_aa")}
     return (
-        filings.withColumn("before", before)
-        .where(F.col("before.ejercicio") + 1 == F.col("ejercicio"))
+        by_taxpayer_and_year(filings, **sums)
+        .withColumn("before", before)
+        .where("before.ejercicio + 1L = ejercicio")
         .select(
             *KEYS,
             income.alias("income"),
@@ -35,22 +43,28 @@ def year_over_year(filings: DataFrame) -> DataFrame:
 
 def taxpayer_history(filings: DataFrame) -> DataFrame:
     """Each taxpayer's span of years, the years skipped, and its longest run of invalid filings."""
-    year = F.col("ejercicio").cast("bigint")
-    invalid = F.col("estadovalidacion").eqNullSafe(Status.INVALID)
-    goes_on = F.lag(F.when(invalid, year)).over(over_the_years()).eqNullSafe(year - 1)
+    yearly = by_taxpayer_and_year(
+        filings,
+        filings=F.count("*"),
+        invalid=F.count_if(F.col("estadovalidacion") == Status.INVALID),
+        status=F.max_by("estadovalidacion", "id_declaracion"),
+    )
+    year, invalid = F.col("ejercicio").cast("bigint"), F.col("invalid") > 0
+    skipped = F.greatest(year - F.lag(year).over(over_the_years()) - 1, F.lit(0))
+    goes_on = F.lag(invalid, 1, False).over(over_the_years()) & (skipped == 0)
     streak = year - F.max("streak_start").over(over_the_years()) + 1
     return (
-        filings.withColumn("streak_start", F.when(invalid & ~goes_on, year))
+        yearly.withColumns({"skipped": skipped, "streak_start": F.when(invalid & ~goes_on, year)})
         .withColumn("streak", F.when(invalid, streak).otherwise(0))
         .groupBy("rfc_anon")
         .agg(
             F.min("ejercicio").alias("first_year"),
             F.max("ejercicio").alias("last_year"),
-            F.count("*").alias("filing_count"),
-            (F.max(year) - F.min(year) + 1 - F.count("*")).alias("skipped_years"),
-            F.count_if(invalid).alias("invalid_count"),
+            F.sum("filings").alias("filing_count"),
+            F.sum("skipped").alias("skipped_years"),
+            F.sum("invalid").alias("invalid_count"),
             F.max("streak").alias("longest_invalid_streak"),
-            F.max_by("estadovalidacion", "ejercicio").alias("latest_status"),
+            F.max_by("status", "ejercicio").alias("latest_status"),
         )
     )
 
@@ -75,8 +89,10 @@ def loss_carryforward(filings: DataFrame) -> DataFrame:
         "closing": left_over + new_loss,
     }
     return (
-        filings.selectExpr(
-            *KEYS, "greatest(pfea_aa, 0) as claimed", "greatest(pfe_c_aa, 0) as new_loss"
+        by_taxpayer_and_year(
+            filings,
+            claimed=F.expr("sum(greatest(pfea_aa, 0))"),
+            new_loss=F.expr("sum(greatest(pfe_c_aa, 0))"),
         )
         .withColumn("excess", excess)
         .withColumn("refused", F.greatest(F.max("excess").over(years), F.lit(0)))

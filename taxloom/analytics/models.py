@@ -14,9 +14,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taxloom.analytics.history import over_the_years
+from taxloom.analytics.history import by_taxpayer_and_year, over_the_years
 from taxloom.functions.amounts import ratio
-from taxloom.schema import Status
+from taxloom.schema import AMOUNT_TYPE, Status
 from taxloom.sources.scratch import checkpoint
 
 _FEWEST_EXAMPLES = 30
@@ -49,24 +49,28 @@ def predict_invalid_filings(filings: DataFrame, year: int = 2015) -> RiskScores:
     """Estimate for each filing of ``year`` the probability that it is invalid.
 
     A logistic regression learns from the filings of earlier years, each described by the statuses
-    that its taxpayer had before it. The statuses of ``year`` serve only to judge the result.
+    that its taxpayer had before it. The statuses of ``year`` serve only to measure the result.
     """
-    status = F.col("estadovalidacion")
-    label = F.when(status == Status.INVALID, 1.0).when(status == Status.VALID, 0.0)
-    judged = F.count(label).over(_earlier_years())
+    status, label = F.col("estadovalidacion"), F.col("label")
+    yearly = by_taxpayer_and_year(
+        filings.where(F.col("ejercicio") <= year),
+        filings=F.count("*"),
+        label=F.max(F.when(status == Status.INVALID, 1.0).when(status == Status.VALID, 0.0)),
+    )
+    labelled = F.count(label).over(_earlier_years())
     invalid = F.zeroifnull(F.sum(label).over(_earlier_years()))
     features = [
-        F.log((invalid + 0.5) / (judged - invalid + 1.5)),
-        F.zeroifnull(F.try_divide(invalid, judged)),
+        F.log((invalid + 0.5) / (labelled - invalid + 1.5)),
+        F.zeroifnull(F.try_divide(invalid, labelled)),
         F.zeroifnull(F.last(label, ignorenulls=True).over(_earlier_years())),
-        judged == 0,
+        labelled == 0,
     ]
     examples = checkpoint(
-        filings.where(F.col("ejercicio") <= year).select(
+        yearly.select(
             "rfc_anon",
             (F.col("ejercicio") == year).alias("is_target"),
-            F.count("*").over(_earlier_years()).alias("prior_filings"),
-            label.alias("label"),
+            F.zeroifnull(F.sum("filings").over(_earlier_years())).alias("prior_filings"),
+            label,
             _array(features).alias("features"),
         )
     )
@@ -98,7 +102,8 @@ def forecast_income(filings: DataFrame, year: int = 2015) -> Forecast:
     A linear regression learns how the logarithm of income moves from one filing to the next:
     back towards the taxpayer's usual level and, for short histories, towards everyone's.
     """
-    earning = filings.where("it_aa > 0").select("rfc_anon", "ejercicio", "it_aa")
+    income = F.avg("it_aa").cast(AMOUNT_TYPE)
+    earning = by_taxpayer_and_year(filings.where("it_aa > 0"), it_aa=income)
     known = earning.where(F.col("ejercicio") < year).withColumn("level", F.log("it_aa"))
     years, level = over_the_years(), F.col("level")
     count, mean = F.count("*").over(years), F.avg(level).over(years)

@@ -114,16 +114,21 @@ def number_members(spec: TableSpec, rows: DataFrame, after: int = 0) -> DataFram
 def new_members(spec: TableSpec, dimension: DataFrame, rows: DataFrame, after: int) -> DataFrame:
     """Like ``number_members``, for the natural keys that a dimension lacks."""
     natural_key = list(spec.natural_key)
-    unknown = rows.select(natural_key).join(dimension, natural_key, "left_anti")
+    unknown = rows.select(natural_key).distinct().join(dimension, natural_key, "left_anti")
     return number_members(spec, unknown, after)
 
 
+def first_members(spec: TableSpec, dimension: DataFrame) -> DataFrame:
+    """One key for each member, so that a member listed twice does not double what is looked up."""
+    return dimension.groupBy(*spec.natural_key).agg(F.min(spec.primary_key).alias(spec.primary_key))
+
+
 def resolve_keys(
     classified: DataFrame, taxpayers: DataFrame, years: DataFrame, qualities: DataFrame
 ) -> DataFrame:
     """Add the three dimension keys to classified filings; a miss gives null."""
     return (
-        classified.join(taxpayers, "rfc_anon", "left")
+        salted_join(classified, taxpayers, ["rfc_anon"], "left", spread_by="id_declaracion")
         .join(broadcast_if_small(years), "ejercicio", "left")
         .join(broadcast_if_small(qualities), list(DIM_QUALITY.natural_key), "left")
     )

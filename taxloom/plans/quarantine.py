@@ -14,7 +14,7 @@ def quarantine_rows(cells: DataFrame, folder: str) -> DataFrame:
     its first offending ``column_name``, the ``reason`` and a ``snapshot`` for repair.
     """
     others = [name for name in cells.columns if name.lower() not in CELLS]
-    judged = (
+    sorted_out = (
         parse_cells(pack_cells(cells, *others))
         .withColumn("refusal", refusal())
         .select(
@@ -25,6 +25,6 @@ def quarantine_rows(cells: DataFrame, folder: str) -> DataFrame:
             F.when(F.col("storable"), "storable").otherwise("quarantined").alias("verdict"),
         )
     )
-    judged.write.partitionBy("verdict").parquet(folder)
-    written = cells.sparkSession.read.schema(judged.schema).parquet(folder)
+    sorted_out.write.partitionBy("verdict").parquet(folder)
+    written = cells.sparkSession.read.schema(sorted_out.schema).parquet(folder)
     return written.where("verdict = 'quarantined'").drop("verdict")

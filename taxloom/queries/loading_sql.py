@@ -10,19 +10,19 @@ from taxloom.queries.shared_sql import (
     STORED_AMOUNTS,
     TYPED_ROWS,
     checked_rows,
-    judged_rows,
+    decided_rows,
     typed_rows,
 )
 
 LOADED_CSV_ROWS = f"""{CSV_ROWS}, {typed_rows("csv_cells")}, {BLANKED_ROWS},
-{checked_rows("blanked", "loadable")}, {judged_rows()}"""
+{checked_rows("blanked", "loadable")}, {decided_rows()}"""
 
 RUNS_OF_FILES = f"""
 WITH {LOADED_CSV_ROWS},
 counts AS (
     SELECT delivery_id AS file_id, count(row_id) AS rows_read,
         count(*) FILTER (disposition = 'stored' AND estadovalidacion = 'Valido') AS stored_valid
-    FROM loadable LEFT JOIN judged USING (delivery_id) GROUP BY ALL
+    FROM loadable LEFT JOIN decided USING (delivery_id) GROUP BY ALL
 )
 SELECT file_id,
     (SELECT coalesce(max(logid), 0) FROM load_runs) + row_number() OVER (ORDER BY file_id) AS logid,
@@ -39,7 +39,7 @@ FROM csv_files LEFT JOIN counts USING (file_id)
 NEW_FILINGS = f"""
 WITH {LOADED_ROWS}
 SELECT row_id, taxpayer AS rfc_anon, yr AS ejercicio, {STORED_AMOUNTS}, estadovalidacion
-FROM judged WHERE disposition = 'stored'
+FROM decided WHERE disposition = 'stored'
 """
 
 _LEDGER = """
@@ -49,7 +49,7 @@ faulty AS (
         WHEN len(faults) = 0 THEN [{'field': 'GENERAL_INSERT', 'code': 'ERROR_INSERCION_BD'}]
         ELSE faults || [{'field': 'GENERAL_INSERT_INVALID', 'code': 'ERROR_INSERCION_BD_INVALIDO'}]
     END AS errors
-    FROM judged WHERE NOT storable OR len(faults) > 0
+    FROM decided WHERE NOT storable OR len(faults) > 0
 ),
 linked AS (
     SELECT e.*, s.row_id AS linked_row_id
@@ -82,7 +82,7 @@ WITH {LOADED_ROWS},
 attempts AS (
     SELECT delivery_id, attempt, estadovalidacion,
         if(attempt = 2 AND disposition = 'stored', 'duplicate', disposition) AS outcome
-    FROM deliveries LEFT JOIN judged USING (delivery_id), (VALUES (1), (2)) t (attempt)
+    FROM deliveries LEFT JOIN decided USING (delivery_id), (VALUES (1), (2)) t (attempt)
 )
 SELECT delivery_id, attempt, count(outcome) AS rows_read,
     count(*) FILTER (outcome = 'stored' AND estadovalidacion = 'Valido') AS stored_valid,
@@ -103,7 +103,7 @@ FROM (
     SELECT ejercicio, estado_validacion, codigo_error_principal FROM classified
     UNION ALL
     SELECT yr, estadovalidacion, coalesce(code, 'NINGUNO')
-    FROM judged LEFT JOIN new_codes ON row_id = linked_row_id WHERE disposition = 'stored'
+    FROM decided LEFT JOIN new_codes ON row_id = linked_row_id WHERE disposition = 'stored'
 ) JOIN members {BY_QUALITY} GROUP BY ALL
 """
 

@@ -84,10 +84,10 @@ checked AS (
 )"""
 
 
-def judged_rows(order: str = "delivery_id, row_id") -> str:
-    """``judged``: the checked rows with their ``disposition``, taken in the given order."""
+def decided_rows(order: str = "delivery_id, row_id") -> str:
+    """``decided``: the checked rows with their ``disposition``, taken in the given order."""
     return f"""
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN NOT storable THEN 'rejected'
         WHEN row_number() OVER (PARTITION BY taxpayer, yr, storable ORDER BY {order}) = 1
@@ -99,7 +99,7 @@ judged AS (
 )"""
 
 
-LOADED_ROWS = f"{TYPED_ROWS}, {BLANKED_ROWS}, {checked_rows('blanked')}, {judged_rows()}"
+LOADED_ROWS = f"{TYPED_ROWS}, {BLANKED_ROWS}, {checked_rows('blanked')}, {decided_rows()}"
 
 _FIELDS = r"""list_transform(
     regexp_extract_all(',' || #, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),

@@ -7,7 +7,7 @@ from taxloom.queries.shared_sql import (
     STORED_AMOUNTS,
     TYPED_ROWS,
     checked_rows,
-    judged_rows,
+    decided_rows,
 )
 
 FILE_ARRIVALS = f"""
@@ -16,13 +16,13 @@ SELECT file_id, file_id NOT IN (SELECT delivery_id FROM loadable) AS failed,
     count(*) FILTER (disposition = 'stored') AS stored,
     count(*) FILTER (disposition = 'duplicate') AS duplicates,
     count(*) FILTER (disposition = 'rejected') AS rejected
-FROM headers LEFT JOIN judged ON file_id = delivery_id GROUP BY file_id
+FROM headers LEFT JOIN decided ON file_id = delivery_id GROUP BY file_id
 """
 
 FILINGS_BY_ARRIVAL = f"""
-WITH {TYPED_ROWS}, {checked_rows("typed")}, {judged_rows(order="row_id")}
+WITH {TYPED_ROWS}, {checked_rows("typed")}, {decided_rows(order="row_id")}
 SELECT taxpayer AS rfc_anon, yr AS ejercicio, row_id, estadovalidacion, {STORED_AMOUNTS}
-FROM judged WHERE disposition = 'stored'
+FROM decided WHERE disposition = 'stored'
 """
 
 INTAKE_COUNTS = f"""

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxloom.operators.star import with_year
+from taxloom.operators.star import with_taxpayer, with_year
 from taxloom.plans import warehouse
 from taxloom.reports import reconciliation
 from taxloom.reports.star import quality_distribution
@@ -40,12 +40,8 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """
     database = working_copy(spark, folder, FILINGS, ERRORS)
     warehouse.refresh_warehouse(database)
-    return (
-        database.read(FACTS)
-        .join(database.read(DIM_TAXPAYER), "contribuyente_key")
-        .transform(with_year, database.read(DIM_YEAR))
-        .select(*KEYS, *FACTS.columns)
-    )
+    named = with_taxpayer(database.read(FACTS), database.read(DIM_TAXPAYER))
+    return with_year(named, database.read(DIM_YEAR)).select(*KEYS, *FACTS.columns)
 
 
 def refresh_keeping_invalid_filings(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,15 +77,18 @@ FROM classified ANTI JOIN members {BY_QUALITY}
 """
 
 LOOKUP_MISSES = f"""
-WITH {CLASSIFIED_FILINGS}
-SELECT ejercicio, count(*) AS filing_count,
-    count(*) - count(contribuyente_key) AS taxpayer_misses,
-    count(*) - count(tiempo_key) AS year_misses,
-    count(*) - count(calidad_key) AS quality_misses,
-    count(*) FILTER (contribuyente_key IS NULL OR tiempo_key IS NULL OR calidad_key IS NULL)
-        AS discarded
-FROM classified LEFT JOIN dim_taxpayer USING (rfc_anon) LEFT JOIN dim_year USING (ejercicio)
-LEFT JOIN dim_quality {BY_QUALITY} GROUP BY ALL
+WITH {CLASSIFIED_FILINGS},
+misses AS (
+    SELECT ejercicio, rfc_anon NOT IN (SELECT rfc_anon FROM dim_taxpayer) AS no_taxpayer,
+        ejercicio NOT IN (SELECT ejercicio FROM dim_year) AS no_year,
+        id_declaracion NOT IN (SELECT id_declaracion FROM classified JOIN dim_quality {BY_QUALITY})
+            AS no_quality
+    FROM classified
+)
+SELECT ejercicio, count(*) AS filing_count, count(*) FILTER (no_taxpayer) AS taxpayer_misses,
+    count(*) FILTER (no_year) AS year_misses, count(*) FILTER (no_quality) AS quality_misses,
+    count(*) FILTER (no_taxpayer OR no_year OR no_quality) AS discarded
+FROM misses GROUP BY ALL
 """
 
 STAGING_DIFFERENCES = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxloom.functions.amounts import amounts_digest
 from taxloom.operators import star
-from taxloom.schema import KEYS, TOTAL_TYPE, Code, Status
+from taxloom.schema import DIMENSIONS, KEYS, TOTAL_TYPE, Code, Status
 
 
 def dropped_filings(filings: DataFrame, errors: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def unresolved_keys(
     qualities: DataFrame,
 ) -> DataFrame:
     """By year, the filings that each dimension lacks a member for, and all that would be lost."""
-    resolved = star.resolve_keys(star.classify(filings, errors), taxpayers, years, qualities)
+    dimensions = map(star.first_members, DIMENSIONS, (taxpayers, years, qualities))
+    resolved = star.resolve_keys(star.classify(filings, errors), *dimensions)
     return resolved.groupBy("ejercicio").agg(*star.count_misses())
 
 

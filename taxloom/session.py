@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""A Spark session with the settings that suit these jobs. None of them changes a result."""
 
 from pyspark.sql import SparkSession
 

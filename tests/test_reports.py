@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from taxloom.analytics import distributions, profiles
+from taxloom.analytics import distributions, history, profiles
 from taxloom.operators.star import quality_dimension
 from taxloom.reports import star
 from taxloom.schema import DIM_TAXPAYER, DIM_YEAR, FACTS, FILINGS, RAW_FILINGS
@@ -87,3 +87,18 @@ def test_drift_has_no_distance_without_a_baseline(spark):
     cells = frame(spark, RAW_FILINGS, [{"delivery_id": 1, "it_aa": cell} for cell in "12x"])
     drift = distributions.delivery_drift(cells, frame(spark, FILINGS, []))
     assert tuples(drift) == [(1, 2, 1, None)]
+
+
+def test_histories_combine_the_filings_of_a_repeated_year(spark):
+    filing = {"rfc_anon": 1, "estadovalidacion": "Invalido", "pfe_c_aa": 5, "pfea_aa": 7}
+    years = (2010, 2011, 2011, 2012, 2015)
+    filings = frame(spark, FILINGS, [{**filing, "ejercicio": year} for year in years])
+    record = history.taxpayer_history(filings)
+    assert tuples(record, "filing_count", "skipped_years", "longest_invalid_streak") == [(5, 2, 3)]
+    losses = history.loss_carryforward(filings)
+    assert tuples(losses, "ejercicio", "opening", "unsupported", "closing") == [
+        (2010, 0, 7, 5),
+        (2011, 5, 9, 10),
+        (2012, 10, 0, 8),
+        (2015, 8, 0, 6),
+    ]

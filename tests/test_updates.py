@@ -5,6 +5,7 @@ import pytest
 from taxloom.operators.constraints import check_constraints
 from taxloom.plans import corrections, maintenance, run_log, warehouse
 from taxloom.plans.load import load_deliveries
+from taxloom.reports.reconciliation import unresolved_keys
 from taxloom.schema import (
     CELLS,
     DELIVERIES,
@@ -22,7 +23,7 @@ from taxloom.schema import (
 )
 from taxloom.sources.snapshot import read_tables, working_copy
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,16 @@ def test_merging_into_the_warehouse(filled):
     assert contents(filled, STAR) == after
 
 
+def test_members_that_are_listed_twice_double_nothing(spark, database):
+    member = {"rfc_anon": 7, "ejercicio": 2014, "codigo_error_principal": "NINGUNO"}
+    for spec in DIMENSIONS:
+        database.append(spec, frame(spark, spec, [{**member, "estado_validacion": "Valido"}] * 2))
+    database.append(FILINGS, frame(spark, FILINGS, [{**member, "estadovalidacion": "Valido"}]))
+    audit = unresolved_keys(*map(database.read, (FILINGS, ERRORS, *DIMENSIONS)))
+    assert tuples(audit, "filing_count", "discarded") == [(1, 0)]
+    assert tuples(warehouse.merge_into_warehouse(database)) == [(1, 7, 2014, "inserted")]
+
+
 def test_extending_a_dimension_twice(filled):
     warehouse.extend_dimension(filled, DIM_TAXPAYER)
     once = tuples(filled.read(DIM_TAXPAYER))
