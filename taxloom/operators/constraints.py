@@ -3,9 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from taxloom.functions.sql_text import quoted
 from taxloom.schema import TableSpec
 
 
@@ -24,23 +24,23 @@ def check_constraints(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def check_unique(rows: DataFrame, key: Sequence[str], table_name: str, name: str) -> DataFrame:
     """Count the rows whose key has a null part or occurs more than once."""
-    incomplete = F.expr(" or ".join(f"{part} is null" for part in key))
-    return _verdict(rows.groupBy(*key).count(), incomplete | (F.col("count") > 1), table_name, name)
+    offends = " or ".join(["count > 1", *(f"{part} is null" for part in key)])
+    return _verdict(rows.groupBy(*key).count(), offends, table_name, name)
 
 
 def check_foreign_key(
     rows: DataFrame, column: str, parent_keys: DataFrame, table_name: str
 ) -> DataFrame:
     """Count the rows whose non-null ``column`` is not among ``parent_keys``."""
-    parents = parent_keys.toDF(column).distinct().withColumn("found", F.lit(True))
+    parents = parent_keys.toDF(column).distinct().selectExpr(column, "true as found")
     values = rows.groupBy(column).count().join(parents, column, "left")
-    return _verdict(values, F.col(column).isNotNull() & F.col("found").isNull(), table_name, column)
+    return _verdict(values, f"{column} is not null and found is null", table_name, column)
 
 
-def _verdict(counted: DataFrame, offends: Column, table_name: str, name: str) -> DataFrame:
-    return counted.agg(
-        F.lit(table_name).alias("table_name"),
-        F.lit(name).alias("check_name"),
-        F.zeroifnull(F.sum("count")).alias("rows_checked"),
-        F.zeroifnull(F.sum(F.when(offends, F.col("count")))).alias("violations"),
+def _verdict(counted: DataFrame, offends: str, table_name: str, name: str) -> DataFrame:
+    return counted.selectExpr(
+        f"{quoted(table_name)} as table_name",
+        f"{quoted(name)} as check_name",
+        "zeroifnull(sum(count)) as rows_checked",
+        f"zeroifnull(sum(count) filter (where {offends})) as violations",
     )

@@ -10,9 +10,9 @@ from taxloom.sources.scratch import save
 
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_KEYS = 1_000_000
+FEWEST_HOT_ROWS = 1_000
 
 _HOT_SHARE = 0.002
-_HOT_ROWS = 1_000
 _TRACKED_KEYS = 3_000
 _LANES_PER_PARTITION = 16
 _LANE = "_lane"
@@ -93,7 +93,7 @@ def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {
         key_hash: math.ceil(all_lanes * count / total)
         for key_hash, count in frequent
-        if count >= max(_HOT_ROWS, _HOT_SHARE * total)
+        if count >= max(FEWEST_HOT_ROWS, _HOT_SHARE * total)
     }
 
 

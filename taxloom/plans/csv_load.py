@@ -40,9 +40,11 @@ def load_csv_text(
     A file fails as a whole if it has no header or an overlong line, since its columns may have
     shifted. It is logged, stores nothing, and does not hold up the others.
     """
-    failure = F.when(F.col("header_line").isNull(), "The file is absent, empty or damaged.").when(
-        F.col("overlong_line").isNotNull(),
-        F.format_string("Line %d has more fields than the header.", "overlong_line"),
+    header, overlong = F.col("header_line"), F.col("overlong_line")
+    failure = (
+        F.when(header.isNull(), "The file is missing, empty or damaged.")
+        .when(header.contains("\r"), "The lines end in neither LF nor CRLF.")
+        .when(overlong.isNotNull(), F.format_string("Line %d has too many fields.", overlong))
     )
     deliveries = listed.join(text.headers, "file_id", "left").withColumns(
         {"delivery_id": F.col("file_id"), "failure": failure}

@@ -1,6 +1,13 @@
-"""What the exact analyses should return, in DuckDB SQL."""
+"""What the analyses should return, in DuckDB SQL."""
 
-from taxloom.queries.shared_sql import AMOUNT_LIST, DATED_FACTS, NAMED_FACTS, NUMBER, each
+from taxloom.queries.shared_sql import (
+    AMOUNT_LIST,
+    DATED_FACTS,
+    NAMED_FACTS,
+    NUMBER,
+    TYPED_ROWS,
+    each,
+)
 
 AMOUNT_PROFILE = f"""
 SELECT ejercicio, column_name, count(*) - count(amount) AS null_count,
@@ -177,3 +184,27 @@ labels AS (
 SELECT rfc_anon, min(label) AS group_id, count(*) OVER (PARTITION BY min(label)) AS group_size
 FROM labels GROUP BY rfc_anon
 """
+
+# Of the estimates and models, only the rows and the exact columns can be stated.
+USABLE_KEYS = f"""
+WITH {TYPED_ROWS}
+SELECT row_id, taxpayer AS rfc_anon, yr AS ejercicio FROM typed
+WHERE taxpayer IS NOT NULL AND yr IS NOT NULL
+"""
+
+FILINGS_BEFORE_2015 = """
+SELECT rfc_anon, count(*) FILTER (ejercicio < 2015) AS prior_filings
+FROM filings GROUP BY ALL HAVING bool_or(ejercicio = 2015)
+"""
+
+LAST_INCOMES = """
+SELECT rfc_anon, max(ejercicio) AS last_year, arg_max(it_aa, ejercicio) AS last_income
+FROM filings WHERE ejercicio < 2015 AND it_aa > 0 GROUP BY ALL
+"""
+
+TAXPAYER_FEATURES = """
+SELECT rfc_anon, ln(avg(it_aa)) AS log_income,
+    least(sum(td_aa)::DOUBLE / sum(it_aa), 3) AS deduction_ratio,
+    avg((td_aa > it_aa)::INTEGER) AS loss_share
+FROM filings WHERE it_aa > 0 AND td_aa >= 0 GROUP BY ALL
+"""

@@ -44,6 +44,13 @@ def filings(spark, data_folder):
     return read_table(spark, str(data_folder / "sf0.1"), FILINGS)
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def any_filings(spark, filings, request):
+    if request.param == "sample":
+        return filings
+    return frame(spark, FILINGS, FEW_ROWS["awkward"][FILINGS])
+
+
 @pytest.mark.parametrize("tables", FEW_ROWS)
 @pytest.mark.parametrize("query", ESTIMATES, ids=lambda query: query.__name__)
 def test_estimates_stay_finite_on_little_data(spark, tmp_path, query, tables):
@@ -53,18 +60,18 @@ def test_estimates_stay_finite_on_little_data(spark, tmp_path, query, tables):
         assert all(math.isfinite(value) for value in row if isinstance(value, float))
 
 
-def test_distinct_taxpayers(filings):
-    rows = tuples(filings, "rfc_anon", "ejercicio", "estadovalidacion")
-    for year, count, taxpayers, invalid in sketches.distinct_taxpayers(filings).collect():
+def test_distinct_taxpayers(any_filings):
+    rows = tuples(any_filings, "rfc_anon", "ejercicio", "estadovalidacion")
+    for year, count, taxpayers, invalid in sketches.distinct_taxpayers(any_filings).collect():
         so_far = [row for row in rows if row[1] <= year]
         assert count == sum(row[1] == year for row in rows)
         assert taxpayers == pytest.approx(len({row[0] for row in so_far}), rel=0.05)
         assert invalid == pytest.approx(len({r[0] for r in so_far if r[2] == "Invalido"}), rel=0.05)
 
 
-def test_amount_quantiles(spark, filings):
+def test_amount_quantiles(spark, any_filings):
     huge = [{"ejercicio": 1, "it_aa": Decimal("9999999999999999.9999") - i} for i in range(400)]
-    filings = filings.unionByName(frame(spark, FILINGS, huge))
+    filings = any_filings.unionByName(frame(spark, FILINGS, huge))
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in AMOUNTS]
     exact = {row.ejercicio: row for row in filings.groupBy("ejercicio").agg(*lists).collect()}
     estimates = tuples(sketches.amount_quantiles(filings))
@@ -95,11 +102,11 @@ def test_a_saved_key_screen_misses_no_key_and_passes_few_others(spark, tmp_path)
     assert tuples(shares) == [(False, pytest.approx(0, abs=0.01)), (True, 1.0)]
 
 
-def test_the_audit_sample_is_exact_in_size_even_and_repeatable(filings):
-    sample = screens.audit_sample(filings)
-    assert tuples(screens.audit_sample(filings.repartition(7))) == tuples(sample)
+def test_the_audit_sample_is_exact_in_size_even_and_repeatable(any_filings):
+    sample = screens.audit_sample(any_filings)
+    assert tuples(screens.audit_sample(any_filings.repartition(7))) == tuples(sample)
     ids = F.sort_array(F.collect_list("id_declaracion"))
-    strata = tuples(filings.groupBy("ejercicio", "estadovalidacion").agg(ids))
+    strata = tuples(any_filings.groupBy("ejercicio", "estadovalidacion").agg(ids))
     drawn = tuples(sample.groupBy(sample.columns[1:]).agg(ids))
     for (*_, members), (*_, size, weight, chosen) in zip(strata, drawn, strict=True):
         assert (size, len(chosen)) == (len(members), math.ceil(size / 20))

@@ -87,7 +87,14 @@ def test_csv_files_load_like_their_rows_and_leave_no_scratch(spark, database, tm
 
 def test_a_failed_file_is_logged_and_does_not_hold_up_the_others(database, tmp_path):
     one_row = "rfc_anon,ejercicio\n1,2014"
-    texts = {"empty": "", "bare": "rfc_anon\n", "long": f"{one_row}\n2,2014,", "ok": one_row}
+    # These files are made up, and the malformed ones are so on purpose.
+    texts = {
+        "empty": "",
+        "bare": "rfc_anon\n",
+        "long": f"{one_row}\n2,2014,",
+        "one line": one_row.replace("\n", "\r"),
+        "ok": one_row,
+    }
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     paths = [str(tmp_path / name) for name in ("absent", *texts, "ok")]
@@ -98,10 +105,11 @@ def test_a_failed_file_is_logged_and_does_not_hold_up_the_others(database, tmp_p
         (2, "empty", "Fallido", 0),
         (3, "bare", "Completado", 0),
         (4, "long", "Fallido", 0),
-        (5, "ok", "Completado", 1),
-        (6, "ok", "CompletadoConErrores", 1),
+        (5, "one line", "Fallido", 0),
+        (6, "ok", "Completado", 1),
+        (7, "ok", "CompletadoConErrores", 1),
     ]
-    assert runs.where("logid = 4").first().mensaje.startswith("Line 3 has more fields")
+    assert runs.where("logid = 4").first().mensaje.startswith("Line 3 has too many fields")
 
 
 @pytest.mark.parametrize("stop", ["opened", "some errors", "some filings", "all but closed"])
