@@ -70,6 +70,12 @@ def load(database: Database, options: Namespace) -> int:
     return 0 if summary.where(summary.estadogeneral == RunStatus.FAILED).isEmpty() else 1
 
 
+def correct(database: Database, options: Namespace) -> None:
+    """Let the valid rows of CSV files replace faulty filings, or add new ones."""
+    changes = csv_load.correct_from_csv_files(database, _files(options))
+    _show(changes.groupBy("action").count(), options)
+
+
 def watch(database: Database, options: Namespace) -> None:
     """Load the CSV files that have reached a folder since the last call."""
     watch_csv_folder(options.inbox, database, Progress(options.progress)).awaitTermination()
@@ -116,6 +122,11 @@ def close_stuck_runs(database: Database, options: Namespace) -> None:
     _show(run_log.close_stuck_runs(database), options)
 
 
+def delete_broken_runs(database: Database, _: Namespace) -> None:
+    """Delete failed and unfinished runs, and their errors, from the log."""
+    maintenance.delete_broken_runs(database)
+
+
 def withdraw_year(database: Database, options: Namespace) -> None:
     """Delete a fiscal year's filings and their errors from staging."""
     maintenance.withdraw_year(database, options.year)
@@ -164,7 +175,7 @@ def parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for takes_files in (add(check), add(load)):
+    for takes_files in (add(check), add(load), add(correct)):
         takes_files.add_argument("paths", nargs="+", help="CSV files, or folders of parts")
         takes_files.add_argument("--year", type=int, required=True, help="their fiscal year")
     watching = add(watch)
@@ -182,7 +193,7 @@ def parser() -> argparse.ArgumentParser:
     add(purge).add_argument("--yes", action="store_true", required=True, help="confirm it")
     add(export_facts).add_argument("destination")
     add(export_csv).add_argument("destination")
-    for plain in (merge, audit, revalidate, close_stuck_runs, unused_folders):
+    for plain in (merge, audit, revalidate, close_stuck_runs, delete_broken_runs, unused_folders):
         add(plain)
     add(import_staging)
     add(publish_star)

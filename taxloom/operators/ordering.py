@@ -80,6 +80,11 @@ def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def is_first_in_slice() -> Column:
+    """Spark keeps a row's number within its partition in the lower 33 bits of its slot."""
+    return F.col(SLOT) % 2**33 == 0
+
+
 def overall_position(saved: DataFrame) -> tuple[Column, int]:
     """The position, from 1, of each row of saved slices, and the number of rows.
 

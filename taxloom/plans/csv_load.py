@@ -1,14 +1,15 @@
-"""Load CSV files into staging."""
+"""Bring CSV files into staging, as new filings or as corrections."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxloom.plans.corrections import merge_corrections
 from taxloom.plans.load import DEFAULT_SETTINGS, LoadSettings, load_deliveries
 from taxloom.sources.catalog import Database
 from taxloom.sources.csv_files import CsvFile, CsvText, manifest, read_csv_files
-from taxloom.sources.scratch import Scratch
+from taxloom.sources.scratch import Scratch, save
 
 
 def load_csv(
@@ -35,18 +36,29 @@ def load_csv_text(
     settings: LoadSettings = DEFAULT_SETTINGS,
     key: str | None = None,
 ) -> DataFrame:
-    """Load files that have been read.
+    """Load files that have been read. One that fails is logged and holds up no other."""
+    return load_deliveries(database, _as_deliveries(listed, text), text.cells(), settings, key)
 
-    A file fails as a whole if it has no header or an overlong line, since its columns may have
-    shifted. It is logged, stores nothing, and does not hold up the others.
-    """
+
+def correct_from_csv_files(database: Database, files: Sequence[CsvFile]) -> DataFrame:
+    """Run ``merge_corrections`` on CSV files; if any of them fails, nothing is changed."""
+    spark = database.spark
+    with Scratch(spark, "csv"):
+        text = read_csv_files(spark, files)
+        deliveries = save(_as_deliveries(manifest(spark, files), text))
+        if failed := deliveries.where("failure is not null").first():
+            raise ValueError(f"{failed.file_path}: {failed.failure}")
+        return merge_corrections(database, deliveries, text.cells())
+
+
+def _as_deliveries(listed: DataFrame, text: CsvText) -> DataFrame:
+    """The files with their ``failure``. An overlong line is one, as columns may have shifted."""
     header, overlong = F.col("header_line"), F.col("overlong_line")
     failure = (
         F.when(header.isNull(), "The file is missing, empty or damaged.")
         .when(header.contains("\r"), "The lines end in neither LF nor CRLF.")
         .when(overlong.isNotNull(), F.format_string("Line %d has too many fields.", overlong))
     )
-    deliveries = listed.join(text.headers, "file_id", "left").withColumns(
+    return listed.join(text.headers, "file_id", "left").withColumns(
         {"delivery_id": F.col("file_id"), "failure": failure}
     )
-    return load_deliveries(database, deliveries, text.cells(), settings, key)

@@ -1,8 +1,10 @@
 """Restore CSV files from an archive that keeps them as a table of files and a table of lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxloom.operators.joins import broadcast_if_small
+from taxloom.operators.ordering import SLICE, SLOT, is_first_in_slice, sort_into_slices
 from taxloom.sources.csv_files import CsvFile
 
 _LINE_END = "\r\n"
@@ -17,20 +19,19 @@ def restore_csv_files(csv_files: DataFrame, csv_lines: DataFrame, folder: str) -
     headers = csv_files.where("header_line is not null").select(
         "file_id", "expected_year", "header_line"
     )
-    # One row without a line for each file makes sure that even a bare header is written.
+    # Each file starts with a row that has no line, so that even a bare header is written.
     lines = csv_lines.select("file_id", "line_id", "line_text").unionByName(
         headers.select("file_id"), allowMissingColumns=True
     )
-    in_part = Window.partitionBy("file_id", "part").orderBy("line_id")
-    header = F.when(F.col("place") == 1, F.col("header_line"))
+    starts_part = is_first_in_slice() | F.col("line_id").isNull()
+    text = F.concat_ws(_LINE_END, F.when(starts_part, F.col("header_line")), "line_text")
     layout = ["file_id", "expected_year", "part"]
     (
-        lines.repartitionByRange("file_id", "line_id")
-        .withColumn("part", F.format_string("%010d", F.spark_partition_id()))
-        .withColumn("place", F.row_number().over(in_part))
-        .join(headers, "file_id")
-        .sortWithinPartitions(*layout, "place")
-        .select(*layout, F.concat_ws(_LINE_END, header, "line_text"))
+        sort_into_slices(lines, ["file_id", "line_id"])
+        .withColumn("part", F.lpad(F.col(SLICE).cast("string"), 10, "0"))
+        .join(broadcast_if_small(headers), "file_id")
+        .sortWithinPartitions(*layout, SLOT)
+        .select(*layout, text)
         .write.partitionBy(layout)
         .text(folder, lineSep=_LINE_END)
     )

@@ -41,10 +41,25 @@ def test_from_files_to_reports(taxloom, tmp_path):
     assert "fact_filings/edition-00000002" in taxloom("unused-folders")
 
 
-def test_failures_show_in_the_exit_status(taxloom, tmp_path):
+def test_correcting_and_tidying_staging(taxloom, tmp_path):
+    (tmp_path / "2014.csv").write_text(FILE_2014)
+    (tmp_path / "fixes.csv").write_text("rfc_anon,ejercicio,it_aa\n1,2014,7\n3,2014,8\n99,2014,9\n")
+    absent = tmp_path / "absent.csv"
+    assert "Fallido" in taxloom("load", tmp_path / "2014.csv", absent, "--year=2014", status=1)
+    with pytest.raises(ValueError, match="absent.csv: The file is missing"):
+        taxloom("correct", tmp_path / "fixes.csv", absent, "--year=2014")
+
+    changes = taxloom("correct", tmp_path / "fixes.csv", "--year=2014")
+    assert "|updated|1|" in changes and "|inserted|1|" in changes
+    taxloom("delete-broken-runs")
+    assert "|load_runs|primary_key|1|0|" in taxloom("audit")
+    assert "alido" not in taxloom("revalidate")
+
+
+def test_mistaken_commands_are_refused(taxloom, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         taxloom("refresh")
-    assert "Fallido" in taxloom("load", tmp_path / "absent.csv", "--year=2014", status=1)
+    (tmp_path / "tables").mkdir()
     for arguments in (["purge"], ["report", "years", "--year=2014"], ["publish-star"]):
         with pytest.raises(SystemExit):
             taxloom(*arguments)
