@@ -6,11 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from taxloom.sources.scratch import checkpoint
 
 _FEWEST_EXAMPLES = 30
 _REGULARISATION = 1e-3
+_WEIGHT_DECIMALS = 6
 _LONGEST_GAP = 5
 _LARGEST_LOG_CHANGE = 20.0
 _LARGEST_DEDUCTION_RATIO = 3.0
@@ -83,14 +84,13 @@ def predict_invalid_filings(filings: DataFrame, year: int = 2015) -> RiskScores:
         .sortWithinPartitions("features", "label")
     )
     size, positives = training.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
-    targets = _vectorised(examples.where("is_target"))
     if size >= _FEWEST_EXAMPLES and 0 < positives < size:
         learner = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=1e-5)
-        predicted = learner.fit(_vectorised(training)).transform(targets)
-        scored = predicted.withColumn("risk", vector_to_array("probability")[1])
+        risk = 1 / (1 + F.exp(-_linear_score(learner.fit(_vectorised(training)))))
     else:
-        scored = targets.withColumn("risk", F.lit((positives + 1) / (size + 2)))
+        risk = F.lit((positives + 1) / (size + 2))
 
+    scored = examples.where("is_target").withColumn("risk", risk)
     area = _area_under_roc(scored.where("label is not null"))
     log.info("risk of an invalid filing in %d: area under the ROC curve %s", year, area)
     return RiskScores(scored.select("rfc_anon", "prior_filings", "risk"), area)
@@ -116,22 +116,21 @@ def forecast_income(filings: DataFrame, year: int = 2015) -> Forecast:
         F.least(gap, F.lit(_LONGEST_GAP)),
     ]
     change = F.lead(level).over(years) - level
-    described = known.withColumns({"features": _array(features), "label": change})
-    examples = _vectorised(checkpoint(described))
+    examples = checkpoint(known.withColumns({"features": _array(features), "label": change}))
     training, latest = examples.where("label is not null"), examples.where("label is null")
     size, spread, drift = training.selectExpr("count(*)", "std(label)", "avg(label)").first()
     if size >= _FEWEST_EXAMPLES and spread > 1e-6:
         learner = LinearRegression(solver="normal", regParam=_REGULARISATION)
-        predicted = learner.fit(training).transform(latest)
+        prediction = _linear_score(learner.fit(_vectorised(training)))
     else:
-        predicted = latest.withColumn("prediction", F.lit(drift or 0.0))
+        prediction = F.lit(drift or 0.0)
 
     limit = F.lit(_LARGEST_LOG_CHANGE)
-    forecasts = predicted.select(
+    forecasts = latest.select(
         "rfc_anon",
         F.col("ejercicio").alias("last_year"),
         F.col("it_aa").alias("last_income"),
-        F.exp(level + F.greatest(-limit, F.least("prediction", limit))).alias("forecast"),
+        F.exp(level + F.greatest(-limit, F.least(prediction, limit))).alias("forecast"),
     )
     outcomes = forecasts.join(earning.where(F.col("ejercicio") == year), "rfc_anon")
     errors = outcomes.agg(_log_error("forecast"), _log_error("last_income")).first()
@@ -181,6 +180,15 @@ def _vectorised(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The weights are rounded, as their last bits depend on the order in which tasks finish."""
+    intercept, *weights = (
+        round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients)
+    )
+    terms = [F.get("features", place) * weight for place, weight in enumerate(weights)]
+    return sum(terms, F.lit(intercept))
+
+
 def _area_under_roc(labelled: DataFrame) -> float | None:
     lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:

@@ -1,4 +1,3 @@
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -20,8 +19,8 @@ from taxloom.schema import (
     RUNS,
     STAGING,
 )
+from taxloom.sources import scratch
 from taxloom.sources.csv_files import CsvFile
-from taxloom.sources.scratch import shared_folder
 from tests.awkward_tables import cell_row
 from tests.row_by_row import Staging
 from tests.support import frame, tuples, without_automatic_broadcasts
@@ -71,17 +70,17 @@ def test_a_load_and_a_reload_equal_loading_row_by_row(spark, database):
     assert set(tuples(checks, "violations")) == {(0,)}
 
 
-def test_csv_files_load_like_their_rows_and_leave_no_scratch(spark, database, tmp_path):
+def test_csv_files_load_like_rows_and_leave_no_scratch(spark, database, tmp_path, monkeypatch):
     rows, files = random_rows(seed=2), []
     for sender, year in YEARS.items():
         sent = [row for row in rows if row["delivery_id"] == sender]
         lines = [",".join(f'"{row.get(name) or ""}"' for name in CELLS) for row in sent]
         (tmp_path / f"{sender}.csv").write_text("\n\n".join([",".join(CELLS), *lines]))
         files.append(CsvFile(sender, str(tmp_path / f"{sender}.csv"), year))
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("*/*/*.parquet"))
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
     load_csv_files(database, files[::-1], SMALL_CHUNKS)
-    assert set(shared.glob("*/*/*.parquet")) == before
+    assert list((tmp_path / "shared").iterdir()) == []
     assert_loaded_row_by_row(database, rows)
 
 
