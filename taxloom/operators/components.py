@@ -6,37 +6,32 @@ number of passes, each on fewer edges than the last (Bögeholz, Brand and Todor,
 connected component analysis", 2020).
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.operators.joins import salted_join
-from taxloom.sources.scratch import save
+from taxloom.sources.scratch import Scratch, save
 
-SMALL_GRAPH_EDGES = 50_000
 
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Give each ``node`` of the bigint edges (``a``, ``b``) a ``label`` naming its component.
-
-    Once contraction has left at most ``small_graph`` edges, one task finishes those.
-    """
-    renamings = []
-    while True:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of the bigint edges (``a``, ``b``) a ``label`` naming its component."""
+    renamings, spent = [], None
+    while not renamings or not edges.isEmpty():
         # Keeping an order for two passes folds a star of any size into one node.
-        renaming = save(_first_neighbours(edges, seed=len(renamings) // 2))
-        renamings.append(renaming)
-        edges = save(_contract(edges, renaming))
-        if edges.count() <= small_graph:
-            break
-
-    labels = _label_small_graph(edges)
+        renamings.append(save(_first_neighbours(edges, seed=len(renamings) // 2)))
+        scratch = Scratch(edges.sparkSession, "edges")
+        edges = _contract(edges, renamings[-1], scratch)
+        if spent:
+            spent.remove()
+        spent = scratch
+    spent.remove()
+
+    labels = renamings.pop().toDF("node", "label")
     for renaming in reversed(renamings):
         later = labels.toDF("name", "label")
         # A name that had no edges left in the next pass stands for a whole component.
-        labels = salted_join(renaming, later, ["name"], "left", spread_by="node").select(
-            "node", F.coalesce("label", "name").alias("label")
-        )
+        joined = salted_join(renaming, later, ["name"], "left", spread_by="node")
+        labels = save(joined.select("node", F.coalesce("label", "name").alias("label")))
     return labels
 
 
@@ -52,26 +47,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, renaming: DataFrame, scratch: Scratch) -> DataFrame:
     half = salted_join(edges, renaming.toDF("a", "x"), ["a"], "inner", spread_by="b")
-    both = salted_join(save(half), renaming.toDF("b", "y"), ["b"], "inner", spread_by="a")
-    return both.where("x != y").selectExpr("least(x, y) as a", "greatest(x, y) as b").distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, label bigint")
+    both = salted_join(half, renaming.toDF("b", "y"), ["b"], "inner", spread_by="a", keys_of=edges)
+    return scratch.save(
+        both.where("x != y").selectExpr("least(x, y) as a", "greatest(x, y) as b").distinct()
+    )

@@ -12,8 +12,9 @@ BROADCAST_BYTES = 16 * 2**20
 BROADCAST_KEYS = 1_000_000
 FEWEST_HOT_ROWS = 1_000
 
-_HOT_SHARE = 0.002
-_TRACKED_KEYS = 3_000
+_FEWEST_LISTED_KEYS = 500
+_MOST_TRACKED_KEYS = 1_000_000
+_TRACKED_PER_LISTED_KEY = 5
 _LANES_PER_PARTITION = 16
 _LANE = "_lane"
 
@@ -24,18 +25,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, splitting the hot keys of ``rows``.
 
-    Unless the table is so small that Spark broadcasts it anyway, a pass over the keys of ``rows``
-    finds the hot ones; null counts as a key. Their rows are dealt into lanes by the column
-    ``spread_by``, and only their rows of ``table`` are copied to each lane. The result is that of
-    a plain join of the same type.
+    Unless the table is small enough to be broadcast, a pass over the keys finds those that would
+    fill half a shuffle partition; null counts as a key. Their rows are dealt into lanes by the
+    column ``spread_by``, and only their rows of ``table`` are copied to each lane. The result is
+    that of a plain join of the same type. Where ``rows`` are costly to compute, that pass can read
+    ``keys_of``, a stored table with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies made for hot keys")
-    hot = {} if _is_broadcast_anyway(table) else _lanes_of_hot_keys(rows, keys)
+    counted = rows if keys_of is None else keys_of
+    hot = {} if _is_broadcast_anyway(table) else _lanes_of_hot_keys(counted, keys)
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -85,15 +94,17 @@ def _is_broadcast_anyway(table: DataFrame) -> bool:
 
 def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to a number of lanes in proportion to its rows."""
+    partitions = _shuffle_partitions(rows.sparkSession)
+    wanted = max(_FEWEST_LISTED_KEYS, 2 * partitions)
+    listed = min(wanted, _MOST_TRACKED_KEYS // _TRACKED_PER_LISTED_KEY)
     most_frequent = F.call_function(
-        "approx_top_k", F.xxhash64(*keys), F.lit(round(1 / _HOT_SHARE)), F.lit(_TRACKED_KEYS)
+        "approx_top_k", F.xxhash64(*keys), F.lit(listed), F.lit(listed * _TRACKED_PER_LISTED_KEY)
     )
     total, frequent = rows.agg(F.count("*"), most_frequent).first()
-    all_lanes = _LANES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
     return {
-        key_hash: math.ceil(all_lanes * count / total)
+        key_hash: math.ceil(_LANES_PER_PARTITION * partitions * count / total)
         for key_hash, count in frequent
-        if count >= max(FEWEST_HOT_ROWS, _HOT_SHARE * total)
+        if count >= max(FEWEST_HOT_ROWS, total / listed)
     }
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="taxloom-")
+        system, made = resolve(spark, folder)
+        system.deleteOnExit(made)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -49,21 +53,36 @@ class Scratch:
         self._system.deleteOnExit(self._folder)
 
     def __enter__(self) -> Scratch:
+        self._outer = _open_scratch.get()
         self._entered = _open_scratch.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
         _open_scratch.reset(self._entered)
+        self.remove()
+
+    @contextmanager
+    def outside(self) -> Iterator[None]:
+        """Within this folder's ``with`` block, save results that are to outlast it."""
+        left = _open_scratch.set(self._outer)
+        try:
+            yield
+        finally:
+            _open_scratch.reset(left)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
         self._system.delete(self._folder, True)
         self._system.cancelDeleteOnExit(self._folder)
 
 
 def save(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but later steps can read single columns and know the true size."""
-    scratch = _open_scratch.get() or Scratch(rows.sparkSession, "rows")
-    path = f"{scratch.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (_open_scratch.get() or Scratch(rows.sparkSession, "rows")).save(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
