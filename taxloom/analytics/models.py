@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,15 +18,10 @@ from taxloom.functions.amounts import ratio
 from taxloom.schema import AMOUNT_TYPE, Status
 from taxloom.sources.scratch import checkpoint
 
-_FEWEST_EXAMPLES = 30
 _REGULARISATION = 1e-3
 _WEIGHT_DECIMALS = 6
-_LONGEST_GAP = 5
-_LARGEST_LOG_CHANGE = 20.0
 _LARGEST_DEDUCTION_RATIO = 3.0
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RiskScores:
@@ -36,6 +30,9 @@ class RiskScores:
     scores: DataFrame
     area_under_roc: float | None
 
+    def __str__(self) -> str:
+        return f"area under the ROC curve: {_figure(self.area_under_roc)}"
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -45,12 +42,19 @@ class Forecast:
     error: float | None
     last_income_error: float | None
 
+    def __str__(self) -> str:
+        return (
+            f"root mean square log error: {_figure(self.error)},"
+            f" against {_figure(self.last_income_error)} for the last known income"
+        )
+
 
 def predict_invalid_filings(filings: DataFrame, year: int = 2015) -> RiskScores:
     """Estimate for each filing of ``year`` the probability that it is invalid.
 
     A logistic regression learns from the filings of earlier years, each described by the statuses
     that its taxpayer had before it. The statuses of ``year`` serve only to measure the result.
+    If the earlier years lack one of the two outcomes, everyone gets their smoothed rate.
     """
     status, label = F.col("estadovalidacion"), F.col("label")
     yearly = by_taxpayer_and_year(
@@ -84,7 +88,7 @@ def predict_invalid_filings(filings: DataFrame, year: int = 2015) -> RiskScores:
         .sortWithinPartitions("features", "label")
     )
     size, positives = training.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
-    if size >= _FEWEST_EXAMPLES and 0 < positives < size:
+    if 0 < positives < size:
         learner = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=1e-5)
         risk = 1 / (1 + F.exp(-_linear_score(learner.fit(_vectorised(training)))))
     else:
@@ -92,7 +96,6 @@ def predict_invalid_filings(filings: DataFrame, year: int = 2015) -> RiskScores:
 
     scored = examples.where("is_target").withColumn("risk", risk)
     area = _area_under_roc(scored.where("label is not null"))
-    log.info("risk of an invalid filing in %d: area under the ROC curve %s", year, area)
     return RiskScores(scored.select("rfc_anon", "prior_filings", "risk"), area)
 
 
@@ -101,6 +104,7 @@ def forecast_income(filings: DataFrame, year: int = 2015) -> Forecast:
 
     A linear regression learns how the logarithm of income moves from one filing to the next:
     back towards the taxpayer's usual level and, for short histories, towards everyone's.
+    If all earlier moves were the same, or there was none, that move is repeated.
     """
     income = F.avg("it_aa").cast(AMOUNT_TYPE)
     earning = by_taxpayer_and_year(filings.where("it_aa > 0"), it_aa=income)
@@ -113,35 +117,36 @@ def forecast_income(filings: DataFrame, year: int = 2015) -> Forecast:
         mean - level,
         mean / count,
         1 / count,
-        F.least(gap, F.lit(_LONGEST_GAP)),
+        F.log1p(gap),
     ]
     change = F.lead(level).over(years) - level
     examples = checkpoint(known.withColumns({"features": _array(features), "label": change}))
     training, latest = examples.where("label is not null"), examples.where("label is null")
-    size, spread, drift = training.selectExpr("count(*)", "std(label)", "avg(label)").first()
-    if size >= _FEWEST_EXAMPLES and spread > 1e-6:
+    spread, drift = training.selectExpr("zeroifnull(stddev_pop(label))", "avg(label)").first()
+    if spread > 1e-6:
         learner = LinearRegression(solver="normal", regParam=_REGULARISATION)
         prediction = _linear_score(learner.fit(_vectorised(training)))
     else:
         prediction = F.lit(drift or 0.0)
 
-    limit = F.lit(_LARGEST_LOG_CHANGE)
+    forecast = F.exp(level + prediction)
+    is_finite = (forecast > 0) & (forecast < float("inf"))
     forecasts = latest.select(
         "rfc_anon",
         F.col("ejercicio").alias("last_year"),
         F.col("it_aa").alias("last_income"),
-        F.exp(level + F.greatest(-limit, F.least(prediction, limit))).alias("forecast"),
+        F.when(is_finite, forecast).otherwise(F.exp(level)).alias("forecast"),
     )
     outcomes = forecasts.join(earning.where(F.col("ejercicio") == year), "rfc_anon")
     errors = outcomes.agg(_log_error("forecast"), _log_error("last_income")).first()
-    log.info("income forecast for %d: error %s, against %s for the last income", year, *errors)
     return Forecast(forecasts, *errors)
 
 
 def segment_taxpayers(filings: DataFrame, segments: int = 5, tries: int = 3) -> DataFrame:
     """Sort taxpayers into peer groups by size, deductions and how often they make a loss.
 
-    k-means runs on the standardised features; of several tries the tightest one is kept.
+    k-means runs on the standardised features until it converges;
+    of several tries the tightest one is kept.
     """
     income = F.sum("it_aa")
     features = {
@@ -161,7 +166,7 @@ def segment_taxpayers(filings: DataFrame, segments: int = 5, tries: int = 3) ->
 
     points = _vectorised(taxpayers.withColumn("features", _array(scaled)))
     models = [
-        KMeans(k=segments, seed=seed, initSteps=3, maxIter=10, tol=0.02).fit(points)
+        KMeans(k=segments, seed=seed, initSteps=3, maxIter=1000).fit(points)
         for seed in range(tries)
     ]
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -198,3 +203,7 @@ def _area_under_roc(labelled: DataFrame) -> float | None:
 
 def _log_error(estimate: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.log(ratio(estimate, "it_aa")), 2)))
+
+
+def _figure(value: float | None) -> str:
+    return "not measurable" if value is None else f"{value:.4f}"

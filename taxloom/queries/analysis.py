@@ -1,5 +1,7 @@
 """Analyses of the filings and the facts: exact ones, estimates and models."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taxloom.analytics import distributions, history, models, profiles, screens, sketches
@@ -167,17 +169,23 @@ def approx_stored_key_screen(spark: SparkSession, folder: str) -> DataFrame:
 def predict_invalid_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate from earlier years the risk that each filing of 2015 is invalid.
 
-    Help and reminders can then go to the taxpayers most likely to need them.
+    Help and reminders can then go to the taxpayers most likely to need them. How well the risks
+    rank the actual outcomes is reported on standard error.
     """
-    return models.predict_invalid_filings(read_table(spark, folder, FILINGS)).scores
+    risks = models.predict_invalid_filings(read_table(spark, folder, FILINGS))
+    print(risks, file=sys.stderr)
+    return risks.scores
 
 
 def forecast_income(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each taxpayer's income for 2015 from earlier years.
 
-    It also covers those who have not filed yet, and so tells what is still to come.
+    It also covers those who have not filed yet, and so tells what is still to come. Its error on
+    those who have filed is reported on standard error.
     """
-    return models.forecast_income(read_table(spark, folder, FILINGS)).forecasts
+    forecast = models.forecast_income(read_table(spark, folder, FILINGS))
+    print(forecast, file=sys.stderr)
+    return forecast.forecasts
 
 
 def segment_taxpayers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sketches, samples and models against exact answers and held-out data."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
@@ -190,3 +191,21 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_tries(filings):
 
     assert set(segments.segment) == set(range(5))
     assert spread(segments.segment.to_numpy()) <= 1.25 * min(map(lloyd, range(15)))
+
+
+@pytest.mark.parametrize("years", [14, 15])
+def test_a_few_examples_are_enough_to_tell_taxpayers_apart(spark, years):
+    rows = [
+        {"rfc_anon": taxpayer, "ejercicio": year, "estadovalidacion": status}
+        for taxpayer, status in enumerate(["Valido", "Invalido"])
+        for year in range(2015 - years, 2016)
+    ]
+    scores = models.predict_invalid_filings(frame(spark, FILINGS, rows)).scores
+    (_, careful), (_, careless) = tuples(scores, "rfc_anon", "risk")
+    assert careful < 0.01 and careless > 0.99
+
+
+def test_the_model_queries_report_how_well_they_did(spark, data_folder, capsys):
+    analysis.predict_invalid_filings(spark, str(data_folder / "sf0.001"))
+    analysis.forecast_income(spark, str(data_folder / "sf0.001"))
+    assert re.search(r"ROC curve: 0\.\d+\n.*log error: \d\.\d+, against", capsys.readouterr().err)
