@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from taxloom.analytics import models
 from taxloom.operators.constraints import check_constraints
 from taxloom.operators.star import Star
 from taxloom.plans import corrections, csv_load, exchange, maintenance, run_log, warehouse
@@ -58,9 +59,10 @@ def check(database: Database, options: Namespace) -> None:
     spark, given = database.spark, _files(options)
     with Scratch(spark, "csv"):
         listed, text = manifest(spark, given), read_csv_files(spark, given)
-        _show(intake.audit_files(listed.join(text.headers, "file_id", "left"), text.lines), options)
+        headers = listed.join(text.headers, "file_id", "left")
+        _show(intake.audit_files(headers, text.lines), options, "files")
         violations = intake.count_violations_in_files(listed, text)
-        _show(violations.orderBy("file_id", "first_row", "nombrecampo"), options)
+        _show(violations.orderBy("file_id", "first_row", "nombrecampo"), options, "violations")
 
 
 def load(database: Database, options: Namespace) -> int:
@@ -106,6 +108,20 @@ def sql(database: Database, options: Namespace) -> None:
     _show(database.spark.sql(options.query), options)
 
 
+def risk(database: Database, options: Namespace) -> None:
+    """Estimate from earlier years the risk that each filing of a year is invalid."""
+    risks = models.predict_invalid_filings(database.read(FILINGS), options.year)
+    _show(risks.scores.orderBy("risk", ascending=False), options)
+    print(risks)
+
+
+def forecast(database: Database, options: Namespace) -> None:
+    """Predict each taxpayer's income in a year from the years before."""
+    predicted = models.forecast_income(database.read(FILINGS), options.year)
+    _show(predicted.forecasts, options)
+    print(predicted)
+
+
 def audit(database: Database, options: Namespace) -> None:
     """Count the violations of primary, unique and foreign keys."""
     _show(check_constraints({spec: database.read(spec) for spec in TABLES}), options)
@@ -122,6 +138,21 @@ def close_stuck_runs(database: Database, options: Namespace) -> None:
     _show(run_log.close_stuck_runs(database), options)
 
 
+def abandon_loads(database: Database, options: Namespace) -> None:
+    """Give up the loads that stopped, and unlink their errors from filings never written."""
+    _show(maintenance.abandon_loads(database), options)
+
+
+def undo_run(database: Database, options: Namespace) -> None:
+    """Delete a finished run with its errors and the filings that it stored."""
+    maintenance.undo_run(database, options.run_id)
+
+
+def reload_year(database: Database, options: Namespace) -> None:
+    """Withdraw a fiscal year and load CSV files in its place."""
+    _show(csv_load.reload_year_from_csv_files(database, options.year, _files(options)), options)
+
+
 def delete_broken_runs(database: Database, _: Namespace) -> None:
     """Delete failed and unfinished runs, and their errors, from the log."""
     maintenance.delete_broken_runs(database)
@@ -168,6 +199,7 @@ def parser() -> argparse.ArgumentParser:
     root.add_argument("--location", required=True, help="the folder that holds the tables")
     root.add_argument("--database", default="taxloom", help="its name in Spark's catalog")
     root.add_argument("--show", type=int, default=50, help="the most rows to print")
+    root.add_argument("--output", help="a new folder for all rows of the result, as Parquet")
     commands = root.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:
@@ -175,7 +207,7 @@ def parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for takes_files in (add(check), add(load), add(correct)):
+    for takes_files in (add(check), add(load), add(correct), add(reload_year)):
         takes_files.add_argument("paths", nargs="+", help="CSV files, or folders of parts")
         takes_files.add_argument("--year", type=int, required=True, help="their fiscal year")
     watching = add(watch)
@@ -189,14 +221,16 @@ def parser() -> argparse.ArgumentParser:
     for name, kind in REPORT_OPTIONS.items():
         reporting.add_argument(f"--{name.replace('_', '-')}", type=kind, default=argparse.SUPPRESS)
     add(sql).add_argument("query")
-    add(withdraw_year).add_argument("year", type=int)
+    for takes_year in (add(risk), add(forecast), add(withdraw_year)):
+        takes_year.add_argument("year", type=int)
+    add(undo_run).add_argument("run_id", type=int)
     add(purge).add_argument("--yes", action="store_true", required=True, help="confirm it")
     add(export_facts).add_argument("destination")
     add(export_csv).add_argument("destination")
     for plain in (merge, audit, revalidate, close_stuck_runs, delete_broken_runs, unused_folders):
         add(plain)
-    add(import_staging)
-    add(publish_star)
+    for plain in (abandon_loads, import_staging, publish_star):
+        add(plain)
     return root
 
 
@@ -226,5 +260,8 @@ def _connection(database: Database) -> Connection:
     return connection
 
 
-def _show(rows: DataFrame, options: Namespace) -> None:
-    rows.show(options.show, truncate=False)
+def _show(rows: DataFrame, options: Namespace, subfolder: str = "") -> None:
+    if options.output:
+        rows.write.parquet(f"{options.output}/{subfolder}")
+    else:
+        rows.show(options.show, truncate=False)

@@ -2,7 +2,8 @@
 
 A cell is a number if, apart from spaces around it, it has an optional sign, ASCII digits with
 at most one point, and an optional exponent. Its value is rounded to ten decimals. Spark's own
-casts accept more (``NaN``, ``1d``, full-width digits), so every cast here is guarded.
+casts accept more (``NaN``, ``1d``, full-width digits), so every cast here is guarded. From 1e20
+up a number is oversized: it is kept as it was written, and rules see it as a double.
 
 The functions take and return Spark SQL, so they fit into rules and lambdas alike.
 """
@@ -16,7 +17,8 @@ _PLAIN_NUMBER = r"(?:0|-?+[1-9][0-9]{0,14}+)(?:\.[0-9]{1,10}+)?+"
 _SHORT_INTEGER = r"[0-9]{1,18}+"
 
 _NEGLIGIBLE = "1e-11"
-_ENORMOUS = "5e20"
+_BEYOND_EXACT_TYPE = "1e21"
+_FIRST_OVERSIZED = "100000000000000000000"
 _FIRST_OVERFLOW = "9999999999999999.99995"
 _AMOUNT_DIGITS = 16
 
@@ -44,29 +46,27 @@ def all_plain(cells: str, count: int) -> str:
 
 
 def exact_number(cell: str) -> str:
-    """The cell's value as a decimal, or null if it is no number.
-
-    Values too large for the type are compressed logarithmically into its upper end. They keep
-    their sign and order, so rules still see them, and they remain too large to be stored.
-    """
-    rough = f"try_cast({cell} as double)"
-    compressed = f"sign({rough}) * {_ENORMOUS} * (1 + least(log10(abs({rough})), 999) / 1000)"
+    """The cell's value as a decimal; null if it is no number, or too large for the type."""
+    size = f"abs(try_cast({cell} as double))"
     return f"""if({is_number(cell)}, case
-        when abs({rough}) < {_NEGLIGIBLE} then 0
-        when abs({rough}) < {_ENORMOUS} then try_cast({cell} as {EXACT_TYPE})
-        else cast({compressed} as {EXACT_TYPE})
+        when {size} < {_NEGLIGIBLE} then 0
+        when {size} < {_BEYOND_EXACT_TYPE} then try_cast({cell} as {EXACT_TYPE})
     end, null)"""
 
 
 def tidy_number(cell: str) -> str:
-    """The cell's value as text that any numeric cast accepts, or null if it is no number.
+    """The cell's value as text that numeric casts accept, or null if it is no number.
 
     Most cells are tidy as they come, and text is several times cheaper to shuffle and store than
     wide decimals, so amounts stay text until they are written.
     """
-    # Outside ANSI mode, a decimal zero is printed with an exponent.
-    respelled = f"regexp_replace(string({exact_number(cell)}), '^0E.*', '0')"
-    return f"if({cell} is null or {_matches(cell, _PLAIN_NUMBER)}, {cell}, {respelled})"
+    stays = f"{cell} is null or {_matches(cell, _PLAIN_NUMBER)} or {is_oversized(cell)}"
+    return f"if({stays}, {cell}, {as_text(exact_number(cell))})"
+
+
+def as_text(number: str) -> str:
+    """A decimal in its shortest plain spelling, which is also the same outside ANSI mode."""
+    return f"format_number({number}, '0.##########')"
 
 
 def is_non_zero(tidy_cell: str) -> str:
@@ -85,9 +85,25 @@ def key_value(cell: str, sql_type: str) -> str:
 
 def overflows(cell: str) -> str:
     """Whether the cell is a number too large for a stored amount; never null."""
+    return _reaches(cell, _FIRST_OVERFLOW)
+
+
+def is_oversized(cell: str) -> str:
+    """Whether the cell is a number too large to be checked exactly; never null."""
+    return _reaches(cell, _FIRST_OVERSIZED)
+
+
+def mask(cells: str, condition: str) -> str:
+    """One bit for each ``cell`` in an array of up to 64, set if it meets the condition."""
+    with_next_bit = f"(bits, cell) -> shiftleft(bits, 1) | if({condition}, 1L, 0L)"
+    return f"aggregate(reverse({cells}), 0L, {with_next_bit})"
+
+
+def _reaches(cell: str, limit: str) -> str:
     is_long = f"octet_length({cell}) > {_AMOUNT_DIGITS}"
     may_be_large = f"{is_long} or contains({cell}, 'e') or contains({cell}, 'E')"
-    return f"if({may_be_large}, (abs({exact_number(cell)}) >= {_FIRST_OVERFLOW}) <=> true, false)"
+    is_large = f"coalesce(abs({exact_number(cell)}) >= {limit}, {is_number(cell)})"
+    return f"if({may_be_large}, {is_large}, false)"
 
 
 def _matches(text: str, pattern: str) -> str:

@@ -5,18 +5,19 @@ number in a whole chunk of a delivery is therefore taken as not declared in that
 are counted in rows, so the outcome does not depend on how files or partitions are cut.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.functions.numbers import is_non_zero
+from taxloom.functions.numbers import is_non_zero, mask
 from taxloom.functions.sql_text import text_array
 from taxloom.operators import ordering
-from taxloom.operators.cleaning import with_tidy_numbers
+from taxloom.operators.cleaning import parse_cells, with_tidy_numbers
 from taxloom.operators.joins import broadcast_if_small
 from taxloom.operators.rules import Rule
-from taxloom.schema import AMOUNTS, KEYS
+from taxloom.operators.validation import check_rows, is_valid
+from taxloom.schema import KEYS
 from taxloom.sources.scratch import save
 
 CHUNK_ROWS = 100_000
@@ -41,42 +42,33 @@ def with_chunks(saved: DataFrame, chunk_rows: int) -> DataFrame:
     return numbered.withColumn("chunk_id", F.expr(f"(row_seq - 1) div {chunk_rows:d}"))
 
 
-def non_zero_mask(tidy_cells: str = "amounts") -> Column:
-    """One bit for each cell of a tidied array, set if it holds a number other than zero."""
-    return _mask(tidy_cells, is_non_zero("cell"))
-
-
-def blank_unused_amounts(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Make unused amounts null, and withdraw the violations of the rules that need them.
-
-    The checked rows have their ``chunk_id`` and their mask ``non_zero``.
-    """
+def blank_unused_amounts(parsed: DataFrame) -> DataFrame:
+    """Make the unused amounts of parsed rows null. The rows have a ``chunk_id``, and are read twice."""
+    non_zero = F.expr(mask("amounts", is_non_zero("cell")))
+    used = save(parsed.groupBy(_CHUNK).agg(F.bit_or(non_zero).alias("used")))
     declared = F.expr("transform(amounts, (amount, i) -> if(bit_get(used, i) = 1, amount, null))")
-    return _with_used_mask(checked).withColumns(
-        {"violations": _upheld_violations(rules), "amounts": declared}
-    )
+    return parsed.join(broadcast_if_small(used), _CHUNK).withColumn("amounts", declared)
 
 
 def blanking_effects(
-    checked: DataFrame, rules: Sequence[Rule], chunk_rows: int = CHUNK_ROWS
+    packed: DataFrame, rules: Sequence[Rule], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """By delivery, how blanking changes the outcome of its checked rows.
+    """By delivery, how blanking changes the outcome of its rows of packed cells.
 
     It counts the zeros that become null, the violations that go unreported, and the rows that are
     valid only for that reason.
     """
-    zeros = _mask("amounts", f"not {is_non_zero('cell')}").alias("zeros")
-    marks = checked.select(*LOAD_ORDER, "violations", non_zero_mask().alias("non_zero"), zeros)
-    found, upheld = F.size("violations"), F.size(_upheld_violations(rules))
-    return (
-        _with_used_mask(_sorted_into_chunks(marks, chunk_rows))
-        .groupBy("delivery_id")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.sum(F.expr("bit_count(zeros & ~used)")).alias("zeros_blanked"),
-            F.sum(found - upheld).alias("violations_withdrawn"),
-            F.count_if((found > 0) & (upheld == 0)).alias("rows_turned_valid"),
-        )
+    parsed = parse_cells(with_chunks(save(ordering.sort_into_slices(packed, LOAD_ORDER)), chunk_rows))
+    filled = F.size(F.array_compact("amounts"))
+    as_written = check_rows(parsed, rules).withColumns(
+        {"found": F.col("violations.rule"), "filled": filled}
+    )
+    blanked = check_rows(blank_unused_amounts(as_written.drop("violations")), rules)
+    return blanked.groupBy("delivery_id").agg(
+        F.count("*").alias("rows_read"),
+        F.sum(F.col("filled") - filled).alias("zeros_blanked"),
+        F.sum(F.size(F.array_except("found", "violations.rule"))).alias("violations_withdrawn"),
+        F.count_if((F.size("found") > 0) & is_valid()).alias("rows_turned_valid"),
     )
 
 
@@ -93,7 +85,7 @@ def useless_columns(
     chunks = (
         _sorted_into_chunks(_masks_of_rows(cells, columns, *LOAD_ORDER), chunk_rows)
         .groupBy(_CHUNK)
-        .agg(*_merged_masks(), F.count("*").alias("chunk_rows"))
+        .agg(*_merged_masks(columns), F.count("*").alias("chunk_rows"))
     )
     return _explain_masks(chunks, columns, protected).select(
         *_CHUNK, "column_name", "reason", "chunk_rows"
@@ -104,7 +96,7 @@ def drop_useless_columns(
     cells: DataFrame, columns: Sequence[str], protected: Sequence[str] = KEYS
 ) -> DataFrame:
     """Drop those of ``columns`` that are useless over all rows, not just in some chunk."""
-    masks = _masks_of_rows(cells, columns).agg(*_merged_masks())
+    masks = _masks_of_rows(cells, columns).agg(*_merged_masks(columns))
     useless = _explain_masks(masks, columns, protected).select("column_name")
     return cells.drop(*[row.column_name for row in useless.collect()])
 
@@ -114,45 +106,40 @@ def _sorted_into_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
     return with_chunks(save(ordering.sort_into_slices(save(rows), LOAD_ORDER)), chunk_rows)
 
 
-def _with_used_mask(rows: DataFrame) -> DataFrame:
-    used = save(rows.groupBy(_CHUNK).agg(F.bit_or("non_zero").alias("used")))
-    return rows.join(broadcast_if_small(used), _CHUNK)
-
-
-def _upheld_violations(rules: Sequence[Rule]) -> Column:
-    needs = ", ".join(f"{_mask_of_amounts(rule.needs)}L" for rule in rules)
-    return F.expr(f"filter(violations, found -> (get(array({needs}), found.rule) & ~used) = 0)")
+def _masks_of_rows(cells: DataFrame, columns: Sequence[str], *others: str) -> DataFrame:
+    """Each row's ``filled`` and ``non_zero`` cells, as arrays with one mask for 64 columns."""
 
+    def masks(values: str, condition: str) -> Column:
+        parts = [f"slice({values}, {at + 1}, {_MASK_BITS})" for at in _mask_starts(columns)]
+        return F.array(*[F.expr(mask(part, condition)) for part in parts])
 
-def _masks_of_rows(cells: DataFrame, columns: Sequence[str], *others: str) -> DataFrame:
-    if len(columns) > _MASK_BITS:
-        raise ValueError(f"at most {_MASK_BITS} columns can be examined at a time")
     packed = cells.select(*others, F.array(*columns).alias("cells"))
     return with_tidy_numbers(packed, "cells", len(columns), "numbers").select(
         *others,
-        _mask("cells", "cell != ''").alias("filled"),
-        non_zero_mask("numbers").alias("non_zero"),
+        masks("cells", "cell != ''").alias("filled"),
+        masks("numbers", is_non_zero("cell")).alias("non_zero"),
     )
 
 
-def _merged_masks() -> list[Column]:
-    return [F.bit_or(mask).alias(mask) for mask in ("filled", "non_zero")]
+def _merged_masks(columns: Sequence[str]) -> list[Column]:
+    words = range(len(_mask_starts(columns)))
+    return [
+        F.array(*[F.bit_or(F.get(masks, word)) for word in words]).alias(masks)
+        for masks in ("filled", "non_zero")
+    ]
 
 
 def _explain_masks(masks: DataFrame, columns: Sequence[str], protected: Sequence[str]) -> DataFrame:
-    only_zeros = (F.bit_get("non_zero", "place") == 0) & ~F.col("column_name").isin(*protected)
-    reason = F.when(F.bit_get("filled", "place") == 0, "empty").when(only_zeros, "zero")
+    def lacks(name: str) -> Column:
+        return F.expr(f"bit_get(get({name}, int(place div {_MASK_BITS})), place % {_MASK_BITS}) = 0")
+
+    only_zeros = lacks("non_zero") & ~F.col("column_name").isin(*protected)
     return (
         masks.select("*", F.posexplode(text_array(columns)).alias("place", "column_name"))
-        .withColumn("reason", reason)
+        .withColumn("reason", F.when(lacks("filled"), "empty").when(only_zeros, "zero"))
         .where(F.col("reason").isNotNull())
     )
 
 
-def _mask(cells: str, condition: str) -> Column:
-    with_next_bit = f"(mask, cell) -> shiftleft(mask, 1) | if({condition}, 1L, 0L)"
-    return F.expr(f"aggregate(reverse({cells}), 0L, {with_next_bit})")
-
-
-def _mask_of_amounts(names: Iterable[str]) -> int:
-    return sum(1 << place for place, amount in enumerate(AMOUNTS) if amount in names)
+def _mask_starts(columns: Sequence[str]) -> range:
+    return range(0, len(columns), _MASK_BITS)

@@ -75,12 +75,32 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, column: str, *, keep: bool) -
     ids, how = ids.select(column), "left_semi" if keep else "left_anti"
     if _is_broadcast_anyway(ids):
         return rows.join(ids, column, how)
-    word, bit = f"shiftright({column}, 6)", f"int({column} & 63)"
-    bitmap = ids.groupBy(F.expr(f"{word} as _word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit})) as _bits")
-    )
-    is_listed = F.expr(f"{word} = _word and bit_get(_bits, {bit}) = 1")
-    return rows.join(broadcast_if_small(save(bitmap)), is_listed, how)
+    return rows.join(_bitmap(ids, column, _bits="true"), _is_listed(column), how)
+
+
+def pick_by_ids(rows: DataFrame, ids: DataFrame, column: str, flag: str) -> DataFrame:
+    """Keep rows like ``filter_by_ids``, and give each the boolean ``flag`` that its id has."""
+    ids = ids.select(column, flag)
+    if _is_broadcast_anyway(ids):
+        return rows.join(ids, column)
+    picked = rows.join(_bitmap(ids, column, _bits="true", _flags=flag), _is_listed(column))
+    return picked.select(*rows.columns, _has_bit("_flags", column).alias(flag))
+
+
+def _bitmap(ids: DataFrame, column: str, **conditions: str) -> DataFrame:
+    words = [
+        F.expr(f"bit_or(shiftleft(bigint({condition}), int({column} & 63))) as {name}")
+        for name, condition in conditions.items()
+    ]
+    return broadcast_if_small(save(ids.groupBy(F.shiftright(column, 6).alias("_word")).agg(*words)))
+
+
+def _is_listed(column: str) -> Column:
+    return (F.shiftright(column, 6) == F.col("_word")) & _has_bit("_bits", column)
+
+
+def _has_bit(word: str, column: str) -> Column:
+    return F.expr(f"bit_get({word}, int({column} & 63)) = 1")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

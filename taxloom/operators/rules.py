@@ -4,6 +4,7 @@ A rule's condition is SQL on a row whose keys are integers and whose amounts are
 rule serves waiting rows and stored filings alike.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
@@ -12,19 +13,41 @@ from taxloom.schema import AMOUNTS, INCENTIVES, SIGNED_AMOUNTS, TOTAL_TYPE, Code
 
 TOLERANCE = Decimal("0.01")
 
+_AMOUNT_NAME = re.compile(rf"\b(?:{'|'.join(AMOUNTS)})\b", re.IGNORECASE)
+_DOUBLE_PRECISION = 1e-12
+
 
 @dataclass(frozen=True)
 class Rule:
     """A row breaks the rule when ``broken`` is true.
 
-    ``needs`` names the columns without which the rule is skipped.
+    A logged violation has the ``description``, followed by the figures involved. Among them is the
+    value of the SQL ``computed``, if the rule expects a certain one in its column.
     """
 
     code: str
     field: str
     description: str
     broken: str
-    needs: tuple[str, ...] = ()
+    computed: str | None = None
+
+    @property
+    def column(self) -> str:
+        """The column whose value is at fault."""
+        return self.field
+
+    @property
+    def amounts(self) -> list[str]:
+        """The amounts that the condition reads."""
+        named = {name.lower() for name in _AMOUNT_NAME.findall(self.broken)}
+        return [name for name in AMOUNTS if name in named]
+
+    def roughly_broken(self, doubles: Mapping[str, str]) -> str:
+        """The condition for amounts that no decimal holds, given SQL for each as a double."""
+        return _AMOUNT_NAME.sub(lambda name: doubles[name[0].lower()], self._on_doubles())
+
+    def _on_doubles(self) -> str:
+        return self.broken
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,10 +57,17 @@ class CrossCheck(Rule):
     Its violations quote the ``operands``, where those of other rules quote the field's cell.
     """
 
-    computed: str
     reported: str
     operands: str
 
+    @property
+    def column(self) -> str:
+        return self.reported
+
+    def _on_doubles(self) -> str:
+        rounding = f"{_DOUBLE_PRECISION} * abs({self.reported})"
+        return f"{self.broken} and abs({self.computed} - {self.reported}) >= {rounding}"
+
 
 def required(column: str) -> Rule:
     return Rule(Code.MISSING, column, f"{column} is missing.", f"{column} is null")
@@ -51,12 +81,12 @@ def convertible(column: str, was_given: str) -> Rule:
 
 def expected_value(column: str, expected: str | int | Decimal) -> Rule:
     """``column`` must equal a number, or another column if ``expected`` is a name."""
-    description = f"{column} differs from {expected}."
-    return Rule(Code.UNEXPECTED, column, description, f"{column} != {expected}", (column,))
+    description = f"{column} is not as expected."
+    return Rule(Code.UNEXPECTED, column, description, f"{column} != {expected}", str(expected))
 
 
 def non_negative(column: str) -> Rule:
-    return Rule(Code.NEGATIVE, column, f"{column} is below zero.", f"{column} < 0", (column,))
+    return Rule(Code.NEGATIVE, column, f"{column} is below zero.", f"{column} < 0")
 
 
 def difference(
@@ -76,7 +106,6 @@ def difference(
         field=field or reported,
         description=f"{reported} is over {tolerance} from {computed}.",
         broken=f"abs({computed} - {reported}) > {tolerance}",
-        needs=operands,
         computed=computed,
         reported=reported,
         operands=_labelled({name.upper(): name for name in operands}),
@@ -98,7 +127,6 @@ def total(
         field=field or reported,
         description=f"{reported} is over {tolerance} from {' + '.join(parts)}.",
         broken=f"abs({computed} - {reported}) > {tolerance}",
-        needs=(reported,),
         computed=computed,
         reported=reported,
         operands=_labelled({"SumaInd": computed, reported.upper(): reported}),

@@ -105,6 +105,12 @@ def quality_dimension(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {members}").toDF(*DIM_QUALITY.columns)
 
 
+def year_dimension(filings: DataFrame) -> DataFrame:
+    """The distinct years, keyed in ascending order. They are few enough for one task."""
+    years = filings.select("ejercicio").distinct()
+    return years.selectExpr("row_number() over (order by ejercicio) as tiempo_key", "ejercicio")
+
+
 def number_members(spec: TableSpec, rows: DataFrame, after: int = 0) -> DataFrame:
     """The distinct natural keys in ``rows``, keyed in ascending order from ``after`` + 1."""
     members = rows.select(*spec.natural_key).distinct()

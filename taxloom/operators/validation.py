@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.functions.numbers import EXACT_TYPE, is_number
+from taxloom.functions.numbers import EXACT_TYPE, is_number, is_oversized, mask
 from taxloom.functions.sql_text import quoted_array
 from taxloom.operators.cleaning import CELLS_BY_NAME, key_cell, pack_cells, parse_cells
 from taxloom.operators.joins import broadcast_if_small
 from taxloom.operators.rules import LOAD_RULES, CrossCheck, Rule
 from taxloom.schema import AMOUNTS, KEYS, Status
 
+FIGURE_TYPE = "decimal(32,10)"
+
+_TEXTS = {name: f"get(amounts, {place})" for place, name in enumerate(AMOUNTS)}
+
 
 def listed_cells(cells: DataFrame, deliveries: DataFrame, *others: str) -> DataFrame:
     """The packed rows of the given deliveries, each with the year that its delivery declares."""
@@ -20,13 +24,18 @@ def listed_cells(cells: DataFrame, deliveries: DataFrame, *others: str) -> DataF
 
 
 def check_cells(packed: DataFrame, rules: Sequence[Rule] = LOAD_RULES) -> DataFrame:
-    """Parse packed cells and add their ``violations``, in the order of the rules.
+    """Parse packed cells and check them just as they were written."""
+    return check_rows(parse_cells(packed), rules)
+
 
-    Each has the place of its ``rule``, from 0, and the offending ``value``.
+def check_rows(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add to parsed rows their ``violations``, in the order of the rules.
+
+    Each has the place of its ``rule``, from 0, the cell that was ``sent``, the ``expected`` value,
+    the ``operands`` of a cross-check, the ``amounts`` read, and whether one was ``oversized``.
     """
     if not rules:
         raise ValueError("at least one rule is needed")
-    parsed = parse_cells(packed)
     found = _as_rules_see_it(parsed).select(*parsed.columns, _violations(rules).alias("found"))
     # Spark would copy all of the parsing into a later filter, but not through a generator.
     return found.select(*parsed.columns, F.explode(F.array("found")).alias("violations"))
@@ -47,24 +56,38 @@ def status_of(valid: Column) -> Column:
 
 
 def _as_rules_see_it(parsed: DataFrame) -> DataFrame:
-    """Add each amount unrounded, and for each key whether its cell is a number at all."""
+    """Add each amount unrounded, a mask of the oversized ones, and whether each key is a number."""
     return parsed.selectExpr(
         "*",
+        f"if(plain, 0L, {mask('amounts', is_oversized('cell'))}) as oversized",
         *[f"{is_number(key_cell(key))} <=> true as {key}_is_number" for key in KEYS],
-        *[f"cast(get(amounts, {i}) as {EXACT_TYPE}) as {name}" for i, name in enumerate(AMOUNTS)],
+        *[f"try_cast({text} as {EXACT_TYPE}) as {name}" for name, text in _TEXTS.items()],
     )
 
 
 def _violations(rules: Sequence[Rule]) -> Column:
-    outcomes = [f"if({rule.broken}, {place}, null)" for place, rule in enumerate(rules)]
-    fields = quoted_array(rule.field for rule in rules)
-    values = [
-        f"if(place = {place}, {rule.operands}, null)"
-        for place, rule in enumerate(rules)
-        if isinstance(rule, CrossCheck)
+    masks = [f"{sum(1 << AMOUNTS.index(name) for name in rule.amounts)}L" for rule in rules]
+    doubles = {name: f"double({text})" for name, text in _TEXTS.items()}
+    outcomes = [
+        f"if(if(oversized & {read} = 0, {rule.broken}, {rule.roughly_broken(doubles)}), {at}, null)"
+        for at, (rule, read) in enumerate(zip(rules, masks, strict=True))
     ]
-    values.append(f"try_element_at({CELLS_BY_NAME}, get({fields}, place))")
-    return F.expr(f"""transform(
-        array_compact(array({", ".join(outcomes)})),
-        place -> struct(place as rule, coalesce({", ".join(values)}) as value)
-    )""")
+
+    def by_rule(expressions: list[str | None], sql_type: str) -> str:
+        cases = [f"when {at} then {value}" for at, value in enumerate(expressions) if value]
+        return f"try_cast(case place when -1 then null {' '.join(cases)} end as {sql_type})"
+
+    read = f"get(array({', '.join(masks)}), place)"
+    columns = quoted_array(rule.column for rule in rules)
+    operands = [rule.operands if isinstance(rule, CrossCheck) else None for rule in rules]
+    return F.expr(f"""transform(array_compact(array({", ".join(outcomes)})), place -> struct(
+        place as rule,
+        try_element_at({CELLS_BY_NAME}, get({columns}, place)) as sent,
+        {by_rule([rule.computed for rule in rules], FIGURE_TYPE)} as expected,
+        {by_rule(operands, "string")} as operands,
+        filter(
+            zip_with({quoted_array(AMOUNTS)}, amounts, (n, t) -> struct(n as name, t as text)),
+            (amount, i) -> bit_get({read}, i) = 1 and amount.text is not null
+        ) as amounts,
+        oversized & {read} != 0 as oversized
+    ))""")

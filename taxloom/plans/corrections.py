@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from taxloom.operators.chunks import LOAD_ORDER
 from taxloom.operators.cleaning import conform, unpack_amounts
-from taxloom.operators.joins import filter_by_ids, salted_join
-from taxloom.operators.ordering import highest_id, number_rows
+from taxloom.operators.joins import filter_by_ids
+from taxloom.operators.ordering import number_rows
 from taxloom.operators.rules import AMOUNT_RULES
 from taxloom.operators.validation import breaks, check_cells, is_valid, listed_cells, status_of
+from taxloom.plans.maintenance import delete_children
+from taxloom.plans.run_log import last_ids
 from taxloom.schema import ERRORS, FILINGS, KEYS, Code, Status
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import Scratch, checkpoint, save
@@ -20,38 +22,38 @@ def merge_corrections(database: Database, deliveries: DataFrame, cells: DataFram
     A replaced filing keeps its id and loses its errors. Returns ``id_declaracion``, ``action`` and
     ``source_row_id`` for each filing inserted or updated.
     """
-    filings, errors = database.read(FILINGS), database.read(ERRORS)
     checked = check_cells(listed_cells(cells, deliveries))
     with Scratch(database.spark, "corrections"):
         valid_rows = save(
             checked.where(is_valid()).select(*LOAD_ORDER, *KEYS, "storable", "amounts")
         ).where("storable")
-        changes = _choose_corrections(valid_rows, filings, errors)
-        if not changes.isEmpty():
-            updated = changes.where("action = 'updated'").select("id_declaracion")
-            chosen = valid_rows.join(changes, list(LOAD_ORDER))
-            corrected = unpack_amounts(chosen, "id_declaracion", *KEYS).withColumn(
-                "estadovalidacion", F.lit(Status.VALID)
-            )
+        changes = _choose_corrections(valid_rows, database)
+        updated = changes.where("action = 'updated'").select("id_declaracion")
+        chosen = valid_rows.join(changes.drop("ejercicio"), list(LOAD_ORDER))
+        corrected = unpack_amounts(chosen, "id_declaracion", *KEYS).withColumn(
+            "estadovalidacion", F.lit(Status.VALID)
+        )
+
+        def correct(filings: DataFrame) -> DataFrame:
             untouched = filter_by_ids(filings, updated, "id_declaracion", keep=False)
-            links = updated.toDF("id_declaracion_fk")
-            still_open = salted_join(errors, links, links.columns, "left_anti", spread_by="errorid")
-            with database.replacing() as replacement:
-                replacement.write(ERRORS, still_open)
-                replacement.write(FILINGS, untouched.unionByName(conform(corrected, FILINGS)))
+            return untouched.unionByName(conform(corrected, FILINGS))
+
+        with database.replacing() as replacement:
+            delete_children(database, replacement, FILINGS, updated)
+            replacement.revise(FILINGS, changes, correct)
         return checkpoint(changes.selectExpr("id_declaracion", "action", "row_id as source_row_id"))
 
 
-def _choose_corrections(valid_rows: DataFrame, filings: DataFrame, errors: DataFrame) -> DataFrame:
+def _choose_corrections(valid_rows: DataFrame, database: Database) -> DataFrame:
     """The rows that take effect, each with its ``action`` and the id of its filing."""
     effective = save(
         valid_rows.groupBy(*KEYS)
         .agg(F.max(F.struct(*LOAD_ORDER)).alias("last"))
-        .join(filings, list(KEYS), "left")
+        .join(database.read(FILINGS), list(KEYS), "left")
         .where(~F.col("estadovalidacion").eqNullSafe(Status.VALID))
-        .select("last.*", "id_declaracion")
+        .select("last.*", "ejercicio", "id_declaracion")
     )
-    last_id = highest_id(filings.select("id_declaracion"), errors.select("id_declaracion_fk"))
+    _, last_id, _ = last_ids(database)
     is_new = F.col("id_declaracion").isNull()
     inserted = number_rows(effective.where(is_new), LOAD_ORDER, "id_declaracion", last_id)
     updated = effective.where(~is_new).withColumn("action", F.lit("updated"))
@@ -75,14 +77,18 @@ def revalidate_filings(database: Database) -> DataFrame:
         .join(wrong_years, "id_declaracion", "left")
         .select(
             "id_declaracion",
+            "ejercicio",
             F.col("estadovalidacion").alias("old_status"),
             status_of(~F.col("faulty") & F.col("wrong_year").isNull()).alias("new_status"),
         )
         .where(~F.col("old_status").eqNullSafe(F.col("new_status")))
     )
-    if not changes.isEmpty():
-        settled = filings.join(changes, "id_declaracion", "left").withColumn(
+    statuses = changes.drop("ejercicio")
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(statuses), "id_declaracion", "left").withColumn(
             "estadovalidacion", F.coalesce("new_status", "estadovalidacion")
         )
-        database.replace(FILINGS, settled)
-    return changes
+
+    database.revise(FILINGS, changes, settle)
+    return statuses

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxloom.plans.corrections import merge_corrections
 from taxloom.plans.load import DEFAULT_SETTINGS, LoadSettings, load_deliveries
+from taxloom.plans.maintenance import reload_year
 from taxloom.sources.catalog import Database
-from taxloom.sources.csv_files import CsvFile, CsvText, manifest, read_csv_files
-from taxloom.sources.scratch import Scratch, save
+from taxloom.sources.csv_files import CsvFile, manifest, read_csv_files
+from taxloom.sources.scratch import Scratch
+
+_EMPTY = "The file is empty."
+_UNDECLARED = "No fiscal year is declared for the file."
 
 
 def load_csv(
@@ -20,45 +24,55 @@ def load_csv(
 
 
 def load_csv_files(
-    database: Database, files: Sequence[CsvFile], settings: LoadSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Load CSV files in the order of their ids, one run each; return one summary row per file."""
-    spark = database.spark
-    with Scratch(spark, "csv"):
-        listed = manifest(spark, files)
-        return load_csv_text(database, listed, read_csv_files(spark, files), settings)
-
-
-def load_csv_text(
     database: Database,
-    listed: DataFrame,
-    text: CsvText,
+    files: Sequence[CsvFile],
     settings: LoadSettings = DEFAULT_SETTINGS,
     key: str | None = None,
 ) -> DataFrame:
-    """Load files that have been read. One that fails is logged and holds up no other."""
-    return load_deliveries(database, _as_deliveries(listed, text), text.cells(), settings, key)
+    """Load CSV files in the order of their ids, one run each; return one summary row per file.
+
+    The runs are open before any file is read. A file that fails is logged and holds up no other.
+    """
+    spark = database.spark
+    return load_deliveries(
+        database, _as_deliveries(spark, files), lambda: _read(spark, files), settings, key
+    )
 
 
 def correct_from_csv_files(database: Database, files: Sequence[CsvFile]) -> DataFrame:
     """Run ``merge_corrections`` on CSV files; if any of them fails, nothing is changed."""
-    spark = database.spark
-    with Scratch(spark, "csv"):
-        text = read_csv_files(spark, files)
-        deliveries = save(_as_deliveries(manifest(spark, files), text))
-        if failed := deliveries.where("failure is not null").first():
-            raise ValueError(f"{failed.file_path}: {failed.failure}")
-        return merge_corrections(database, deliveries, text.cells())
+    with Scratch(database.spark, "csv"):
+        return merge_corrections(database, *_read_intact(database.spark, files))
+
+
+def reload_year_from_csv_files(database: Database, year: int, files: Sequence[CsvFile]) -> DataFrame:
+    """Run ``reload_year`` on CSV files; if any of them fails, nothing is withdrawn."""
+    with Scratch(database.spark, "csv"):
+        return reload_year(database, year, *_read_intact(database.spark, files)).summary
+
 
+def _as_deliveries(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    return manifest(spark, files).withColumnRenamed("file_id", "delivery_id")
 
-def _as_deliveries(listed: DataFrame, text: CsvText) -> DataFrame:
-    """The files with their ``failure``. An overlong line is one, as columns may have shifted."""
+
+def _read(spark: SparkSession, files: Sequence[CsvFile]) -> tuple[DataFrame, dict[int, str]]:
+    """The cells, and why files fail. An overlong line is a cause, as columns may have shifted."""
+    undeclared = {file.file_id: _UNDECLARED for file in files if file.expected_year is None}
+    text = read_csv_files(spark, [file for file in files if file.file_id not in undeclared])
     header, overlong = F.col("header_line"), F.col("overlong_line")
     failure = (
-        F.when(header.isNull(), "The file is missing, empty or damaged.")
+        F.when(header.isNull(), _EMPTY)
         .when(header.contains("\r"), "The lines end in neither LF nor CRLF.")
         .when(overlong.isNotNull(), F.format_string("Line %d has too many fields.", overlong))
     )
-    return listed.join(text.headers, "file_id", "left").withColumns(
-        {"delivery_id": F.col("file_id"), "failure": failure}
-    )
+    failures = {file.file_id: _EMPTY for file in files} | undeclared | text.unreadable
+    failures.update(text.headers.select("file_id", failure).collect())
+    return text.cells(), {file_id: cause for file_id, cause in failures.items() if cause}
+
+
+def _read_intact(spark: SparkSession, files: Sequence[CsvFile]) -> tuple[DataFrame, DataFrame]:
+    cells, failures = _read(spark, files)
+    for file in files:
+        if file.file_id in failures:
+            raise ValueError(f"{file.logged_path}: {failures[file.file_id]}")
+    return _as_deliveries(spark, files), cells

@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from taxloom.schema import ERRORS, FILINGS, RUNS, RunStatus
+from taxloom.schema import ERRORS, FILINGS, RECEIPTS, RUNS, TICKETS, RunStatus
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import checkpoint
 
 DEFAULT_USER = "etl_script"
 
-_TICKET_IN_MESSAGE = r"(\{.*})$"
+_LAST_IDS = ["last_run", "last_filing", "last_error"]
+
+
+class OtherInput(RuntimeError):
+    """A load's key has been used for other files or rows."""
 
 
 @dataclass(frozen=True)
 class Ticket:
     """What a load needs to produce exactly the same rows again: its time and the ids before it.
 
-    It ends the message of each of the load's runs, so a restart finds it in the run log.
+    ``listing`` is a fingerprint of the names of its files.
     """
 
     key: str
+    listing: str
     started: str
     last_run: int
     last_filing: int
     last_error: int
+    run_count: int
 
     def time(self) -> Column:
         return F.lit(self.started).cast("timestamp_ntz")
 
-    def message(self, text: Column) -> Column:
-        return F.concat_ws(" ", text, F.lit(json.dumps(asdict(self))))
+    def has_run(self) -> Column:
+        return F.col("logid").between(self.last_run + 1, self.last_run + self.run_count)
+
+    def store(self, database: Database) -> None:
+        database.append(TICKETS, database.spark.createDataFrame(pa.Table.from_pylist([asdict(self)])))
 
 
 @dataclass(frozen=True)
@@ -47,30 +56,39 @@ class Attempt:
     was_closed: bool = False
 
 
-def begin_attempt(database: Database, key: str, started: str, *, once: bool) -> Attempt:
-    """Take up the load called ``key`` if it was the last to start and did not end; else begin anew.
+def begin_attempt(
+    database: Database, key: str | None, listing: str, run_count: int, started: str
+) -> Attempt:
+    """Take up the same load if it was the last to start and did not end; else begin anew.
 
-    With ``once``, a load of that name that did end is recognised as well.
+    A load is known by its ``key``, or else by its ``listing``. With a key, one that did end is
+    recognised as well, unless it was given up.
     """
-    filings, runs, errors = map(database.read, (FILINGS, RUNS, ERRORS))
-    ticket = F.regexp_extract("mensaje", _TICKET_IN_MESSAGE, 1).alias("ticket")
-    is_this_load = F.get_json_object(ticket, "$.key") == key
-    parts = [
-        runs.select(
-            F.col("logid").alias("last_run"),
-            F.when(is_this_load, F.struct("logid", "estadogeneral", ticket)).alias("earlier"),
-        ),
-        filings.selectExpr("id_declaracion as last_filing"),
-        # Ids that only errors still name count as used, or new filings would adopt those errors.
-        errors.selectExpr("id_declaracion_fk as last_filing", "errorid as last_error"),
-    ]
-    ids = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    found = ids.agg(*[F.max(name).alias(name) for name in ids.columns]).fillna(0).first()
-    if found.earlier:
-        is_closed = found.earlier.estadogeneral != RunStatus.OPEN
-        if once if is_closed else found.earlier.logid == found.last_run:
-            return Attempt(Ticket(**json.loads(found.earlier.ticket)), True, is_closed)
-    return Attempt(Ticket(key, started, found.last_run, found.last_filing, found.last_error))
+    known = _read_journal(database, key or listing)
+    if known.earlier:
+        ticket = Ticket(**known.earlier.ticket.asDict())
+        own = database.read(RUNS).where(ticket.has_run())
+        state = _maxima(
+            own.select((F.col("estadogeneral") == RunStatus.OPEN).alias("is_open")),
+            database.read(RECEIPTS).where(ticket.has_run()).selectExpr("true as has_ended"),
+        )
+        is_last = ticket.last_run + ticket.run_count == known.last_run
+        is_closed = key is not None and state.has_ended is True and state.is_open is False
+        if is_closed or state.is_open and is_last:
+            if ticket.listing != listing:
+                raise OtherInput(f"the key {key} belongs to a load of other files")
+            return Attempt(ticket, True, is_closed)
+    return Attempt(Ticket(key or listing, listing, started, *_last_ids(database, known), run_count))
+
+
+def retire_ids(database: Database) -> None:
+    """Note the highest ids before rows are deleted, so that no later load uses them again."""
+    Ticket("", "", "", *last_ids(database), run_count=0).store(database)
+
+
+def last_ids(database: Database) -> tuple[int, int, int]:
+    """The highest ids that runs, filings and errors have ever had."""
+    return _last_ids(database, _read_journal(database, None))
 
 
 def open_runs(deliveries: DataFrame, ticket: Ticket, user: str | None) -> DataFrame:
@@ -81,7 +99,6 @@ def open_runs(deliveries: DataFrame, ticket: Ticket, user: str | None) -> DataFr
         F.substring_index("file_path", "/", -1).alias("nombrearchivo"),
         ticket.time().alias("fechahorainicio"),
         F.lit(RunStatus.OPEN).alias("estadogeneral"),
-        ticket.message(F.lit("Loading.")).alias("mensaje"),
         F.coalesce(known_user, F.lit(DEFAULT_USER)).alias("usuarioejecucion"),
     )
 
@@ -95,7 +112,7 @@ def final_status() -> Column:
     )
 
 
-def close_runs(runs: DataFrame, summary: DataFrame, ticket: Ticket, ended: str) -> DataFrame:
+def close_runs(runs: DataFrame, summary: DataFrame, ended: str) -> DataFrame:
     """The run log with the runs in a load's ``summary`` closed."""
     account = F.format_string(
         "Read %d rows: %d stored as valid, %d as invalid, %d duplicates, %d rejected.",
@@ -112,7 +129,7 @@ def close_runs(runs: DataFrame, summary: DataFrame, ticket: Ticket, ended: str)
         "registrosprocesados": F.col("rows_read"),
         "registrosvalidoscargados": F.col("stored_valid"),
         "registrosinvalidos": F.col("rows_read") - F.col("stored_valid"),
-        "mensaje": ticket.message(F.coalesce("failure", account)),
+        "mensaje": F.coalesce("failure", account),
     }
     ending = F.struct(*[value.alias(name) for name, value in endings.items()]).alias("ending")
     return runs.join(summary.select("logid", ending), "logid", "left").withColumns(
@@ -144,6 +161,39 @@ def close_stuck_runs(database: Database) -> DataFrame:
         )
         .drop("last_error")
     )
-    if not closed.isEmpty():
-        database.replace(RUNS, runs.where(~is_stuck).unionByName(closed))
+    database.revise(RUNS, closed, lambda rows: rows.where(~is_stuck).unionByName(closed))
     return closed.select("logid")
+
+
+def _read_journal(database: Database, key: str | None) -> Row:
+    """The highest ids that loads have noted, and the ``earlier`` ticket with a key."""
+    newest = F.struct("last_run", "started", F.struct(*TICKETS.columns).alias("ticket"))
+    earlier = F.when(F.col("key") == key, newest).alias("earlier")
+    return _maxima(
+        database.read(TICKETS).select(
+            F.expr("last_run + run_count as last_run"), "last_filing", "last_error", earlier
+        ),
+        database.read(RECEIPTS).withColumnRenamed("logid", "last_run").select(_LAST_IDS),
+        database.read(RUNS).selectExpr("logid as last_run"),
+    )
+
+
+def _last_ids(database: Database, known: Row) -> tuple[int, int, int]:
+    """Look for ids above the noted ones. Parquet's statistics skip all files that have none."""
+    filings, errors = database.read(FILINGS), database.read(ERRORS)
+
+    def above(rows: DataFrame, column: str, mark: str) -> DataFrame:
+        return rows.where(F.col(column) > known[mark]).selectExpr(f"{column} as {mark}")
+
+    found = _maxima(
+        above(filings, "id_declaracion", "last_filing"),
+        # Ids that only errors still name count as used, or new filings would adopt those errors.
+        above(errors, "id_declaracion_fk", "last_filing"),
+        above(errors, "errorid", "last_error"),
+    )
+    return known.last_run, *(max(known[mark], found[mark]) for mark in _LAST_IDS[1:])
+
+
+def _maxima(*parts: DataFrame) -> Row:
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.agg(*[F.max(name).alias(name) for name in rows.columns]).fillna(0).first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxloom.operators import admission, chunks, cleaning
 from taxloom.operators.rules import LOAD_RULES
-from taxloom.operators.validation import check_cells, listed_cells
+from taxloom.operators.validation import listed_cells
 from taxloom.plans.quarantine import quarantine_rows
 from taxloom.reports import intake
 from taxloom.schema import CELLS, CSV_FILES, CSV_LINES, DELIVERIES, FILINGS, RAW_FILINGS
@@ -65,7 +65,7 @@ def blanking_effects(spark: SparkSession, folder: str) -> DataFrame:
     A blanked total switches its cross-check off, so some rows are valid only for that reason.
     """
     cells = listed_cells(*read_tables(spark, folder, RAW_FILINGS, DELIVERIES))
-    return chunks.blanking_effects(check_cells(cells, LOAD_RULES), LOAD_RULES)
+    return chunks.blanking_effects(cells, LOAD_RULES)
 
 
 def conform_raw_filings(spark: SparkSession, folder: str) -> DataFrame:

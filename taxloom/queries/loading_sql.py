@@ -6,13 +6,18 @@ from taxloom.queries.shared_sql import (
     BY_QUALITY,
     CLASSIFIED_FILINGS,
     CSV_ROWS,
+    IDENTITIES,
+    INCENTIVE_SUM,
     LOADED_ROWS,
     STORED_AMOUNTS,
     TYPED_ROWS,
+    any_oversized,
     checked_rows,
     decided_rows,
+    each,
     typed_rows,
 )
+from taxloom.schema import CELLS
 
 LOADED_CSV_ROWS = f"""{CSV_ROWS}, {typed_rows("csv_cells")}, {BLANKED_ROWS},
 {checked_rows("blanked", "loadable")}, {decided_rows()}"""
@@ -125,3 +130,67 @@ UNION ALL
 SELECT rfc_anon, ejercicio, 'kept', NULL, estadovalidacion, {AMOUNT_LIST}
 FROM filings ANTI JOIN changed USING (rfc_anon, ejercicio)
 """
+
+# Without the descriptions.
+FIGURES_OF_ERRORS = f"""
+WITH {LOADED_ROWS},
+described AS (
+    SELECT row_id, delivery_id, fault.code AS codigoerror,
+        lower(replace(fault.field, '_CROSSCHECK', '')) AS column_name,
+        CASE column_name {each("WHEN '#' THEN written.#", CELLS, " ")} END AS sent,
+        CASE column_name {each("WHEN '#' THEN #", CELLS, " ")} END AS value,
+        CASE codigoerror
+            WHEN 'VALOR_INESPERADO' THEN expected_year
+            WHEN 'INCONSISTENCIA_UPAPTU' THEN it_aa - td_aa
+            WHEN 'INCONSISTENCIA_TOTES' THEN {INCENTIVE_SUM}
+        END AS due,
+        CASE codigoerror
+            WHEN 'INCONSISTENCIA_UPAPTU' THEN {any_oversized(IDENTITIES["upaptu_c_aa"])}
+            WHEN 'INCONSISTENCIA_TOTES' THEN {any_oversized(IDENTITIES["totes_c_aa"])}
+            ELSE {any_oversized(["value"])}
+        END AS oversized
+    FROM (SELECT *, unnest(faults) AS fault FROM checked)
+    WHERE codigoerror NOT IN ('OBLIGATORIO_FALTANTE', 'TIPO_DATO_INESPERADO')
+)
+SELECT row_id, column_name, codigoerror, delivery_id, sent,
+    if(oversized, NULL, value)::DECIMAL(32, 10) AS reported,
+    if(oversized, NULL, due)::DECIMAL(32, 10) AS expected,
+    if(column_name = 'ejercicio', NULL, abs(reported - expected))::DECIMAL(32, 10) AS gap
+FROM described
+"""
+
+# Without the filings' ids.
+FILINGS_AFTER_RELOAD_OF_2014 = f"""
+WITH staying AS (FROM filings WHERE ejercicio <> 2014), {TYPED_ROWS}, {BLANKED_ROWS},
+{checked_rows("blanked", "(FROM deliveries WHERE expected_year = 2014)")},
+{decided_rows(stored="staying")}, {_LEDGER}
+SELECT rfc_anon, ejercicio, NULL::BIGINT AS row_id, estadovalidacion,
+    (SELECT count(*) FROM validation_errors WHERE id_declaracion_fk = id_declaracion)
+        AS linked_errors,
+    {AMOUNT_LIST}
+FROM staying
+UNION ALL
+SELECT taxpayer, yr, row_id, estadovalidacion,
+    (SELECT coalesce(sum(len(errors)), 0)::BIGINT FROM linked WHERE linked_row_id = d.row_id),
+    {STORED_AMOUNTS}
+FROM decided d WHERE disposition = 'stored'
+"""
+
+COUNTS_AROUND_UNDO = f"""
+WITH {LOADED_ROWS},
+loaded AS (
+    SELECT delivery_id, count(*) FILTER (disposition = 'stored') AS filings_before,
+        coalesce(sum(len(faults) + (NOT storable)::INTEGER), 0)::BIGINT AS errors_before,
+        (delivery_id IS DISTINCT FROM (
+            SELECT min(delivery_id) FROM deliveries WHERE expected_year = 2015
+        ))::BIGINT AS runs_after
+    FROM deliveries LEFT JOIN decided USING (delivery_id) GROUP BY delivery_id
+),
+given AS (
+    SELECT (SELECT count(*) FROM load_runs) AS runs, (SELECT count(*) FROM filings) AS stored,
+        (SELECT count(*) FROM validation_errors) AS logged
+)
+SELECT *, runs_after * filings_before AS filings_after, runs_after * errors_before AS errors_after
+FROM loaded
+UNION ALL SELECT NULL, stored, logged, runs, stored, logged FROM given
+"""

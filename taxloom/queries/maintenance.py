@@ -1,6 +1,6 @@
 """Set up, audit, repair and empty working copies of the tables."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from taxloom.operators import constraints
 from taxloom.operators.cleaning import usable_keys
-from taxloom.plans import corrections, maintenance, run_log
+from taxloom.plans import corrections, maintenance, run_log, warehouse
 from taxloom.reports.inventory import describe_columns
 from taxloom.schema import ERRORS, FILINGS, KEYS, RAW_FILINGS, RUNS, STAGING, TABLES, TableSpec
 from taxloom.sources.catalog import Database
-from taxloom.sources.snapshot import read_table, scratch_database, working_copy
+from taxloom.sources.scratch import save
+from taxloom.sources.snapshot import ScratchDatabase, read_table, working_copy
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,36 @@ def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _union(map(describe, TABLES))
 
 
+def reclaim_deleted_rows(spark: SparkSession, folder: str, year: int = 2014) -> DataFrame:
+    """Withdraw a year and refresh, then purge; after each stage, free the storage and count.
+
+    Deleted rows stay readable on disk until their folders are reclaimed. ``rows_on_disk`` counts
+    all files of a table, current or not, and so shows that they are gone.
+    """
+    database = _filled_database(spark, folder)
+
+    def withdraw() -> None:
+        maintenance.withdraw_year(database, year)
+        warehouse.refresh_warehouse(database)
+
+    def on_disk(spec: TableSpec) -> DataFrame:
+        return spark.read.schema(spec.ddl).parquet(database.root_of(spec), recursiveFileLookup=True)
+
+    def sizes(read: Callable[[TableSpec], DataFrame], name: str) -> DataFrame:
+        counted = _union(read(spec).agg(F.lit(spec.name), F.count("*")) for spec in TABLES)
+        return save(counted.toDF("table_name", name))
+
+    stages, after = [], sizes(database.read, "rows_after")
+    for stage, job in enumerate((withdraw, lambda: maintenance.purge(database)), start=1):
+        before = after.selectExpr(f"{stage} as stage", "table_name", "rows_after as rows_before")
+        job()
+        database.reclaim()
+        after = sizes(database.read, "rows_after")
+        counted = after.join(sizes(on_disk, "rows_on_disk"), "table_name")
+        stages.append(before.join(counted, "table_name").select(*before.columns, *counted.columns[1:]))
+    return _union(stages)
+
+
 def delete_runs_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the broken runs with their errors, and list the ids that are left in staging.
 
@@ -104,7 +135,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _filled_database(spark: SparkSession, folder: str) -> Database:
-    database = scratch_database(spark).create()
+    database = ScratchDatabase(spark).create()
     for spec in TABLES:
         database.append(spec, read_table(spark, folder, spec))
     return database

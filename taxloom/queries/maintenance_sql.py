@@ -1,6 +1,13 @@
 """What the maintenance jobs should return, in DuckDB SQL."""
 
-from taxloom.queries.shared_sql import INCENTIVE_GAP, PROFIT_GAP, TYPED_ROWS, each
+from taxloom.queries.shared_sql import (
+    BY_QUALITY,
+    CLASSIFIED_FILINGS,
+    INCENTIVE_GAP,
+    PROFIT_GAP,
+    TYPED_ROWS,
+    each,
+)
 from taxloom.schema import AMOUNTS, SIGNED_AMOUNTS, TABLES
 
 _UNION = "\nUNION ALL\n"
@@ -60,6 +67,25 @@ SELECT 'validation_errors', errorid FROM validation_errors
 ANTI JOIN (FROM filings WHERE ejercicio = 2014) ON id_declaracion_fk = id_declaracion
 """
 
+RECLAIMED_TABLE_SIZES = f"""
+WITH {CLASSIFIED_FILINGS},
+staying AS (FROM classified WHERE ejercicio <> 2014),
+withdrawn (table_name, size) AS (
+    SELECT table_name, count(*) FROM ({IDS_WITHOUT_2014}) GROUP BY ALL
+    UNION ALL SELECT 'load_runs', count(*) FROM load_runs
+    UNION ALL SELECT 'dim_taxpayer', count(DISTINCT rfc_anon) FROM staying
+    UNION ALL SELECT 'dim_year', count(DISTINCT ejercicio) FROM staying
+    UNION ALL SELECT 'dim_quality', count(*) FROM members
+    UNION ALL SELECT 'fact_filings', count(*) FROM staying JOIN members {BY_QUALITY}
+),
+sizes AS (
+    SELECT table_name, rows_before, coalesce(size, 0) AS size
+    FROM ({PURGED_TABLE_SIZES}) LEFT JOIN withdrawn USING (table_name)
+)
+SELECT 1 AS stage, table_name, rows_before, size AS rows_after, size AS rows_on_disk FROM sizes
+UNION ALL SELECT 2, table_name, size, 0, 0 FROM sizes
+"""
+
 RUNS_WITH_STUCK_ONES_CLOSED = """
 SELECT logid, if(was_stuck, 'Fallido', estadogeneral) AS estadogeneral,
     if(was_stuck, greatest(fechahorainicio, last_error), fechahorafin) AS fechahorafin, was_stuck

@@ -13,18 +13,27 @@ def each(template: str, columns: Iterable[str] = AMOUNTS, separator: str = ", ")
 AMOUNT_LIST = each("#")
 STORED_AMOUNTS = each("try_cast(round(#, 4) AS DECIMAL(20, 4)) AS #")
 
+# Of an oversized number this keeps only the sign, and that it is oversized.
 NUMBER = r"""CASE
     WHEN NOT regexp_full_match(#, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') THEN NULL
     WHEN abs(try_cast(# AS DOUBLE)) < 1e20 THEN try_cast(trim(#) AS DECIMAL(34, 10))
-    ELSE try_cast(sign(try_cast(# AS DOUBLE)) * 1e20 * log10(10 + abs(try_cast(# AS DOUBLE)))
-        AS DECIMAL(24, 0))
+    ELSE (sign(try_cast(# AS DOUBLE)) * 100000000000000000000)::DECIMAL(24, 0)
 END"""
 
+# The operands of the two identities. Where one is oversized, they are compared as doubles.
+IDENTITIES = {
+    "upaptu_c_aa": ("it_aa", "td_aa", "upaptu_c_aa"),
+    "totes_c_aa": ("estec_aa", "escine_aa", "estea_aa", "otroes_aa", "totes_c_aa"),
+}
+
 
 def typed_rows(cells: str) -> str:
     """``typed``: the cells as numbers, usable keys ``taxpayer`` and ``yr``, and ``storable``."""
     return f"""
-numbers AS MATERIALIZED (SELECT * REPLACE ({each(f"{NUMBER} AS #", CELLS)}) FROM {cells}),
+numbers AS MATERIALIZED (
+    SELECT * REPLACE ({each(f"{NUMBER} AS #", CELLS)}), struct_pack({each("#", CELLS)}) AS written
+    FROM {cells}
+),
 typed AS (
     SELECT *,
         if(rfc_anon % 1 = 0, try_cast(rfc_anon AS BIGINT), NULL) AS taxpayer,
@@ -36,6 +45,17 @@ typed AS (
 )"""
 
 
+def any_oversized(columns: Iterable[str]) -> str:
+    return f"coalesce(greatest({each('abs(#)', columns)}) >= 100000000000000000000, false)"
+
+
+def _misses(column: str, gap: str) -> str:
+    rough = f"{gap} > greatest(0.01, 1e-12 * abs({column}))"
+    for name in IDENTITIES[column]:
+        rough = rough.replace(name, f"if({name} IS NULL, NULL, try_cast(written.{name} AS DOUBLE))")
+    return f"if({any_oversized(IDENTITIES[column])}, {rough}, {gap} > 0.01)"
+
+
 def _fault(condition: str, field: str, code: str) -> str:
     return f"if({condition}, {{'field': '{field}', 'code': '{code}'}}, NULL)"
 
@@ -49,9 +69,9 @@ def _faults_of(column: str) -> Iterable[str]:
     if column == "ejercicio":
         yield _fault("yr <> expected_year", column, "VALOR_INESPERADO")
     if column == "upaptu_c_aa":
-        yield _fault(f"{PROFIT_GAP} > 0.01", "UPAPTU_C_AA_CROSSCHECK", "INCONSISTENCIA_UPAPTU")
+        yield _fault(_misses(column, PROFIT_GAP), "UPAPTU_C_AA_CROSSCHECK", "INCONSISTENCIA_UPAPTU")
     if column == "totes_c_aa":
-        yield _fault(f"{INCENTIVE_GAP} > 0.01", "TOTES_C_AA_CROSSCHECK", "INCONSISTENCIA_TOTES")
+        yield _fault(_misses(column, INCENTIVE_GAP), "TOTES_C_AA_CROSSCHECK", "INCONSISTENCIA_TOTES")
 
 
 INCENTIVE_SUM = each("coalesce(#, 0)", ["estec_aa", "escine_aa", "estea_aa", "otroes_aa"], " + ")
@@ -84,14 +104,14 @@ checked AS (
 )"""
 
 
-def decided_rows(order: str = "delivery_id, row_id") -> str:
+def decided_rows(order: str = "delivery_id, row_id", stored: str = "filings") -> str:
     """``decided``: the checked rows with their ``disposition``, taken in the given order."""
     return f"""
 decided AS (
     SELECT *, CASE
         WHEN NOT storable THEN 'rejected'
         WHEN row_number() OVER (PARTITION BY taxpayer, yr, storable ORDER BY {order}) = 1
-            AND NOT EXISTS (FROM filings f WHERE f.rfc_anon = taxpayer AND f.ejercicio = yr)
+            AND NOT EXISTS (FROM {stored} f WHERE f.rfc_anon = taxpayer AND f.ejercicio = yr)
         THEN 'stored'
         ELSE 'duplicate'
     END AS disposition

@@ -17,7 +17,7 @@ from taxloom.schema import (
     KEYS,
     RAW_FILINGS,
 )
-from taxloom.sources.snapshot import read_table, read_tables, scratch_database, working_copy
+from taxloom.sources.snapshot import ScratchDatabase, read_table, read_tables, working_copy
 from taxloom.streaming import loading, monitors
 from taxloom.streaming.replay import Replay
 
@@ -30,7 +30,9 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     database, replay = working_copy(spark, folder, FILINGS), Replay(spark)
     inbox = replay.csv_inbox(*read_tables(spark, folder, CSV_FILES, CSV_LINES))
     replay.play(partial(loading.watch_csv_folder, inbox, database))
-    return database.read(loading.FILE_ARRIVALS).drop("logid", "batch_id")
+    return database.read(loading.FILE_ARRIVALS).selectExpr(
+        "file_id", "failed", "stored_valid + stored_invalid as stored", "duplicates", "rejected"
+    )
 
 
 def stream_load_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +57,7 @@ def stream_intake_monitor(spark: SparkSession, folder: str) -> DataFrame:
     Refused rows and wrong years show while a delivery is still coming in. Late rows count in the
     day they were sent.
     """
-    database, replay = scratch_database(spark), Replay(spark)
+    database, replay = ScratchDatabase(spark), Replay(spark)
     cells, deliveries = read_tables(spark, folder, RAW_FILINGS, DELIVERIES)
     stream = replay.scattered("cells", cells.drop("nota"), "row_id")
     replay.play(partial(monitors.monitor_intake, stream, deliveries, database))
@@ -67,7 +69,7 @@ def stream_error_windows(spark: SparkSession, folder: str) -> DataFrame:
 
     A bad load stands out within a quarter of an hour instead of at its end.
     """
-    database, replay = scratch_database(spark), Replay(spark)
+    database, replay = ScratchDatabase(spark), Replay(spark)
     errors = read_table(spark, folder, ERRORS).select(
         "errorid", "id_declaracion_fk", "codigoerror", "fechahoraerror"
     )
@@ -82,7 +84,7 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     The counts stay current between refreshes, and include the filings that the warehouse leaves
     out.
     """
-    database, replay = scratch_database(spark), Replay(spark)
+    database, replay = ScratchDatabase(spark), Replay(spark)
     filings, errors = read_tables(spark, folder, FILINGS, ERRORS)
     filings = filings.select("id_declaracion", "ejercicio", "estadovalidacion")
     errors = errors.select("errorid", "id_declaracion_fk", "codigoerror")
@@ -99,7 +101,7 @@ def stream_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     Each batch is added to the stored totals exactly once, so the facts are never read again.
     """
-    database, replay = scratch_database(spark), Replay(spark)
+    database, replay = ScratchDatabase(spark), Replay(spark)
     facts, years = read_tables(spark, folder, FACTS, DIM_YEAR)
     facts = facts.select("declaracion_key", "tiempo_key", "it_aa", "rfis_c_aa")
     stream = replay.scattered("facts", facts, "declaracion_key")

@@ -116,7 +116,8 @@ class TableSpec:
     """A table's columns with their SQL types, and the guarantees that its rows should keep.
 
     ``defaults`` holds SQL expressions for columns that a writer leaves out. ``relational_name`` is
-    what the table is called in relational databases and in the SQL written for them.
+    what the table is called in relational databases and in the SQL written for them. Rows are
+    stored in one folder for each value of ``partition``, an integer column or SQL expression.
     """
 
     name: str
@@ -125,6 +126,11 @@ class TableSpec:
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     relational_name: str | None = None
+    partition: str | None = None
+
+    @property
+    def partition_column(self) -> str | None:
+        return self.partition if self.partition in (None, *self.columns) else "part"
 
     @property
     def primary_key(self) -> str:
@@ -147,6 +153,7 @@ FILINGS = TableSpec(
     natural_key=KEYS,
     defaults={"fechacarga": "localtimestamp()", "estadovalidacion": f"'{Status.PENDING}'"},
     relational_name="declaraciones_pm_anuales",
+    partition="ejercicio",
 )
 
 RUNS = TableSpec(
@@ -170,6 +177,7 @@ RUNS = TableSpec(
         "registrosinvalidos": "0",
     },
     relational_name="procesamientologdeclaraciones",
+    partition="logid div 10000",
 )
 
 ERRORS = TableSpec(
@@ -189,6 +197,33 @@ ERRORS = TableSpec(
     foreign_keys={"id_declaracion_fk": FILINGS, "logid_fk": RUNS},
     defaults={"fechahoraerror": "localtimestamp()"},
     relational_name="erroresvalidaciondeclaraciones",
+    partition="logid_fk",
+)
+
+# What a load notes before it starts, so that a restart gives its rows the same ids and times.
+TICKETS = TableSpec(
+    "load_tickets",
+    {
+        "key": "string",
+        "listing": "string",
+        "started": "string",
+        "last_run": "bigint",
+        "last_filing": "bigint",
+        "last_error": "bigint",
+        "run_count": "bigint",
+    },
+)
+
+# What a run notes at its end: a digest of its input, and the ids that were set aside for it.
+RECEIPTS = TableSpec(
+    "run_receipts",
+    {
+        "logid": "bigint",
+        "digest": "bigint",
+        "first_filing": "bigint",
+        "last_filing": "bigint",
+        "last_error": "bigint",
+    },
 )
 
 DIM_TAXPAYER = TableSpec(
@@ -228,6 +263,7 @@ FACTS = TableSpec(
         "calidad_key": DIM_QUALITY,
     },
     relational_name="fact_declaraciones",
+    partition="tiempo_key",
 )
 
 # Files that wait to be loaded: archived as lines of text, or already split into cells.
@@ -263,3 +299,4 @@ STAGING = (FILINGS, RUNS, ERRORS)
 DIMENSIONS = (DIM_TAXPAYER, DIM_YEAR, DIM_QUALITY)
 STAR = (*DIMENSIONS, FACTS)
 TABLES = (*STAGING, *STAR)
+JOURNAL = (TICKETS, RECEIPTS)

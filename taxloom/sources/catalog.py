@@ -1,23 +1,29 @@
-"""Staging and the star schema as Parquet tables in Spark's catalog.
+"""Staging and the star schema as partitioned Parquet tables in Spark's catalog.
 
 Parquet tables cannot be updated, and overwriting one in place loses its rows if the job fails.
-So new contents go to a new edition, and the table is pointed at that once it is complete. One job
-writes to a database at a time.
+So new contents are written aside, for a whole table or for the partitions that change, and take
+effect once they are complete. One job writes to a database at a time.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxloom.functions.sql_text import quoted
-from taxloom.operators.cleaning import conform, require_columns
-from taxloom.schema import TABLES, TableSpec
+from taxloom.operators.cleaning import conform
+from taxloom.schema import JOURNAL, TABLES, TableSpec
 from taxloom.sources import editions, files
 
+Change = Callable[[DataFrame], DataFrame]
+
+# How Spark names the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Database:
     """A catalog database called ``name`` whose tables lie below ``location``."""
@@ -28,17 +34,13 @@ class Database:
         self.spark = spark
         self.name = name
         self.location = files.qualified(spark, location)
+        self._own_folders: set[str] = set()
 
-    def create(
-        self,
-        specs: Iterable[TableSpec] = TABLES,
-        start_from: Mapping[TableSpec, str] | None = None,
-    ) -> Database:
+    def create(self, specs: Iterable[TableSpec] = (*TABLES, *JOURNAL)) -> Database:
         """Create the database and those of the tables that the catalog lacks.
 
-        A table whose files an earlier session left below the location gets its rows back.
-        Otherwise it is empty, or holds the Parquet data that ``start_from`` names for it, which
-        later writes copy instead of changing.
+        A table whose files an earlier session left below the location gets its rows back, and a
+        change of partitions that was interrupted is finished.
         """
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {quoted(self.location)}"
@@ -47,11 +49,15 @@ class Database:
         present = {table.tableName for table in listed if not table.isTemporary}
         for spec in specs:
             if spec.name not in present:
-                folder = self._first_folder(spec, (start_from or {}).get(spec))
+                is_derived = spec.partition_column != spec.partition
+                columns = f"{spec.ddl}, {spec.partition_column} bigint" if is_derived else spec.ddl
+                # Spark finds the partitions in the folder, so the catalog need not list them.
                 self.spark.sql(
-                    f"CREATE TABLE {self.table_name(spec)} ({spec.ddl})"
-                    f" USING parquet LOCATION {quoted(folder)}"
+                    f"CREATE TABLE {self.table_name(spec)} ({columns})"
+                    f" USING parquet LOCATION {quoted(self._first_folder(spec))}"
                 )
+            for patch in editions.interrupted_patches(self.spark, self.root_of(spec)):
+                editions.apply_patch(self.spark, patch, self.folder_of(spec))
         return self
 
     def create_views(self) -> Database:
@@ -59,7 +65,7 @@ class Database:
         for spec in TABLES:
             self.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS `{self.name}`.{spec.relational_name}"
-                f" AS SELECT * FROM {self.table_name(spec)}"
+                f" AS SELECT {', '.join(spec.columns)} FROM {self.table_name(spec)}"
             )
         return self
 
@@ -67,18 +73,11 @@ class Database:
         return f"`{self.name}`.{spec.name}"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table's rows. The returned DataFrame stays readable when they are replaced."""
-        self.spark.catalog.refreshTable(self.table_name(spec))
-        return self.spark.table(self.table_name(spec))
+        """The table's rows, which stay readable after a ``replace``, but not after a ``revise``."""
+        return self._table(spec).selectExpr(*spec.columns)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        folder = self.folder_of(spec)
-        if not folder.startswith(f"{self._root(spec)}/"):
-            self.replace(spec, self.read(spec).unionByName(conform(rows, spec)))
-            return
-        # Under an attempt id of its own, the commit cannot pick up files that a killed job left.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        conform(rows, spec).write.options(**attempt).mode("append").parquet(folder)
+        _write(spec, rows, self.folder_of(spec))
         self.spark.catalog.refreshTable(self.table_name(spec))
 
     def append_absent(self, spec: TableSpec, rows: DataFrame, among: Column) -> None:
@@ -91,63 +90,130 @@ class Database:
         with self.replacing() as replacement:
             replacement.write(spec, rows)
 
+    def revise(self, spec: TableSpec, touched: DataFrame, change: Change) -> None:
+        """Apply a change to the partitions that the rows ``touched`` belong to, and to no other."""
+        with self.replacing() as replacement:
+            replacement.revise(spec, touched, change)
+
     @contextmanager
     def replacing(self) -> Iterator[Replacement]:
-        """Replace several tables: none changes until all are written, then each in turn."""
+        """Change several tables: none changes until all are written, then each in turn."""
         replacement = Replacement(self)
         yield replacement
-        for spec, folder in replacement.folders.items():
-            self._switch_to(spec, folder)
+        for switch in replacement.switches:
+            switch()
 
     def empty(self, spec: TableSpec) -> None:
-        self._switch_to(spec, self.new_folder(spec))
+        self.switch_to(spec, self.new_folder(spec))
+
+    def root_of(self, spec: TableSpec) -> str:
+        """The folder that holds all of a table's files, current or not."""
+        return f"{self.location}/{spec.name}"
 
     def folder_of(self, spec: TableSpec) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(spec)}").collect()
         location = next(row.data_type for row in details if row.col_name == "Location")
         return files.qualified(self.spark, location)
 
-    def new_folder(self, spec: TableSpec) -> str:
-        folder = editions.next_edition(self._root(spec), self.folder_of(spec))
-        files.make_folder(self.spark, folder)
-        return folder
-
     def unused_folders(self, specs: Iterable[TableSpec] = TABLES) -> list[str]:
-        """The superseded and abandoned editions, which the storage's owner is free to delete."""
+        """The folders of superseded and abandoned rows."""
         unused = set()
         for spec in specs:
-            unused.update(editions.all_editions(self.spark, self._root(spec)))
-            unused.discard(self.folder_of(spec))
+            spark, root = self.spark, self.root_of(spec)
+            unused.update(editions.all_editions(spark, root), editions.all_patches(spark, root))
+            unused -= {self.folder_of(spec), *editions.interrupted_patches(spark, root)}
         return sorted(unused)
 
-    def _root(self, spec: TableSpec) -> str:
-        return f"{self.location}/{spec.name}"
+    def reclaim(self, specs: Iterable[TableSpec] = TABLES) -> list[str]:
+        """Delete the unused folders that hold only files written through this object.
 
-    def _first_folder(self, spec: TableSpec, given_data: str | None) -> str:
-        if earlier := editions.current_edition(self.spark, self._root(spec)):
-            return earlier
-        if given_data:
-            require_columns(self.spark.read.parquet(given_data), spec.columns, spec.name)
-            return files.qualified(self.spark, given_data)
-        folder = editions.next_edition(self._root(spec), None)
-        editions.mark_complete(self.spark, folder)
+        Returns the others, from earlier sessions, which the storage's owner is free to delete.
+        DataFrames that were read before the last change become unreadable.
+        """
+        unused = set(self.unused_folders(specs))
+        for folder in unused & self._own_folders:
+            system, path = files.resolve(self.spark, folder)
+            system.delete(path, True)
+        return sorted(unused - self._own_folders)
+
+    def new_folder(self, spec: TableSpec) -> str:
+        folder = editions.next_edition(self.root_of(spec), self.folder_of(spec))
+        files.make_folder(self.spark, folder)
+        self._own_folders.add(folder)
         return folder
 
-    def _switch_to(self, spec: TableSpec, folder: str) -> None:
+    def switch_to(self, spec: TableSpec, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.table_name(spec)} SET LOCATION {quoted(folder)}")
         editions.mark_complete(self.spark, folder)
 
+    def is_partitioned(self, spec: TableSpec) -> bool:
+        return spec.partition is not None
+
+    def write_patch(
+        self, spec: TableSpec, values: list[int | None], change: Change
+    ) -> Callable[[], None]:
+        """Write the changed rows of some partitions aside; the returned call puts them in place."""
+        column, patch = F.col(spec.partition_column), editions.next_patch(self.root_of(spec))
+        rows = self._table(spec).where(column.isin(values) | column.isNull() & F.lit(None in values))
+        _write(spec, change(rows.selectExpr(*spec.columns)), f"{patch}/new")
+
+        names = {f"{spec.partition_column}={_NULL_PARTITION if v is None else v}" for v in values}
+        written = set(editions.partitions_in(self.spark, f"{patch}/new"))
+        if written - names:
+            raise ValueError(f"a change of {spec.name} reached into {min(written - names)}")
+        for emptied in names - written:
+            files.make_folder(self.spark, f"{patch}/new/{emptied}")
+
+        def put_in_place() -> None:
+            edition = self.folder_of(spec)
+            editions.apply_patch(self.spark, patch, edition)
+            self.spark.catalog.refreshTable(self.table_name(spec))
+            if edition in self._own_folders:
+                self._own_folders.add(patch)
+
+        return put_in_place
+
+    def _table(self, spec: TableSpec) -> DataFrame:
+        self.spark.catalog.refreshTable(self.table_name(spec))
+        return self.spark.table(self.table_name(spec))
+
+    def _first_folder(self, spec: TableSpec) -> str:
+        if earlier := editions.current_edition(self.spark, self.root_of(spec)):
+            return earlier
+        folder = editions.next_edition(self.root_of(spec), None)
+        editions.mark_complete(self.spark, folder)
+        self._own_folders.add(folder)
+        return folder
+
 
 class Replacement:
     """New contents for some tables, written but not yet visible."""
 
     def __init__(self, database: Database):
         self._database = database
-        self.folders: dict[TableSpec, str] = {}
+        self.switches: list[Callable[[], None]] = []
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Write a table's new contents and return them as written."""
         folder = self._database.new_folder(spec)
-        conform(rows, spec).write.mode("append").parquet(folder)
-        self.folders[spec] = folder
-        return self._database.spark.read.schema(spec.ddl).parquet(folder)
+        _write(spec, rows, folder)
+        self.switches.append(lambda: self._database.switch_to(spec, folder))
+        return self._database.spark.read.schema(spec.ddl).parquet(folder).selectExpr(*spec.columns)
+
+    def revise(self, spec: TableSpec, touched: DataFrame, change: Change) -> None:
+        """Write the partitions of the rows ``touched`` as changed; without any, write nothing."""
+        database = self._database
+        if not database.is_partitioned(spec):
+            if not touched.isEmpty():
+                self.write(spec, change(database.read(spec)))
+        elif values := [row[0] for row in touched.selectExpr(spec.partition).distinct().collect()]:
+            self.switches.append(database.write_patch(spec, values, change))
+
+
+def _write(spec: TableSpec, rows: DataFrame, folder: str) -> None:
+    rows, layout = conform(rows, spec), [spec.partition_column] if spec.partition else None
+    if spec.partition_column != spec.partition:
+        rows = rows.withColumn(spec.partition_column, F.expr(spec.partition))
+    # Under an attempt id of its own, the commit cannot pick up files that a killed job left.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.options(**attempt).parquet(folder, mode="append", partitionBy=layout)

@@ -10,14 +10,17 @@ from taxloom.sources.csv_files import CsvFile
 _LINE_END = "\r\n"
 
 
-def restore_csv_files(csv_files: DataFrame, csv_lines: DataFrame, folder: str) -> list[CsvFile]:
+def restore_csv_files(
+    csv_files: DataFrame, csv_lines: DataFrame, folder: str, compression: str = "none"
+) -> list[CsvFile]:
     """Write the archived files into a new folder and list them in load order.
 
     Each file becomes a folder of headed parts, so that many tasks share a large one. A file
     without a header is listed but not written.
     """
-    headers = csv_files.where("header_line is not null").select(
-        "file_id", "expected_year", "header_line"
+    # An empty header is one empty name. Without quotes it would be skipped as an empty line.
+    headers = csv_files.where("header_line is not null").selectExpr(
+        "file_id", "expected_year", """if(header_line = '', '""', header_line) as header_line"""
     )
     # Each file starts with a row that has no line, so that even a bare header is written.
     lines = csv_lines.select("file_id", "line_id", "line_text").unionByName(
@@ -33,7 +36,7 @@ def restore_csv_files(csv_files: DataFrame, csv_lines: DataFrame, folder: str) -
         .sortWithinPartitions(*layout, SLOT)
         .select(*layout, text)
         .write.partitionBy(layout)
-        .text(folder, lineSep=_LINE_END)
+        .text(folder, compression, _LINE_END)
     )
     listing = csv_files.select("file_id", "expected_year", "file_path").collect()
     return [

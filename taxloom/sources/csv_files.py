@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -19,8 +21,7 @@ from taxloom.schema import CELLS
 from taxloom.sources import files
 from taxloom.sources.scratch import save
 
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
+_PROBES = 16
 _SPLIT = ["part", "split_start"]
 _UNREADABLE_PART = re.compile(r"FAILED_READ_FILE.*? reading file (\S+)\.\s")
 # Hadoop writes both ``file:/a`` and ``file:///a`` for the same path.
@@ -33,13 +34,15 @@ log = logging.getLogger(__name__)
 class CsvFile:
     """A CSV file, or a folder of parts that each have a header and are read in name order.
 
-    ``label`` is the path to log, if that differs from where the file lies now.
+    ``label`` is the path to log, if that differs from where the file lies now. If ``parts`` are
+    named, the rest of the folder is ignored. A file without an ``expected_year`` fails to load.
     """
 
     file_id: int
     path: str
-    expected_year: int
+    expected_year: int | None
     label: str | None = None
+    parts: tuple[str, ...] = ()
 
     @property
     def logged_path(self) -> str:
@@ -50,13 +53,15 @@ class CsvFile:
 class CsvText:
     """The text of some CSV files.
 
-    ``headers`` has a row for each ``file_id`` that could be read: its first ``part``, its
-    ``header_line``, and the number of an ``overlong_line`` if it has any. ``lines`` has each
-    ``line_text`` below a header, with its ``file_id`` and its number, ``line_id``.
+    ``headers`` has a row for each ``file_id`` that could be read: its ``header_line``,
+    and the number of an ``overlong_line`` if it has any. ``lines`` has each
+    ``line_text`` below a header, with its ``file_id`` and its number, ``line_id``. ``unreadable``
+    tells by id why a file could not be read.
     """
 
     headers: DataFrame
     lines: DataFrame
+    unreadable: dict[int, str]
 
     def cells(self) -> DataFrame:
         """The 38 cells of each line that is neither empty nor overlong; empty cells are null.
@@ -82,17 +87,24 @@ class CsvText:
 
 
 def read_csv_files(spark: SparkSession, listed: Sequence[CsvFile]) -> CsvText:
-    """Read the listed files. A missing, empty or unreadable one gives no header and no line."""
-    found = [file for file in listed if files.exists(spark, file.path)]
-    while True:
+    """Read the listed files. A missing, empty or damaged one gives no header and no line.
+
+    Empty lines before a header are skipped. If a damaged file stops the scan, concurrent trial
+    scans find all such files, and the others are read once more.
+    """
+    with ThreadPoolExecutor(_PROBES) as pool:
+        present = list(pool.map(lambda file: files.exists(spark, file.path), listed))
+        found = list(compress(listed, present))
+        unreadable = {file.file_id: "The file is missing." for file in set(listed) - set(found)}
         try:
-            return _read_existing_files(spark, found)
+            return _assemble(spark, found, unreadable)
         except Py4JJavaError as error:
-            unreadable = [file for file in found if _is_blamed(spark, file, error)]
-            if not unreadable:
-                raise
-            log.warning("cannot read %s: %s", unreadable[0].path, error.java_exception.getCause())
-            found = [file for file in found if file not in unreadable]
+            unreadable |= _blame(spark, found, error)
+        suspects = [file for file in found if file.file_id not in unreadable]
+        shares = [suspects[first::_PROBES] for first in range(_PROBES)]
+        for damaged in pool.map(lambda share: _find_damage(spark, share), shares):
+            unreadable |= damaged
+    return _assemble(spark, [file for file in found if file.file_id not in unreadable], unreadable)
 
 
 def manifest(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
@@ -107,33 +119,33 @@ def manifest(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
-def scan_lines(text: DataFrame) -> DataFrame:
-    """Each line of a batch or streaming text source, with the split that it came from."""
+def _scan_lines(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
+    """Each line, with the split that it came from."""
+    paths = {files.qualified(spark, path) for file in found for path in _paths_of(file)}
+    patterns = sorted(map(_without_wildcards, paths))
     all_but_last_byte = "string(left(binary(value), octet_length(value) - 1))"
-    return text.selectExpr(
+    return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path as part",
         "_metadata.file_block_start as split_start",
         rf"if(endswith(value, '\r'), {all_but_last_byte}, value) as line_text",
     )
 
 
-def assemble(scanned: DataFrame, with_file_id: Callable[[DataFrame], DataFrame]) -> CsvText:
+def _assemble(spark: SparkSession, found: Sequence[CsvFile], unreadable: dict[int, str]) -> CsvText:
     """Put scanned lines back in file order and tie each to its header, without a shuffle.
 
     A split is read in order, so a small table with one row per split is enough to place all
-    lines. ``with_file_id`` adds the ``file_id`` to that table, going by the path in ``part``.
-    Another scan might cut other splits, so the lines are saved as they were counted.
+    lines. Another scan might cut other splits, so the lines are saved as they were counted.
     """
     counted = {
         "line_slot": F.monotonically_increasing_id(),
         "row_slot": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
         "width": F.expr(count_fields("line_text")),
     }
-    lines = save(scanned.withColumns(counted))
-    splits = save(_place_splits(with_file_id(_measure_splits(lines))))
+    lines = save(_scan_lines(spark, found).withColumns(counted))
+    splits = save(_place_splits(_with_file_id(_measure_splits(lines), found)))
     return CsvText(
         headers=splits.groupBy("file_id").agg(
-            F.min("part").alias("part"),
             F.min_by("header_line", "part").alias("header_line"),
             F.min("overlong_line").alias("overlong_line"),
         ),
@@ -148,27 +160,20 @@ def assemble(scanned: DataFrame, with_file_id: Callable[[DataFrame], DataFrame])
             "header_width",
             "places",
         ),
+        unreadable=unreadable,
     )
 
 
-def _read_existing_files(spark: SparkSession, found: Sequence[CsvFile]) -> CsvText:
-    patterns = sorted({_without_wildcards(files.qualified(spark, file.path)) for file in found})
-    scanned = scan_lines(spark.read.options(**TEXT_OPTIONS).text(patterns))
+def _with_file_id(splits: DataFrame, found: Sequence[CsvFile]) -> DataFrame:
+    spark = splits.sparkSession
+    ids = [file.file_id for file in found for _ in _paths_of(file)]
+    uris = [files.uri(spark, path) for file in found for path in _paths_of(file)]
     owners = spark.createDataFrame(
-        pa.table(
-            {
-                "file_id": pa.array([file.file_id for file in found], pa.int64()),
-                "root": pa.array([files.uri(spark, file.path) for file in found], pa.string()),
-            }
-        )
+        pa.table({"file_id": pa.array(ids, pa.int64()), "root": pa.array(uris, pa.string())})
     ).withColumn("root", _comparable("root"))
-
-    def with_file_id(splits: DataFrame) -> DataFrame:
-        steps = F.split(_comparable("part"), "/")
-        roots = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
-        return splits.withColumn("root", F.explode(roots)).join(owners, "root")
-
-    return assemble(scanned, with_file_id)
+    steps = F.split(_comparable("part"), "/")
+    roots = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
+    return splits.withColumn("root", F.explode(roots)).join(owners, "root")
 
 
 def _measure_splits(lines: DataFrame) -> DataFrame:
@@ -181,7 +186,8 @@ def _measure_splits(lines: DataFrame) -> DataFrame:
             F.min("line_slot").alias("first_slot"),
             F.count("row_slot").alias("row_count"),
             F.max("row_slot").alias("last_row_slot"),
-            F.min_by("line_text", "line_slot").alias("own_header"),
+            F.min_by("line_text", "row_slot").alias("own_header"),
+            F.min_by("line_slot", "row_slot").alias("header_slot"),
             F.max("width").alias("widest"),
             F.min_by("line_slot", F.struct(-F.col("width"), "line_slot")).alias("widest_slot"),
         )
@@ -211,7 +217,7 @@ def _place_splits(measured: DataFrame) -> DataFrame:
             "header_line",
             "size(names) as header_width",
             f"{places} as places",
-            "first_slot + if(split_start = 0, 1, 0) as body_slot",
+            "if(split_start = 0, header_slot + 1, first_slot) as body_slot",
             "if(widest > size(names), widest_slot + line_shift, null) as overlong_line",
         )
     )
@@ -221,12 +227,35 @@ def _comparable(uri_column: str) -> Column:
     return F.regexp_replace(uri_column, _EMPTY_AUTHORITY, "")
 
 
-def _is_blamed(spark: SparkSession, file: CsvFile, error: Py4JJavaError) -> bool:
+def _find_damage(spark: SparkSession, suspects: Sequence[CsvFile]) -> dict[int, str]:
+    damaged = {}
+    while suspects := [file for file in suspects if file.file_id not in damaged]:
+        try:
+            _scan_lines(spark, suspects).count()
+            break
+        except Py4JJavaError as error:
+            damaged |= _blame(spark, suspects, error)
+    return damaged
+
+
+def _blame(spark: SparkSession, scanned: Sequence[CsvFile], error: Py4JJavaError) -> dict[int, str]:
+    """The files that made a scan fail, with the cause. Any other failure is raised again."""
     match = _UNREADABLE_PART.search(error.java_exception.toString())
-    if match is None:
-        return False
-    root = re.sub(_EMPTY_AUTHORITY, "", files.uri(spark, file.path))
-    return re.sub(_EMPTY_AUTHORITY, "", f"{match[1]}/").startswith(f"{root}/")
+    part = re.sub(_EMPTY_AUTHORITY, "", f"{match[1]}/") if match else ""
+
+    def holds_part(path: str) -> bool:
+        return part.startswith(re.sub(_EMPTY_AUTHORITY, "", f"{files.uri(spark, path)}/"))
+
+    blamed = [file.file_id for file in scanned if any(map(holds_part, _paths_of(file)))]
+    if not blamed:
+        raise error
+    cause = error.java_exception.getCause().getMessage()
+    log.warning("cannot read %s: %s", match[1], cause)
+    return dict.fromkeys(blamed, f"The file is damaged: {cause}")
+
+
+def _paths_of(file: CsvFile) -> Sequence[str]:
+    return file.parts or [file.path]
 
 
 def _without_wildcards(path: str) -> str:

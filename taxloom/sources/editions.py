@@ -1,7 +1,8 @@
-"""Replace a data set in one step, by writing each edition of it to a folder of its own.
+"""Replace a data set, or some of its partitions, without overwriting a file.
 
-The newest edition that is marked complete is the data set. Readers never see half of one, a failed
-job loses nothing, and a mistyped path cannot wipe anything. Nothing here deletes a folder.
+Each edition of the whole lies in a folder of its own, and the newest complete one is the data set.
+A patch holds new partitions in ``new``. Once all are written they change places with the edition's,
+which end up in its ``old``. A failed job loses nothing, and nothing here deletes a folder.
 """
 
 import re
@@ -12,7 +13,9 @@ from pyspark.sql import SparkSession
 from taxloom.sources import files
 
 _EDITION = re.compile(r"edition-(\d{8})-[0-9a-f]+$")
+_PATCH = re.compile(r"patch-[0-9a-f]+$")
 _COMPLETE = "_complete"
+_BEGUN = ".begun"
 
 
 def next_edition(root: str, current: str | None) -> str:
@@ -21,10 +24,33 @@ def next_edition(root: str, current: str | None) -> str:
     return f"{root}/edition-{int(match[1]) + 1 if match else 1:08d}-{secrets.token_hex(4)}"
 
 
+def next_patch(root: str) -> str:
+    return f"{root}/patch-{secrets.token_hex(8)}"
+
+
 def mark_complete(spark: SparkSession, edition: str) -> None:
     files.touch(spark, f"{edition}/{_COMPLETE}")
 
 
+def apply_patch(spark: SparkSession, patch: str, edition: str) -> None:
+    """Move a written patch's partitions into an edition, or go on with that after a stop."""
+    files.touch(spark, patch + _BEGUN)
+    for name in partitions_in(spark, f"{patch}/new"):
+        if files.exists(spark, f"{edition}/{name}"):
+            files.move(spark, f"{edition}/{name}", f"{patch}/old/{name}")
+        files.move(spark, f"{patch}/new/{name}", f"{edition}/{name}")
+    files.move(spark, patch + _BEGUN, f"{patch}/{_COMPLETE}")
+
+
+def interrupted_patches(spark: SparkSession, root: str) -> list[str]:
+    marks = [name for name in files.names_in(spark, root) if name.endswith(_BEGUN)]
+    return [f"{root}/{mark.removesuffix(_BEGUN)}" for mark in marks]
+
+
+def partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.names_in(spark, folder) if "=" in name]
+
+
 def current_edition(spark: SparkSession, root: str) -> str | None:
     """The folder of the newest complete edition, if there is one."""
     for edition in reversed(all_editions(spark, root)):
@@ -36,3 +62,7 @@ def current_edition(spark: SparkSession, root: str) -> str | None:
 def all_editions(spark: SparkSession, root: str) -> list[str]:
     """The folders of all editions, complete or not, the oldest first."""
     return [f"{root}/{name}" for name in files.names_in(spark, root) if _EDITION.match(name)]
+
+
+def all_patches(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{name}" for name in files.names_in(spark, root) if _PATCH.match(name)]

@@ -1,12 +1,15 @@
 """Data sets for readers outside the catalog, with one folder per fiscal year.
 
-Each run writes a new edition below the destination, which replaces the export in one step.
+An export always lies in ``<destination>/current``. A rerun writes beside it and then takes its
+place; the older one is kept under a name that Spark and Arrow ignore.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from taxloom.schema import AMOUNT_TYPES, KEY_TYPES, Status, TableSpec
-from taxloom.sources import editions
+from taxloom.sources import files
 
 FLAT_FACTS = TableSpec(
     "flat_facts",
@@ -22,18 +25,18 @@ YEARLY_CSV = TableSpec("yearly_csv", {**KEY_TYPES, **AMOUNT_TYPES})
 
 
 def export_flat_facts(flat_facts: DataFrame, destination: str) -> str:
-    """Publish flattened facts as Parquet and return the new edition's folder."""
+    """Publish flattened facts as Parquet and return their folder."""
     by_year = flat_facts.select(*FLAT_FACTS.columns).write.partitionBy("ejercicio")
     return _publish(flat_facts.sparkSession, by_year.format("parquet"), destination)
 
 
 def read_flat_facts(spark: SparkSession, destination: str) -> DataFrame:
-    rows = spark.read.schema(FLAT_FACTS.ddl).parquet(current_edition(spark, destination))
+    rows = spark.read.schema(FLAT_FACTS.ddl).parquet(_current(spark, destination))
     return rows.select(*FLAT_FACTS.columns)
 
 
 def export_yearly_csv(filings: DataFrame, destination: str) -> str:
-    """Publish the valid filings as CSV files that a load accepts; return the edition's folder."""
+    """Publish the valid filings as CSV files that a load accepts; return their folder."""
     valid = filings.where(filings.estadovalidacion == Status.VALID)
     # A partition column is left out of the files, so the folders go by a copy of the year.
     by_year = valid.selectExpr(*YEARLY_CSV.columns, "ejercicio as year").write.partitionBy("year")
@@ -41,22 +44,22 @@ def export_yearly_csv(filings: DataFrame, destination: str) -> str:
 
 
 def read_yearly_csv(spark: SparkSession, destination: str) -> DataFrame:
-    folder = current_edition(spark, destination)
+    folder = _current(spark, destination)
     return spark.read.csv(
         folder, schema=YEARLY_CSV.ddl, header=True, mode="FAILFAST", recursiveFileLookup=True
     )
 
 
-def current_edition(spark: SparkSession, destination: str) -> str:
-    """The folder that holds the export."""
-    folder = editions.current_edition(spark, destination)
-    if folder is None:
+def _current(spark: SparkSession, destination: str) -> str:
+    if not files.exists(spark, f"{destination}/current"):
         raise FileNotFoundError(f"{destination} holds no complete export")
-    return folder
+    return f"{destination}/current"
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, destination: str) -> str:
-    folder = editions.next_edition(destination, editions.current_edition(spark, destination))
-    writer.save(folder)
-    editions.mark_complete(spark, folder)
-    return folder
+    current, run = f"{destination}/current", secrets.token_hex(8)
+    writer.save(f"{destination}/_incoming-{run}")
+    if files.exists(spark, current):
+        files.move(spark, current, f"{destination}/_superseded-{run}")
+    files.move(spark, f"{destination}/_incoming-{run}", current)
+    return current

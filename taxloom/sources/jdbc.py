@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Iterator, Mapping
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxloom.operators.cleaning import conform, normalize_headers
 from taxloom.schema import TableSpec
@@ -22,6 +24,10 @@ _ATTEMPTS = 4
 log = logging.getLogger(__name__)
 
 
+class DifferentRows(RuntimeError):
+    """A database holds other rows than those that were sent to it."""
+
+
 @dataclass(frozen=True)
 class Connection:
     """A JDBC URL, properties such as ``user`` and ``password``, and how many sessions to open."""
@@ -72,30 +78,72 @@ def append_table(
 ) -> None:
     """Insert the rows that a table lacks, in batches; the table is created if it is absent.
 
-    Each task is one transaction, and a failed batch fails the job. A task that is repeated after
-    it had committed, as when its executor is lost, runs into the table's unique key. The append
-    then goes on with the rows still missing, so each arrives exactly once.
+    Each batch is committed, and a failed one fails the job. A task that is repeated after it had
+    committed, as when its executor is lost, runs into the table's unique key. The append then goes
+    on with the rows still missing, so each arrives exactly once. If the table holds one of the
+    keys with other values, nothing is inserted.
     """
-    spark, table, key = rows.sparkSession, spec.relational_name, spec.primary_key
     rows = conform(rows, spec)
-    is_empty = create_if_absent(spark, connection, spec)
-    options = {"batchsize": batch_rows, "numPartitions": connection.parallelism}
+    is_empty = create_if_absent(rows.sparkSession, connection, spec)
+    options = {
+        "batchsize": batch_rows,
+        "numPartitions": connection.parallelism,
+        # Without an isolation level, Spark does not gather a task's batches in one transaction.
+        "isolationLevel": "NONE",
+    }
     for attempt in range(1, _ATTEMPTS + 1):
-        missing = rows
-        if not is_empty:
-            present = read_table(spark, connection, table, key).select(key)
-            missing = rows.join(present, key, "left_anti")
+        writer = (rows if is_empty else _missing_rows(rows, connection, spec)).write.options(**options)
         try:
-            writer = missing.write.options(**options)
-            writer.jdbc(connection.url, table, "append", dict(connection.properties))
+            writer.jdbc(connection.url, spec.relational_name, "append", dict(connection.properties))
             return
         except Py4JJavaError as error:
             if attempt == _ATTEMPTS or not _is_duplicate_key(error):
                 raise
-            log.warning("some rows had reached %s already; appending the rest", table)
+            log.warning("some rows had reached %s already; appending the rest", spec.relational_name)
             is_empty = False
 
 
+def replace_tables(
+    tables: Mapping[TableSpec, DataFrame], connection: Connection, batch_rows: int = BATCH_ROWS
+) -> None:
+    """Replace the rows of existing tables, given parents first: of all, or after a failure of none.
+
+    The rows are appended to holding tables and compared with what was sent. One transaction inside
+    the database then deletes the old rows, children first, and copies the new ones in.
+    """
+    spark, run = next(iter(tables.values())).sparkSession, secrets.token_hex(4)
+    statements = [f"DELETE FROM {spec.relational_name}" for spec in reversed(tables)]
+    with ExitStack() as holding_tables:
+        for spec, rows in tables.items():
+            holding = replace(spec, relational_name=f"{spec.relational_name}_{run}", foreign_keys={})
+            create_with_keys(spark, connection, holding)
+            holding_tables.callback(execute, spark, connection, f"DROP TABLE {holding.relational_name}")
+            append_table(rows, connection, holding, batch_rows)
+            if not _missing_rows(conform(rows, spec), connection, holding).isEmpty():
+                raise DifferentRows(f"some rows for {spec.relational_name} did not arrive")
+            statements.append(
+                f"INSERT INTO {spec.relational_name} ({_column_list(spark, connection, spec)})"
+                f" SELECT {_column_list(spark, connection, holding)} FROM {holding.relational_name}"
+            )
+        _transact(spark, connection, statements)
+
+
+def create_with_keys(spark: SparkSession, connection: Connection, spec: TableSpec) -> None:
+    """Create a table of numbers and short texts, with primary and foreign keys, if it is absent."""
+    if _can_read(spark, connection, spec.relational_name):
+        return
+    columns = {
+        name: "VARCHAR(255)" if sql_type == "string" else sql_type.upper()
+        for name, sql_type in spec.columns.items()
+    }
+    columns[spec.primary_key] += " NOT NULL PRIMARY KEY"
+    parts = [f"{name} {definition}" for name, definition in columns.items()] + [
+        f"FOREIGN KEY ({column}) REFERENCES {parent.relational_name} ({parent.primary_key})"
+        for column, parent in spec.foreign_keys.items()
+    ]
+    execute(spark, connection, f"CREATE TABLE {spec.relational_name} ({', '.join(parts)})")
+
+
 def execute(spark: SparkSession, connection: Connection, statement: str) -> None:
     """Run one statement and ignore any rows that it returns."""
     with _connect(spark, connection) as session, closing(session.createStatement()) as cursor:
@@ -114,6 +162,36 @@ def create_if_absent(spark: SparkSession, connection: Connection, spec: TableSpe
     return True
 
 
+def _missing_rows(rows: DataFrame, connection: Connection, spec: TableSpec) -> DataFrame:
+    """The rows whose key a table lacks. Those that it has must be there unchanged."""
+    key, whole_row = spec.primary_key, F.struct(*spec.columns)
+    present = conform(read_table(rows.sparkSession, connection, spec.relational_name, key), spec)
+    compared = rows.join(present.select(key, whole_row.alias("present")), key, "left")
+    if changed := compared.where(F.col("present") != whole_row).first():
+        raise DifferentRows(f"{spec.relational_name} has other values for {key} {changed[key]}")
+    return compared.where("present is null").drop("present")
+
+
+def _column_list(spark: SparkSession, connection: Connection, spec: TableSpec) -> str:
+    table = spark.read.jdbc(
+        connection.url, spec.relational_name, properties=dict(connection.properties)
+    )
+    names = (_as_spelled(table, name) for name in spec.columns)
+    return ", ".join(_identifier(spark, connection, name) for name in names)
+
+
+def _transact(spark: SparkSession, connection: Connection, statements: list[str]) -> None:
+    with _connect(spark, connection) as session, closing(session.createStatement()) as cursor:
+        session.setAutoCommit(False)
+        try:
+            for statement in statements:
+                cursor.execute(statement)
+            session.commit()
+        except BaseException:
+            session.rollback()
+            raise
+
+
 def _even_borders(
     spark: SparkSession, connection: Connection, table: str, column: str
 ) -> list[int]:

@@ -1,14 +1,52 @@
 """A folder that holds tables as ``<name>.parquet``, and databases that start out as that."""
 
+from __future__ import annotations
+
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxloom.schema import TableSpec
+from taxloom.operators.cleaning import conform, require_columns
+from taxloom.schema import JOURNAL, TABLES, TableSpec
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import Scratch
 
 
+class ScratchDatabase(Database):
+    """A database whose files last only as long as the Spark application.
+
+    A table may start with given rows. They are read where they lie, next to those appended later,
+    and are copied only when a job changes some of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"scratch_{uuid.uuid4().hex}", Scratch(spark, "database").path)
+        self._given: dict[TableSpec, DataFrame] = {}
+
+    def create(
+        self,
+        specs: Iterable[TableSpec] = (*TABLES, *JOURNAL),
+        start_from: Mapping[TableSpec, str] | None = None,
+    ) -> Database:
+        """Create the tables; some start with the Parquet data that ``start_from`` names."""
+        for spec, path in (start_from or {}).items():
+            self._given[spec] = self.spark.read.parquet(path)
+            require_columns(self._given[spec], spec.columns, spec.name)
+        return super().create(specs)
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        own = super().read(spec)
+        return conform(self._given[spec], spec).union(own) if spec in self._given else own
+
+    def is_partitioned(self, spec: TableSpec) -> bool:
+        return spec not in self._given and super().is_partitioned(spec)
+
+    def switch_to(self, spec: TableSpec, folder: str) -> None:
+        super().switch_to(spec, folder)
+        self._given.pop(spec, None)
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(_path(folder, spec))
 
@@ -17,14 +55,9 @@ def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[Dat
     return [read_table(spark, folder, spec) for spec in specs]
 
 
-def scratch_database(spark: SparkSession) -> Database:
-    """A database, not yet created, whose files last only as long as the Spark application."""
-    return Database(spark, f"scratch_{uuid.uuid4().hex}", Scratch(spark, "database").path)
-
-
 def working_copy(spark: SparkSession, folder: str, *specs: TableSpec) -> Database:
     """A scratch database in which the given tables start with the folder's rows, others empty."""
-    return scratch_database(spark).create(start_from={spec: _path(folder, spec) for spec in specs})
+    return ScratchDatabase(spark).create(start_from={spec: _path(folder, spec) for spec in specs})
 
 
 def _path(folder: str, spec: TableSpec) -> str:

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxloom.schema import TableSpec
 from taxloom.sources.catalog import Database
+from taxloom.sources.scratch import Scratch, save
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -41,19 +44,34 @@ class Progress:
     def load_key(self, batch_id: int) -> str:
         return f"{self.folder}#{batch_id}"
 
+    def files_of(self, spark: SparkSession, batch_id: int) -> list[str]:
+        """The paths in a batch of a file stream. Only its log has those that have no bytes."""
+        entries = spark.read.json(
+            f"{self.folder}/sources/0/{batch_id}{{,.compact}}", "path string, batchId bigint"
+        )
+        paths = entries.where(F.col("batchId") == batch_id).select("path").collect()
+        return sorted(unquote(row.path) for row in paths)
+
 
 def upsert_into(database: Database, spec: TableSpec) -> Sink:
-    """A sink for the changed rows of an aggregation: each replaces the one with its natural key."""
+    """A sink for the changed rows of an aggregation: each replaces the one with its natural key.
+
+    Only the partitions of the changed rows are written.
+    """
     values = [name for name in spec.columns if name not in spec.natural_key]
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        stored = database.read(spec).withColumn("is_new", F.lit(False))
-        latest = (
-            stored.unionByName(changed.withColumn("is_new", F.lit(True)))
+    def latest(changed: DataFrame, stored: DataFrame) -> DataFrame:
+        return (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(changed.withColumn("is_new", F.lit(True)))
             .groupBy(*spec.natural_key)
             .agg(*[F.max_by(name, "is_new").alias(name) for name in values])
         )
-        database.replace(spec, latest)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        with Scratch(database.spark, "upsert"):
+            changed = save(batch)
+            database.revise(spec, changed, partial(latest, changed))
 
     return upsert
 

@@ -4,25 +4,32 @@ Each micro-batch is an ordinary load with a key of its own, so filings, errors a
 exactly once across restarts, and a key in staging never expires.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taxloom.plans.csv_load import load_csv_text
+from taxloom.plans.csv_load import load_csv_files
 from taxloom.plans.load import DEFAULT_SETTINGS, Load, LoadSettings
-from taxloom.schema import STAGING, TableSpec
-from taxloom.sources import csv_files
+from taxloom.schema import JOURNAL, STAGING, TableSpec
 from taxloom.sources.catalog import Database
+from taxloom.sources.csv_files import CsvFile
 from taxloom.sources.scratch import Scratch
 from taxloom.streaming.batches import Progress
 
+_FILE_FOLDER = re.compile(r".*/file_id=(-?\d{1,19})/expected_year=(-?\d{1,9})(?=/)")
+
 FILE_ARRIVALS = TableSpec(
     "file_arrivals",
     {
         "logid": "bigint",
         "file_id": "bigint",
+        "file_path": "string",
         "failed": "boolean",
-        "stored": "bigint",
+        "stored_valid": "bigint",
+        "stored_invalid": "bigint",
         "duplicates": "bigint",
         "rejected": "bigint",
         "batch_id": "bigint",
@@ -49,32 +56,20 @@ def watch_csv_folder(
     """Load each CSV file that appears in ``inbox``, and count its rows in ``file_arrivals``.
 
     A file, or all of its parts at once, must be moved into a folder whose path contains
-    ``file_id=<n>/expected_year=<year>``.
+    ``file_id=<n>/expected_year=<year>``. Every arrival gets a run. One that is damaged, empty or
+    in no such folder fails alone, and an intact copy that comes later loads as usual.
     """
 
-    def with_file_id(splits: DataFrame) -> DataFrame:
-        return splits.withColumn("file_id", _number_in_path("file_id"))
-
-    def load_batch(lines: DataFrame, batch_id: int) -> None:
-        with Scratch(database.spark, "csv"):
-            text = csv_files.assemble(lines, with_file_id)
-            listed = text.headers.select(
-                "file_id",
-                F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-                _number_in_path("expected_year").cast("int").alias("expected_year"),
-            )
-            summary = load_csv_text(database, listed, text, settings, progress.load_key(batch_id))
-        arrivals = summary.selectExpr(
-            "*",
-            "delivery_id as file_id",
-            "failure is not null as failed",
-            "stored_valid + stored_invalid as stored",
-        )
+    def load_batch(_: DataFrame, batch_id: int) -> None:
+        arrived = _group_into_files(progress.files_of(database.spark, batch_id))
+        summary = load_csv_files(database, arrived, settings, progress.load_key(batch_id))
+        file_id = F.regexp_extract("file_path", _FILE_FOLDER.pattern, 1).try_cast("bigint")
+        arrivals = summary.withColumns({"file_id": file_id, "failed": F.col("failure").isNotNull()})
         _append_once(database, FILE_ARRIVALS, arrivals, batch_id)
 
-    database.create([*STAGING, FILE_ARRIVALS])
-    text = database.spark.readStream.options(**csv_files.TEXT_OPTIONS).text(inbox)
-    return progress.start(csv_files.scan_lines(text), load_batch)
+    database.create([*STAGING, *JOURNAL, FILE_ARRIVALS])
+    # The stream only finds the new files. The load reads them, so that it can outlive a bad one.
+    return progress.start(database.spark.readStream.text(inbox, recursiveFileLookup=True), load_batch)
 
 
 def load_arriving_rows(
@@ -97,7 +92,7 @@ def load_arriving_rows(
             _append_once(database, FILING_SOURCES, load.admitted, batch_id)
             _append_once(database, QUARANTINE, load.rows.where("not storable"), batch_id)
 
-    database.create([*STAGING, FILING_SOURCES, QUARANTINE])
+    database.create([*STAGING, *JOURNAL, FILING_SOURCES, QUARANTINE])
     return progress.start(cells, load_batch)
 
 
@@ -106,7 +101,13 @@ def _append_once(database: Database, spec: TableSpec, rows: DataFrame, batch_id:
     database.append_absent(spec, stamped, among=F.col("batch_id") == batch_id)
 
 
-def _number_in_path(name: str) -> Column:
-    found = F.regexp_extract("part", rf".*/{name}=(-?\d+)/", 1).try_cast("bigint")
-    complaint = F.concat("part", F.lit(f" is not in a folder called {name}=<number>"))
-    return F.coalesce(found, F.raise_error(complaint))
+def _group_into_files(paths: list[str]) -> list[CsvFile]:
+    """The parts of each folder as one file, by ``file_id``, and each misplaced path as its own."""
+    parts = defaultdict(list)
+    for path in paths:
+        match = _FILE_FOLDER.match(path)
+        parts[(int(match[1]), match[0], int(match[2])) if match else (0, path, None)].append(path)
+    return [
+        CsvFile(turn, folder, year, label=own[0], parts=tuple(own))
+        for turn, ((_, folder, year), own) in enumerate(sorted(parts.items()))
+    ]

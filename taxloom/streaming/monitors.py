@@ -37,6 +37,7 @@ ERROR_WINDOWS = TableSpec(
         "unlinked_errors": "bigint",
     },
     natural_key=("window_start", "codigoerror"),
+    partition="unix_date(date(window_start)) div 7",
 )
 
 YEARLY_TOTALS = TableSpec(
@@ -128,13 +129,18 @@ def total_facts_by_year(
 
 
 def count_filings_by_quality(
-    filings: DataFrame, errors: DataFrame, database: Database, progress: Progress
+    filings: DataFrame,
+    errors: DataFrame,
+    database: Database,
+    progress: Progress,
+    compact_every: int = 32,
 ) -> StreamingQuery:
     """Count filings by year, status and principal code, from streams of filings and errors.
 
     An error may come before its filing, or so late that it changes the filing's code. For each
     filing that a batch mentions, its earlier class is counted down and its new class up. What is
     known of the filings never expires, so it lies in a table instead of the executors' state.
+    Every ``compact_every`` batches, that table is reduced to one row for each filing, in id order.
     """
     news = filings.selectExpr(
         "id_declaracion", "struct(ejercicio, estadovalidacion) as filing"
@@ -150,7 +156,12 @@ def count_filings_by_quality(
         with Scratch(database.spark, "news"):
             fresh = save(_merged(batch).withColumn("batch_id", F.lit(batch_id)))
             known = database.read(FILING_NEWS).where(F.col("batch_id") < batch_id)
-            before = known.join(fresh, "id_declaracion", "left_semi")
+            if batch_id and batch_id % compact_every == 0:
+                compacted = _merged(known).withColumn("batch_id", F.lit(batch_id - 1))
+                database.replace(FILING_NEWS, compacted.orderBy("id_declaracion"))
+            ids = F.col("id_declaracion")
+            in_range = ids.between(*fresh.agg(F.min(ids), F.max(ids)).first())
+            before = known.where(in_range).join(fresh, "id_declaracion", "left_semi")
             after = before.unionByName(fresh)
             add(_classes(before, -1).unionByName(_classes(after, 1)), batch_id)
             # A replayed batch appends the same news again, which changes nothing once merged.

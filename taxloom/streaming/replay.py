@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,12 +47,16 @@ class Replay:
 
     def csv_inbox(self, csv_files: DataFrame, csv_lines: DataFrame) -> str:
         """A folder in which archived CSV files will arrive, each whole, by ascending id."""
-        waiting, inbox = self._folders("csv")
+        waiting, _ = self._folders("files")
         restored = restore_csv_files(csv_files, csv_lines, waiting)
-        for place, file in enumerate(restored):
-            instalment = place * self._instalments // len(restored)
-            destination = inbox + file.path.removeprefix(waiting)
-            self._arrivals.append(_Arrival(instalment, file.path, destination))
+        return self.inbox_for(waiting, [file.path for file in restored])
+
+    def inbox_for(self, waiting: str, paths: Sequence[str]) -> str:
+        """A folder into which these paths below ``waiting`` will be moved, in their order."""
+        _, inbox = self._folders("files")
+        for place, path in enumerate(paths):
+            instalment = place * self._instalments // len(paths)
+            self._arrivals.append(_Arrival(instalment, path, inbox + path.removeprefix(waiting)))
         return inbox
 
     def deliver(self, instalment: int) -> None:

@@ -1,7 +1,8 @@
 """A load done the obvious way, one row at a time in plain Python, to compare the job with."""
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 from itertools import batched
@@ -37,22 +38,30 @@ def codes_of(row: dict[str, Decimal | None], year: int) -> Iterator[str]:
             yield Code.MISSING if row[key] is None else Code.WRONG_TYPE
     if usable(row["ejercicio"], 31) not in (None, year):
         yield Code.UNEXPECTED
-    identities = {"totes_c_aa": (Code.INCENTIVE_GAP, sum(row[name] or 0 for name in INCENTIVES))}
+    identities = {"totes_c_aa": (Code.INCENTIVE_GAP, [row[name] or 0 for name in INCENTIVES])}
     if None not in (row["it_aa"], row["td_aa"]):
-        identities["upaptu_c_aa"] = (Code.PROFIT_GAP, row["it_aa"] - row["td_aa"])
+        identities["upaptu_c_aa"] = (Code.PROFIT_GAP, [row["it_aa"], -row["td_aa"]])
     for name in (name for name in AMOUNTS if row[name] is not None):
         if row[name] < 0 and name not in SIGNED_AMOUNTS:
             yield Code.NEGATIVE
-        if name in identities and abs(identities[name][1] - row[name]) > Decimal("0.01"):
+        if name in identities and misses(identities[name][1], row[name]):
             yield identities[name][0]
 
 
+def misses(terms: list[Decimal], total: Decimal) -> bool:
+    """From 1e20 up, only a number's sign and rough size count."""
+    if max(map(abs, [*terms, total])) >= 10**20:
+        return not math.isclose(sum(map(float, terms)), total, rel_tol=1e-12, abs_tol=0.01)
+    return abs(sum(terms) - total) > Decimal("0.01")
+
+
 @dataclass
 class Staging:
     """Filings as key -> (status, amounts...), and errors as [run, key, code, is linked]."""
 
     filings: dict[tuple, tuple] = field(default_factory=dict)
     errors: list[list] = field(default_factory=list)
+    rules: Callable[[dict, int], Iterator[str]] = codes_of
 
     def load(self, run: int, cells: list[dict], year: int, chunk_rows: int) -> None:
         for chunk in batched(cells, chunk_rows):
@@ -64,7 +73,7 @@ class Staging:
 
     def _take(self, run: int, row: dict[str, Decimal | None], year: int) -> None:
         key = tuple(usable(row[name], bits) for name, bits in _KEY_BITS.items())
-        codes = list(codes_of(row, year))
+        codes = list(self.rules(row, year))
         self.errors += [[run, key, code, False] for code in codes]
         if None in key or not all(fits_amount(row[name]) for name in AMOUNTS):
             self.errors.append([run, key, Code.REFUSED_INVALID if codes else Code.REFUSED, False])

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from taxloom.schema import DIM_TAXPAYER, DIM_YEAR
 from taxloom.sources import scratch
 from taxloom.sources.catalog import Database
-from taxloom.sources.snapshot import scratch_database
+from taxloom.sources.snapshot import ScratchDatabase
 from tests.support import frame, tuples
 
 
@@ -60,7 +60,7 @@ def test_a_location_may_have_odd_characters(spark, tmp_path):
 def test_given_data_is_never_changed(spark, tmp_path):
     years(spark, 1).write.parquet(str(tmp_path / "given"))
     before = sorted(tmp_path.rglob("*"))
-    database = scratch_database(spark).create(start_from={DIM_YEAR: str(tmp_path / "given")})
+    database = ScratchDatabase(spark).create(start_from={DIM_YEAR: str(tmp_path / "given")})
     database.append(DIM_YEAR, years(spark, 2))
     assert stored_years(database) == [1, 2]
     database.empty(DIM_YEAR)
@@ -70,7 +70,7 @@ def test_given_data_is_never_changed(spark, tmp_path):
 def test_given_data_must_have_all_columns(spark, tmp_path):
     years(spark, 1).drop("ejercicio").write.parquet(str(tmp_path / "given"))
     with pytest.raises(ValueError, match="lacks the columns ejercicio"):
-        scratch_database(spark).create(start_from={DIM_YEAR: str(tmp_path / "given")})
+        ScratchDatabase(spark).create(start_from={DIM_YEAR: str(tmp_path / "given")})
 
 
 def test_views_follow_their_tables(spark, database):

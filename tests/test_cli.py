@@ -1,5 +1,6 @@
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from taxloom.cli import main
@@ -33,9 +34,13 @@ def test_from_files_to_reports(taxloom, tmp_path):
     assert "|2|año2015.csv|" in taxloom("report", "recent-runs")
     assert "|inserted|4|" in taxloom("merge")
     assert "|15|200.0000|" in taxloom("report", "top-losses", "--year=2014")
+    assert "ROCcurve:" in taxloom("risk", 2015)
+    assert "logerror:" in taxloom("forecast", 2015)
     taxloom("withdraw-year", 2015)
     assert "|10|" in taxloom("sql", "SELECT count(*) FROM declaraciones_pm_anuales")
-    assert "edition-00000001" in taxloom("export-facts", tmp_path / "export")
+    assert "export/current" in taxloom("export-facts", tmp_path / "export")
+    taxloom("--show=1", "--output", tmp_path / "whole", "sql", "SELECT * FROM filings")
+    assert pq.read_table(tmp_path / "whole").num_rows == 10
     taxloom("purge", "--yes")
     assert "|0|" in taxloom("report", "fact-count")
     assert "fact_filings/edition-00000002" in taxloom("unused-folders")

@@ -63,6 +63,12 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path):
     assert tuples(cells, "row_seq", "rfc_anon") == [(1, "1"), (2, "rfc_anon"), (3, "3")]
 
 
+def test_empty_lines_before_the_header_are_skipped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n\r\nrfc_anon,it_aa\n\n1,2\n")
+    cells = read(spark, tmp_path / "a.csv").cells()
+    assert tuples(cells, "row_seq", "row_id", "rfc_anon", "it_aa") == [(1, 5, "1", "2")]
+
+
 def test_missing_empty_and_overlong_files(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     (tmp_path / "long.csv").write_text('rfc_anon,it_aa\n1,"2,5"\n2,3,\n')

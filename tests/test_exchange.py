@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from taxloom.plans import exchange
 from taxloom.plans.csv_load import load_csv
 from taxloom.plans.quarantine import quarantine_rows
 from taxloom.plans.warehouse import refresh_warehouse
-from taxloom.schema import CELLS, DIM_YEAR, FILINGS, RAW_FILINGS, STAGING, STAR, TABLES
+from taxloom.schema import CELLS, DIM_YEAR, FACTS, FILINGS, RAW_FILINGS, STAGING, STAR, TABLES
 from taxloom.sources import exports, jdbc
 from taxloom.sources.embedded import embedded_database
 from taxloom.sources.snapshot import working_copy
@@ -41,12 +42,44 @@ def test_an_append_survives_a_task_that_had_committed(spark, connection, years,
     assert tuples(exchange.extract_table(spark, connection, DIM_YEAR)) == tuples(years)
 
 
-def test_a_failed_batch_stops_the_job(spark, connection, years):
+def test_a_failed_batch_stops_the_job_and_earlier_ones_stay(spark, connection, years):
     columns = "tiempo_key BIGINT PRIMARY KEY, ejercicio INT CHECK (ejercicio < 90)"
     jdbc.execute(spark, connection, f"CREATE TABLE dim_tiempo ({columns})")
     with pytest.raises(Py4JJavaError, match="check constraint"):
         jdbc.append_table(years.coalesce(1), connection, DIM_YEAR, batch_rows=10)
-    assert exchange.extract_table(spark, connection, DIM_YEAR).isEmpty()
+    assert exchange.extract_table(spark, connection, DIM_YEAR).count() == 90
+
+
+def test_an_append_refuses_other_values_under_a_used_key(spark, connection, years):
+    jdbc.append_table(years.where("tiempo_key < 5"), connection, DIM_YEAR)
+    with pytest.raises(jdbc.DifferentRows):
+        jdbc.append_table(years.withColumn("ejercicio", F.lit(None)), connection, DIM_YEAR)
+    assert exchange.extract_table(spark, connection, DIM_YEAR).count() == 5
+
+
+def test_a_failed_publication_leaves_the_old_star(spark, connection, database):
+    def publish(taxpayer, income):
+        row = {"rfc_anon": taxpayer, "ejercicio": 2014, "it_aa": income, "estadovalidacion": "Valido"}
+        database.replace(FILINGS, frame(spark, FILINGS, [row]))
+        refresh_warehouse(database)
+        totals = exchange.publish_star(database, connection)
+        return tuples(totals.where("table_name = 'fact_filings' and filled > 0").drop("table_name"))
+
+    def published():
+        return [tuples(exchange.extract_table(spark, connection, spec)) for spec in STAR]
+
+    assert publish(7, 10) == [
+        ("calidad_key", 0, 1, 1, 1),
+        ("contribuyente_key", 0, 1, 1, 7),
+        ("declaracion_key", 0, 1, 1, 1),
+        ("it_aa", 0, 1, 1, 10),
+        ("tiempo_key", 0, 1, 1, 2014),
+    ]
+    before = published()
+    jdbc.execute(spark, connection, f"ALTER TABLE {FACTS.relational_name} ADD CHECK (it_aa < 50)")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        publish(8, 99)
+    assert published() == before
 
 
 def test_a_query_is_read_over_several_connections(spark, connection, years):
@@ -116,7 +149,8 @@ def test_exported_csv_files_load_back_and_a_rerun_replaces_them(spark, database,
     assert tuples(database.read(FILINGS), *CELLS) == tuples(recent, *CELLS)
 
 
-def test_flat_facts_get_a_folder_for_each_year(spark, tmp_path):
+def test_flat_facts_get_a_folder_for_each_year_and_replace_the_last_export(spark, tmp_path):
+    exports.export_flat_facts(frame(spark, exports.FLAT_FACTS, [{"ejercicio": 1}]), str(tmp_path))
     facts = frame(spark, exports.FLAT_FACTS, [{"ejercicio": 2014}, {"ejercicio": 2015}])
     folder = Path(exports.export_flat_facts(facts, str(tmp_path)))
     assert sorted(path.name for path in folder.glob("ejercicio=*")) == [
@@ -124,6 +158,8 @@ def test_flat_facts_get_a_folder_for_each_year(spark, tmp_path):
         "ejercicio=2015",
     ]
     assert tuples(exports.read_flat_facts(spark, str(tmp_path))) == tuples(facts)
+    for path in (tmp_path, tmp_path / "current"):
+        assert spark.read.parquet(str(path)).count() == pq.read_table(path).num_rows == 2
 
 
 def test_quarantine_keeps_every_row_whole(spark, tmp_path):

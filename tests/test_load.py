@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from taxloom.operators import rules
 from taxloom.operators.constraints import check_constraints
+from taxloom.plans import csv_load
 from taxloom.plans.csv_load import load_csv_files
 from taxloom.plans.load import ChangedSinceStop, Load, LoadSettings, load_deliveries
-from taxloom.plans.run_log import close_stuck_runs
+from taxloom.plans.maintenance import abandon_loads
+from taxloom.plans.run_log import OtherInput
 from taxloom.schema import (
     AMOUNTS,
     CELLS,
@@ -22,7 +24,7 @@ from taxloom.schema import (
 from taxloom.sources import scratch
 from taxloom.sources.csv_files import CsvFile
 from tests.awkward_tables import cell_row
-from tests.row_by_row import Staging
+from tests.row_by_row import Staging, codes_of
 from tests.support import frame, tuples, without_automatic_broadcasts
 
 YEARS = {1: 2014, 2: 2015, 3: 2014}
@@ -41,8 +43,8 @@ def waiting(spark, rows):
     return frame(spark, DELIVERIES, deliveries), frame(spark, RAW_FILINGS, rows).repartition(4)
 
 
-def assert_loaded_row_by_row(database, rows, times=1):
-    expected = Staging()
+def assert_loaded_row_by_row(database, rows, times=1, checks=codes_of):
+    expected = Staging(rules=checks)
     for run, (sender, year) in enumerate([*YEARS.items()] * times, start=1):
         sent = [row for row in rows if row["delivery_id"] == sender]
         expected.load(run, sent, year, SMALL_CHUNKS.chunk_rows)
@@ -108,7 +110,7 @@ def test_a_failed_file_is_logged_and_does_not_hold_up_the_others(database, tmp_p
         (6, "ok", "Completado", 1),
         (7, "ok", "CompletadoConErrores", 1),
     ]
-    assert runs.where("logid = 4").first().mensaje.startswith("Line 3 has too many fields")
+    assert runs.where("logid = 4").first().mensaje == "Line 3 has too many fields."
 
 
 @pytest.mark.parametrize("stop", ["opened", "some errors", "some filings", "all but closed"])
@@ -134,18 +136,21 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, database, stop, m
     assert_loaded_row_by_row(database, rows)
 
 
-def test_a_stopped_load_refuses_other_input_until_its_runs_are_closed(spark, database):
+def test_a_stopped_load_refuses_other_input_until_it_is_abandoned(spark, database):
     stopped = Load(database, *waiting(spark, random_rows(seed=4)))
     stopped.open_runs()
     stopped.store_errors()
     with pytest.raises(ChangedSinceStop):
         load_deliveries(database, *waiting(spark, random_rows(seed=5)))
 
-    close_stuck_runs(database)
+    assert abandon_loads(database).count() > 0
+    assert abandon_loads(database).isEmpty()
     load_deliveries(database, *waiting(spark, random_rows(seed=5)))
     abandoned = database.read(ERRORS).where("logid_fk <= 3")
     linked = F.col("id_declaracion") == F.col("id_declaracion_fk")
     assert database.read(FILINGS).join(abandoned, linked).isEmpty()
+    checks = check_constraints({spec: database.read(spec) for spec in STAGING})
+    assert set(tuples(checks, "violations")) == {(0,)}
 
 
 def test_a_load_with_a_key_happens_once(spark, database):
@@ -155,6 +160,8 @@ def test_a_load_with_a_key_happens_once(spark, database):
         for _ in range(2)
     )
     assert first == second
+    with pytest.raises(OtherInput):
+        load_deliveries(database, *waiting(spark, random_rows(seed=7)), SMALL_CHUNKS, key="may")
     assert_loaded_row_by_row(database, rows)
 
 
@@ -172,6 +179,57 @@ def test_a_load_applies_the_rules_that_it_is_given(spark, database):
     assert errors == [("TAX_OVER_INCOME", "1e1")]
 
 
+def test_custom_rules_see_the_amounts_after_blanking(spark, database):
+    def checks(row, _year):
+        if row["it_aa"] is None:
+            yield "OBLIGATORIO_FALTANTE"
+        elif row["isreje_c_aa"] is not None and row["isreje_c_aa"] > row["it_aa"]:
+            yield "TAX_OVER_INCOME"
+
+    too_high = rules.Rule("TAX_OVER_INCOME", "isreje_c_aa", "Too much tax.", "isreje_c_aa > it_aa")
+    same = {"ejercicio": "2014", "isreje_c_aa": "3"}
+    rows = [
+        {**same, "delivery_id": at % 3 + 1, "rfc_anon": str(at), "it_aa": "9" if at == 4 else "0"}
+        for at in range(40)
+    ]
+    custom = LoadSettings([rules.required("it_aa"), too_high], SMALL_CHUNKS.chunk_rows)
+    load_deliveries(database, *waiting(spark, rows), custom)
+    assert_loaded_row_by_row(database, rows, checks=checks)
+
+
+def test_errors_show_their_figures_and_oversized_cells_as_written(spark, database):
+    huge = "1" + "0" * 44
+    cells = [
+        ("2014", "3e21", "1e21", "2e21"),
+        ("2014", huge, "1", "5"),
+        ("2013", "10.5", "-02", "1"),
+    ]
+    names = ["ejercicio", "it_aa", "td_aa", "upaptu_c_aa"]
+    rows = [{"delivery_id": 1, "rfc_anon": "1", **dict(zip(names, row))} for row in cells]
+    load_deliveries(database, *waiting(spark, rows))
+    columns = ["errorid", "codigoerror", "valorcampoproblematico", "descripcionerror"]
+    _, codes, values, texts = zip(*tuples(database.read(ERRORS), *columns))
+    assert codes[:3] == ("ERROR_INSERCION_BD", "INCONSISTENCIA_UPAPTU", "ERROR_INSERCION_BD_INVALIDO")
+    assert values[1] == f"IT_AA:{huge},TD_AA:1,UPAPTU_C_AA:5"
+    assert texts[1].endswith(f"| sent 5 | it_aa {huge} | td_aa 1")
+    assert texts[3:] == (
+        "ejercicio is not as expected. | sent 2013 | expected 2014",
+        "td_aa is below zero. | sent -02 | read as -2",
+        "upaptu_c_aa is over 0.01 from it_aa - td_aa. | sent 1 | expected 12.5 | gap 11.5000"
+        " | it_aa 10.5 | td_aa -2",
+    )
+
+
+def test_a_crash_while_a_file_is_read_leaves_an_open_run(database, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(csv_load, "read_csv_files", crash)
+    with pytest.raises(InterruptedError):
+        csv_load.load_csv(database, "in/a.csv", 2014)
+    assert tuples(database.read(RUNS), "nombrearchivo", "estadogeneral") == [("a.csv", "Iniciado")]
+
+
 def test_chunks_need_rows_in_delivery_order():
     with pytest.raises(ValueError, match="chunks"):
         LoadSettings(by_arrival=True)

@@ -105,3 +105,8 @@ def test_useless_columns_by_chunk_and_overall(spark):
     ]
     examined = ["rfc_anon", "ejercicio", "it_aa", "td_aa"]
     assert drop_useless_columns(cells.select(examined), examined).columns == ["rfc_anon", "it_aa"]
+
+
+def test_any_number_of_columns_can_be_examined(spark):
+    cells = spark.range(1).selectExpr(*[f"'{int(at % 65 == 0)}' as c{at}" for at in range(140)])
+    assert drop_useless_columns(cells, cells.columns).columns == ["c0", "c65", "c130"]

@@ -81,13 +81,12 @@ def test_a_table_is_broadcast_only_below_the_limit(skewed, monkeypatch):
     assert joins.broadcast_if_small(table) is table
 
 
-@pytest.mark.parametrize("small_graph", [20, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, small_graph):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = Random(0).sample(range(1_000), 300)
     star = range(2_000, 3_500)
     pairs = [(node, node + 1) for node in range(2**60, 2**60 + 40, 2)]
     edges = [*zip(chain, chain[1:]), *((star[7], node) for node in star if node != star[7]), *pairs]
     graph = spark.createDataFrame(pa.table(list(map(list, zip(*edges))), names=["a", "b"]))
-    labelled = connected_components(graph, small_graph)
+    labelled = connected_components(graph)
     components = labelled.groupBy("label").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert tuples(components, "nodes") == [(sorted(nodes),) for nodes in (chain, star, *pairs)]
