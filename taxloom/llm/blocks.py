@@ -8,7 +8,6 @@ A document's block follows from its content, so a repeated task sees the same bl
 from __future__ import annotations
 
 from collections.abc import Callable, Generator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.llm.arrays import opens_run
+from taxloom.llm.arrays import offsets_of, opens_run
 from taxloom.llm.frames import Carried, columns_of, limit_batches, materialize
+from taxloom.llm.texts import Texts
 
 BLOCK_BYTES = 2 << 20
 UNLIKE = 0
 
 _ROW_OVERHEAD = 64
-_BLOCKS_PER_BUCKET = 4
+_BLOCKS_PER_BUCKET = 8
 _QUESTIONS = "block int, bucket int, keys binary, checks binary, marks binary, repeated binary"
 _ANSWERS = "block int, bucket int, flags binary"
 
@@ -122,7 +122,7 @@ def _advance(
     distinct, places = _merge_equal_keys(next(steps))
     for turn in range(turns):
         own = notes.filter(pc.field("turn") == turn).sort_by("bucket")
-        flags = np.frombuffer(b"".join(own["flags"].to_pylist()), np.uint8)[places]
+        flags = _unpack(own["flags"])[places]
         try:
             distinct, places = _merge_equal_keys(steps.send(Answer(flags > 0, flags > 1)))
         except StopIteration as finished:
@@ -154,28 +154,32 @@ def _merge_equal_keys(question: Question) -> tuple[Question, np.ndarray]:
 def _split_by_bucket(distinct: Question, block: int, buckets: int) -> dict:
     targets = ((distinct.keys >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
     firsts = np.flatnonzero(opens_run(targets))
-    parts = list(pairwise([*firsts.tolist(), len(targets)]))
+    bounds = np.append(firsts, len(targets))
     if distinct.checks is None:
         distinct = distinct._replace(keys=distinct.keys.astype(np.uint32))
-    packed = {
-        name: pa.array(
-            [b"" if values is None else values[a:b].tobytes() for a, b in parts], pa.binary()
-        )
-        for name, values in distinct._asdict().items()
-    }
-    return {"block": np.full(len(parts), block, np.int32), "bucket": targets[firsts]} | packed
+    packed = {name: _pack(values, bounds) for name, values in distinct._asdict().items()}
+    return {"block": np.full(len(firsts), block, np.int32), "bucket": targets[firsts]} | packed
 
 
 def _answer_bucket(asked: pa.Table) -> pa.Table:
-    counts = pc.binary_length(asked["repeated"]).to_numpy()
-
-    def unpack(name: str) -> np.ndarray | None:
-        packed = b"".join(asked[name].to_pylist())
-        return np.frombuffer(packed, f"<u{len(packed) // counts.sum()}") if packed else None
-
-    distinct, places = _merge_equal_keys(Question(*map(unpack, Question._fields)))
+    bounds = offsets_of(pc.binary_length(asked["repeated"]).to_numpy())
+    columns = (_unpack(asked[name]) for name in Question._fields)
+    values = (data.view(f"<u{len(data) // bounds[-1]}") if len(data) else None for data in columns)
+    distinct, places = _merge_equal_keys(Question(*values))
     flags = distinct.repeated
     if distinct.marks is not None:
         flags = flags + (flags & (distinct.marks == UNLIKE))
-    parts = [part.tobytes() for part in np.split(flags[places], np.cumsum(counts)[:-1])]
-    return asked.select(["block", "bucket"]).append_column("flags", pa.array(parts, pa.binary()))
+    return asked.select(["block", "bucket"]).append_column("flags", _pack(flags[places], bounds))
+
+
+def _pack(values: np.ndarray | None, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    if values is None:
+        return pa.nulls(len(bounds) - 1, pa.binary())
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    return Texts(packed).data

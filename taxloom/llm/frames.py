@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxloom.sources.scratch import save
+from taxloom.sources.scratch import Scratch, save
 
 ROW_KEY = "_row_key"
 
@@ -18,13 +18,13 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Scratch | None = None) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return save(rows)
+        return folder.save(rows) if folder else save(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

@@ -48,6 +48,10 @@ class MarkovSettings:
     sequence_tokens: int = 256
     seed: int = 0
 
+    def __post_init__(self):
+        if self.frequent_tokens + self.shapes > 1 << 16:
+            raise ValueError("a class's number must fit in 16 bits")
+
 
 class Chain(NamedTuple):
     """Probabilities, or expected counts, of first states, of moves and of each state's classes."""

@@ -15,12 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.llm.frames import Shared, add_columns, map_batches
+from taxloom.llm.frames import Shared, add_columns, map_batches, materialize
 from taxloom.llm.texts import Texts
 
 UNDETERMINED = "und"
 
 _MOST_LANGUAGES = 1024
+_MOST_FEATURES = 1 << 16
+_SPARE_DRAWS = 50
 _DOCUMENTS_AT_ONCE = 64
 _EXCERPT_CHARS = 48
 _EXHAUSTIVE_LANGUAGES = 6
@@ -56,6 +58,8 @@ def train_language_model(
 
     The languages share that bound equally. Texts are drawn by their hash, and copies count once.
     """
+    if not 0 < features <= _MOST_FEATURES:
+        raise ValueError(f"there can be 1 to {_MOST_FEATURES} features")
     sample = _sample(labelled, max_examples, seed)
     described = map_batches(sample, partial(_examples, features), "lang string, features binary")
     examples = described.toArrow()
@@ -105,12 +109,19 @@ def codewords(languages: int, random: np.random.Generator) -> np.ndarray:
 def _sample(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
-    languages = rows.select("lang").distinct().count()
+    draws = materialize(rows.select("lang", "draw").distinct())
+    sizes = draws.groupBy("lang").count()
+    languages = sizes.count()
     if languages > min(_MOST_LANGUAGES, max_examples):
         raise ValueError(f"{languages} labels are too many to be told apart")
-    place = F.expr("row_number() over (partition by lang order by draw)")
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = drawn.where(F.col("place") <= max_examples // max(languages, 1)).select("draw")
+
+    # Only the lowest draws can be chosen, so no language passes whole through the window.
+    quota = max_examples // max(languages, 1)
+    lowest = draws.join(F.broadcast(sizes), "lang").where(
+        (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * quota + _SPARE_DRAWS
+    )
+    placed = lowest.withColumn("place", F.expr("row_number() over (partition by lang order by draw)"))
+    drawn = placed.where(F.col("place") <= quota).select("draw")
     chosen = rows.join(F.broadcast(drawn), "draw", "left_semi").distinct()
     return chosen.orderBy("draw").limit(max_examples)
 
