@@ -12,6 +12,7 @@ from taxloom.llm.frames import materialize, revise
 from taxloom.llm.language_codes import UNDETERMINED, identify_languages, train_language_model
 from taxloom.llm.minhash import drop_near_duplicates
 from taxloom.llm.suffix_array import remove_later_repeats
+from taxloom.sources.scratch import Scratch
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,8 +89,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in ``sf_dir``; an empty table gives an empty result.
 
     Each stage's result is written as Parquet to the session's checkpoint folder and read again.
+    It is freed as soon as the next stage has finished.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, spent = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
+    for name, stage in STAGES:
+        folder = Scratch(spark, name)
+        with Scratch(spark, "stage"):
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        if spent:
+            spent.remove()
+        spent = folder
     return docs
