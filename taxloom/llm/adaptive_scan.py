@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.llm.arrays import offsets_of, opens_run, ranges
-from taxloom.llm.frames import Shared, columns_of, map_batches, materialize
+from taxloom.llm.frames import Shared, columns_of, long_array, map_batches, materialize
 from taxloom.llm.vectors import Leaders, best_of, finite_vectors, matrices, matrix, search_tiles
 
 _ROWS_AT_ONCE = 256
@@ -71,10 +71,8 @@ class ScanIndex:
         sizes = dict(filed.groupBy("list").count().collect())
         self._sizes = np.array([sizes.get(at, 0) for at in range(len(shared.value.centroids))])
         self._cells = _pack(self._sizes, settings.cell_rows)
-        first, count = (
-            F.get(F.from_json(F.lit(str(column.tolist())), "array<long>"), F.col("list").cast("int"))
-            for column in self._cells
-        )
+        number = F.col("list").cast("int")
+        first, count = (F.get(long_array(column.tolist()), number) for column in self._cells)
         self._rows = filed.withColumn("cell", first + F.pmod(F.xxhash64("vec_id"), count))
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -100,7 +98,8 @@ class ScanIndex:
         queries, k = materialize(_usable(queries)), self._settings.k
         cells = F.expr(f"sequence(0L, {sum(self._cells).max()}L)")
         asking = queries.withColumn("cell", F.explode(cells))
-        exact = search_tiles(asking, queries.count(), self._rows, partial(_compare_all, k), "double")
+        compare = partial(_compare_all, k)
+        exact = search_tiles(asking, queries.count(), self._rows, compare, "double")
         found = self.search(queries).select("query_id", "vec_id", F.lit(1).alias("found"))
         both = best_of(exact, F.asc("score"), k).join(found, ["query_id", "vec_id"], "left")
         return both.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
@@ -151,7 +150,7 @@ def _fit(vectors: DataFrame, settings: ScanSettings) -> _Lists:
 
 
 def _probes_needed(sample: np.ndarray, centroids: np.ndarray, settings: ScanSettings) -> int:
-    """Neighbours within a sample lie further apart than in the whole, so this errs to the safe side."""
+    """Neighbours lie further apart in a sample than in the whole, so this errs on the safe side."""
     if len(sample) <= settings.k:
         return len(centroids)
     queries = sample[:_ROWS_AT_ONCE]
@@ -168,7 +167,8 @@ def _pack(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _file(lists: _Lists, batch: pa.RecordBatch) -> dict:
     rotated = lists.rotate(batch["embedding"])
-    return columns_of(batch) | {"rotated": _rows(rotated), "list": _nearest(rotated, lists.centroids)}
+    nearest = _nearest(rotated, lists.centroids)
+    return columns_of(batch) | {"rotated": _rows(rotated), "list": nearest}
 
 
 def _route(sizes: np.ndarray, cells: tuple, k: int, lists: _Lists, batch: pa.RecordBatch) -> dict:

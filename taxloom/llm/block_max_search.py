@@ -48,11 +48,9 @@ def top_inner_products(
 def visit_blocks(
     queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, leaders: Leaders, block_rows: int
 ) -> int:
-    """Offer ``leaders`` the negated scores of all blocks that may matter, and count those visits."""
-    reach = np.abs(queries, dtype=float).sum(axis=1).max() * np.abs(vectors, dtype=float).max(
-        initial=0
-    )
-    if reach > _LARGEST / 2:
+    """Offer ``leaders`` the negated scores of the blocks that may matter, and count the visits."""
+    heaviest_query = np.abs(queries, dtype=float).sum(axis=1).max()
+    if heaviest_query * np.abs(vectors, dtype=float).max(initial=0) > _LARGEST / 2:
         queries, vectors = queries.astype(object), vectors.astype(object)
     rows = np.arange(-(-len(ids) // block_rows) * block_rows).reshape(-1, block_rows)
     forward = vectors[np.minimum(rows, len(ids) - 1)]
@@ -68,7 +66,8 @@ def visit_blocks(
             break
         visited = blocks[active]
         costs = -_saturate(np.einsum("qrt,qt->qr", forward[visited], queries[active]))
-        asker, row = np.nonzero((costs <= leaders.kth(active)[:, None]) & (rows[visited] < len(ids)))
+        is_filled = rows[visited] < len(ids)
+        asker, row = np.nonzero(is_filled & (costs <= leaders.kth(active)[:, None]))
         leaders.offer(active[asker], ids[rows[visited[asker], row]], costs[asker, row])
         visits += len(active)
     return visits

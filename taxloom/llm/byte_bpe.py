@@ -109,7 +109,8 @@ def encode(
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "starts"))).alias("chunks"))
     )
-    stitched = map_batches(long.join(boundaries, "key").drop("key"), encode_stitched, carried.schema)
+    chunked = long.join(boundaries, "key").drop("key")
+    stitched = map_batches(chunked, encode_stitched, carried.schema)
     whole = map_batches(carried.rows.where(~is_long), encode_whole, carried.schema)
     return carried.restore(whole.union(stitched))
 

@@ -58,6 +58,11 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def long_array(values: list[int]) -> Column:
+    """A constant array, as one literal however long it is."""
+    return F.from_json(F.lit(str(values)), "array<long>")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -95,7 +100,7 @@ def add_columns(
 def revise(
     docs: DataFrame, used: Sequence[str], change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply a ``change`` that knows only the columns ``used``, and return just the input's columns."""
+    """Apply a ``change`` that knows only the columns ``used``, and keep the input's columns."""
     rows = _with_positional_names(docs, used)
     return change(rows).select(*rows.columns).toDF(*docs.columns)
 
@@ -113,7 +118,7 @@ def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def first_row_key() -> Column:
-    """The key of the first row with a ``doc_id`` and a ``content``, the ``xxhash64`` of its text."""
+    """The key of the first row with a ``doc_id`` and a ``content``, its text's ``xxhash64``."""
     identity, twin = _KEY_PARTS
     parts = F.struct("doc_id", "content").alias(identity), F.lit(1).alias(twin)
     return F.struct(*parts).alias(ROW_KEY)

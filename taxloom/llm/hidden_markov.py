@@ -63,7 +63,7 @@ class Chain(NamedTuple):
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """``vocabulary`` has each ``token`` and its ``count``; ``masses`` each class's smoothed count."""
+    """``vocabulary`` has each ``token``'s ``count``, and ``masses`` each class's smoothed one."""
 
     vocabulary: DataFrame
     tokens: int
@@ -98,12 +98,13 @@ def train_markov_model(docs: DataFrame, settings: MarkovSettings = MarkovSetting
     frequent = [bytes(row.token) for row in top]
     chain = _baum_welch(texts, frequent, masses / masses.sum(), settings)
     tokens, distinct = (sum(row[column] for row in totals) for column in (1, 2))
-    return MarkovModel(vocabulary.drop("shape"), tokens, distinct, frequent, masses, chain, settings)
+    vocabulary = vocabulary.drop("shape")
+    return MarkovModel(vocabulary, tokens, distinct, frequent, masses, chain, settings)
 
 
 def score_documents(docs: DataFrame, model: MarkovModel) -> DataFrame:
-    """Add ``n_tokens``, ``n_known`` (met in training), and two log10 probabilities of the whole text:
-    ``base_score`` by smoothed token counts alone, and ``score`` by the model, summed over all paths.
+    """Add ``n_tokens``, ``n_known`` (met in training), and two log10 probabilities of the text:
+    ``base_score`` by smoothed token counts alone, and ``score`` by the model, over all paths.
 
     A null or empty text is the end mark alone. Scaling keeps texts of any length from underflow.
     Ids, null or repeated, play no part, and an empty table gives an empty result. Other columns
@@ -162,7 +163,8 @@ def expected_counts(chain: Chain, symbols: np.ndarray, widths: np.ndarray) -> Ch
         backward[:, : end - start] = chain.transitions @ ahead
         before *= backward[:, : end - start]
     emissions = [np.bincount(symbols, state, chain.emissions.shape[1]) for state in beliefs]
-    return Chain(beliefs[:, : widths[0]].sum(axis=1), moves * chain.transitions, np.array(emissions))
+    initial = beliefs[:, : widths[0]].sum(axis=1)
+    return Chain(initial, moves * chain.transitions, np.array(emissions))
 
 
 def _forward(chain: Chain, emitted: np.ndarray, widths: np.ndarray) -> np.ndarray:
@@ -262,7 +264,8 @@ def _pack_sequences(frequent: list[bytes], settings: MarkovSettings, batch: pa.R
     distinct, entries, lengths = _tokenise(batch["text"])
     most = settings.sequence_tokens
     pieces = -(-lengths // most)
-    places, widths = _by_time(np.minimum(np.repeat(lengths, pieces) - most * ranges(0, pieces), most))
+    remaining = np.repeat(lengths, pieces) - most * ranges(0, pieces)
+    places, widths = _by_time(np.minimum(remaining, most))
     symbols = np.empty(len(entries), np.uint16)
     symbols[places] = _classes(distinct, frequent, settings.shapes)[entries]
     return {"symbols": [symbols.tobytes()], "widths": [widths]}

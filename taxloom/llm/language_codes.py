@@ -76,7 +76,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from the whole ``text`` only.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from the whole ``text``.
 
     A prediction is ambiguous if its score leads the next language's by less than ``min_lead``; a
     tie goes to the first language by code point. A text that is null or has no letter gets ``und``
@@ -120,7 +120,7 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
     lowest = draws.join(F.broadcast(sizes), "lang").where(
         (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * quota + _SPARE_DRAWS
     )
-    placed = lowest.withColumn("place", F.expr("row_number() over (partition by lang order by draw)"))
+    placed = lowest.selectExpr("*", "row_number() over (partition by lang order by draw) as place")
     drawn = placed.where(F.col("place") <= quota).select("draw")
     chosen = rows.join(F.broadcast(drawn), "draw", "left_semi").distinct()
     return chosen.orderBy("draw").limit(max_examples)

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.llm.frames import ROW_KEY, join_by_row, materialize, with_row_key
+from taxloom.llm.frames import ROW_KEY, join_by_row, long_array, materialize, with_row_key
 from taxloom.operators.ordering import running_totals
 
 
@@ -101,7 +101,8 @@ class _Borders:
         cell = _count_up_to(starts, F.col("start")) - 1
         finer = (
             self._groups.withColumn("cell", cell)
-            .withColumns({"low": F.get(_array(starts), "cell"), "high": F.get(_array(ends), "cell")})
+            .withColumn("low", F.get(long_array(starts), "cell"))
+            .withColumn("high", F.get(long_array(ends), "cell"))
             .where("start < high")
             .groupBy("cell", F.expr(f"floor((start - low) / (high - low) * {self._cells})"))
             .agg(F.min("start"), F.max("start"), F.max("end"))
@@ -125,14 +126,9 @@ def _cuts(borders: _Borders, shards: int) -> list[int]:
 def _count_up_to(borders: list[int], offset: Column) -> Column:
     """How many of the ascending borders are at most ``offset``, by binary search."""
     steps = [1 << power for power in reversed(range(len(borders).bit_length()))]
-    return F.aggregate(
-        _array(steps).cast("array<int>"),
-        F.lit(0),
-        lambda at, step: F.when(F.get(_array(borders), at + step - 1) <= offset, at + step).otherwise(
-            at
-        ),
-    )
 
+    def advance(count: Column, step: Column) -> Column:
+        is_passed = F.get(long_array(borders), count + step - 1) <= offset
+        return F.when(is_passed, count + step).otherwise(count)
 
-def _array(values: list[int]) -> Column:
-    return F.from_json(F.lit(str(values)), "array<bigint>")
+    return F.aggregate(long_array(steps).cast("array<int>"), F.lit(0), advance)

@@ -50,9 +50,9 @@ def fair_queue_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def minimax_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes that keep copies together."""
-    return assign_shards(_documents(spark, folder)).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
-    )
+    law = {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
+    places = assign_shards(_documents(spark, folder)).withColumns(law)
+    return places.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def adaptive_scan_neighbours(spark: SparkSession, folder: str) -> DataFrame:

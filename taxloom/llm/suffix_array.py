@@ -85,7 +85,8 @@ def remove_later_repeats(
 
     Null and empty texts keep an empty text. Rows that share an id remove nothing from each other,
     and a row without an id neither loses nor removes anything. Long texts are processed whole, and
-    an empty table gives an empty result. Other columns pass through, unless they bear an added name.
+    an empty table gives an empty result. Other columns pass through, unless they bear an added
+    name.
     """
     blocks = Blocks(docs, block_bytes)
     segments = enhanced_suffix_array(blocks, settings)

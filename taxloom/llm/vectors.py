@@ -49,7 +49,7 @@ def search_tiles(
 
 
 def best_of(found: DataFrame, order: Column, k: int) -> DataFrame:
-    """Each query's first ``k`` rows by ``order``, then by id; tasks cut to ``k`` before shuffling."""
+    """Each query's first ``k`` rows by ``order``, then by id; tasks cut before they shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -63,7 +63,7 @@ def test_equals_tiktoken_and_decodes_to_the_text(spark, vocabulary, chunk_chars)
     )
     result = decode(encode(documents(spark, rows), vocabulary, chunk_chars, 16), vocabulary)
     assert in_order(result.drop("text").collect()) == in_order(
-        (doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
+        (at, library.encode_ordinary(text or ""), (text or "").encode()) for at, text in rows
     )
 
 

@@ -69,7 +69,8 @@ def test_counts_and_base_scores_equal_brute_force(spark):
     for row in rows:
         own = tokens(row.text)
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / mass) for t in own))
+        base_score = sum(math.log10((counts[token] + 0.1) / mass) for token in own)
+        assert row.base_score == pytest.approx(base_score)
         assert -math.inf < row.score < 0
 
 

@@ -38,7 +38,8 @@ def test_near_duplicates_and_byte_repeats_equal_brute_force(spark, folder, ask):
     groups = queries.minhash_near_duplicates(spark, folder).collect()
     assert in_order(groups) == in_order(test_minhash.brute_force(rows, 4))
     cuts = queries.suffix_array_dedup(spark, folder).drop("kept_sha256").collect()
-    assert in_order(cuts) == in_order(row[:4] for row in test_suffix_array.brute_force_cut(rows, 50))
+    expected = test_suffix_array.brute_force_cut(rows, 50)
+    assert in_order(cuts) == in_order(row[:4] for row in expected)
 
 
 def test_tokens_decode_to_the_texts(spark, folder, ask):

@@ -40,7 +40,7 @@ def test_equals_brute_force(spark, window):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(1, 4), max_size=60), min_size=4, max_size=4), st.integers(1, 40))
+@given(st.tuples(*[st.lists(st.integers(1, 4), max_size=60)] * 4), st.integers(1, 40))
 def test_equal_windows_pick_equal_symbols_in_any_context(parts, window):
     before, between, after, passage = parts
     words = [*before, *passage, *between, *passage, *after]
@@ -63,12 +63,13 @@ def test_a_very_long_text_and_its_spans(spark):
     chance = random.Random(0)
     passage = prose(chance, 40)
     rows = [(1, f"{prose(chance, 400_000)} {passage} end"), (2, passage)]
-    spans = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").select("removed_spans")
-    assert [row[0] for row in spans.collect()] == [[(400_000, 400_040)], [(0, 40)]]
+    result = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id")
+    assert [row.removed_spans for row in result.collect()] == [[(400_000, 400_040)], [(0, 40)]]
 
 
 def test_empty_table_and_clashing_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
-    result = remove_repeated_passages(with_clashing_columns(documents(spark, [(1, None)]), "n_words"))
+    docs = with_clashing_columns(documents(spark, [(1, None)]), "n_words")
+    result = remove_repeated_passages(docs)
     assert passes_through(result)
     assert result.select("n_words", "kept_text").collect() == [(0, "")]

@@ -76,7 +76,8 @@ def test_neighbours_have_exact_distances_and_high_recall(spark):
 def test_a_candidate_is_abandoned_on_its_first_columns():
     spread, early, late = np.full(64, 0.12), np.zeros(64), np.zeros(64)
     early[0] = late[-1] = 0.96
-    _, rows = survivors(np.zeros((1, 64)), np.array([spread, early, late]), np.ones(1), ScanSettings())
+    candidates = np.array([spread, early, late])
+    _, rows = survivors(np.zeros((1, 64)), candidates, np.ones(1), ScanSettings())
     assert rows.tolist() == [0, 2]
 
 
