@@ -86,7 +86,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in ``sf_dir``; an empty table gives an empty result.
+    """Apply all stages to ``documents.parquet`` in ``sf_dir``; an empty table stays empty.
 
     Each stage's result is written as Parquet to the session's checkpoint folder and read again.
     It is freed as soon as the next stage has finished.
