@@ -43,7 +43,7 @@ def with_chunks(saved: DataFrame, chunk_rows: int) -> DataFrame:
 
 
 def blank_unused_amounts(parsed: DataFrame) -> DataFrame:
-    """Make the unused amounts of parsed rows null. The rows have a ``chunk_id``, and are read twice."""
+    """Make unused amounts null. The parsed rows have a ``chunk_id``, and are read twice."""
     non_zero = F.expr(mask("amounts", is_non_zero("cell")))
     used = save(parsed.groupBy(_CHUNK).agg(F.bit_or(non_zero).alias("used")))
     declared = F.expr("transform(amounts, (amount, i) -> if(bit_get(used, i) = 1, amount, null))")
@@ -58,17 +58,18 @@ def blanking_effects(
     It counts the zeros that become null, the violations that go unreported, and the rows that are
     valid only for that reason.
     """
-    parsed = parse_cells(with_chunks(save(ordering.sort_into_slices(packed, LOAD_ORDER)), chunk_rows))
+    saved = save(ordering.sort_into_slices(packed, LOAD_ORDER))
+    parsed = parse_cells(with_chunks(saved, chunk_rows))
     filled = F.size(F.array_compact("amounts"))
     as_written = check_rows(parsed, rules).withColumns(
-        {"found": F.col("violations.rule"), "filled": filled}
+        {"broken": F.col("violations.rule"), "filled": filled}
     )
     blanked = check_rows(blank_unused_amounts(as_written.drop("violations")), rules)
     return blanked.groupBy("delivery_id").agg(
         F.count("*").alias("rows_read"),
         F.sum(F.col("filled") - filled).alias("zeros_blanked"),
-        F.sum(F.size(F.array_except("found", "violations.rule"))).alias("violations_withdrawn"),
-        F.count_if((F.size("found") > 0) & is_valid()).alias("rows_turned_valid"),
+        F.sum(F.size(F.array_except("broken", "violations.rule"))).alias("violations_withdrawn"),
+        F.count_if((F.size("broken") > 0) & is_valid()).alias("rows_turned_valid"),
     )
 
 
@@ -131,7 +132,8 @@ def _merged_masks(columns: Sequence[str]) -> list[Column]:
 
 def _explain_masks(masks: DataFrame, columns: Sequence[str], protected: Sequence[str]) -> DataFrame:
     def lacks(name: str) -> Column:
-        return F.expr(f"bit_get(get({name}, int(place div {_MASK_BITS})), place % {_MASK_BITS}) = 0")
+        word = f"get({name}, int(place div {_MASK_BITS}))"
+        return F.expr(f"bit_get({word}, place % {_MASK_BITS}) = 0")
 
     only_zeros = lacks("non_zero") & ~F.col("column_name").isin(*protected)
     return (

@@ -112,8 +112,10 @@ def refusal() -> Column:
 
     causes = []
     for key in KEYS:
-        reason = F.expr(f"""case {numbers.is_whole(numbers.exact_number(key_cell(key)))}
-            when true then 'key_out_of_range' when false then 'fractional_key' else 'missing_key'
+        reason = F.expr(f"""case
+            when not {numbers.is_whole(numbers.exact_number(key_cell(key)))} then 'fractional_key'
+            when {numbers.is_number(key_cell(key))} then 'key_out_of_range'
+            else 'missing_key'
         end""")
         causes.append(F.when(F.col(key).isNull(), cause(F.lit(key), reason)))
 

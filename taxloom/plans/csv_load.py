@@ -45,7 +45,9 @@ def correct_from_csv_files(database: Database, files: Sequence[CsvFile]) -> Data
         return merge_corrections(database, *_read_intact(database.spark, files))
 
 
-def reload_year_from_csv_files(database: Database, year: int, files: Sequence[CsvFile]) -> DataFrame:
+def reload_year_from_csv_files(
+    database: Database, year: int, files: Sequence[CsvFile]
+) -> DataFrame:
     """Run ``reload_year`` on CSV files; if any of them fails, nothing is withdrawn."""
     with Scratch(database.spark, "csv"):
         return reload_year(database, year, *_read_intact(database.spark, files)).summary

@@ -44,7 +44,8 @@ class Ticket:
         return F.col("logid").between(self.last_run + 1, self.last_run + self.run_count)
 
     def store(self, database: Database) -> None:
-        database.append(TICKETS, database.spark.createDataFrame(pa.Table.from_pylist([asdict(self)])))
+        row = pa.Table.from_pylist([asdict(self)])
+        database.append(TICKETS, database.spark.createDataFrame(row))
 
 
 @dataclass(frozen=True)

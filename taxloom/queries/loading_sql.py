@@ -149,7 +149,7 @@ described AS (
             WHEN 'INCONSISTENCIA_TOTES' THEN {any_oversized(IDENTITIES["totes_c_aa"])}
             ELSE {any_oversized(["value"])}
         END AS oversized
-    FROM (SELECT *, unnest(faults) AS fault FROM checked)
+    FROM (SELECT *, unnest(faults) AS fault FROM checked) JOIN deliveries USING (delivery_id)
     WHERE codigoerror NOT IN ('OBLIGATORIO_FALTANTE', 'TIPO_DATO_INESPERADO')
 )
 SELECT row_id, column_name, codigoerror, delivery_id, sent,

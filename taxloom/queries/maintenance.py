@@ -62,8 +62,8 @@ def reclaim_deleted_rows(spark: SparkSession, folder: str, year: int = 2014) ->
         return spark.read.schema(spec.ddl).parquet(database.root_of(spec), recursiveFileLookup=True)
 
     def sizes(read: Callable[[TableSpec], DataFrame], name: str) -> DataFrame:
-        counted = _union(read(spec).agg(F.lit(spec.name), F.count("*")) for spec in TABLES)
-        return save(counted.toDF("table_name", name))
+        counted = (read(spec).agg(F.lit(spec.name), F.count("*")) for spec in TABLES)
+        return save(_union(rows.toDF("table_name", name) for rows in counted))
 
     stages, after = [], sizes(database.read, "rows_after")
     for stage, job in enumerate((withdraw, lambda: maintenance.purge(database)), start=1):
@@ -72,8 +72,8 @@ def reclaim_deleted_rows(spark: SparkSession, folder: str, year: int = 2014) ->
         database.reclaim()
         after = sizes(database.read, "rows_after")
         counted = after.join(sizes(on_disk, "rows_on_disk"), "table_name")
-        stages.append(before.join(counted, "table_name").select(*before.columns, *counted.columns[1:]))
-    return _union(stages)
+        stages.append(before.join(counted, "table_name"))
+    return _union(stages).select("stage", "table_name", "rows_before", "rows_after", "rows_on_disk")
 
 
 def delete_runs_cascade(spark: SparkSession, folder: str) -> DataFrame:

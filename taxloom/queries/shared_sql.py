@@ -69,9 +69,11 @@ def _faults_of(column: str) -> Iterable[str]:
     if column == "ejercicio":
         yield _fault("yr <> expected_year", column, "VALOR_INESPERADO")
     if column == "upaptu_c_aa":
-        yield _fault(_misses(column, PROFIT_GAP), "UPAPTU_C_AA_CROSSCHECK", "INCONSISTENCIA_UPAPTU")
+        misses = _misses(column, PROFIT_GAP)
+        yield _fault(misses, "UPAPTU_C_AA_CROSSCHECK", "INCONSISTENCIA_UPAPTU")
     if column == "totes_c_aa":
-        yield _fault(_misses(column, INCENTIVE_GAP), "TOTES_C_AA_CROSSCHECK", "INCONSISTENCIA_TOTES")
+        misses = _misses(column, INCENTIVE_GAP)
+        yield _fault(misses, "TOTES_C_AA_CROSSCHECK", "INCONSISTENCIA_TOTES")
 
 
 INCENTIVE_SUM = each("coalesce(#, 0)", ["estec_aa", "escine_aa", "estea_aa", "otroes_aa"], " + ")

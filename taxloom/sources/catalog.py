@@ -154,7 +154,8 @@ class Database:
     ) -> Callable[[], None]:
         """Write the changed rows of some partitions aside; the returned call puts them in place."""
         column, patch = F.col(spec.partition_column), editions.next_patch(self.root_of(spec))
-        rows = self._table(spec).where(column.isin(values) | column.isNull() & F.lit(None in values))
+        is_touched = column.isin(values) | (column.isNull() & F.lit(None in values))
+        rows = self._table(spec).where(is_touched)
         _write(spec, change(rows.selectExpr(*spec.columns)), f"{patch}/new")
 
         names = {f"{spec.partition_column}={_NULL_PARTITION if v is None else v}" for v in values}

@@ -83,7 +83,7 @@ def append_table(
     on with the rows still missing, so each arrives exactly once. If the table holds one of the
     keys with other values, nothing is inserted.
     """
-    rows = conform(rows, spec)
+    rows, table = conform(rows, spec), spec.relational_name
     is_empty = create_if_absent(rows.sparkSession, connection, spec)
     options = {
         "batchsize": batch_rows,
@@ -92,14 +92,15 @@ def append_table(
         "isolationLevel": "NONE",
     }
     for attempt in range(1, _ATTEMPTS + 1):
-        writer = (rows if is_empty else _missing_rows(rows, connection, spec)).write.options(**options)
+        missing = rows if is_empty else _missing_rows(rows, connection, spec)
         try:
-            writer.jdbc(connection.url, spec.relational_name, "append", dict(connection.properties))
+            writer = missing.write.options(**options)
+            writer.jdbc(connection.url, table, "append", dict(connection.properties))
             return
         except Py4JJavaError as error:
             if attempt == _ATTEMPTS or not _is_duplicate_key(error):
                 raise
-            log.warning("some rows had reached %s already; appending the rest", spec.relational_name)
+            log.warning("some rows had reached %s already; appending the rest", table)
             is_empty = False
 
 
@@ -115,15 +116,16 @@ def replace_tables(
     statements = [f"DELETE FROM {spec.relational_name}" for spec in reversed(tables)]
     with ExitStack() as holding_tables:
         for spec, rows in tables.items():
-            holding = replace(spec, relational_name=f"{spec.relational_name}_{run}", foreign_keys={})
+            name = f"{spec.relational_name}_{run}"
+            holding = replace(spec, relational_name=name, foreign_keys={})
             create_with_keys(spark, connection, holding)
-            holding_tables.callback(execute, spark, connection, f"DROP TABLE {holding.relational_name}")
+            holding_tables.callback(execute, spark, connection, f"DROP TABLE {name}")
             append_table(rows, connection, holding, batch_rows)
             if not _missing_rows(conform(rows, spec), connection, holding).isEmpty():
                 raise DifferentRows(f"some rows for {spec.relational_name} did not arrive")
             statements.append(
                 f"INSERT INTO {spec.relational_name} ({_column_list(spark, connection, spec)})"
-                f" SELECT {_column_list(spark, connection, holding)} FROM {holding.relational_name}"
+                f" SELECT {_column_list(spark, connection, holding)} FROM {name}"
             )
         _transact(spark, connection, statements)
 

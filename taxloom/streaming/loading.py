@@ -69,7 +69,8 @@ def watch_csv_folder(
 
     database.create([*STAGING, *JOURNAL, FILE_ARRIVALS])
     # The stream only finds the new files. The load reads them, so that it can outlive a bad one.
-    return progress.start(database.spark.readStream.text(inbox, recursiveFileLookup=True), load_batch)
+    new_files = database.spark.readStream.text(inbox, recursiveFileLookup=True)
+    return progress.start(new_files, load_batch)
 
 
 def load_arriving_rows(

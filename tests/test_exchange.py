@@ -59,8 +59,8 @@ def test_an_append_refuses_other_values_under_a_used_key(spark, connection, year
 
 def test_a_failed_publication_leaves_the_old_star(spark, connection, database):
     def publish(taxpayer, income):
-        row = {"rfc_anon": taxpayer, "ejercicio": 2014, "it_aa": income, "estadovalidacion": "Valido"}
-        database.replace(FILINGS, frame(spark, FILINGS, [row]))
+        row = {"rfc_anon": taxpayer, "ejercicio": 2014, "it_aa": income}
+        database.replace(FILINGS, frame(spark, FILINGS, [{**row, "estadovalidacion": "Valido"}]))
         refresh_warehouse(database)
         totals = exchange.publish_star(database, connection)
         return tuples(totals.where("table_name = 'fact_filings' and filled > 0").drop("table_name"))

@@ -20,6 +20,7 @@ from taxloom.schema import (
     RAW_FILINGS,
     RUNS,
     STAGING,
+    Code,
 )
 from taxloom.sources import scratch
 from taxloom.sources.csv_files import CsvFile
@@ -209,7 +210,7 @@ def test_errors_show_their_figures_and_oversized_cells_as_written(spark, databas
     load_deliveries(database, *waiting(spark, rows))
     columns = ["errorid", "codigoerror", "valorcampoproblematico", "descripcionerror"]
     _, codes, values, texts = zip(*tuples(database.read(ERRORS), *columns))
-    assert codes[:3] == ("ERROR_INSERCION_BD", "INCONSISTENCIA_UPAPTU", "ERROR_INSERCION_BD_INVALIDO")
+    assert codes[:3] == (Code.REFUSED, Code.PROFIT_GAP, Code.REFUSED_INVALID)
     assert values[1] == f"IT_AA:{huge},TD_AA:1,UPAPTU_C_AA:5"
     assert texts[1].endswith(f"| sent 5 | it_aa {huge} | td_aa 1")
     assert texts[3:] == (

@@ -32,8 +32,10 @@ from tests.support import frame, tuples
 def staging(spark, database):
     """An invalid filing for each of two years, each with an error from a run of its own."""
     filing = {"rfc_anon": 7, "pfe_c_aa": 5, "estadovalidacion": "Invalido"}
-    errors = [{"id_declaracion_fk": n, "logid_fk": n, "codigoerror": Code.PROFIT_GAP} for n in (1, 2)]
-    database.append(FILINGS, frame(spark, FILINGS, [{**filing, "ejercicio": y} for y in (2015, 2014)]))
+    filings = [{**filing, "ejercicio": year} for year in (2015, 2014)]
+    error = {"codigoerror": Code.PROFIT_GAP}
+    errors = [{**error, "id_declaracion_fk": number, "logid_fk": number} for number in (1, 2)]
+    database.append(FILINGS, frame(spark, FILINGS, filings))
     database.append(RUNS, frame(spark, RUNS, [{}, {}]))
     database.append(ERRORS, frame(spark, ERRORS, errors))
     return database
@@ -70,7 +72,8 @@ def test_a_second_merge_writes_nothing(spark, staging):
     refresh_warehouse(staging)
     merge_corrections(staging, *sent(spark, [2014], (1, "7", "2014", "1"), (1, "8", "2014", "2")))
     untouched = data_files(staging, "**/tiempo_key=2")
-    assert tuples(merge_into_warehouse(staging), "action") == [("inserted",), ("kept",), ("updated",)]
+    actions = tuples(merge_into_warehouse(staging), "action")
+    assert actions == [("inserted",), ("kept",), ("updated",)]
     assert data_files(staging, "**/tiempo_key=2") == untouched
     before = data_files(staging)
     assert set(tuples(merge_into_warehouse(staging), "action")) == {("kept",)}
