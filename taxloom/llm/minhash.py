@@ -5,8 +5,10 @@ borrows from the first filled one in a probe order of its own. Bands of bins are
 with equal sets are one node, and a bucket proposes a star of edges around its most central node,
 so that n members cost n - 1 comparisons. Every edge is confirmed on the full sets.
 
-Members that their centre rejects may still resemble each other. Where a bucket is left with more
-than one group, each stray member becomes a centre too, unless an exact bound rules its edges out.
+Members that their centre rejects may still resemble others. An exact bound rules most of these
+strays out. The rest are compared with their neighbours as matrix products, in tiles of bounded size
+that return only a forest of links. That step's work is the product of a neighbourhood's strays and
+members; it is the price of losing no link in a large group of copies just below the threshold.
 """
 
 from dataclasses import dataclass
@@ -15,17 +17,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from taxloom.llm.arrays import combine, mix, offsets_of, opens_run, window_fingerprints
 from taxloom.llm.frames import first_row_key, ids_and_texts, join_by_row, map_batches, materialize
+from taxloom.llm.set_overlaps import overlaps, spanning_forest
 from taxloom.llm.texts import Texts
 from taxloom.operators.components import connected_components
 from taxloom.operators.joins import broadcast_if_small, salted_join
 from taxloom.sources.scratch import Scratch
 
+_TILE_NODES = 1024
+_TILE_SHINGLES = 1 << 19
 _EMPTY = np.iinfo(np.uint64).max
 _SKETCHES = "doc_id long, content long, size long, digest binary, buckets array<long>"
 
@@ -59,7 +64,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns; a repeated row stays once."""
+    """The rows that ``near_duplicates`` keeps, with all columns; a repeated row stays once."""
     kept = _label(docs, settings).where("kept").select(first_row_key())
     return join_by_row(docs, kept.distinct())
 
@@ -156,7 +161,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _link(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """A ``label`` for each ``node`` of a shared bucket, equal where confirmed links connect them."""
+    """A ``label`` for each ``node`` of a shared bucket, equal where links connect them."""
 
     def shingle(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], settings.shingle_words)
@@ -173,40 +178,69 @@ def _link(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Da
     labels = standing.selectExpr("node", "node as label")
     labels = _merge(labels, _confirm(stars, sets, settings))
 
-    further = _confirm(_stray_edges(members.join(labels, "node"), sets, settings), sets, settings)
-    if further.isEmpty():
-        return labels
-    for end, other in (("a", "b"), ("b", "a")):
-        further = salted_join(further, labels.toDF(end, "label"), [end], "inner", spread_by=other)
-        further = materialize(further.select(F.col("label").alias(end), other))
-    return _merge(labels, further)
+    further = _link_strays(_neighbourhoods(members.join(labels, "node"), sets, settings), settings)
+    return labels if further.isEmpty() else _merge(labels, further)
 
 
-def _stray_edges(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Edges from members outside a bucket's main group to those of its other groups.
+def _neighbourhoods(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The nodes, with their sets, of all buckets that have one ``main`` group beside other groups.
 
-    Two nodes of different groups share no more shingles than either shares with all other groups
-    together. That rules out documents that merely have a passage in common, however many they are.
+    Two nodes of different groups share no more shingles than either has in ``common`` with all
+    other groups. That leaves out documents that merely share a passage, however many they are.
     """
     groups = members.groupBy("bucket", "label").count()
     mixed = groups.groupBy("bucket").agg(
-        F.max_by("label", "count").alias("main"), F.count("*").alias("groups")
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups")
     )
-    unsettled = materialize(_by_bucket(members, mixed.where("groups > 1")))
+    unsettled = _by_bucket(members, mixed.where("groups > 1"))
+    unsettled = materialize(unsettled.select("main", "node", "label", "size").distinct())
 
-    shingles = sets.join(unsettled.select("node", "label").distinct(), "node")
-    shingles = materialize(shingles).select("node", "label", F.explode("shingles").alias("shingle"))
+    sets = materialize(sets.join(unsettled.select("node", "label").distinct(), "node"))
+    shingles = sets.select("node", "label", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("spread"))
     spread = materialize(spread.where("spread"))
     foreign = salted_join(shingles, spread, ["shingle"], "left_semi", spread_by="node")
     common = foreign.groupBy("node").agg(F.count("*").alias("common"))
     hopeful = unsettled.join(common, "node").where(f"100 * common >= {settings.min_percent} * size")
-    hopeful = materialize(hopeful)
+    return materialize(hopeful.join(sets.drop("label"), "node"))
 
-    pairs = hopeful.where("label != main").alias("x").join(hopeful.alias("y"), "bucket")
-    possible = _is_similar(F.least("x.common", "y.common"), F.expr("x.size + y.size"), settings)
-    once = F.expr("y.label = y.main or y.label < x.label")
-    return pairs.where(once & possible).selectExpr("x.node as a", "y.node as b")
+
+def _link_strays(neighbours: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Edges between the labels of nodes outside a main group and of those that they link with."""
+
+    def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+        return salted_join(rows, totals, ["main"], "inner", spread_by="node", keys_of=neighbours)
+
+    def lanes(name: str) -> Column:
+        load = F.greatest(F.size("shingles") / _TILE_SHINGLES, F.lit(1 / _TILE_NODES))
+        return F.ceil(F.sum(load)).alias(name)
+
+    whole = neighbours.groupBy("main").agg(F.min("size").alias("smallest"), lanes("columns"))
+    members = with_totals(neighbours, materialize(whole))
+    is_stray = F.expr("label != main") & _is_similar(
+        F.col("common"), F.expr("size + smallest"), settings
+    )
+    members = with_totals(
+        members, materialize(members.where(is_stray).groupBy("main").agg(lanes("rows")))
+    )
+
+    def tiles(rows: DataFrame, own: str, opposite: str) -> GroupedData:
+        lane = f"pmod(xxhash64(node), {own}) as {own}_lane"
+        all_lanes = f"explode(sequence(0L, {opposite} - 1)) as {opposite}_lane"
+        dealt = rows.selectExpr("main as area", "label as end", "shingles as set", lane, all_lanes)
+        return dealt.groupBy("area", "rows_lane", "columns_lane")
+
+    def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
+        first, second = (side["set"].combine_chunks() for side in (strays, others))
+        sizes = np.add.outer(first.value_lengths(), second.value_lengths(), dtype=np.int64)
+        rows, columns = np.nonzero(_is_similar(overlaps(first, second), sizes, settings))
+        ends = strays["end"].to_numpy()[rows], others["end"].to_numpy()[columns]
+        return pa.table(list(spanning_forest(*ends)), names=["a", "b"])
+
+    grid = tiles(members.where(is_stray), "rows", "columns").cogroup(
+        tiles(members, "columns", "rows")
+    )
+    return materialize(grid.applyInArrow(compare, "a long, b long"))
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -218,7 +252,7 @@ def _confirm(edges: DataFrame, sets: DataFrame, settings: MinHashSettings) -> Da
     return materialize(both.where(_is_similar(overlap, sizes, settings)).select("a", "b"))
 
 
-def _is_similar(overlap: Column, both_sizes: Column, settings: MinHashSettings) -> Column:
+def _is_similar[Counts](overlap: Counts, both_sizes: Counts, settings: MinHashSettings) -> Counts:
     return (100 + settings.min_percent) * overlap >= settings.min_percent * both_sizes
 
 

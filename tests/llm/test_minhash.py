@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from taxloom.llm import minhash
 from taxloom.llm.arrays import mix
 from taxloom.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates, signatures
 from tests.llm.corpora import (
@@ -38,12 +39,14 @@ def brute_force(rows, width):
 
 
 @pytest.mark.parametrize("width", [4, 5])
-def test_equals_brute_force_also_along_chains_and_around_the_threshold(spark, width):
+def test_equals_brute_force_along_chains_and_near_the_threshold(spark, width, monkeypatch):
+    monkeypatch.setattr(minhash, "_TILE_NODES", 8)
     chance = random.Random(width)
     texts, template = [prose(chance, 150)], prose(chance, 100)
     for _ in range(60):
         texts.append(edited(chance, chance.choice(texts[-4:]), chance.randrange(1, 7)))
     texts += [f"{template} {prose(chance, chance.randrange(8, 40))}" for _ in range(40)]
+    texts += [edited(chance, texts[0], chance.choice([2, 3])) for _ in range(60)]
     texts += ["Two Words", "two\twords", "words two", "É", "é"]
     rows = repetitive_rows(width) + list(enumerate(texts, 10_000))
     found = near_duplicates(documents(spark, rows), MinHashSettings(width)).collect()
@@ -66,7 +69,7 @@ def test_signatures_agree_as_often_as_sparse_and_dense_sets_overlap(size):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(0), 300_000)
-    rows = [(2, "a b"), (1, "A b"), (1, "A b"), (3, None), (None, "a b"), (5, text), (6, text + " x")]
+    rows = [(2, "a b"), *[(1, "A b")] * 2, (3, None), (None, "a b"), (5, text), (6, text + " x")]
     docs = with_clashing_columns(documents(spark, rows), "kept", "content")
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns and passes_through(result)
