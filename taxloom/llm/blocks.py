@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxloom.llm.arrays import offsets_of, opens_run
-from taxloom.llm.frames import Carried, columns_of, limit_batches, materialize
+from taxloom.llm.frames import Carried, columns_of, configure_workers, materialize
 from taxloom.llm.texts import Texts
 
 BLOCK_BYTES = 2 << 20
@@ -57,7 +57,7 @@ class Blocks:
     """The documents, dealt into blocks of about ``block_bytes`` and ordered by id within each."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        limit_batches(docs.sparkSession)
+        configure_workers(docs.sparkSession)
         self._docs = docs.withColumn("text", F.col("text").cast("string"))
         row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_OVERHEAD
         needed = self._docs.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] // block_bytes + 1

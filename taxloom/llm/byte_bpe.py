@@ -68,68 +68,25 @@ def encode(
     texts have no tokens. Every row is encoded, whatever its id and however often it comes, and an
     empty table gives an empty result. Other columns pass through, except an old ``token_ids``.
     """
-    if chunk_chars < 1 or overlap_chars < 0:
-        raise ValueError("chunks need a positive size and an overlap that is not negative")
-    shared = Shared(docs.sparkSession, vocabulary)
-    docs = docs.withColumn("text", F.col("text").cast("string"))
-    carried = Carried(docs, ["doc_id", "text"], "token_ids array<int>")
-
-    def encode_whole(batch: pa.RecordBatch) -> dict:
-        texts = Texts(batch["text"])
-        starts = piece_starts(texts, shared.value.classes)
-        return columns_of(batch) | {"token_ids": _encode_pieces(texts, starts, shared.value)}
-
-    def encode_stitched(batch: pa.RecordBatch) -> dict:
-        texts, starts = Texts(batch["text"]), []
-        for text, chunks, offset in zip(batch["text"], batch["chunks"], texts.offsets):
-            found = (chunk["starts"].values.to_numpy() for chunk in chunks)
-            starts.append(offset + stitch(text.as_buffer(), found, shared.value.classes))
-        ids = _encode_pieces(texts, np.concatenate(starts), shared.value)
-        return columns_of(batch.drop_columns("chunks")) | {"token_ids": ids}
+    return _encode(docs, vocabulary, chunk_chars, overlap_chars, and_decode=False)
 
-    def pre_tokenise(batch: pa.RecordBatch) -> dict:
-        texts = Texts(batch["chunk"])
-        starts = piece_starts(texts, shared.value.classes)
-        bounds = np.searchsorted(starts, texts.offsets)
-        starts += np.repeat(batch["offset"].to_numpy() - texts.offsets[:-1], np.diff(bounds))
-        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), starts.astype(np.int32))
-        return {"key": batch["key"], "offset": batch["offset"], "starts": lists}
 
-    is_long = F.zeroifnull(F.char_length("text")) > chunk_chars
-    key = F.struct(F.xxhash64("doc_id").alias("id"), F.sha2("text", 256).alias("content"))
-    long = carried.rows.where(is_long).withColumn("key", key)
-    keyed = "key struct<id: long, content: string>, offset long"
-    chunks = map_batches(
-        long.select("key", "text"),
-        lambda batch: _cut_chunks(batch, chunk_chars, overlap_chars),
-        f"{keyed}, chunk string",
-    )
-    boundaries = (
-        map_batches(chunks.distinct(), pre_tokenise, f"{keyed}, starts array<int>")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "starts"))).alias("chunks"))
-    )
-    chunked = long.join(boundaries, "key").drop("key")
-    stitched = map_batches(chunked, encode_stitched, carried.schema)
-    whole = map_batches(carried.rows.where(~is_long), encode_whole, carried.schema)
-    return carried.restore(whole.union(stitched))
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap_chars: int = 128
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two that feed each other."""
+    return _encode(docs, vocabulary, chunk_chars, overlap_chars, and_decode=True)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids`` concatenated; null if one is null or unknown."""
     shared = Shared(encoded.sparkSession, vocabulary)
-
-    def concatenate(batch: pa.RecordBatch) -> dict:
-        lists, tokens = batch["token_ids"], shared.value.tokens
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        parts = pa.ListArray.from_arrays(
-            bounds, tokens.take(pc.if_else(known, ids, None)), mask=lists.is_null()
-        )
-        return {"decoded": pc.binary_join(parts, b"")}
-
-    return add_columns(encoded, ["token_ids"], concatenate, "decoded binary")
+    return add_columns(
+        encoded,
+        ["token_ids"],
+        lambda batch: _decode(batch["token_ids"], shared.value),
+        "decoded binary",
+    )
 
 
 def piece_starts(texts: Texts, classes: np.ndarray) -> np.ndarray:
@@ -181,6 +138,70 @@ def stitch(text: pa.Buffer, chunks: Iterable[np.ndarray], classes: np.ndarray) -
     return np.concatenate([*settled, current])
 
 
+def _encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int, and_decode: bool
+) -> DataFrame:
+    if chunk_chars < 1 or overlap_chars < 0:
+        raise ValueError("chunks need a positive size and an overlap that is not negative")
+    shared = Shared(docs.sparkSession, vocabulary)
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    added = "token_ids array<int>, decoded binary" if and_decode else "token_ids array<int>"
+    carried = Carried(docs, ["doc_id", "text"], added)
+
+    def tokens(texts: Texts, starts: np.ndarray) -> dict:
+        ids = _encode_pieces(texts, starts, shared.value)
+        return {"token_ids": ids} | (_decode(ids, shared.value) if and_decode else {})
+
+    def encode_whole(batch: pa.RecordBatch) -> dict:
+        texts = Texts(batch["text"])
+        starts = piece_starts(texts, shared.value.classes)
+        return columns_of(batch) | tokens(texts, starts)
+
+    def encode_stitched(batch: pa.RecordBatch) -> dict:
+        texts, starts = Texts(batch["text"]), []
+        for text, chunks, offset in zip(batch["text"], batch["chunks"], texts.offsets):
+            found = (chunk["starts"].values.to_numpy() for chunk in chunks)
+            starts.append(offset + stitch(text.as_buffer(), found, shared.value.classes))
+        return columns_of(batch.drop_columns("chunks")) | tokens(texts, np.concatenate(starts))
+
+    def pre_tokenise(batch: pa.RecordBatch) -> dict:
+        texts = Texts(batch["chunk"])
+        starts = piece_starts(texts, shared.value.classes)
+        bounds = np.searchsorted(starts, texts.offsets)
+        starts += np.repeat(batch["offset"].to_numpy() - texts.offsets[:-1], np.diff(bounds))
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), starts.astype(np.int32))
+        return {"key": batch["key"], "offset": batch["offset"], "starts": lists}
+
+    is_long = F.zeroifnull(F.char_length("text")) > chunk_chars
+    key = F.struct(F.xxhash64("doc_id").alias("id"), F.sha2("text", 256).alias("content"))
+    long = carried.rows.where(is_long).withColumn("key", key)
+    keyed = "key struct<id: long, content: string>, offset long"
+    chunks = map_batches(
+        long.select("key", "text"),
+        lambda batch: _cut_chunks(batch, chunk_chars, overlap_chars),
+        f"{keyed}, chunk string",
+    )
+    boundaries = (
+        map_batches(chunks.distinct(), pre_tokenise, f"{keyed}, starts array<int>")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "starts"))).alias("chunks"))
+    )
+    chunked = long.join(boundaries, "key").drop("key")
+    stitched = map_batches(chunked, encode_stitched, carried.schema)
+    whole = map_batches(carried.rows.where(~is_long), encode_whole, carried.schema)
+    return carried.restore(whole.union(stitched))
+
+
+def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> dict:
+    ids, tokens = lists.flatten(), vocabulary.tokens
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+    parts = pa.ListArray.from_arrays(
+        bounds, tokens.take(pc.if_else(known, ids, None)), mask=lists.is_null()
+    )
+    return {"decoded": pc.binary_join(parts, b"")}
+
+
 def _cut_chunks(batch: pa.RecordBatch, chunk_chars: int, overlap_chars: int) -> dict:
     rows, offsets, chunks = [], [], []
     for row, text in enumerate(batch["text"].to_pylist()):

@@ -14,7 +14,12 @@ from taxloom.sources.scratch import Scratch, save
 ROW_KEY = "_row_key"
 
 _KEY_PARTS = ["_identity", "_twin"]
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WORKER_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # A socket that is full in both directions can stall for good. The task is then tried again.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,10 +34,11 @@ def materialize(rows: DataFrame, folder: Scratch | None = None) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Hand Python workers 4 MB at a time, unless the session has chosen a size of its own."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(4 << 20))
+def configure_workers(spark: SparkSession) -> None:
+    """Hand Python workers small batches and end silent ones, unless the session says otherwise."""
+    for name, value in _WORKER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 class Shared:
@@ -54,7 +60,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(function(batch)) for batch in batches if batch.num_rows)
 
-    limit_batches(rows.sparkSession)
+    configure_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taxloom.llm.adaptive_scan import ScanIndex
 from taxloom.llm.block_max_search import top_inner_products
-from taxloom.llm.byte_bpe import Vocabulary, decode, encode
+from taxloom.llm.byte_bpe import Vocabulary, round_trip
 from taxloom.llm.fair_mixing import plan_mix
 from taxloom.llm.hidden_markov import score_documents, train_markov_model
 from taxloom.llm.language_codes import identify_languages, train_language_model
@@ -63,8 +63,7 @@ def adaptive_scan_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and the bytes that they decode to."""
-    vocabulary = Vocabulary()
-    return decode(encode(_documents(spark, folder), vocabulary).drop("text"), vocabulary).select(
+    return round_trip(_documents(spark, folder), Vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), "ids"),

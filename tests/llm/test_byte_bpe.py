@@ -7,7 +7,15 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from taxloom.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode, piece_starts, stitch
+from taxloom.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    Vocabulary,
+    decode,
+    encode,
+    piece_starts,
+    round_trip,
+    stitch,
+)
 from taxloom.llm.texts import Texts
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -61,7 +69,7 @@ def test_equals_tiktoken_and_decodes_to_the_text(spark, vocabulary, chunk_chars)
     library = tiktoken.Encoding(
         "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
-    result = decode(encode(documents(spark, rows), vocabulary, chunk_chars, 16), vocabulary)
+    result = round_trip(documents(spark, rows), vocabulary, chunk_chars, 16)
     assert in_order(result.drop("text").collect()) == in_order(
         (at, library.encode_ordinary(text or ""), (text or "").encode()) for at, text in rows
     )
