@@ -6,7 +6,7 @@ Each stage takes all that the one before it kept. All but the last return the in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxloom.llm.byte_bpe import Vocabulary, decode, encode
+from taxloom.llm.byte_bpe import Vocabulary, round_trip
 from taxloom.llm.fair_mixing import mix_documents
 from taxloom.llm.frames import materialize, revise
 from taxloom.llm.language_codes import UNDETERMINED, identify_languages, train_language_model
@@ -68,8 +68,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is encoded as an empty one. Input columns of those three names are replaced.
     """
-    vocabulary = Vocabulary()
-    decoded = decode(encode(docs, vocabulary), vocabulary)
+    decoded = round_trip(docs, Vocabulary())
     original = F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded") == original}
