@@ -25,6 +25,7 @@ _MOST_FEATURES = 1 << 16
 _SPARE_DRAWS = 50
 _DOCUMENTS_AT_ONCE = 64
 _EXCERPT_CHARS = 48
+_EPOCHS = 12
 _EXHAUSTIVE_LANGUAGES = 6
 # Knuth's multiplier for hashing 32-bit values.
 _HASH_FACTOR = np.uint32(2_654_435_761)
@@ -64,14 +65,14 @@ def train_language_model(
     described = map_batches(sample, partial(_examples, features), "lang string, features binary")
     examples = described.toArrow()
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    vectors = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16)
-    vectors = vectors.reshape(-1, features).astype(np.float32)
+    vectors = [np.frombuffer(row.as_buffer(), np.float16) for row in examples["features"]]
 
     random = np.random.default_rng(seed)
     codes = codewords(len(languages), random)
-    weights = _fit_bits(vectors, codes[labels], random)
+    weights = _fit_bits(vectors, features, codes[labels], random)
     hits = np.ones(codes.shape)
-    np.add.at(hits, labels, (vectors @ weights) * codes[labels] > 0)
+    for vector, label in zip(vectors, labels, strict=True):
+        hits[label] += (vector @ weights) * codes[label] > 0
     return LanguageModel(list(languages), codes, hits / hits.sum(axis=1, keepdims=True), weights)
 
 
@@ -160,14 +161,15 @@ def _vectors(column: pa.Array, features: int):
 
 
 def _fit_bits(
-    vectors: np.ndarray, bits: np.ndarray, random: np.random.Generator, epochs: int = 12
+    vectors: list[np.ndarray], features: int, bits: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
     """One logistic regression for each column of ``bits``, by AdaGrad on small batches."""
-    weights = np.zeros((vectors.shape[1], bits.shape[1]), np.float32)
+    weights = np.zeros((features, bits.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-6)
-    for _ in range(epochs):
+    for _ in range(_EPOCHS):
         for some in np.array_split(random.permutation(len(bits)), len(bits) // 64 + 1):
-            inputs, signs = vectors[some], bits[some]
+            inputs = np.array([vectors[at] for at in some], np.float32).reshape(-1, features)
+            signs = bits[some]
             misses = 0.5 - 0.5 * np.tanh(signs * (inputs @ weights) / 2)
             gradient = inputs.T @ (signs * misses) / max(len(some), 1)
             squares += gradient**2
