@@ -80,7 +80,7 @@ def _violations(rules: Sequence[Rule]) -> Column:
     read = f"get(array({', '.join(masks)}), place)"
     columns = quoted_array(rule.column for rule in rules)
     operands = [rule.operands if isinstance(rule, CrossCheck) else None for rule in rules]
-    return F.expr(f"""transform(array_compact(array({", ".join(outcomes)})), place -> struct(
+    described = f"""transform(array_compact(array({", ".join(outcomes)})), place -> struct(
         place as rule,
         try_element_at({CELLS_BY_NAME}, get({columns}, place)) as sent,
         {by_rule([rule.computed for rule in rules], FIGURE_TYPE)} as expected,
@@ -90,4 +90,7 @@ def _violations(rules: Sequence[Rule]) -> Column:
             (amount, i) -> bit_get({read}, i) = 1 and amount.text is not null
         ) as amounts,
         oversized & {read} != 0 as oversized
-    ))""")
+    ))"""
+    # Spark interprets lambdas and their inputs, so a compiled test lets clean rows go first.
+    breaks_any = f"array_contains(array({', '.join(rule.broken for rule in rules)}), true)"
+    return F.expr(f"if(oversized != 0 or {breaks_any}, {described}, array())")
