@@ -82,10 +82,27 @@ class Scratch:
 
 def save(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but later steps can read single columns and know the true size."""
-    return (_open_scratch.get() or Scratch(rows.sparkSession, "rows")).save(rows)
+    return _current(rows.sparkSession).save(rows)
+
+
+def save_bucketed(rows: DataFrame, key: str, buckets: int, database: str) -> DataFrame:
+    """Save rows that were repartitioned by ``key``, so that joins on it do not shuffle them again.
+
+    Only a catalog table can have buckets. One is listed in ``database`` while the rows are written.
+    """
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    table, path = f"`{database}`.{name}", f"{_current(spark).path}/{name}"
+    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=path)
+    saved = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return saved
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, reliably, and cut their lineage. They outlast any ``Scratch``."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _current(spark: SparkSession) -> Scratch:
+    return _open_scratch.get() or Scratch(spark, "rows")

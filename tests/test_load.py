@@ -73,6 +73,20 @@ def test_a_load_and_a_reload_equal_loading_row_by_row(spark, database):
     assert set(tuples(checks, "violations")) == {(0,)}
 
 
+def test_rows_with_repeated_or_missing_ids_are_each_read_once(spark, database):
+    sent = [(7, "2"), (7, "1"), (7, "1"), (None, "3"), (8, "4")]
+    rows = [
+        {"delivery_id": 1, "row_id": row_id, "rfc_anon": taxpayer, "ejercicio": "2014"}
+        for row_id, taxpayer in sent
+    ]
+    tables = spark.sql(f"SHOW TABLES IN {database.name}").count()
+    summary = load_deliveries(database, *waiting(spark, rows)).where("delivery_id = 1")
+    assert tuples(summary, "rows_read", "stored_valid", "duplicates") == [(5, 4, 1)]
+    stored = tuples(database.read(FILINGS), "id_declaracion", "rfc_anon")
+    assert stored == [(1, 3), (2, 1), (4, 2), (5, 4)]
+    assert spark.sql(f"SHOW TABLES IN {database.name}").count() == tables
+
+
 def test_csv_files_load_like_rows_and_leave_no_scratch(spark, database, tmp_path, monkeypatch):
     rows, files = random_rows(seed=2), []
     for sender, year in YEARS.items():

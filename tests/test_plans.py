@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and only show, at scale."""
 
 import re
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -19,13 +20,13 @@ def plans_of(spark, data_folder, monkeypatch, capsys):
     """Run a query as if its tables were large, and explain all that it writes and returns."""
 
     def explain(query, mode="formatted") -> str:
-        write = DataFrameWriter.parquet
-
-        def explain_and_write(writer, *arguments, **options):
+        def explain_and_write(writer, write, *arguments, **options):
             writer._df.explain(mode)
             write(writer, *arguments, **options)
 
-        monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        for name in ("parquet", "saveAsTable"):
+            explaining = partialmethod(explain_and_write, getattr(DataFrameWriter, name))
+            monkeypatch.setattr(DataFrameWriter, name, explaining)
         static_plans = settings(spark, {"spark.sql.adaptive.enabled": False})
         with without_automatic_broadcasts(spark), static_plans:
             query(spark, str(data_folder / "sf0.001")).explain(mode)
@@ -70,6 +71,14 @@ def test_a_csv_load_shuffles_neither_lines_nor_amounts(plans_of):
     assert not shuffled & {"line_text", "amount_cells", "amounts", "it_aa"}
 
 
+def test_a_table_load_shuffles_the_cells_once_without_broadcasting_its_winners(plans_of):
+    plans = plans_of(loading.load_error_links)
+    wide = {"amount_cells", "amounts", "it_aa"}
+    assert sum(bool(columns & wide) for columns in shuffled_columns(plans)) == 1
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+]: (.*)", plans)
+    assert broadcast and not re.search("_bits|_wanted", " ".join(broadcast))
+
+
 def test_a_refresh_shuffles_the_amounts_once(plans_of):
     shuffles = shuffled_columns(plans_of(warehouse.refresh_keeping_invalid_filings))
     assert sum("it_aa" in columns for columns in shuffles) == 1
