@@ -25,13 +25,22 @@ def assign_shards(docs: DataFrame, shards: int = 8, cells: int = 1024) -> DataFr
     A null text counts as empty. Repeated rows get a slot each. Shards stay empty only if there are
     fewer groups than shards. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _assign(docs, shards, cells).drop(ROW_KEY)
+    return _assign(docs, shards, cells).drop(ROW_KEY, "offset")
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int = 8, cells: int = 1024) -> None:
-    """Write the rows to a new ``folder``: one Parquet file for each shard, in slot order."""
-    places = _assign(docs, shards, cells).select(ROW_KEY, "shard", "slot")
-    placed = join_by_row(docs, places).repartitionById(shards, "shard")
+def write_shards(
+    docs: DataFrame, folder: str, shards: int = 8, cells: int = 1024, part_bytes: int = 256 << 20
+) -> None:
+    """Write the rows to a new ``folder``, with a subfolder of Parquet files for each shard.
+
+    A task writes about ``part_bytes`` of text, however large a shard or a group of copies is. Read
+    by name, a shard's files are in slot order. Rows gain ``shard``, ``slot`` and their task's
+    ``part``, which replace input columns of those names.
+    """
+    part = F.expr(f"int(offset div {part_bytes:d})").alias("part")
+    places = _assign(docs, shards, cells).select(ROW_KEY, "shard", "slot", part)
+    parts = places.agg(F.zeroifnull(F.max("part"))).first()[0] + 1
+    placed = join_by_row(docs, places).repartitionById(parts, "part")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
@@ -58,7 +67,7 @@ def _assign(docs: DataFrame, shards: int, cells: int) -> DataFrame:
     placed = laid_out.withColumn("shard", _count_up_to(cuts[1:-1], F.col("offset")))
     firsts = placed.groupBy("shard").agg(F.min("running_count").alias("first"))
     return placed.join(F.broadcast(firsts), "shard").selectExpr(
-        ROW_KEY, "doc_id", "size", "text_crc32", "shard", "running_count - first as slot"
+        ROW_KEY, "doc_id", "size", "text_crc32", "shard", "running_count - first as slot", "offset"
     )
 
 

@@ -54,5 +54,15 @@ def test_files_hold_whole_rows_in_slot_order(spark, tmp_path):
     assert tables[0]["size"][0].as_py() == "own size"
 
 
-def test_empty_table(spark):
+def test_a_large_group_of_copies_is_written_in_parts_of_one_shard(spark, tmp_path):
+    copies = documents(spark, [(doc_id, "nine byte") for doc_id in range(12)])
+    write_shards(copies, f"{tmp_path}/out", part_bytes=50)
+    files = sorted(tmp_path.glob("out/shard=0/*.parquet"))
+    ids = [pq.read_table(file)["doc_id"].to_pylist() for file in files]
+    assert ids == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10, 11]]
+
+
+def test_empty_table(spark, tmp_path):
     assert assign_shards(documents(spark, [])).count() == 0
+    write_shards(documents(spark, []), f"{tmp_path}/out")
+    assert not list(tmp_path.glob("out/shard=*"))
