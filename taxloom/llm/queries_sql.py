@@ -15,6 +15,19 @@ FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id
 WHERE q.vec_id % 100 = 0 QUALIFY rank <= 10
 """
 
+EXACT_NEIGHBOURS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+)
+SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.vector, c.vector) AS score
+FROM usable q JOIN usable c ON q.vec_id <> c.vec_id
+WHERE q.vec_id % 100 = 0
+QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY score, c.vec_id) <= 10
+"""
+
 WORDS_OUTSIDE_REPEATS = r"""
 WITH words AS (
     SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place

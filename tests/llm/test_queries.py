@@ -1,11 +1,13 @@
 """The queries on the sample tables."""
 
+from zlib import crc32
+
 import duckdb
 import pytest
 
 from taxloom.llm import queries, queries_sql
 from tests.llm import test_minhash, test_suffix_array
-from tests.llm.corpora import in_order
+from tests.llm.corpora import WORD, in_order
 
 
 @pytest.fixture
@@ -45,3 +47,35 @@ def test_near_duplicates_and_byte_repeats_equal_brute_force(spark, folder, ask):
 def test_tokens_decode_to_the_texts(spark, folder, ask):
     decoded = queries.byte_bpe_round_trip(spark, folder).select("doc_id", "decoded_sha256")
     assert in_order(decoded.collect()) == ask("SELECT doc_id, sha256(text) FROM documents")
+
+
+def test_nine_in_ten_true_neighbours_are_found_with_their_distance(spark, folder, ask):
+    exact = {row[:2]: row[2] for row in ask(queries_sql.EXACT_NEIGHBOURS)}
+    found = queries.adaptive_scan_neighbours(spark, folder).collect()
+    hits = [row for row in found if (row.query_id, row.vec_id) in exact]
+    assert len(found) == len(exact) and len(hits) >= 0.9 * len(exact) > 0
+    assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id]) for row in hits)
+
+
+def test_each_source_gives_its_target_to_within_one_document(spark, folder, ask):
+    plan = queries.fair_queue_mix(spark, folder).toPandas()
+    texts = ask("SELECT doc_id, coalesce(text, '') FROM documents")
+    sizes = {doc_id: len(WORD.findall(text)) for doc_id, text in texts}
+    assert in_order(zip(plan["doc_id"], plan["size"])) == in_order(sizes.items())
+    sources = plan.groupby("source", dropna=False)
+    targets = sources["target"].first()
+    assert targets.sum() == pytest.approx(sum(sizes.values()))
+    assert (sources["taken"].sum() - targets).abs().max() <= max(sizes.values())
+    assert (plan["taken"] <= 3 * plan["size"]).all()
+
+
+def test_shards_hold_every_document_once_and_keep_copies_together(spark, folder, ask):
+    places = queries.minimax_shards(spark, folder).toPandas()
+    texts = ask("SELECT doc_id, encode(coalesce(text, '')) FROM documents")
+    assert in_order(zip(places["doc_id"], places["size"], places["text_crc32"])) == in_order(
+        (doc_id, len(data) + 1, crc32(data)) for doc_id, data in texts
+    )
+    copies, shards = places.groupby("text_crc32"), places.groupby("shard")
+    assert copies["shard"].nunique().max() == 1 and sorted(shards.groups) == list(range(8))
+    assert shards["size"].sum().max() <= places["size"].sum() / 8 + copies["size"].sum().max()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in shards["slot"])
