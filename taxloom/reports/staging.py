@@ -185,7 +185,9 @@ def try_rules(filings: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 
 def _of_latest_run(errors: DataFrame, runs: DataFrame) -> DataFrame:
-    return errors.where(F.col("logid_fk") == runs.agg(F.max("logid")).scalar())
+    # Only a constant lets Spark skip the ledger's other partitions.
+    (latest,) = runs.agg(F.max("logid")).first()
+    return errors.where(F.col("logid_fk") == latest)
 
 
 def _having_errors(filings: DataFrame, errors: DataFrame) -> DataFrame:

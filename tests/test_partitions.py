@@ -1,5 +1,6 @@
 """Jobs read and write only the partitions that concern them, and their leftovers can be freed."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,6 +28,8 @@ from taxloom.sources import files
 from taxloom.sources.catalog import Database
 from tests.support import frame, tuples
 
+FIRST_RUN = "validation_errors/**/part=1"
+
 
 @pytest.fixture
 def staging(spark, database):
@@ -53,14 +56,15 @@ def sent(spark, years, *rows):
 
 def test_reports_do_not_open_other_partitions(staging):
     refresh_warehouse(staging)
-    for other in data_files(staging, "**/logid_fk=1") | data_files(staging, "**/tiempo_key=1"):
+    assert data_files(staging, FIRST_RUN)
+    for other in data_files(staging, FIRST_RUN) | data_files(staging, "**/tiempo_key=1"):
         other.write_text("Made unreadable for the test.")
     assert tuples(error_frequency(*map(staging.read, (ERRORS, RUNS)))) == [(Code.PROFIT_GAP, 1)]
     assert tuples(top_losses(*map(staging.read, (FACTS, DIM_TAXPAYER, DIM_YEAR)))) == [(7, 5)]
 
 
 def test_correcting_and_withdrawing_a_year_leave_other_files_alone(spark, staging):
-    others = data_files(staging, "**/ejercicio=2015") | data_files(staging, "**/logid_fk=1")
+    others = data_files(staging, "**/ejercicio=2015") | data_files(staging, FIRST_RUN)
     merge_corrections(staging, *sent(spark, [2014], (1, "7", "2014", "1")))
     assert tuples(staging.read(FILINGS), "estadovalidacion") == [("Invalido",), ("Valido",)]
     maintenance.withdraw_year(staging, 2014)
@@ -68,6 +72,39 @@ def test_correcting_and_withdrawing_a_year_leave_other_files_alone(spark, stagin
     assert data_files(staging, "filings/**") | data_files(staging, "validation_errors/**") == others
 
 
+def add_runs(spark, database, filing_id, status=None):
+    """Forty more runs, each with an error linked to a filing and an unlinked one."""
+    ids = range(100, 140)
+    runs = [{"logid": run, "estadogeneral": status} for run in ids]
+    linked = [{"errorid": run, "logid_fk": run, "id_declaracion_fk": filing_id} for run in ids]
+    unlinked = [{"errorid": run + 100, "logid_fk": run} for run in ids]
+    database.append(RUNS, frame(spark, RUNS, runs))
+    database.append(ERRORS, frame(spark, ERRORS, linked + unlinked).coalesce(1))
+
+
+def ledger_partitions(database) -> set[str]:
+    return {file.parent.name for file in data_files(database, "validation_errors/**")}
+
+
+def test_a_year_is_withdrawn_from_many_runs_in_few_partitions(spark, staging):
+    add_runs(spark, staging, filing_id=2)
+    maintenance.withdraw_year(staging, 2014)
+    assert tuples(staging.read(ERRORS), "errorid") == [(n,) for n in (1, *range(200, 240))]
+    assert len(ledger_partitions(staging)) == 16
+
+
+@pytest.mark.parametrize("opened_as", ["older", "unlisted"])
+def test_a_ledger_with_a_folder_for_each_run_keeps_its_rows(spark, database, opened_as):
+    by_run, location = replace(ERRORS, partition="logid_fk"), f"{database.location}_older"
+    older = Database(spark, f"{database.name}_older", location).create([by_run])
+    older.append(by_run, frame(spark, ERRORS, [{"logid_fk": run} for run in (1, 17, -1, None)]))
+    newer = Database(spark, f"{database.name}_{opened_as}", location).create([ERRORS])
+    newer.append(ERRORS, frame(spark, ERRORS, [{"errorid": 5, "logid_fk": 17}]))
+    errors = newer.read(ERRORS)
+    assert tuples(errors, "errorid", "logid_fk") == [(1, 1), (2, 17), (3, -1), (4, None), (5, 17)]
+    assert tuples(errors.where("logid_fk = 17"), "errorid") == [(2,), (5,)]
+
+
 def test_a_second_merge_writes_nothing(spark, staging):
     refresh_warehouse(staging)
     merge_corrections(staging, *sent(spark, [2014], (1, "7", "2014", "1"), (1, "8", "2014", "2")))
