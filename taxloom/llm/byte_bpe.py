@@ -10,6 +10,7 @@ import os
 import sys
 from collections.abc import Callable, Iterable
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,8 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 # A chunk's end can break its last piece in two, as "'ll" into "'" and "l".
 _UNSURE_PIECES = 2
+_POINTS_AT_ONCE = 4096
+_SURROGATES = range(0xD800, 0xE000)
 
 
 class Vocabulary:
@@ -225,12 +228,13 @@ def _encode_pieces(texts: Texts, starts: np.ndarray, vocabulary: Vocabulary) ->
 
 def _character_classes() -> np.ndarray:
     """Each code point's class, asked of tiktoken, as libraries differ in their Unicode version."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     single_bytes = {bytes([value]): value for value in range(256)}
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_BLANK, r"\s")):
         probe = tiktoken.Encoding(
             "probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
         )
-        classes[list(map(ord, bytes(probe.encode_ordinary(everything)).decode()))] = kind
+        for points in batched(range(len(classes)), _POINTS_AT_ONCE):
+            some = "".join(chr(point) for point in points if point not in _SURROGATES)
+            classes[list(map(ord, bytes(probe.encode_ordinary(some)).decode()))] = kind
     return classes

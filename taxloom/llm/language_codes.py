@@ -6,6 +6,8 @@ as its classifier is right about that language (Escalera, Pujol and Radeva, 2008
 """
 
 import math
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxloom.llm.frames import Shared, add_columns, map_batches, materialize
+from taxloom.llm.frames import Shared, add_columns, configure_workers, materialize
 from taxloom.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -58,22 +60,18 @@ def train_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows that have both.
 
     The languages share that bound equally. Texts are drawn by their hash, and copies count once.
+    The classifiers are fitted in the task that gathers them, and only the model comes back.
     """
     if not 0 < features <= _MOST_FEATURES:
         raise ValueError(f"there can be 1 to {_MOST_FEATURES} features")
-    sample = _sample(labelled, max_examples, seed)
-    described = map_batches(sample, partial(_examples, features), "lang string, features binary")
-    examples = described.toArrow()
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    vectors = [np.frombuffer(row.as_buffer(), np.float16) for row in examples["features"]]
 
-    random = np.random.default_rng(seed)
-    codes = codewords(len(languages), random)
-    weights = _fit_bits(vectors, features, codes[labels], random)
-    hits = np.ones(codes.shape)
-    for vector, label in zip(vectors, labels, strict=True):
-        hits[label] += (vector @ weights) * codes[label] > 0
-    return LanguageModel(list(languages), codes, hits / hits.sum(axis=1, keepdims=True), weights)
+    def fit(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(vars(_fit(sample, features, seed)))]})
+
+    configure_workers(labelled.sparkSession)
+    sample = _sample(labelled, max_examples, seed).coalesce(1)
+    fitted = sample.mapInArrow(fit, "model binary").collect()
+    return LanguageModel(**pickle.loads(fitted[0].model)) if fitted else _fit([], features, seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
@@ -127,17 +125,29 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
     return chosen.orderBy("draw").limit(max_examples)
 
 
-def _examples(features: int, batch: pa.RecordBatch) -> dict:
+def _fit(sample: Iterable[pa.RecordBatch], features: int, seed: int) -> LanguageModel:
+    names, vectors = [], []
+    for batch in sample:
+        names += [name for name in batch["lang"].to_pylist() for _ in range(2)]
+        vectors += _examples(batch["text"], features)
+    languages, labels = np.unique(np.array(names, object), return_inverse=True)
+
+    random = np.random.default_rng(seed)
+    codes = codewords(len(languages), random)
+    weights = _fit_bits(vectors, features, codes[labels], random)
+    hits = np.ones(codes.shape)
+    for vector, label in zip(vectors, labels, strict=True):
+        hits[label] += (vector @ weights) * codes[label] > 0
+    return LanguageModel(list(languages), codes, hits / hits.sum(axis=1, keepdims=True), weights)
+
+
+def _examples(column: pa.Array, features: int) -> list[np.ndarray]:
     """Each text and an excerpt from its middle, which prepares the classifiers for short texts."""
     texts = []
-    for text in batch["text"].to_pylist():
+    for text in column.to_pylist():
         middle = max(len(text) - _EXCERPT_CHARS, 0) // 2
         texts += [text, text[middle : middle + _EXCERPT_CHARS]]
-    vectors = (row for part in _vectors(pa.array(texts), features) for row in part)
-    return {
-        "lang": batch["lang"].take(np.arange(len(texts)) // 2),
-        "features": pa.array([row.astype(np.float16).tobytes() for row in vectors], pa.binary()),
-    }
+    return [row for part in _vectors(pa.array(texts), features) for row in part.astype(np.float16)]
 
 
 def _vectors(column: pa.Array, features: int):

@@ -18,6 +18,7 @@ from taxloom.llm.byte_bpe import (
 )
 from taxloom.llm.texts import Texts
 from tests.llm.corpora import (
+from tests.support import peak_megabytes
     ODD_TEXTS,
     documents,
     in_order,
@@ -86,3 +87,7 @@ def test_empty_table_and_clashing_columns(spark, vocabulary):
     docs = with_clashing_columns(documents(spark, [(1, "a b")]), "token_ids")
     result = encode(docs, vocabulary, chunk_chars=1)
     assert passes_through(result) and result.first().token_ids == [64, 275]
+
+
+def test_reading_the_vocabulary_takes_little_memory():
+    assert peak_megabytes(Vocabulary) < 25

@@ -11,6 +11,7 @@ from taxloom.llm.language_codes import (
     train_language_model,
 )
 from tests.llm.corpora import documents, passes_through, with_clashing_columns
+from tests.support import peak_megabytes
 
 # Languages made up for the test, each with letters of its own.
 ALPHABETS = {"aa": "abcde", "bb": "fghij", "cc": "αβγδε"}
@@ -35,6 +36,13 @@ def test_held_out_accuracy(spark, data_folder):
     assert tested.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97
 
 
+def test_training_fetches_the_model_and_not_the_examples(spark):
+    chance = random.Random(2)
+    rows = [(1, speak(chance, lang, 10), lang) for lang in ALPHABETS for _ in range(400)]
+    docs = documents(spark, rows, ", lang string")
+    assert peak_megabytes(lambda: train_language_model(docs)) < 8
+
+
 @pytest.mark.parametrize("languages", [4, 6, 30])
 def test_decoding_corrects_a_wrong_bit(languages):
     codes = codewords(languages, np.random.default_rng(0))

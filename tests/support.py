@@ -1,6 +1,7 @@
 """Build small tables and compare results."""
 
-from collections.abc import Iterable, Mapping
+import tracemalloc
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,16 @@ def without_automatic_broadcasts(spark: SparkSession):
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+def peak_megabytes(job: Callable[[], object]) -> float:
+    """The most memory that Python objects made during a job take up in this process."""
+    tracemalloc.start()
+    try:
+        job()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for spec in (*WAITING, *TABLES):
