@@ -170,3 +170,12 @@ def test_undoing_a_run_frees_its_keys_and_spares_the_others(spark, staging):
     for run_id, reason in ((1, "no finished load"), (5, "among those of another")):
         with pytest.raises(ValueError, match=reason):
             maintenance.undo_run(staging, run_id)
+
+
+def test_errors_of_many_runs_are_reclaimed_from_few_partitions(spark, staging):
+    add_runs(spark, staging, filing_id=2)
+    maintenance.withdraw_year(staging, 2014)
+    assert staging.reclaim() == []
+    left = data_files(staging, "validation_errors/**")
+    assert sum(pq.read_metadata(file).num_rows for file in left) == 41
+    assert len(ledger_partitions(staging)) == 16
