@@ -189,3 +189,10 @@ def test_undoing_a_run_spares_the_runs_that_share_its_partition(spark, staging):
     maintenance.undo_run(staging, 140)
     assert tuples(staging.read(ERRORS)) == before
     assert len(ledger_partitions(staging)) == 16
+
+
+def test_many_runs_are_abandoned_in_few_partitions(spark, staging):
+    add_runs(spark, staging, filing_id=9, status="Iniciado")
+    assert tuples(maintenance.abandon_loads(staging)) == [(n,) for n in range(100, 140)]
+    assert tuples(staging.read(ERRORS), "id_declaracion_fk") == [(1,), (2,), *[(None,)] * 80]
+    assert len(ledger_partitions(staging)) == 16
