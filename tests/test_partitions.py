@@ -196,3 +196,10 @@ def test_many_runs_are_abandoned_in_few_partitions(spark, staging):
     assert tuples(maintenance.abandon_loads(staging)) == [(n,) for n in range(100, 140)]
     assert tuples(staging.read(ERRORS), "id_declaracion_fk") == [(1,), (2,), *[(None,)] * 80]
     assert len(ledger_partitions(staging)) == 16
+
+
+def test_a_year_is_reloaded_after_many_runs_in_few_partitions(spark, staging):
+    add_runs(spark, staging, filing_id=2)
+    maintenance.reload_year(staging, 2014, *sent(spark, [2014], (1, "7", "2014", "-1")))
+    assert tuples(staging.read(ERRORS), "logid_fk") == [(n,) for n in (1, *range(100, 141))]
+    assert len(ledger_partitions(staging)) == 16
