@@ -203,3 +203,11 @@ def test_a_year_is_reloaded_after_many_runs_in_few_partitions(spark, staging):
     maintenance.reload_year(staging, 2014, *sent(spark, [2014], (1, "7", "2014", "-1")))
     assert tuples(staging.read(ERRORS), "logid_fk") == [(n,) for n in (1, *range(100, 141))]
     assert len(ledger_partitions(staging)) == 16
+
+
+def test_a_second_setup_leaves_the_few_partitions_of_many_runs_alone(spark, staging):
+    add_runs(spark, staging, filing_id=2)
+    before = data_files(staging)
+    assert staging.create().read(ERRORS).count() == 82
+    assert data_files(staging) == before
+    assert len(ledger_partitions(staging)) == 16
