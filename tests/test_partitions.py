@@ -211,3 +211,10 @@ def test_a_second_setup_leaves_the_few_partitions_of_many_runs_alone(spark, stag
     assert staging.create().read(ERRORS).count() == 82
     assert data_files(staging) == before
     assert len(ledger_partitions(staging)) == 16
+
+
+def test_a_correction_clears_errors_of_many_runs_in_few_partitions(spark, staging):
+    add_runs(spark, staging, filing_id=2)
+    merge_corrections(staging, *sent(spark, [2014], (1, "7", "2014", "1")))
+    assert tuples(staging.read(ERRORS), "errorid") == [(n,) for n in (1, *range(200, 240))]
+    assert len(ledger_partitions(staging)) == 16
