@@ -218,3 +218,10 @@ def test_a_correction_clears_errors_of_many_runs_in_few_partitions(spark, stagin
     merge_corrections(staging, *sent(spark, [2014], (1, "7", "2014", "1")))
     assert tuples(staging.read(ERRORS), "errorid") == [(n,) for n in (1, *range(200, 240))]
     assert len(ledger_partitions(staging)) == 16
+
+
+def test_a_purge_of_many_runs_leaves_few_partitions_to_reclaim(spark, staging):
+    add_runs(spark, staging, filing_id=2)
+    maintenance.purge(staging)
+    assert tuples(staging.read(ERRORS), *ERRORS.columns) == []
+    assert len(ledger_partitions(staging)) == 16
