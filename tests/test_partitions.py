@@ -225,3 +225,10 @@ def test_a_purge_of_many_runs_leaves_few_partitions_to_reclaim(spark, staging):
     maintenance.purge(staging)
     assert tuples(staging.read(ERRORS), *ERRORS.columns) == []
     assert len(ledger_partitions(staging)) == 16
+
+
+def test_deleting_many_runs_spares_those_that_share_their_partitions(spark, staging):
+    add_runs(spark, staging, filing_id=2, status="Fallido")
+    maintenance.delete_broken_runs(staging)
+    assert tuples(staging.read(ERRORS), "errorid", "logid_fk") == [(1, 1), (2, 2)]
+    assert len(ledger_partitions(staging)) == 16
