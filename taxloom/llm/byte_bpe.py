@@ -133,6 +133,8 @@ def stitch(text: pa.Buffer, chunks: Iterable[np.ndarray], classes: np.ndarray) -
             current, at, stride = chunks[at][chunks[at] >= seam], at + 1, 1
         else:
             at, stride = at + stride, 2 * stride
+            while at + 1 < len(chunks) and chunks[at + 1][0] <= seam:
+                at += 1
             end = chunks[at + 1][0] if at + 1 < len(chunks) else len(text)
             gap = Texts(pa.array([text[seam:end].to_pybytes()]))
             current = seam + piece_starts(gap, classes)

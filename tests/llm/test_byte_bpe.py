@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from taxloom.llm.byte_bpe import (
@@ -50,6 +50,7 @@ def test_pieces_are_the_matches_of_the_pattern(vocabulary, batch):
 
 @settings(deadline=None, max_examples=500)
 @given(TRICKY_TEXTS.filter(bool), st.integers(1, 12), st.integers(0, 12))
+@example(text="'lls'", size=1, overlap=4)
 def test_stitching_restores_the_pieces_of_the_whole(vocabulary, text, size, overlap):
     chunks = [
         len(text[:at].encode())
