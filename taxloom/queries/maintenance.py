@@ -13,7 +13,7 @@ from taxloom.reports.inventory import describe_columns
 from taxloom.schema import ERRORS, FILINGS, KEYS, RAW_FILINGS, RUNS, STAGING, TABLES, TableSpec
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import save
-from taxloom.sources.snapshot import ScratchDatabase, read_table, working_copy
+from taxloom.sources.snapshot import filled_database, read_table, working_copy
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +135,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _filled_database(spark: SparkSession, folder: str) -> Database:
-    database = ScratchDatabase(spark).create()
-    for spec in TABLES:
-        database.append(spec, read_table(spark, folder, spec))
-    return database
+    return filled_database(spark, {spec: read_table(spark, folder, spec) for spec in TABLES})
 
 
 def _ids(database: Database, specs: Iterable[TableSpec]) -> DataFrame:
