@@ -76,6 +76,7 @@ def test_a_reload_shuffles_only_new_and_linked_filings(spark, tmp_path, plans):
         (5, 2, 0, None),
     ]
     assert "BroadcastHashJoin LeftAnti" in plan
+    assert re.search(r"PartitionFilters: \[\(ejercicio#\d+ <=> 2014\)]", plan)
     assert not re.search(SORTED_AMOUNTS, plan)
 
 
