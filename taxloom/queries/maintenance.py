@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taxloom.operators import constraints
 from taxloom.operators.cleaning import usable_keys
 from taxloom.plans import corrections, maintenance, run_log, warehouse
-from taxloom.reports.inventory import describe_columns
+from taxloom.reports.inventory import describe_table
 from taxloom.schema import ERRORS, FILINGS, KEYS, RAW_FILINGS, RUNS, STAGING, TABLES, TableSpec
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import save
@@ -22,7 +22,7 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     The setup may run before every job, so it must leave existing tables and their rows alone.
     """
     database = _filled_database(spark, folder).create()
-    return _union(describe_columns(database.read(spec), spec.name) for spec in TABLES)
+    return _union(describe_table(database, spec) for spec in TABLES)
 
 
 def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
