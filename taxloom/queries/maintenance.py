@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taxloom.operators import constraints
 from taxloom.operators.cleaning import usable_keys
 from taxloom.plans import corrections, maintenance, run_log, warehouse
-from taxloom.reports.inventory import describe_table
+from taxloom.reports.inventory import describe_table, table_sizes
 from taxloom.schema import ERRORS, FILINGS, KEYS, RAW_FILINGS, RUNS, STAGING, TABLES, TableSpec
 from taxloom.sources.catalog import Database
 from taxloom.sources.scratch import save
@@ -31,14 +31,14 @@ def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
     A purge starts a database afresh. The tables keep their columns and can be loaded at once.
     """
     database = _filled_database(spark, folder)
-    rows_before = {spec: database.read(spec).count() for spec in TABLES}
+    rows_before = dict(table_sizes(database.read, "rows_before").collect())
     maintenance.purge(database)
 
     def describe(spec: TableSpec) -> DataFrame:
         rows = database.read(spec)
         return rows.agg(
             F.lit(spec.name).alias("table_name"),
-            F.lit(rows_before[spec]).cast("bigint").alias("rows_before"),
+            F.lit(rows_before[spec.name]).cast("bigint").alias("rows_before"),
             F.count("*").alias("rows_after"),
             F.lit(len(rows.columns)).alias("columns_after"),
         )
@@ -62,8 +62,7 @@ def reclaim_deleted_rows(spark: SparkSession, folder: str, year: int = 2014) ->
         return spark.read.schema(spec.ddl).parquet(database.root_of(spec), recursiveFileLookup=True)
 
     def sizes(read: Callable[[TableSpec], DataFrame], name: str) -> DataFrame:
-        counted = (read(spec).agg(F.lit(spec.name), F.count("*")) for spec in TABLES)
-        return save(_union(rows.toDF("table_name", name) for rows in counted))
+        return save(table_sizes(read, name))
 
     stages, after = [], sizes(database.read, "rows_after")
     for stage, job in enumerate((withdraw, lambda: maintenance.purge(database)), start=1):
